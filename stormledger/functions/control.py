@@ -1,6 +1,6 @@
 """Expressions that choose between labels or steer evaluation."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluate_once(value: Column) -> Column:
     """A costly value as a one-row generator, so that later filters aren't rewritten to compute it again."""
     return F.explode(F.array(value))

@@ -1,11 +1,11 @@
 """Arithmetic whose result depends neither on row order nor on how a double happens to print."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_TEXT = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE+-]++\z"
 _ALL_DECIMALS = "0.0" + "#" * 339
 _SPLITTER = 2.0**27 + 1
 _MICRO = 1e6
@@ -48,8 +48,9 @@ def total(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that a text spells, else null. A cast alone would take '1d' or 'NaN'."""
-    number = text.try_cast("double")
-    return F.when((F.abs(number) <= sys.float_info.max) & text.rlike(_DECIMAL_TEXT), number)
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double")
+    # Modulo infinity a finite number stays itself, while one that overflowed becomes NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def plain_decimal(value: Column) -> Column:

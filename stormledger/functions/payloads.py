@@ -1,8 +1,8 @@
 """Decoding of the ``daily`` payload: a dictionary of parallel lists, one element per forecast day.
 
 Payloads come as JSON or as a printed Python dictionary, with single quotes and ``None``. Spark's JSON
-reader is too forgiving to judge them: it ignores trailing text and turns nested lists into strings.
-So a pattern decides whether a payload is readable, and ``from_json`` then takes it apart.
+reader takes them apart and notices bad syntax. It would overlook trailing text, nested lists and whatever
+lies under keys that aren't asked for, so a pattern checks the payload's outline first.
 """
 
 from collections.abc import Sequence
@@ -11,24 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormledger.functions.control import first_label
+from stormledger.functions.control import bind, first_label
 
 DATES_KEY = "time"
 
 # Every repetition is possessive, so matching takes linear time and constant stack at any length.
-_GAP = r"[ \t\r\n]*+"
-_ESCAPE = r"\\(?:[^u\x00-\x1f]|u\p{XDigit}{4})"
-_TEXT = rf"""(?:'(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'|"(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+")"""
-_NUMBER = r"-?+(?:[1-9]\d*+|0)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_ELEMENT = rf"(?:{_NUMBER}|{_TEXT}|None|null|True|true|False|false){_GAP}"
-_LIST = rf"\[{_GAP}(?:{_ELEMENT}(?:,{_GAP}{_ELEMENT})*+)?+\]"
-_ENTRY = rf"{_TEXT}{_GAP}:{_GAP}(?:{_LIST}|None|null){_GAP}"
-_DICTIONARY_OF_LISTS = rf"\A{_GAP}\{{{_GAP}(?:{_ENTRY}(?:,{_GAP}{_ENTRY})*+)?+\}}{_GAP}\z"
-
-_PYTHON_WORDS = ("None", "True", "False")
-_UNQUOTED_PYTHON_WORD = rf"""\G((?:[^'"NTF]++|{_TEXT})*+)(?:{"|".join(_PYTHON_WORDS)})"""
-
-_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# Outside quotes: one pair of braces around everything, and a list or a null after each colon and only there.
+_OUTLINE = rf"""\A\s*+\{{(?:[-0123456789., \]]++|{_QUOTED}|:\s*+(?:\[|None|null)|[^'":\[{{}}])*+\}}\s*+\z"""
+_UNQUOTED_PYTHON_WORD = rf"""\G((?:[^'"NTF]++|{_QUOTED})*+)(?:None|True|False)"""
+
+_MALFORMED = "_malformed"
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "true",
+    "allowBackslashEscapingAnyCharacter": "true",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MALFORMED,
+}
 
 # Elements stay text until they are unnested, so that a bad one can't spoil its neighbours.
 _LIST_TYPE = T.ArrayType(T.StringType())
@@ -37,15 +36,13 @@ _LIST_TYPE = T.ArrayType(T.StringType())
 def named_lists(payload: Column, keys: Sequence[str]) -> Column:
     """A struct with the list under each key, or null if the payload is unreadable.
 
-    A null payload has no lists. Python's bare words become JSON nulls; plain replacement also reaches
-    into quoted elements, but one that holds such a word is neither a date nor a number anyway.
+    A null payload has no lists. The quick first attempt also replaces ``None`` inside quoted elements, but
+    one that holds this word is neither a date nor a number anyway.
     """
     payload = F.coalesce(payload, F.lit("{}"))
-    as_json = payload
-    for word in _PYTHON_WORDS:
-        as_json = F.replace(as_json, F.lit(word), F.lit("null"))
-    schema = T.StructType([T.StructField(key, _LIST_TYPE) for key in keys])
-    return F.when(payload.rlike(_DICTIONARY_OF_LISTS), F.from_json(as_json, schema, _JSON_OPTIONS))
+    kind = T.StructType([T.StructField(key, _LIST_TYPE) for key in keys])
+    quickly = _parse(F.replace(payload, F.lit("None"), F.lit("null")), kind)
+    return F.when(payload.rlike(_OUTLINE), F.coalesce(quickly, _parse(_without_python_words(payload), kind)))
 
 
 def named_fields(payload: Column, present: Sequence[str], keys: Sequence[str]) -> Column:
@@ -56,9 +53,19 @@ def named_fields(payload: Column, present: Sequence[str], keys: Sequence[str]) -
 
 def all_lists(payload: Column) -> Column:
     """A map from every key, exactly as spelled, to its list; null if the payload is null or unreadable."""
-    as_json = F.regexp_replace(payload, _UNQUOTED_PYTHON_WORD, "$1null")
-    schema = T.MapType(T.StringType(), _LIST_TYPE)
-    return F.when(payload.rlike(_DICTIONARY_OF_LISTS), F.from_json(as_json, schema, _JSON_OPTIONS))
+    kind = T.MapType(T.StringType(), _LIST_TYPE)
+    return F.when(payload.rlike(_OUTLINE), _parse(_without_python_words(payload), kind))
+
+
+def _without_python_words(payload: Column) -> Column:
+    return F.regexp_replace(payload, _UNQUOTED_PYTHON_WORD, "$1null")
+
+
+def _parse(text: Column, kind: T.DataType) -> Column:
+    """Like ``from_json``, but null rather than partly filled if anything in the text is wrong."""
+    schema = T.StructType([T.StructField("lists", kind), T.StructField(_MALFORMED, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"lists":'), text, F.lit("}")), schema, _JSON_OPTIONS)
+    return bind(parsed, lambda envelope: F.when(envelope[_MALFORMED].isNull(), envelope["lists"]))
 
 
 def defect(lists: Column, keys: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions.control import first_label
+from stormledger.functions.control import bind, first_label
 from stormledger.functions.payloads import DATES_KEY
 from stormledger.schemas import REPLY_MEMBERS
 
@@ -30,8 +30,7 @@ def members(body: Column) -> Column:
         items = envelope["items"]
         return F.when(envelope["malformed"].isNull() & (F.get(items, 1)["seal"] == seal), F.get(items, 0))
 
-    # The one-element transform binds the parsed value, so that the body is parsed a single time.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return bind(parsed, unwrap)
 
 
 def typed_members(decoded: Column) -> list[Column]:

@@ -1,61 +1,49 @@
 """Cleaning of raw runs: mend the dates, keep the first row per city and date, fill the metrics.
 
 A *series* is all days of one run and city name in arrival order. Cleaning follows that order and never
-sorts by date. Nearly every series is a single payload, and those are cleaned start to finish after one
-shuffle of the still compact Bronze rows.
-
-Places that share a name share a series, though, which can then hold much of a run. Such *long* series
-are cut into slices. Each slice mends its dates from a one-row summary of the others, and duplicates are
-dropped by partial aggregation. What is left has one row per calendar day, few enough for any task.
+sorts by date. Nearly every series is a single payload, but places that share a name share a series, which
+can then hold much of a run. So payloads are counted first. Series within ``max_short`` payloads take the
+fast way of ``short_series``; the others are spread over many tasks by ``long_series``. Both ways give the
+same rows.
 """
 
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.control import first_label
-from stormledger.operators.ordering import first_per_key
-from stormledger.operators.unnesting import decode, explode_days
+from stormledger.operators import long_series, short_series
 from stormledger.schemas import METRICS, PAYLOADS
 from stormledger.session import checkpointed
 
-LONG_SERIES_PAYLOADS = 5_000
-NO_CITY = "no_city"
-
-_CITY_RUN = ["city", "run_date"]
-# Rows with a defect form series of their own, so they reach the quality gate without touching real days.
-_SERIES = [*_CITY_RUN, "defect"]
-_ARRIVAL = ["source_seq", "day_index"]
+MAX_SHORT = 5_000
 
 
-def repaired_days(
-    bronze: DataFrame, metrics: Sequence[str] = METRICS, long_series: int = LONG_SERIES_PAYLOADS
-) -> DataFrame:
+def repaired_days(bronze: DataFrame, metrics: Sequence[str] = METRICS, max_short: int = MAX_SHORT) -> DataFrame:
     """Every unnested day with its ``given_date``, its mended ``forecast_date`` and the ``repair`` made.
 
     A missing date counts on from the series' last given date, one day per row ('forward'). Rows before
     the first given date copy it ('backward'). A series without any date stays undated ('none').
     """
-    return sound_days(_repair_then(lambda days: days, bronze, metrics, long_series))
+    return sound_days(_by_length(bronze, max_short, lambda way, rows: way.repaired_days(rows, metrics)))
 
 
-def first_days(
-    bronze: DataFrame, metrics: Sequence[str] = METRICS, long_series: int = LONG_SERIES_PAYLOADS
-) -> DataFrame:
+def first_days(bronze: DataFrame, metrics: Sequence[str] = METRICS, max_short: int = MAX_SHORT) -> DataFrame:
     """The first day to arrive for each run, city and mended date, with its number of ``copies``."""
-    return sound_days(_repair_then(_keep_first, bronze, metrics, long_series))
+    return sound_days(_by_length(bronze, max_short, lambda way, rows: way.first_days(rows, metrics)))
 
 
-def clean(
-    bronze: DataFrame, metrics: Sequence[str] = METRICS, long_series: int = LONG_SERIES_PAYLOADS
-) -> DataFrame:
+def clean(bronze: DataFrame, metrics: Sequence[str] = METRICS, max_short: int = MAX_SHORT) -> DataFrame:
     """The rows of ``first_days`` with their metrics filled, and the number of ``filled_values``.
 
+    A gap is filled on the straight line between its neighbours, by row position and not by date, and the
+    nearest value extends to both ends.
+
     Bronze rows that can't be cleaned are tallied in rows whose ``defect`` is set, so that the quality gate
     needs no second pass over the payloads. ``sound_days`` leaves those out.
     """
-    return _repair_then(lambda days: _fill_metrics(_keep_first(days), metrics), bronze, metrics, long_series)
+    return _by_length(bronze, max_short, lambda way, rows: way.filled_days(rows, metrics))
 
 
 def sound_days(cleaned: DataFrame) -> DataFrame:
@@ -63,122 +51,14 @@ def sound_days(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.isnull("defect")).drop("defect")
 
 
-def _repair_then(
-    finish: Callable[[DataFrame], DataFrame], bronze: DataFrame, metrics: Sequence[str], long_series: int
-) -> DataFrame:
-    """Mend dates and apply ``finish``, to short and long series apart so that the short never reshuffle."""
-    short, long = _split_by_length(bronze.select(*PAYLOADS.names), long_series)
-    result = finish(_repair_whole_series(short, metrics))
-    return result if long is None else result.unionByName(finish(_repair_in_slices(long, metrics)))
-
-
-def _split_by_length(bronze: DataFrame, long_series: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of short series, and those of long ones if there are any. Counting reads no payload."""
+def _by_length(bronze: DataFrame, max_short: int, step: Callable[[ModuleType, DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step to the short series and to the long ones, each in its way. Counting reads no payload."""
+    bronze = bronze.select(*PAYLOADS.names)
     sizes = bronze.groupBy(F.col("city").alias("long_city"), F.col("run_date").alias("long_run")).count()
-    long = sizes.where(F.col("count") > long_series).drop("count")
+    long = sizes.where(F.col("count") > max_short).drop("count")
     if long.isEmpty():
-        return bronze, None
+        return step(short_series, bronze)
     long = checkpointed(long)
-    listed = F.col("city").eqNullSafe(F.col("long_city")) & (F.col("run_date") == F.col("long_run"))
-    return bronze.join(long, listed, "left_anti"), bronze.join(long, listed, "left_semi")
-
-
-def _days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    defect = F.coalesce("defect", F.when(F.isnull("city"), NO_CITY))
-    days = explode_days(decode(bronze, metrics).withColumn("defect", defect), metrics)
-    return days.withColumnRenamed("forecast_date", "given_date")
-
-
-def _with_anchor(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, the group's ``first_date``, and the row's ``anchor``.
-
-    The anchor is the day number of position 0 as seen from the latest dated row, so that anchor plus
-    position is the date counted forward. It is null until a date has been seen.
-    """
-    arrival = Window.partitionBy(*keys).orderBy(*_ARRIVAL)
-    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return days.withColumn("position", F.row_number().over(arrival)).withColumns(
-        {
-            "anchor": F.last(F.unix_date("given_date") - F.col("position"), True).over(so_far),
-            "first_date": F.first("given_date", True).over(whole),
-        }
-    )
-
-
-def _mend(days: DataFrame) -> DataFrame:
-    sources = {
-        "kept": F.col("given_date"),
-        "forward": F.date_from_unix_date((F.col("anchor") + F.col("position")).try_cast("int")),
-        "backward": F.col("first_date"),
-    }
-    repair = first_label({label: date.isNotNull() for label, date in sources.items()}).otherwise("none")
-    mended = days.withColumns({"forecast_date": F.coalesce(*sources.values()), "repair": repair})
-    return mended.drop("position", "anchor", "first_date")
-
-
-def _repair_whole_series(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return _mend(_with_anchor(_days(bronze.repartition(*_CITY_RUN), metrics), _SERIES))
-
-
-def _repair_in_slices(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    sliced = bronze.repartitionByRange(*_CITY_RUN, "source_seq").withColumn("slice", F.spark_partition_id())
-    days = _days(sliced, metrics).withColumn("series", F.struct(*_SERIES))
-    # Range boundaries are sampled, so the slices must be fixed before they are used twice.
-    days = checkpointed(_with_anchor(days, ["series", "slice"]))
-    informed = days.drop("first_date").join(_slice_context(days), ["series", "slice"])
-    anchored = informed.withColumn("anchor", F.coalesce("anchor", "inherited_anchor"))
-    return _mend(anchored.drop("series", "slice", "inherited_anchor"))
-
-
-def _slice_context(days: DataFrame) -> DataFrame:
-    """For each slice: the anchor that earlier slices hand down to it, and its series' first date."""
-    slices = days.groupBy("series", "slice").agg(
-        F.count("*").alias("size"),
-        F.max_by("anchor", "position").alias("anchor"),
-        F.min("first_date").alias("first_date"),
-    )
-    in_order = Window.partitionBy("series").orderBy("slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offset = F.col("offset")
-    return slices.withColumn("offset", F.sum("size").over(in_order) - F.col("size")).select(
-        "series",
-        "slice",
-        (F.last(F.col("anchor") - offset, True).over(earlier) + offset).alias("inherited_anchor"),
-        F.first("first_date", True).over(whole).alias("first_date"),
-    )
-
-
-def _keep_first(days: DataFrame) -> DataFrame:
-    days = days.drop("given_date", "repair")
-    return first_per_key(days, [*_SERIES, "forecast_date"], F.struct(*_ARRIVAL), copies=F.count("*"))
-
-
-def _fill_metrics(days: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Fill gaps on the straight line between their neighbours, by row position, and extend both ends."""
-    arrival = Window.partitionBy(*_SERIES).orderBy(*_ARRIVAL)
-    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = F.col("position")
-
-    neighbours, filled, filled_values = {}, {}, F.lit(0)
-    for metric in metrics:
-        value = F.col(metric)
-        point = F.when(value.isNotNull(), F.struct(x.alias("x"), value.alias("y")))
-        neighbours[f"{metric}_before"] = F.last(point, True).over(so_far)
-        neighbours[f"{metric}_after"] = _next_present(point).over(arrival)
-        x0, y0, x1, y1 = (F.col(f"{metric}_{side}.{axis}") for side in ("before", "after") for axis in "xy")
-        filled[metric] = F.coalesce(value, (y1 - y0) / (x1 - x0) * (x - x0) + y0, y0, y1)
-        filled_values += (value.isNull() & F.isnotnull(F.coalesce(y0, y1))).cast("int")
-
-    return (
-        days.withColumn("position", F.row_number().over(arrival))
-        .withColumns(neighbours)
-        .withColumns(filled | {"filled_values": filled_values})
-        .drop("position", *neighbours)
-    )
-
-
-def _next_present(value: Column) -> Column:
-    """``lead`` ignoring nulls. It is linear, where a frame ending at the last row would be quadratic."""
-    return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True))
+    is_listed = F.col("city").eqNullSafe(F.col("long_city")) & (F.col("run_date") == F.col("long_run"))
+    short_rows, long_rows = (bronze.join(long, is_listed, how) for how in ("left_anti", "left_semi"))
+    return step(short_series, short_rows).unionByName(step(long_series, long_rows))

@@ -75,20 +75,20 @@ def refused_runs(seen: DataFrame) -> dict[date, str]:
     """The runs that loading one by one, oldest first, would refuse, each with a rule it breaks.
 
     A city without a region is fine once an earlier run has stored it, unless that run is refused too.
-    So start by trusting every run, and strike out the ones that fail even then until no more do. Each
-    pass strikes out at least one run and reads ``seen`` again, so pass it checkpointed.
+    So start by trusting every run and strike out those that fail even then, and look again whenever a
+    remaining run leaned on one of them. ``seen`` may be read several times, so pass it checkpointed.
     """
     verdicts = _broken_rules(seen)
     stored_on = F.min(F.when(F.size("rules") == 0, F.col("run_date"))).over(Window.partitionBy("city"))
-    excused = F.col("rule").isin(_FIRST_LOAD_RULES) & (F.col("stored_on") < F.col("run_date")).eqNullSafe(True)
+    is_excused = F.col("rule").isin(_FIRST_LOAD_RULES) & (F.col("stored_on") < F.col("run_date"))
     refused: dict[date, str] = {}
     while True:
         trusted = verdicts.where(~F.col("run_date").isin(list(refused))).withColumn("stored_on", stored_on)
-        broken = trusted.withColumn("rule", F.explode("rules")).where(~excused)
-        struck = dict(broken.groupBy("run_date").agg(F.min("rule")).collect())
-        if not struck:
+        broken = trusted.withColumn("rule", F.explode("rules"))
+        doubts = broken.groupBy("run_date", F.when(is_excused, F.col("stored_on"))).agg(F.min("rule")).collect()
+        refused |= {run: rule for run, excused_by, rule in doubts if excused_by is None}
+        if not any(run not in refused and excused_by in refused for run, excused_by, _ in doubts):
             return refused
-        refused |= struck
 
 
 def _broken_rules(seen: DataFrame) -> DataFrame:

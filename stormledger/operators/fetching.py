@@ -37,7 +37,7 @@ def requests(locations: DataFrame, runs: Sequence[date], metrics: Sequence[str]
         F.lit("auto").alias("timezone"),
     )
     run_date = F.explode(F.lit(list(runs)).cast("array<date>"))
-    return listed_places(locations).select("*", run_date.alias("run_date"), request.alias("request"))
+    return listed_places(locations).withColumn("run_date", run_date).withColumn("request", request)
 
 
 def logged_service(responses: DataFrame) -> Service:

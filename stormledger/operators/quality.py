@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.control import all_labels, first_label
 from stormledger.functions.numbers import total
-from stormledger.operators.cleaning import NO_CITY
+from stormledger.operators.unnesting import NO_CITY
 
 PASSED = "passed"
 

@@ -5,7 +5,7 @@ table is under its size threshold. Questions that aggregate do so per ``city_id`
 keeps the facts from being shuffled and takes the sting out of a city with very many of them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,39 +32,51 @@ SERVING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Serving:
-    """The two sides of the serving join, kept apart until a question needs them together."""
+    """The three sides of the serving join, kept apart until a question needs them together."""
 
-    places: DataFrame
+    regions: DataFrame
+    cities: DataFrame
     facts: DataFrame
 
     @classmethod
     def of(cls, star: Star) -> "Serving":
         """All serving rows of a warehouse state, those without a score included."""
-        cities = star.cities.withColumnsRenamed({"id": "city_id", "name": "city"})
-        regions = star.regions.withColumnsRenamed({"id": "admin_id", "name": "region"})
-        return cls(cities.join(regions, "admin_id"), star.facts.withColumnRenamed("id", "fact_id"))
+        return cls(
+            star.regions.withColumnsRenamed({"id": "admin_id", "name": "region"}),
+            star.cities.withColumnsRenamed({"id": "city_id", "name": "city"}),
+            star.facts.withColumnRenamed("id", "fact_id"),
+        )
 
     def filtered(self, region: str | None = None, min_risk: float = 0) -> "Serving":
         """Apply the dashboard's filters: one region or all, and a lowest score, which null never meets."""
         if not 0 <= min_risk <= 100:
             raise ValueError(f"min_risk must lie between 0 and 100, not {min_risk}")
-        chosen = self if region is None else self.where_place(F.col("region") == region)
-        return chosen.where_fact(F.col("risk_score") >= min_risk)
+        chosen = self.where_fact(F.col("risk_score") >= min_risk)
+        if region is None:
+            return chosen
+        regions = self.regions.where(F.col("region") == region)
+        return replace(chosen, regions=regions, cities=self.cities.join(regions, "admin_id", "left_semi"))
 
-    def where_place(self, condition: Column) -> "Serving":
-        """Keep the rows whose city and region meet a condition."""
-        return Serving(self.places.where(condition), self.facts)
+    def where_city(self, condition: Column) -> "Serving":
+        """Keep the rows whose city meets a condition."""
+        return replace(self, cities=self.cities.where(condition))
 
     def where_fact(self, condition: Column) -> "Serving":
         """Keep the rows whose fact meets a condition."""
-        return Serving(self.places, self.facts.where(condition))
+        return replace(self, facts=self.facts.where(condition))
+
+    def with_place(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add city and region to rows that have a ``city_id``.
+
+        The tables are joined one after the other: Spark knows the size of each, but not of their join.
+        """
+        return rows.join(self.cities, "city_id", how).join(self.regions, "admin_id", how)
 
     def rows(self) -> DataFrame:
         """One row per fact, with its city's name, region and coordinates."""
-        return self.facts.join(self.places, "city_id").selectExpr(*SERVING_COLUMNS)
+        return self.with_place(self.facts).selectExpr(*SERVING_COLUMNS)
 
     def per_city_id(self, *keys: Column | str, **measures: Column) -> DataFrame:
         """Facts aggregated by city id and any further keys, with their ``row_count`` and their place."""
         aggregates = [measure.alias(name) for name, measure in measures.items()]
-        summary = self.facts.groupBy("city_id", *keys).agg(F.count("*").alias("row_count"), *aggregates)
-        return summary.join(self.places, "city_id")
+        return self.with_place(self.facts.groupBy("city_id", *keys).agg(F.count("*").alias("row_count"), *aggregates))

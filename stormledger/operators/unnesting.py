@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,11 @@ from stormledger.functions.numbers import parse_number
 from stormledger.functions.payloads import DATES_KEY
 from stormledger.schemas import METRICS
 
+NO_CITY = "no_city"
+
+# Rows with a defect form series of their own, so they reach the quality gate without touching real days.
+SERIES = ["city", "run_date", "defect"]
+
 
 def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Add the ``lists`` of each row's ``daily`` text or struct, and its ``defect``, null if it has none."""
@@ -26,23 +31,16 @@ def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     return decoded.withColumn("defect", payloads.defect(F.col("lists"), keys))
 
 
-def explode_days(decoded: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Unnest decoded lists in step. A row with a defect, or without any element, gives one empty day."""
-    lists = [F.coalesce(F.col("lists")[key], F.array()).alias(key) for key in (DATES_KEY, *metrics)]
-    days = F.when(F.isnull("defect"), F.arrays_zip(*lists))
-    carried = [name for name in decoded.columns if name not in ("daily", "lists")]
-    day = F.col("day")
-    return decoded.select(*carried, F.posexplode_outer(days).alias("day_index", "day")).select(
-        *carried,
-        F.coalesce("day_index", F.lit(0)).alias("day_index"),
-        parse_date(day[DATES_KEY]).alias("forecast_date"),
-        *(parse_number(day[metric]).alias(metric) for metric in metrics),
-    )
-
-
 def unnest(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row per list position of every sound payload. A bad element becomes null and affects no other."""
-    return explode_days(decode(bronze, metrics).where(F.isnull("defect")), metrics).drop("defect")
+    sound = decode(bronze, metrics).where(F.isnull("defect")).withColumn("days", _day_list(metrics))
+    return sound.select("run_date", "city", F.inline_outer("days")).withColumnRenamed("given_date", "forecast_date")
+
+
+def payload_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add each row's ``days`` and its ``defect``, which for cleaning includes having no city."""
+    defect = F.coalesce("defect", F.when(F.isnull("city"), NO_CITY))
+    return decode(bronze, metrics).withColumn("defect", defect).withColumn("days", _day_list(metrics))
 
 
 def bad_payloads(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -57,7 +55,7 @@ def profile_metrics(bronze: DataFrame, requested: Sequence[str] = METRICS) -> Da
     elements = lists.where(F.col("metric") != DATES_KEY).select(
         "run_date", "metric", F.posexplode_outer("list").alias("position", "text")
     )
-    profile = (
+    return (
         elements.withColumn("number", parse_number(F.col("text")))
         .groupBy("run_date", "metric")
         .agg(
@@ -69,4 +67,25 @@ def profile_metrics(bronze: DataFrame, requested: Sequence[str] = METRICS) -> Da
             F.max("number").alias("max_value"),
         )
     )
-    return profile
+
+
+def _day_list(metrics: Sequence[str]) -> Column:
+    """A decoded row's typed days, as an array that sorts in arrival order.
+
+    A row with a defect, or without any element, has one empty day.
+    """
+
+    def typed(texts: Column, index: Column) -> Column:
+        return F.struct(
+            "source_seq",
+            index.alias("day_index"),
+            "admin_name",
+            "lat",
+            "lng",
+            parse_date(texts[DATES_KEY]).alias("given_date"),
+            *(parse_number(texts[metric]).alias(metric) for metric in metrics),
+        )
+
+    lists = [F.expr(f"coalesce(lists.`{key}`, array())").alias(key) for key in (DATES_KEY, *metrics)]
+    one_null = F.array(F.lit(None))
+    return F.transform(F.when(F.isnull("defect"), F.arrays_zip(*lists, one_null)).otherwise(one_null), typed)

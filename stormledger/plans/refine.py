@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stormledger.operators import cleaning, quality, unnesting
 from stormledger.operators.quality import PASSED
 from stormledger.operators.scoring import to_gold
-from stormledger.session import checkpointed, run_together
+from stormledger.session import checkpointed, run_together, spread
 from stormledger.sources.layers import Lake
 from stormledger.sources.ledger import Outcome
 from stormledger.sources.tables import run_dates
@@ -48,9 +48,9 @@ def clean_leniently(lake: Lake, bronze: DataFrame) -> None:
 
 def quarantine_payloads(lake: Lake, bronze: DataFrame) -> None:
     """Copy the raw rows whose payload can't be unnested to the quarantine, replacing that of their runs."""
-    lake.bad_payloads.write(unnesting.bad_payloads(bronze), run_dates(bronze))
+    lake.bad_payloads.write(unnesting.bad_payloads(spread(bronze, "source_seq")), run_dates(bronze))
 
 
 def score(lake: Lake, silver: DataFrame, scored_at: datetime | None = None) -> None:
     """Add hazard categories, the risk score and one time stamp, and replace the runs' Gold."""
-    lake.gold.write(to_gold(silver, scored_at))
+    lake.gold.write(to_gold(spread(silver, "run_date"), scored_at))

@@ -6,6 +6,7 @@ from stormledger.operators import cleaning, quality, unnesting
 from stormledger.plans import refine
 from stormledger.queries.workspace import new_lake
 from stormledger.schemas import METRICS
+from stormledger.session import spread
 from stormledger.sources.tables import read_table
 
 _ELEMENT = ("source_seq", "day_index", "run_date", "city")
@@ -32,7 +33,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per forecast day of every sound payload, with nothing mended or dropped."""
-    return unnesting.unnest(_bronze(spark, data_dir)).select(*_DAY)
+    return unnesting.unnest(spread(_bronze(spark, data_dir), "source_seq")).select(*_DAY)
 
 
 def repair_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +68,4 @@ def quarantine_gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_payload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metrics each run's payloads carry, unrequested ones included, and how complete they are."""
-    return unnesting.profile_metrics(_bronze(spark, data_dir))
+    return unnesting.profile_metrics(spread(_bronze(spark, data_dir), "source_seq"))

@@ -10,7 +10,7 @@ from stormledger.operators.fetching import Service
 from stormledger.plans import extract
 from stormledger.queries.workspace import new_lake
 from stormledger.schemas import PAYLOADS
-from stormledger.session import new_folder
+from stormledger.session import new_folder, spread
 from stormledger.sources import csv_files
 from stormledger.sources.live_service import LiveService
 from stormledger.sources.reply_files import save_replies
@@ -73,6 +73,6 @@ def saved_responses_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive Bronze as CSV, and move that archive into a typed table laid out by run."""
     lake, archive = new_lake(spark), new_folder(spark, "bronze-archive")
-    csv_files.write_csv(read_table(spark, data_dir, "bronze_forecasts"), archive)
+    csv_files.write_csv(spread(read_table(spark, data_dir, "bronze_forecasts"), "source_seq"), archive)
     extract.import_bronze_csv(lake, archive)
     return lake.bronze.read().select(*PAYLOADS.names)

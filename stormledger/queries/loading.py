@@ -10,7 +10,7 @@ from stormledger.plans import load, refine
 from stormledger.plans.refresh import Refresh
 from stormledger.queries.workspace import new_lake, new_warehouse
 from stormledger.schemas import FACTS, MEASURES
-from stormledger.session import new_folder
+from stormledger.session import new_folder, spread
 from stormledger.sources.csv_files import write_csv
 from stormledger.sources.tables import read_table, run_dates
 from stormledger.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def score_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_warehouse_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save Gold as CSV, fill an empty warehouse from those files alone, and report what each run did."""
     gold_files = new_folder(spark, "gold-csv")
-    write_csv(to_gold(read_table(spark, data_dir, "silver_forecasts")), gold_files)
+    write_csv(to_gold(spread(read_table(spark, data_dir, "silver_forecasts"), "source_seq")), gold_files)
     return load.load_csv(new_warehouse(spark), gold_files).report()
 
 

@@ -70,6 +70,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan of too few files to occupy every core, ahead of costly work. A large one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few local rows as a DataFrame of known size that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

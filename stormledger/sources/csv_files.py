@@ -37,9 +37,13 @@ _CITY_LIST_DEFAULTS = {
 
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write rows to a new folder such that ``read_csv`` gives back every value, but empty text as null."""
+    """Write rows to a new folder such that ``read_csv`` gives back every value, but empty text as null.
+
+    Maps, which CSV has no form for, are written as JSON.
+    """
+    maps = {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, T.MapType)}
     options = {"lineSep": line_end, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.options(**_DIALECT, **options).csv(path)
+    rows.withColumns(maps).write.options(**_DIALECT, **options).csv(path)
 
 
 def read_csv(

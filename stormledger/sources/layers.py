@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from stormledger import schemas
 from stormledger.session import small_frame
 from stormledger.sources.files import Folder
+from stormledger.sources.tables import table_path
 
 _RUN_FOLDER = "run_date="
 
@@ -55,13 +56,13 @@ class Layer:
 
 
 class Lake:
-    """All layers under one root folder."""
+    """All layers under one root folder, which named queries can read as a data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.bronze = Layer(spark, f"{root}/bronze", schemas.FETCHED)
-        self.silver = Layer(spark, f"{root}/silver", schemas.SILVER)
-        self.gold = Layer(spark, f"{root}/gold", schemas.GOLD)
-        self.fetch_failures = Layer(spark, f"{root}/fetch_failures", schemas.FETCH_FAILURES)
+        self.bronze = Layer(spark, table_path(root, "bronze_forecasts"), schemas.FETCHED)
+        self.silver = Layer(spark, table_path(root, "silver_forecasts"), schemas.SILVER)
+        self.gold = Layer(spark, table_path(root, "gold_forecasts"), schemas.GOLD)
+        self.fetch_failures = Layer(spark, f"{root}/rejects/fetch_failures", schemas.FETCH_FAILURES)
         self.bad_payloads = Layer(spark, f"{root}/quarantine/payloads", schemas.BAD_PAYLOADS)
         self.violations = Layer(spark, f"{root}/quarantine/violations", schemas.VIOLATIONS)

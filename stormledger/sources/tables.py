@@ -1,4 +1,4 @@
-"""Plain Parquet tables. A data folder holds each input table as ``<name>.parquet``."""
+"""The tables of a data folder: plain Parquet named ``<table>.parquet``, or those of a warehouse."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger import schemas
 from stormledger.schemas import Star
+from stormledger.sources.versioned import VersionedTable, is_versioned
 
 SCHEMAS = {
     "locations": schemas.LOCATIONS,
@@ -26,12 +27,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
+    if name in STAR_TABLES and is_versioned(spark, f"{data_dir}/{name}"):
+        day = "forecast_date" if name == "weather_details" else None
+        return VersionedTable(spark, f"{data_dir}/{name}", SCHEMAS[name], day).read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The stored regions, cities and facts."""
-    return Star(*(read_table(spark, data_dir, name) for name in STAR_TABLES))
+    """The stored regions, cities and facts. Children are listed first, so that none lacks its parent."""
+    facts, cities, regions = (read_table(spark, data_dir, name) for name in reversed(STAR_TABLES))
+    return Star(regions, cities, facts)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -33,6 +33,11 @@ def weeks_in(rows: DataFrame, day: str) -> list[str]:
     return sorted(row[0] for row in rows.select(week_of(day)).distinct().collect())
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a versioned table has been created at a path."""
+    return bool(Folder(spark, f"{path}/versions").names())
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its folders by week, the adopted files beneath them, and the writer's notes."""
