@@ -35,7 +35,8 @@ def assign_zones(profiles: DataFrame, zones: int = 8, misplaced_share: float = 0
     points = _standardised(checkpointed(profiles))
     if points is None:
         return profiles.withColumn("zone", F.lit(0))
-    model = KMeans(k=zones, maxIter=100, tol=0.01, seed=0).fit(points.select(array_to_vector(F.col("point")).alias("features")))
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=zones, maxIter=100, tol=0.01, seed=0).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
 
     while True:

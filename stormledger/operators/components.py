@@ -2,40 +2,42 @@
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.session import checkpointed
+from stormledger.session import checkpointed, ship_with_tasks
 
 BLOCK_SIDE = 64
 
+_LABELS = "node long, component long"
+
+ship_with_tasks(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` linked to another by the edges ``a``-``b`` with one node of its ``component``.
 
-    Each pass merges every node into the neighbour with the lowest of freshly drawn hashes. That removes a
-    constant share of the nodes whatever the graph's shape, so even a long chain takes only a logarithmic
-    number of passes, each over fewer edges. The merges are then followed back from the last to the first.
+    Each pass ranks the nodes by a fresh hash, and merges each into the lowest that it reaches within one
+    batch of edges. That removes a constant share of the nodes whatever the graph's shape, so even a long
+    chain takes only a logarithmic number of passes. The merges are then followed back to the first.
     """
     edges = edges.where(F.col("a") != F.col("b"))
     merges = []
     while not merges or not edges.isEmpty():
-        arcs = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        a_rank, b_rank = (F.xxhash64(end, F.lit(len(merges))) for end in "ab")
-        lowest = F.min_by(F.when(a_rank < b_rank, F.col("a")).otherwise(F.col("b")), F.least(a_rank, b_rank))
-        merge = checkpointed(arcs.groupBy("node").agg(lowest.alias("component")))
+        seed = F.lit(len(merges))
+        ranked = edges.select("a", "b", *(F.xxhash64(end, seed).alias(f"{end}_rank") for end in "ab"))
+        reached = ranked.hint("rebalance", "a").mapInArrow(lambda batches: map(_label_batch, batches), _LABELS)
+        lowest = F.min_by("component", F.xxhash64("component", seed))
+        merge = checkpointed(reached.groupBy("node").agg(lowest.alias("component")))
         merged = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         ends = [F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")]
         edges = checkpointed(merged.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct())
         merges.append(merge)
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _relabel(merge, labels)
-    return labels
+    return reduce(lambda later, earlier: _relabel(earlier, later), reversed(merges))
 
 
 def touching_components(cells: DataFrame, axes: Sequence[str], block_side: int = BLOCK_SIDE) -> DataFrame:
@@ -53,27 +55,7 @@ def touching_components(cells: DataFrame, axes: Sequence[str], block_side: int =
         placed = placed.withColumn(block, F.explode(F.array_distinct(F.array(*corners))))
         placed = placed.withColumn(axis, F.col(axis) - F.col(block))
 
-    def label_block(block: pa.Table) -> pa.Table:
-        strides = (block_side + 2) ** np.arange(len(axes))
-        spots = sum(block[axis].to_numpy() * stride for axis, stride in zip(axes, strides))
-        order = np.argsort(spots)
-        spots, nodes = spots[order], block["node"].to_numpy()[order]
-
-        steps = np.array(list(itertools.product((-1, 0, 1), repeat=len(axes)))) @ strides
-        wanted = spots[:, None] + steps[steps > 0]
-        found = np.searchsorted(spots, wanted).clip(max=len(spots) - 1)
-        touching = spots[found] == wanted
-        here, there = np.nonzero(touching)[0], found[touching]
-
-        roots = np.arange(len(spots))
-        while (apart := roots[here] != roots[there]).any():
-            here, there = roots[here[apart]], roots[there[apart]]
-            np.minimum.at(roots, np.maximum(here, there), np.minimum(here, there))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        return pa.table({"node": nodes, "component": nodes[roots]})
-
-    local = placed.groupBy(*blocks).applyInArrow(label_block, "node long, component long")
+    local = placed.groupBy(*blocks).applyInArrow(lambda block: _label_block(block, axes, block_side), _LABELS)
     labelled = checkpointed(local.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("labels")))
     first_label = F.col("labels")[0]
     links = labelled.select(first_label.alias("a"), F.explode("labels").alias("b"))
@@ -84,3 +66,37 @@ def _relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     """Replace each component by the one it belongs to in ``coarser``, if it occurs there."""
     joined = labels.join(coarser.toDF("component", "parent"), "component", "left")
     return joined.select("node", F.coalesce("parent", "component").alias("component"))
+
+
+def _label_batch(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Label each node with the one of lowest rank that it reaches through these edges."""
+    ends, ranks = (np.concatenate([edges[f"a{part}"], edges[f"b{part}"]]) for part in ("", "_rank"))
+    _, first_seen, positions = np.unique(ranks, return_index=True, return_inverse=True)
+    nodes = ends[first_seen]
+    return pa.record_batch({"node": nodes, "component": nodes[_lowest_linked(len(nodes), *np.split(positions, 2))]})
+
+
+def _label_block(block: pa.Table, axes: Sequence[str], side: int) -> pa.Table:
+    """Label each cell, given by its offsets inside the block, with the first that it reaches there."""
+    strides = (side + 2) ** np.arange(len(axes))
+    spots = sum(block[axis].to_numpy() * stride for axis, stride in zip(axes, strides))
+    order = np.argsort(spots)
+    spots, nodes = spots[order], block["node"].to_numpy()[order]
+
+    steps = np.array(list(itertools.product((-1, 0, 1), repeat=len(axes)))) @ strides
+    wanted = spots[:, None] + steps[steps > 0]
+    found = np.searchsorted(spots, wanted).clip(max=len(spots) - 1)
+    touching = spots[found] == wanted
+    roots = _lowest_linked(len(nodes), np.nonzero(touching)[0], found[touching])
+    return pa.table({"node": nodes, "component": nodes[roots]})
+
+
+def _lowest_linked(count: int, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """For each of ``count`` positions, the lowest one that links between ``here`` and ``there`` lead to."""
+    roots = np.arange(count)
+    while (apart := roots[here] != roots[there]).any():
+        here, there = roots[here[apart]], roots[there[apart]]
+        np.minimum.at(roots, np.maximum(here, there), np.minimum(here, there))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -21,8 +21,8 @@ _SLICE = ["series", "slice"]
 
 def repaired_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Every day with its ``given_date``, its mended ``forecast_date`` and the ``repair`` made."""
-    sliced = bronze.repartitionByRange("city", "run_date", "source_seq").withColumn("slice", F.spark_partition_id())
-    days = payload_days(sliced, metrics).withColumn("series", F.struct(*SERIES)).select(*_SLICE, F.inline_outer("days"))
+    payloads = payload_days(_in_slices(bronze), metrics)
+    days = payloads.withColumn("series", F.struct(*SERIES)).select(*_SLICE, F.inline_outer("days"))
     # Range boundaries are sampled, so the slices must be fixed before they are used twice.
     days = checkpointed(_with_anchor(days))
     counted_on = F.coalesce("anchor", "inherited_anchor") + F.col("position")
@@ -70,6 +70,16 @@ def filled_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_slices(bronze: DataFrame) -> DataFrame:
+    """Cut the rows, by series and arrival, into evenly sized slices, and give each ``slice`` its own task.
+
+    Left to hash the slice numbers, a window would put several of them into one task and none into others.
+    """
+    count = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = bronze.repartitionByRange(count, "city", "run_date", "source_seq")
+    return ranges.withColumn("slice", F.spark_partition_id()).repartitionById(count, "slice")
+
+
 def _with_anchor(days: DataFrame) -> DataFrame:
     """Add each row's ``position`` in its slice, the slice's ``first_date``, and the row's ``anchor``.
 

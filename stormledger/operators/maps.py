@@ -1,11 +1,13 @@
 """What the map draws: points for a few cities, tiles for many."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.hazards import is_alert
+from stormledger.operators.ordering import lookup_table
 from stormledger.operators.serving import Serving
 
 # The width of a tile in degrees at zoom 0, 1 and 2.
@@ -19,16 +21,33 @@ def points(serving: Serving) -> DataFrame:
 
 
 def tiles(serving: Serving, degrees: Sequence[float] = TILE_DEGREES) -> DataFrame:
-    """Cities, alerts, and highest and mean score for each zoom level, tile and date."""
-    zoomed = serving.rows().select("*", F.posexplode(F.lit(list(degrees))).alias("zoom", "width"))
-    return zoomed.groupBy(
-        "zoom",
-        F.floor(F.col("lat") / F.col("width")).alias("tile_row"),
-        F.floor(F.col("lng") / F.col("width")).alias("tile_col"),
+    """Cities, alerts, and highest and mean score for each zoom level, tile and date.
+
+    Once facts are summed per city id and day, a row is a distinct city unless its name has several ids.
+    Only those few names are carried into the last shuffle; all other rows collapse into their tile first.
+    """
+    names = lookup_table(serving.cities.select("city"), ["city"], F.lit(0), ids=F.count("*"))
+    shared = serving.cities.join(names.where(F.col("ids") > 1), "city", "left")
+    city_days = replace(serving, cities=shared).per_city_id(
         "forecast_date",
-    ).agg(
-        F.count_distinct("city").alias("city_count"),
-        F.count_if(is_alert()).alias("alert_count"),
-        F.max("risk_score").alias("max_risk"),
-        F.avg("risk_score").alias("mean_risk"),
+        alerts=F.count_if(is_alert()),
+        max_risk=F.max("risk_score"),
+        total_risk=F.sum("risk_score"),
+        scores=F.count("risk_score"),
+    )
+    shared_name = F.when(F.isnotnull("ids"), F.col("city"))
+    return (
+        city_days.select("*", F.posexplode(F.lit(list(degrees))).alias("zoom", "width"))
+        .groupBy(
+            "zoom",
+            F.floor(F.col("lat") / F.col("width")).alias("tile_row"),
+            F.floor(F.col("lng") / F.col("width")).alias("tile_col"),
+            "forecast_date",
+        )
+        .agg(
+            (F.count_if(F.isnull("ids")) + F.count_distinct(shared_name)).alias("city_count"),
+            F.sum("alerts").alias("alert_count"),
+            F.max("max_risk").alias("max_risk"),
+            F.try_divide(F.sum("total_risk"), F.sum("scores")).alias("mean_risk"),
+        )
     )

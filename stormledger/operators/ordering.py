@@ -15,11 +15,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **e
     This is an aggregation and not a window, so a hot key shrinks to one row per task before the shuffle.
     """
     values = [name for name in rows.columns if name not in keys and name not in extras]
-    winners = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*values), order).alias("_winner"),
-        *(extra.alias(name) for name, extra in extras.items()),
-    )
-    return winners.select(*keys, "_winner.*", *extras)
+    return _winners(rows, keys, values, order, extras).select(*keys, "_winner.*", *extras)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
@@ -27,13 +23,13 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], **extras: Column) -> Da
     return first_per_key(rows, keys, -F.unix_date("run_date"), **extras)
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+def lookup_table(rows: DataFrame, keys: Sequence[str], order: Column | str, **extras: Column) -> DataFrame:
     """``first_per_key`` for the right side of a join whose left side may have a hot key.
 
     The keys are read back out of the winning row. The join then plans a shuffle of its own instead of
     reusing the aggregation's, and only in that shape can adaptive execution split a skewed partition.
     """
-    return rows.groupBy(*keys).agg(F.min_by(F.struct("*"), order).alias("_winner")).select("_winner.*")
+    return _winners(rows, keys, rows.columns, order, extras).select("_winner.*", *extras)
 
 
 def with_position(
@@ -75,3 +71,10 @@ def top_k(rows: DataFrame, label: str, value: str, k: int) -> DataFrame:
     podium = leaders.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     places = podium.select(F.posexplode("entries").alias("place", "entry"))
     return places.select((F.col("place") + 1).alias("rank"), f"entry.{label}", f"entry.{value}")
+
+
+def _winners(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column | str, extras: dict[str, Column]
+) -> DataFrame:
+    further = (extra.alias(name) for name, extra in extras.items())
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), order).alias("_winner"), *further)

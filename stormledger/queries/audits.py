@@ -1,5 +1,7 @@
 """Checks on the city list, on batches about to be loaded, and on the stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import audits, dimensions
@@ -32,3 +34,19 @@ def forecast_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days missing from each city's stored history, to be backfilled."""
     tables = (read_table(spark, data_dir, name) for name in ("cities", "weather_details"))
     return audits.coverage_gaps(*tables)
+
+
+def stale_city_forecasts(spark: SparkSession, data_dir: str, needed_until: date | str | None = None) -> DataFrame:
+    """Stored cities whose forecasts have stopped coming, and by how many days they fall short."""
+    tables = (read_table(spark, data_dir, name) for name in ("cities", "weather_details"))
+    return audits.stale_cities(*tables, needed_until)
+
+
+def shadowed_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed places that are shown a namesake's weather instead of their own, and how far off it lies."""
+    return audits.shadowed_lines(read_table(spark, data_dir, "locations"))
+
+
+def audit_unchecked_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible values that pass the quality gate in each run, and the alerts that rest on them."""
+    return audits.unchecked_oddities(read_table(spark, data_dir, "silver_forecasts"))

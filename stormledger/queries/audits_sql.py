@@ -1,6 +1,8 @@
 """The results of the ``audits`` queries, stated in DuckDB's SQL."""
 
 from stormledger.functions.hazards import category_labels
+from stormledger.functions.weather_codes import DESCRIPTIONS
+from stormledger.queries.scoring_sql import SILVER_TO_GOLD
 from stormledger.schemas import CATEGORIES
 
 AUDIT_CITY_NAMES = """
@@ -74,3 +76,44 @@ FROM (
 ) JOIN cities ON city_id = cities.id
 WHERE missing_days > 0
 """
+
+STALE_CITY_FORECASTS = """
+SELECT *, quantile_disc(last_date, 0.5) OVER () AS needed_until, needed_until - last_date AS days_short
+FROM (
+    SELECT cities.id AS city_id, name AS city, max(forecast_date) AS last_date
+    FROM cities LEFT JOIN weather_details ON weather_details.city_id = cities.id GROUP BY cities.id, name
+) QUALIFY last_date IS NULL OR days_short > 0
+"""
+
+SHADOWED_PLACES = """
+SELECT line_no, city, lat, lng, head.line_no AS first_line_no,
+    2 * 6371 * asin(sqrt(least(1, abs(
+        sin((radians(lat) - radians(head.lat)) / 2) ** 2
+        + cos(radians(lat)) * cos(radians(head.lat)) * sin((radians(lng) - radians(head.lng)) / 2) ** 2
+    )))) AS distance_km
+FROM (
+    SELECT *, first(locations) OVER (PARTITION BY city ORDER BY line_no) AS head
+    FROM locations WHERE city IS NOT NULL AND lat + lng IS NOT NULL
+) WHERE lat <> head.lat OR lng <> head.lng
+"""
+
+AUDIT_UNCHECKED_METRICS = f"""
+WITH without_minimum AS (
+    SELECT source_seq, risk_score AS other_score FROM (
+        WITH blanked AS (SELECT * REPLACE (NULL::DOUBLE AS temperature_2m_min) FROM silver_forecasts)
+        SELECT * FROM (WITH silver_forecasts AS (SELECT * FROM blanked) {SILVER_TO_GOLD})
+    )
+), flagged AS (
+    SELECT *, unnest([
+        CASE WHEN temperature_2m_min < -90 THEN 'minimum_below_record' END,
+        CASE WHEN temperature_2m_min > temperature_2m_max THEN 'minimum_above_maximum' END,
+        CASE WHEN wind_gusts_10m_max < wind_speed_10m_max THEN 'gusts_below_wind' END,
+        CASE WHEN precipitation_probability_max NOT BETWEEN 0 AND 100 THEN 'probability_out_of_range' END,
+        CASE WHEN weather_code NOT IN {tuple(DESCRIPTIONS)} THEN 'unknown_weather_code' END
+    ]) AS oddity
+    FROM ({SILVER_TO_GOLD}) JOIN without_minimum USING (source_seq)
+)
+SELECT run_date, oddity, count(*) AS row_count,
+    count(*) FILTER (oddity LIKE 'minimum%' AND risk_score > 20 AND other_score <= 20) AS doubtful_alerts
+FROM flagged WHERE oddity IS NOT NULL GROUP BY run_date, oddity
+"""

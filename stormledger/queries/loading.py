@@ -74,7 +74,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after one merge of the whole backlog. ``kept_id`` is set on the untouched facts."""
     warehouse = new_warehouse(spark, data_dir)
-    load.catch_up_facts(warehouse, to_gold(read_table(spark, data_dir, "silver_forecasts")))
+    load.catch_up_facts(warehouse, read_table(spark, data_dir, "silver_forecasts"))
     kept_id = F.when(F.isnull("run_date"), F.col("id")).alias("kept_id")
     return warehouse.facts.read().select("id", kept_id, "city_id", "forecast_date", *MEASURES, "run_date")
 

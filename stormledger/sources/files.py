@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(self._settings)
 
@@ -25,6 +26,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is inside."""
+        return self._system.exists(self._hadoop_path(self._root, name))
+
     def files(self) -> list[str]:
         """The paths of everything directly inside, or the path itself if it turns out to be a file."""
         return [self.path] if self._system.isFile(self._root) else [f"{self.path}/{n}" for n in self.names()]
@@ -68,6 +73,33 @@ class Folder:
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
 
-def numbered_name(number: int) -> str:
-    """The name of the ``number``-th JSON file in a folder, such that names sort by number."""
+class Journal:
+    """A small JSON state with atomic updates: each one adds the next file in a gapless numbered sequence."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self.length = 0
+
+    def exists(self) -> bool:
+        """Whether any state has been saved."""
+        return self._has(0)
+
+    def latest(self) -> Any:
+        """The last saved state, None if there is none. It is found by bisection, without listing the folder."""
+        beyond = self.length
+        while self._has(beyond):
+            beyond = 2 * beyond + 1
+        self.length = bisect_left(range(beyond), True, lo=self.length, key=lambda number: not self._has(number))
+        return self._folder.read_json(_entry_name(self.length - 1)) if self.length else None
+
+    def save(self, state: Any) -> None:
+        """Save the successor of the state last seen. Fails if another writer has done so first."""
+        self._folder.create_json(_entry_name(self.length), state)
+        self.length += 1
+
+    def _has(self, number: int) -> bool:
+        return self._folder.has(_entry_name(number))
+
+
+def _entry_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -6,45 +6,35 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from stormledger.sources.files import Folder, numbered_name
+from stormledger.sources.files import Journal
 
 Outcome = dict[str, Any]
 
 
 class Ledger:
-    """An append-only folder of small JSON entries, each of which appears whole or not at all."""
+    """The outcomes of each run's stages. An update is saved whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        self._entries = 0
-        self._stages: dict[date, dict[str, Outcome]] = {}
-        for name in self._folder.names():
-            self._apply(self._folder.read_json(name))
+        self._journal = Journal(spark, path)
+        self._runs: dict[str, dict[str, Outcome]] = self._journal.latest() or {}
 
     def runs(self) -> list[date]:
         """Every run that has finished a stage, oldest first."""
-        return sorted(self._stages)
+        return sorted(map(date.fromisoformat, self._runs))
 
-    def stages(self, run: date) -> Mapping[str, Outcome]:
+    def stages(self, run: date) -> dict[str, Outcome]:
         """The outcome of each stage that a run has finished."""
-        return self._stages.get(run, {})
+        return self._runs.get(str(run), {})
 
     def record(self, stage: str, outcomes: Mapping[date, Outcome]) -> None:
         """Note that runs have finished a stage."""
         if outcomes:
-            self._write({"stage": stage, "outcomes": {str(run): outcome for run, outcome in outcomes.items()}})
+            self._save(self._runs | {str(run): self.stages(run) | {stage: end} for run, end in outcomes.items()})
 
     def reopen(self, runs: Collection[date]) -> None:
         """Let runs start again from their first stage."""
-        self._write({"reopened": [str(run) for run in runs]})
-
-    def _write(self, entry: dict) -> None:
-        self._folder.create_json(numbered_name(self._entries), entry)
-        self._apply(entry)
-
-    def _apply(self, entry: dict) -> None:
-        self._entries += 1
-        for run in entry.get("reopened", []):
-            self._stages.pop(date.fromisoformat(run), None)
-        for run, outcome in entry.get("outcomes", {}).items():
-            self._stages.setdefault(date.fromisoformat(run), {})[entry["stage"]] = outcome
+        self._save({run: stages for run, stages in self._runs.items() if date.fromisoformat(run) not in runs})
+
+    def _save(self, runs: dict[str, dict[str, Outcome]]) -> None:
+        self._journal.save(runs)
+        self._runs = runs

@@ -1,6 +1,5 @@
 """The live forecast service, called over HTTP from Spark's tasks."""
 
-import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,22 +10,20 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormledger.functions.replies import TIMEOUT_MS
 from stormledger.schemas import RESPONSES, subset
-from stormledger.session import SERVICE_URL
+from stormledger.session import SERVICE_URL, ship_with_tasks
 
 # The public forecast endpoint, used unless the session names another.
 DEFAULT_URL = "https://api.open-meteo.com/v1/forecast"
 
 _REPLY = subset(RESPONSES, "elapsed_ms", "status_code", "body")
 
-# Tasks receive this module's code with their closure, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from stormledger.functions.dates import period_start
 from stormledger.session import small_frame
-from stormledger.sources.files import Folder, numbered_name
+from stormledger.sources.files import Folder, Journal
 
 _WEEK_FOLDER = "week="
 _UNPARTITIONED = "all"
@@ -35,7 +35,7 @@ def weeks_in(rows: DataFrame, day: str) -> list[str]:
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
     """Whether a versioned table has been created at a path."""
-    return bool(Folder(spark, f"{path}/versions").names())
+    return Journal(spark, f"{path}/versions").exists()
 
 
 @dataclass(frozen=True)
@@ -62,16 +62,16 @@ class VersionedTable:
         self, spark: SparkSession, path: str, schema: StructType, day: str | None = None, origin: str | None = None
     ):
         self.spark, self.path, self.schema, self.day = spark, path, schema, day
-        self._versions = Folder(spark, f"{path}/versions")
+        self._versions = Journal(spark, f"{path}/versions")
         self.version = Version(origin=origin)
-        if self._versions.names():
+        if self._versions.exists():
             self.reload()
         else:
-            self._versions.create_json(numbered_name(0), asdict(self.version))
+            self._versions.save(asdict(self.version))
 
     def reload(self) -> None:
         """Move on to the latest committed version."""
-        self.version = Version(**self._versions.read_json(self._versions.names()[-1]))
+        self.version = Version(**self._versions.latest())
 
     def read(self, weeks: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given weeks."""
@@ -98,10 +98,11 @@ class VersionedTable:
         self.publish(self.stage(self.arrange(rows)), weeks, **notes)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Cluster rows into files of even size. Spark splits a week that is too large for one task."""
+        """Cluster rows by day into files of even size. Spark splits a day that is too large for one task."""
         if self.day is None:
             return rows.hint("rebalance")
-        return rows.withColumn("week", week_of(self.day)).hint("rebalance", "week")
+        dated = rows.withColumn("_day", F.col(self.day).cast("date"))
+        return dated.hint("rebalance", "_day").withColumn("week", week_of("_day"))
 
     def stage(self, arranged: DataFrame) -> dict[str, str]:
         """Write arranged rows where no reader sees them yet, and return each week's new folder."""
@@ -143,7 +144,7 @@ class VersionedTable:
     def _commit(self, folders: dict[str, list[str]], notes: dict[str, Any]) -> None:
         current = self.version
         version = replace(current, number=current.number + 1, folders=folders, notes=current.notes | notes)
-        self._versions.create_json(numbered_name(version.number), asdict(version))
+        self._versions.save(asdict(version))
         self.version = version
 
 

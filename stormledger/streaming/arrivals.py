@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormledger.session import new_folder
+from stormledger.session import new_folder, spread
 from stormledger.sources.files import Folder
 
 
@@ -37,7 +37,7 @@ def deliver(backlog: DataFrame, order: Column, landing: str, deliveries: int) ->
     part = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
     outbox = Folder(spark, new_folder(spark, "outbox"))
-    backlog.withColumn("part", part).write.partitionBy("part").parquet(outbox.path)
+    spread(backlog).withColumn("part", part).write.partitionBy("part").parquet(outbox.path)
     for name in sorted(outbox.names(), key=lambda name: int(name.removeprefix("part="))):
         delivery = f"{outbox.path.rsplit('-', 1)[1]}-{name.removeprefix('part=')}"
         outbox.move(name, f"{landing}/{delivery}")

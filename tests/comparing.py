@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from stormledger.sources.tables import SCHEMAS, table_path
 
-# Columns that hold floating-point sums, whose last digits depend on the order of addition.
-_INEXACT = {"total_rain", "mean_risk", "bias", "mean_abs_error", "rms_error"}
+# Columns that hold floating-point sums or trigonometry, whose last digits vary between engines.
+_INEXACT = {"total_rain", "mean_risk", "bias", "mean_abs_error", "rms_error", "distance_km"}
 
 
 def ordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

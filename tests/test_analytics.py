@@ -53,10 +53,8 @@ def awkward_dir(spark, tmp_path_factory):
         )
         for number in range(900)
     ]
-    lines = [
-        line(n, rng.choice([*NAMES, None, "only 30"]), rng.choice([*spots, None]), population=rng.choice([None, 7, 100]))
-        for n in range(30)
-    ]
+    listed, sizes = [*NAMES, None, "only 30"], [None, 7, 100]
+    lines = [line(n, rng.choice(listed), rng.choice([*spots, None]), population=rng.choice(sizes)) for n in range(30)]
     return write_tables(
         spark,
         tmp_path_factory.mktemp("awkward"),
@@ -99,7 +97,8 @@ def test_alerted_cities_are_close_to_the_exact_count(spark, request, folder):
 def small(spark):
     cities = [city(1, "A"), city(2, "B"), city(3, "C", 2)]
     facts = [fact(1, 1, 1, 10), fact(2, 1, 2, 25), fact(3, 1, 3, 35), fact(4, 2, 2, 30)]
-    return star(spark, [region(1, "North"), region(2, "South")], cities, [*facts, fact(5, 3, 3, 40.25, precipitation_sum=3.0)])
+    facts.append(fact(5, 3, 3, 40.25, precipitation_sum=3.0))
+    return star(spark, [region(1, "North"), region(2, "South")], cities, facts)
 
 
 def test_filters_apply_before_averaging(small):

@@ -45,7 +45,8 @@ def random_series():
     rng, rows, series = random.Random(11), [], defaultdict(list)
     names = ["hot"] * 12 + ["sparse"] * 6 + ["undated"] * 2 + ["Hot", "hot "]
     for seq in sorted(rng.sample(range(-(10**15), 10**15), 900)):
-        name, run, size = rng.choice([*names, *rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)]), rng.randint(1, 3), rng.randint(1, 5)
+        name = rng.choice([*names, *rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)])
+        run, size = rng.randint(1, 3), rng.randint(1, 5)
         dated_share = {"sparse": 0.02, "undated": 0}.get(name, 0.6)
         dates = [rng.randint(1, 40) if rng.random() < dated_share else None for _ in range(size)]
         lists = {metric: [rng.choice([None, rng.uniform(0, 50)]) for _ in dates] for metric in METRICS}

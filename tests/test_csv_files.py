@@ -69,7 +69,8 @@ def test_gold_round_trip(spark, tmp_path):
 
 
 def test_a_single_run_file_arrives_in_line_order(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text("timezone,daily,city,lat,lng,admin_name\nGMT,\"{'a': [1, 2]}\",Z,1,2,N\nGMT,,A,1,2,\n")
+    lines = ["timezone,daily,city,lat,lng,admin_name", "GMT,\"{'a': [1, 2]}\",Z,1,2,N", "GMT,,A,1,2,"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
     lake = Lake(spark, f"{tmp_path}/lake")
     extract.import_bronze_csv(lake, f"{tmp_path}/raw.csv", day(5))
     assert ordered(lake.bronze.read().select("source_seq", "run_date", "city", "daily")) == [

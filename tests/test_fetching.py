@@ -46,7 +46,10 @@ def test_each_line_lands_in_bronze_or_among_the_failures(spark, tmp_path):
         reply(8, None),
     ]
     outcomes = extract_logged(lake, lines, replies, runs=(1, 2))
-    assert outcomes == {day(1): {"bronze_rows": 2, "fetch_failures": 7}, day(2): {"bronze_rows": 0, "fetch_failures": 9}}
+    assert outcomes == {
+        day(1): {"bronze_rows": 2, "fetch_failures": 7},
+        day(2): {"bronze_rows": 0, "fetch_failures": 9},
+    }
     assert ordered(lake.bronze.read().select("source_seq", "city")) == [(1, "city 1"), (8, None)]
     assert ordered(lake.fetch_failures.read([day(1)]).select("line_no", "reason", "response_id", "status_code")) == [
         (2, "timeout", 2, None),
@@ -116,8 +119,13 @@ def test_an_error_status_is_an_answer_and_no_exception(monkeypatch):
 
 
 def test_saved_replies_become_typed_rows_and_the_rest_is_set_aside(spark, tmp_path):
-    forecast = {"utc_offset_seconds": 3600, "daily_units": {"precipitation_sum": "mm"}, "daily": {"time": [1, None, [2]]}}
-    bodies = [json.dumps(forecast), '{"error": true, "reason": "busy"}', '{"daily": {"time": "[1]"}}', "<p>\n</p>", None]
+    bodies = [
+        '{"utc_offset_seconds": 3600, "daily_units": {"precipitation_sum": "mm"}, "daily": {"time": [1, null, [2]]}}',
+        '{"error": true, "reason": "busy"}',
+        '{"daily": {"time": "[1]"}}',
+        "<p>\n</p>",
+        None,
+    ]
     save_replies(frame(spark, RESPONSES, [reply(n, 1, body) for n, body in enumerate(bodies)] * 2), f"{tmp_path}/saved")
     table = extract.tabulate_saved_replies(spark, f"{tmp_path}/saved", f"{tmp_path}/rejects")
     assert ordered(table.select("response_id", "utc_offset_seconds", "error", "reason", "rain_unit", "day_count")) == [

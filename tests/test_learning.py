@@ -21,7 +21,9 @@ from tests.comparing import ordered, run_sql
 
 CUTOFF = "(SELECT max(run_date) - 7 FROM silver_forecasts)"
 PAST_PAIRS = f"({FORECAST_PAIRS}) WHERE settled.run_date <= {CUTOFF}"
-RECENT_KEYS = f"SELECT city, forecast_date, run_date FROM silver_forecasts WHERE run_date > {CUTOFF} AND forecast_date > run_date"
+RECENT_KEYS = f"""
+    SELECT city, forecast_date, run_date FROM silver_forecasts WHERE run_date > {CUTOFF} AND forecast_date > run_date
+"""
 
 
 def mean_square(errors):

@@ -85,7 +85,8 @@ def test_a_refusal_can_take_later_runs_with_it(spark, stored):
 
 
 def test_a_refused_run_changes_nothing(spark, stored):
-    done = load.load(stored, gold(spark, [forecast(1, "A", 1, admin_name="South"), forecast(2, "B", 1, admin_name=None)]))
+    rows = [forecast(1, "A", 1, admin_name="South"), forecast(2, "B", 1, admin_name=None)]
+    done = load.load(stored, gold(spark, rows))
     assert ordered(done.report()) == [(day(1), False, 0, 0, 0, 0, 7)]
     assert [table.version.number for table in (stored.regions, stored.cities, stored.facts)] == [0, 0, 0]
 
@@ -96,12 +97,13 @@ def test_a_backlog_equals_loading_its_runs_one_by_one(spark, tmp_path, seed):
     arrival = iter(rng.sample(range(10_000), 1_000))
     names = [*"abcdefghijklmnopqrstuvwxyz", "A", "a ", TOO_LONG]
     region_names = [*[f"region {n}" for n in range(12)] * 4, *[None] * 8, TOO_LONG]
+
+    def random_row(name, on, run):
+        place = {"admin_name": rng.choice(region_names), "lat": rng.random()}
+        return forecast(next(arrival), name, on, run, rng.randint(0, 30), **place)
+
     runs = {
-        run: [
-            forecast(next(arrival), name, on, run, rng.randint(0, 30), admin_name=rng.choice(region_names), lat=rng.random())
-            for name in rng.sample(names, 5)
-            for on in rng.sample(range(1, 9), 3)
-        ]
+        run: [random_row(name, on, run) for name in rng.sample(names, 5) for on in rng.sample(range(1, 9), 3)]
         for run in range(1, 16)
     }
 
@@ -147,7 +149,7 @@ def test_catching_up_cities_leaves_out_only_the_unfit_and_adds_nothing_twice(spa
 
 def test_catching_up_facts_takes_the_newest_row_whole_and_drops_unknown_cities(spark, stored):
     rows = [forecast(1, "A", 2, 2, 10), forecast(2, "A", 2, 1, 20, weather_code=3.0), forecast(3, "Unknown", 20)]
-    assert load.catch_up_facts(stored, gold(spark, rows)) == (1, 1)
+    assert load.catch_up_facts(stored, frame(spark, SILVER, rows)) == (1, 1)
     written = stored.facts.read().where("run_date IS NOT NULL").select("city_id", "risk_score", "weather_code")
     assert ordered(written) == [(2, 10, None)]
     assert list(stored.facts.version.folders) == ["2025-12-29"]
@@ -182,4 +184,5 @@ def test_names_already_stored_break_no_constraint(spark):
     rows += [forecast(3, "y" * 101, 1, admin_name=None), forecast(4, "y" * 101, 2, admin_name="z" * 101)]
     regions, cities = frame(spark, REGIONS, [region(1, TOO_LONG)]), frame(spark, CITIES, [city(1, TOO_LONG)])
     violations = dimensions.constraint_violations(dimensions.sightings(frame(spark, SILVER, rows), regions, cities))
-    assert ordered(violations) == [(day(1), "y" * 101, rule, 2) for rule in ("long_city_name", "long_region_name", "no_region")]
+    rules = ("long_city_name", "long_region_name", "no_region")
+    assert ordered(violations) == [(day(1), "y" * 101, rule, 2) for rule in rules]

@@ -48,7 +48,8 @@ def flood(nodes, neighbours):
     return sorted(found)
 
 
-def test_components_of_a_long_chain_a_hub_and_repeated_edges(spark):
+def test_components_of_a_long_chain_a_hub_and_repeated_edges(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     chain, hub = [(n, n + 1) for n in range(999)], [(2_000, n) for n in range(2_001, 2_500)]
     edges = small_frame(spark, [*chain, *hub, (-1, -2), (-2, -1), (-1, -2), (-1, -1)], "a long, b long")
     assert groups(connected_components(edges)) == [[-2, -1], list(range(1_000)), list(range(2_000, 2_500))]

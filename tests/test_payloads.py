@@ -69,7 +69,7 @@ def test_which_payloads_are_unreadable_or_ragged(spark):
 
 def test_only_finite_decimal_numbers_count_and_junk_spares_its_neighbours(spark):
     numbers = {"1": 1, "-2.5": -2.5, "1e2": 100, "'3'": 3, "'-0.5'": -0.5, "'+4'": 4, "'.5'": 0.5, "'5.'": 5}
-    numbers |= {"'007'": 7, '"1E-2"': 0.01, "0.30000000000000004": 0.1 + 0.2, "12345678901234567890123": 1.2345678901234568e22}
+    numbers |= {"'007'": 7, '"1E-2"': 0.01, "0.30000000000000004": 0.1 + 0.2, str(10**25): 1e25}
     junk = ["None", "null", "True", "false", "1e999", "''", "'n/a'", "'NaN'", "'inf'", "'-Infinity'", "'12,5'"]
     junk += ["'None'", "'--'", "'1d'", "'2f'", "'0x1p3'", "'1 2'", "'1e999'", "'.'", "'1, 2'", "']'", "'٣'"]
     cases = numbers | dict.fromkeys(junk)

@@ -13,7 +13,7 @@ from stormledger.sources.versioned import VersionedTable
 from stormledger.streaming.arrivals import read_arrivals
 from stormledger.streaming.forecasts import RegionOutlook
 from stormledger.streaming.job import StreamJob
-from tests.building import city, day, fact, forecast, frame, line, payload, raw, region, reply, write_tables
+from tests.building import city, fact, forecast, frame, line, payload, raw, region, reply, write_tables
 from tests.comparing import assert_matches_sql, ordered
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
