@@ -19,7 +19,7 @@ from stormledger.sources.csv_files import read_city_list, write_csv
 from stormledger.sources.database import Database
 from stormledger.sources.layers import Lake, Layer
 from stormledger.sources.live_service import LiveService
-from stormledger.sources.tables import run_dates
+from stormledger.sources.tables import read_locations, run_dates
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming.arrivals import read_arrivals
 from stormledger.streaming.forecasts import AlertChanges, LatestForecasts, RegionOutlook
@@ -93,7 +93,7 @@ class Commands:
     def export(self) -> None:
         """Write runs of a layer as CSV files."""
         rows = self._chosen_runs(getattr(self._lake(), self.options.layer))
-        write_csv(rows, self.options.output)
+        write_csv(rows, self.options.output, keep_empty_text=True)
 
     def publish(self) -> None:
         """Write the dashboard's datasets."""
@@ -102,9 +102,9 @@ class Commands:
         publish.publish_datasets(star, options.output, options.region, options.min_risk, options.city)
 
     def publish_database(self) -> None:
-        """Append the warehouse's tables to a database."""
+        """Bring a database's copy of the warehouse up to date."""
         database = Database(self.spark, self._setting(None, DATABASE_URL))
-        publish.publish_tables(self._warehouse().snapshot(), database)
+        publish.publish_changes(self._warehouse().snapshot(), database)
 
     def stream(self) -> None:
         """Run a streaming job on the deliveries to a landing folder."""
@@ -150,7 +150,7 @@ class Commands:
         if path is None:
             raise SystemExit("stormledger: this command needs --cities")
         if path.rstrip("/").endswith(".parquet"):
-            return self.spark.read.schema(schemas.LOCATIONS).parquet(path)
+            return read_locations(self.spark, path)
         return read_city_list(self.spark, path)
 
     def _service_and_runs(self) -> tuple[Service, list[date]]:

@@ -46,11 +46,14 @@ def total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def finite(number: Column) -> Column:
+    """A number, or null if it is infinite or NaN. Modulo infinity a finite number stays itself."""
+    return F.nanvl(number % math.inf, F.lit(None))
+
+
 def parse_number(text: Column) -> Column:
     """The finite decimal number that a text spells, else null. A cast alone would take '1d' or 'NaN'."""
-    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double")
-    # Modulo infinity a finite number stays itself, while one that overflowed becomes NaN.
-    return F.nanvl(number % math.inf, F.lit(None))
+    return finite(F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double"))
 
 
 def plain_decimal(value: Column) -> Column:

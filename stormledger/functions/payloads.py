@@ -9,69 +9,89 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stormledger.functions.control import bind, first_label
+from stormledger.functions.numbers import parse_number
 
 DATES_KEY = "time"
 
 # Every repetition is possessive, so matching takes linear time and constant stack at any length.
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-# Outside quotes: one pair of braces around everything, and a list or a null after each colon and only there.
-_OUTLINE = rf"""\A\s*+\{{(?:[-0123456789., \]]++|{_QUOTED}|:\s*+(?:\[|None|null)|[^'":\[{{}}])*+\}}\s*+\z"""
+_QUOTED = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
 _UNQUOTED_PYTHON_WORD = rf"""\G((?:[^'"NTF]++|{_QUOTED})*+)(?:None|True|False)"""
 
-_MALFORMED = "_malformed"
+# Outside quotes: one pair of braces around everything, and a list or a null after each colon and only there.
+_OUTLINE_AROUND = r"\A\s*+\{(?:[-0123456789., \]]++|:\s*+(?:\[|None|null)|%s)*+\}\s*+\z"
+_OUTLINE = _OUTLINE_AROUND % rf"""{_QUOTED}|[^'":\[{{}}]"""
+# The same with nothing quoted but keys and dates, as the service normally answers.
+_PLAIN_OUTLINE = _OUTLINE_AROUND % r"""['"](?:\d{4}-\d\d-\d\d['"]|\w++['"](?=:))|None|null"""
+
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnNameOfCorruptRecord": "malformed",
 }
 
-# Elements stay text until they are unnested, so that a bad one can't spoil its neighbours.
-_LIST_TYPE = T.ArrayType(T.StringType())
-
 
-def named_lists(payload: Column, keys: Sequence[str]) -> Column:
-    """A struct with the list under each key, or null if the payload is unreadable.
+def from_text(payload: Column, metrics: Sequence[str]) -> Column:
+    """A struct of the ``dates`` as text and the ``values``, a list of numbers per metric; null if unreadable.
 
-    A null payload has no lists. The quick first attempt also replaces ``None`` inside quoted elements, but
-    one that holds this word is neither a date nor a number anyway.
+    A plain payload is read straight into numbers. In any other the elements are read as text first, which
+    takes three times as long but keeps a bad one from spoiling its neighbours. A null payload has no lists.
     """
     payload = F.coalesce(payload, F.lit("{}"))
-    kind = T.StructType([T.StructField(key, _LIST_TYPE) for key in keys])
-    quickly = _parse(F.replace(payload, F.lit("None"), F.lit("null")), kind)
-    return F.when(payload.rlike(_OUTLINE), F.coalesce(quickly, _parse(_without_python_words(payload), kind)))
+
+    def read(text: Column, element: str) -> Column:
+        fields = ", ".join(f"`{metric}` array<{element}>" for metric in metrics)
+        return _parse(text, f"struct<{DATES_KEY} array<string>, {fields}>")
+
+    def arranged(lists: Column, values: Column) -> Column:
+        return F.when(lists.isNotNull(), F.struct(lists[DATES_KEY].alias("dates"), values.alias("values")))
+
+    def by_metric(lists: Column) -> Column:
+        return F.array(*(lists[metric] for metric in metrics))
+
+    numbers = F.when(payload.rlike(_PLAIN_OUTLINE), read(F.replace(payload, F.lit("None"), F.lit("null")), "double"))
+    texts = F.when(payload.rlike(_OUTLINE), read(_without_python_words(payload), "string"))
+    return F.coalesce(
+        bind(numbers, lambda lists: arranged(lists, by_metric(lists))),
+        bind(texts, lambda lists: arranged(lists, _to_numbers(by_metric(lists)))),
+    )
 
 
-def named_fields(payload: Column, present: Sequence[str], keys: Sequence[str]) -> Column:
-    """Like ``named_lists``, for a payload that already is a struct with the fields ``present``."""
-    lists = [payload[key] if key in present else F.lit(None) for key in keys]
-    return F.struct(*(values.cast(_LIST_TYPE).alias(key) for key, values in zip(keys, lists)))
+def from_struct(payload: Column, fields: Sequence[str], metrics: Sequence[str]) -> Column:
+    """Like ``from_text``, for a payload that already is a struct with the given fields."""
+    keys = (DATES_KEY, *metrics)
+    dates, *texts = ((payload[key] if key in fields else F.lit(None)).cast("array<string>") for key in keys)
+    return F.struct(dates.alias("dates"), _to_numbers(F.array(*texts)).alias("values"))
 
 
 def all_lists(payload: Column) -> Column:
-    """A map from every key, exactly as spelled, to its list; null if the payload is null or unreadable."""
-    kind = T.MapType(T.StringType(), _LIST_TYPE)
-    return F.when(payload.rlike(_OUTLINE), _parse(_without_python_words(payload), kind))
+    """A map from every key, exactly as spelled, to its list of texts; null if null or unreadable."""
+    return F.when(payload.rlike(_OUTLINE), _parse(_without_python_words(payload), "map<string, array<string>>"))
+
+
+def day_count(values: Column) -> Column:
+    """The length of a list, where an absent, null or empty one stands for one missing element."""
+    return F.greatest(F.array_size(values), F.lit(1))
+
+
+def defect(decoded: Column) -> Column:
+    """Why a decoded payload can't be unnested: 'unreadable', 'ragged', or null if it can."""
+    is_ragged = F.exists(decoded["values"], lambda values: day_count(values) != day_count(decoded["dates"]))
+    return first_label({"unreadable": decoded.isNull(), "ragged": is_ragged})
 
 
 def _without_python_words(payload: Column) -> Column:
     return F.regexp_replace(payload, _UNQUOTED_PYTHON_WORD, "$1null")
 
 
-def _parse(text: Column, kind: T.DataType) -> Column:
-    """Like ``from_json``, but null rather than partly filled if anything in the text is wrong."""
-    schema = T.StructType([T.StructField("lists", kind), T.StructField(_MALFORMED, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"lists":'), text, F.lit("}")), schema, _JSON_OPTIONS)
-    return bind(parsed, lambda envelope: F.when(envelope[_MALFORMED].isNull(), envelope["lists"]))
-
+def _to_numbers(lists: Column) -> Column:
+    return F.transform(lists, lambda texts: F.transform(texts, parse_number))
 
-def defect(lists: Column, keys: Sequence[str]) -> Column:
-    """Why decoded lists can't be unnested: 'unreadable', 'ragged', or null if they can.
 
-    An absent, null or empty list stands for one missing element.
-    """
-    lengths = F.array(*(F.greatest(F.array_size(lists[key]), F.lit(1)) for key in keys))
-    return first_label({"unreadable": lists.isNull(), "ragged": F.array_min(lengths) < F.array_max(lengths)})
+def _parse(text: Column, kind: str) -> Column:
+    """Like ``from_json``, but null rather than partly filled if anything in the text is wrong."""
+    wrapped = F.concat(F.lit('{"content":'), text, F.lit("}"))
+    parsed = F.from_json(wrapped, f"content {kind}, malformed string", _JSON_OPTIONS)
+    return bind(parsed, lambda envelope: F.when(envelope["malformed"].isNull(), envelope["content"]))

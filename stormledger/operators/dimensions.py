@@ -39,14 +39,14 @@ def sightings(batch: DataFrame, regions: DataFrame, cities: DataFrame) -> DataFr
         F.min_by("lng", "source_seq").alias("lng"),
         F.count("*").alias("rows"),
     )
-    return (
-        seen.join(region_ids(regions), "admin_name", "left")
-        .join(ids_by_name(cities, "city", "city_id"), "city", "left")
-        .withColumns(
-            {"new_region": F.isnotnull("admin_name") & F.isnull("admin_id"), "new_city": F.isnull("city_id")}
-        )
-        .drop("admin_id", "city_id")
-    )
+    matched = _mark_new_regions(seen, regions).join(ids_by_name(cities, "city", "city_id"), "city", "left")
+    return matched.withColumn("new_city", F.isnull("city_id")).drop("city_id")
+
+
+def region_sightings(batch: DataFrame, regions: DataFrame) -> DataFrame:
+    """Like ``sightings`` for regions alone: one row per run and region."""
+    seen = batch.groupBy("admin_name", "run_date").agg(F.min("source_seq").alias("source_seq"))
+    return _mark_new_regions(seen, regions)
 
 
 def region_ids(regions: DataFrame) -> DataFrame:
@@ -91,6 +91,11 @@ def refused_runs(seen: DataFrame) -> dict[date, str]:
             return refused
 
 
+def _mark_new_regions(seen: DataFrame, regions: DataFrame) -> DataFrame:
+    matched = seen.join(region_ids(regions), "admin_name", "left")
+    return matched.withColumn("new_region", F.isnotnull("admin_name") & F.isnull("admin_id")).drop("admin_id")
+
+
 def _broken_rules(seen: DataFrame) -> DataFrame:
     def at_first(condition: Column) -> Column:
         return F.min_by(condition, "source_seq")

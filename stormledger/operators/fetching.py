@@ -44,7 +44,8 @@ def logged_service(responses: DataFrame) -> Service:
     """A service that answers from a log of replies: each point gets its run's first reply, with no retry."""
     asked = ["lat", "lng", "run_date"]
     log = responses.select(*asked, "response_id", "elapsed_ms", "status_code", "body").dropna(subset=asked)
-    first_replies = lookup_table(log, asked, "response_id")
+    # Bodies compress so well that, going by file size, Spark would broadcast far too many of them.
+    first_replies = lookup_table(log, asked, "response_id").hint("merge")
     return lambda request_rows: request_rows.join(first_replies, asked, "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stormledger.functions import payloads
 from stormledger.functions.control import evaluate_once
 from stormledger.functions.dates import parse_date
-from stormledger.functions.numbers import parse_number
+from stormledger.functions.numbers import finite, parse_number
 from stormledger.functions.payloads import DATES_KEY
 from stormledger.schemas import METRICS
 
@@ -21,14 +21,12 @@ SERIES = ["city", "run_date", "defect"]
 
 def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Add the ``lists`` of each row's ``daily`` text or struct, and its ``defect``, null if it has none."""
-    keys = (DATES_KEY, *metrics)
     payload_type = bronze.schema["daily"].dataType
     if isinstance(payload_type, StructType):
-        lists = payloads.named_fields(F.col("daily"), payload_type.names, keys)
+        lists = payloads.from_struct(F.col("daily"), payload_type.names, metrics)
     else:
-        lists = payloads.named_lists(F.col("daily"), keys)
-    decoded = bronze.withColumn("lists", evaluate_once(lists))
-    return decoded.withColumn("defect", payloads.defect(F.col("lists"), keys))
+        lists = payloads.from_text(F.col("daily"), metrics)
+    return bronze.withColumn("lists", evaluate_once(lists)).withColumn("defect", payloads.defect(F.col("lists")))
 
 
 def unnest(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -75,17 +73,17 @@ def _day_list(metrics: Sequence[str]) -> Column:
     A row with a defect, or without any element, has one empty day.
     """
 
-    def typed(texts: Column, index: Column) -> Column:
+    def day(index: Column) -> Column:
+        values = (finite(F.get(F.expr(f"lists.values[{number}]"), index)) for number in range(len(metrics)))
         return F.struct(
             "source_seq",
             index.alias("day_index"),
             "admin_name",
             "lat",
             "lng",
-            parse_date(texts[DATES_KEY]).alias("given_date"),
-            *(parse_number(texts[metric]).alias(metric) for metric in metrics),
+            parse_date(F.get("lists.dates", index)).alias("given_date"),
+            *(value.alias(metric) for metric, value in zip(metrics, values)),
         )
 
-    lists = [F.expr(f"coalesce(lists.`{key}`, array())").alias(key) for key in (DATES_KEY, *metrics)]
-    one_null = F.array(F.lit(None))
-    return F.transform(F.when(F.isnull("defect"), F.arrays_zip(*lists, one_null)).otherwise(one_null), typed)
+    indexes = F.sequence(F.lit(0), payloads.day_count(F.col("lists.dates")) - 1)
+    return F.transform(F.when(F.isnull("defect"), indexes).otherwise(F.array(F.lit(None))), day)

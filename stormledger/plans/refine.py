@@ -48,9 +48,9 @@ def clean_leniently(lake: Lake, bronze: DataFrame) -> None:
 
 def quarantine_payloads(lake: Lake, bronze: DataFrame) -> None:
     """Copy the raw rows whose payload can't be unnested to the quarantine, replacing that of their runs."""
-    lake.bad_payloads.write(unnesting.bad_payloads(spread(bronze, "source_seq")), run_dates(bronze))
+    lake.bad_payloads.write(unnesting.bad_payloads(spread(bronze)), run_dates(bronze))
 
 
 def score(lake: Lake, silver: DataFrame, scored_at: datetime | None = None) -> None:
     """Add hazard categories, the risk score and one time stamp, and replace the runs' Gold."""
-    lake.gold.write(to_gold(spread(silver, "run_date"), scored_at))
+    lake.gold.write(to_gold(spread(silver, "run_date", "source_seq"), scored_at))

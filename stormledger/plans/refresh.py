@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +41,20 @@ class Refresh:
 
     def run(self, locations: DataFrame, service: Service, runs: Sequence[date], until: str = "facts") -> None:
         """Fetch, clean, score and load the runs, and any left unfinished, stopping after stage ``until``."""
-        work: dict[str, Stage] = {
-            "extract": lambda due: extract(self.lake, locations, service, due),
-            "clean": lambda due: self._clean(self.lake.bronze.read(due), due),
-            "score": self._score,
-            "dimensions": self._store_dimensions,
-            "facts": self._store_facts,
-        }
-        for stage in STAGES[: STAGES.index(until) + 1]:
-            self._advance(stage, work[stage], sorted({*runs, *self.ledger.runs()}))
+        fetch = partial(extract, self.lake, locations, service)
+        self._run_stages(sorted({*runs, *self.ledger.runs()}), fetch, self.lake.bronze.read, until)
 
     def run_fetched(self, bronze: DataFrame) -> None:
         """Clean, score and load complete raw runs that were fetched elsewhere."""
         sizes = dict(bronze.groupBy("run_date").count().collect())
-        work: dict[str, Stage] = {
-            "extract": lambda due: {run: {"bronze_rows": sizes[run]} for run in due},
-            "clean": lambda due: self._clean(bronze.where(F.col("run_date").isin(due)), due),
-            "score": self._score,
-            "dimensions": self._store_dimensions,
-            "facts": self._store_facts,
-        }
-        for stage in STAGES:
-            self._advance(stage, work[stage], sorted(sizes))
+        for run in sorted(sizes):
+            if self.status(run) != "pending":
+                log.warning("run %s has already ended as %s; its rows are passed over", run, self.status(run))
+        self._run_stages(
+            sorted(sizes),
+            fetch=lambda due: {run: {"bronze_rows": sizes[run]} for run in due},
+            read_bronze=lambda due: bronze.where(F.col("run_date").isin(due)),
+        )
 
     def status(self, run: date) -> str:
         """'loaded', 'failed_quality', 'refused', or 'pending' for a run that hasn't ended."""
@@ -83,6 +76,19 @@ class Refresh:
         columns = ", ".join(f"{name} long" for name in (*_COUNTS, "facts_current"))
         return small_frame(self.lake.spark, rows, f"run_date date, status string, {columns}")
 
+    def _run_stages(
+        self, runs: list[date], fetch: Stage, read_bronze: Callable[[list[date]], DataFrame], until: str = "facts"
+    ) -> None:
+        work: dict[str, Stage] = {
+            "extract": fetch,
+            "clean": lambda due: self._clean(read_bronze(due), due),
+            "score": self._score,
+            "dimensions": self._store_dimensions,
+            "facts": self._store_facts,
+        }
+        for stage in STAGES[: STAGES.index(until) + 1]:
+            self._advance(stage, work[stage], runs)
+
     def _advance(self, stage: str, work: Stage, runs: Sequence[date]) -> None:
         """Do one stage for all runs that are due for it, trying again if it fails."""
         for retries_left in range(self.retries, -1, -1):

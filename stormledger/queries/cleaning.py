@@ -33,7 +33,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per forecast day of every sound payload, with nothing mended or dropped."""
-    return unnesting.unnest(spread(_bronze(spark, data_dir), "source_seq")).select(*_DAY)
+    return unnesting.unnest(spread(_bronze(spark, data_dir))).select(*_DAY)
 
 
 def repair_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def quarantine_gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_payload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metrics each run's payloads carry, unrequested ones included, and how complete they are."""
-    return unnesting.profile_metrics(spread(_bronze(spark, data_dir), "source_seq"))
+    return unnesting.profile_metrics(spread(_bronze(spark, data_dir)))

@@ -27,7 +27,7 @@ def score_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_warehouse_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save Gold as CSV, fill an empty warehouse from those files alone, and report what each run did."""
     gold_files = new_folder(spark, "gold-csv")
-    write_csv(to_gold(spread(read_table(spark, data_dir, "silver_forecasts"), "source_seq")), gold_files)
+    write_csv(to_gold(spread(read_table(spark, data_dir, "silver_forecasts"))), gold_files, keep_empty_text=True)
     return load.load_csv(new_warehouse(spark), gold_files).report()
 
 

@@ -72,10 +72,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan of too few files to occupy every core, ahead of costly work. A large one stays as it is."""
+def spread(scan: DataFrame, *order: str) -> DataFrame:
+    """Deal out a scan too small to occupy every core, ahead of costly work. A large one stays as it is.
+
+    With an ``order``, neighbours in it stay together.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartitionByRange(cores, *order) if order else scan.repartition(cores)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

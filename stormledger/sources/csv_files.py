@@ -1,6 +1,7 @@
 """CSV files: UTF-8 with a header, quotes doubled inside quoted fields, ISO dates, empty fields for null."""
 
 import csv
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from datetime import date
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,18 +37,26 @@ _CITY_LIST_DEFAULTS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write rows to a new folder such that ``read_csv`` gives back every value, but empty text as null.
+def write_csv(rows: DataFrame, path: str, line_end: str = "\n", keep_empty_text: bool = False) -> None:
+    """Write rows to a new folder such that ``read_csv`` gives back every value.
 
-    Maps, which CSV has no form for, are written as JSON.
+    Empty text is written like null, or with ``keep_empty_text`` as a pair of quotes. Maps are written as JSON.
     """
     maps = {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, T.MapType)}
-    options = {"lineSep": line_end, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    options = {
+        "lineSep": line_end,
+        "emptyValue": '""' if keep_empty_text else "",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    }
     rows.withColumns(maps).write.options(**_DIALECT, **options).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, defaults: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    defaults: Mapping[str, Any] | None = None,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, with the columns of ``schema`` and each row's ``source_file``.
 
@@ -58,20 +67,26 @@ def read_csv(
     layouts = _files_by_header(spark, path)
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header at {path}")
-    parts = [_read_layout(spark, files, header, schema, defaults or {}) for header, files in layouts.items()]
+    # Spark reads a pair of quotes as null too, unless told of another spelling of null, here one never used.
+    null_text = uuid.uuid4().hex if keep_empty_text else ""
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=null_text)
+    parts = [_read_layout(reader, files, header, schema, defaults or {}) for header, files in layouts.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_runs(spark: SparkSession, path: str, schema: T.StructType, run: date | None = None) -> DataFrame:
+def read_runs(
+    spark: SparkSession, path: str, schema: T.StructType, run: date | None = None, keep_empty_text: bool = False
+) -> DataFrame:
     """Read a layer kept as CSV.
 
     An archive names each row's ``run_date`` and ``source_seq``. Files that hold just one run may lack both:
     then pass the ``run``, and the rows count as arriving in the order of their lines.
     """
-    if run is None:
-        return read_csv(spark, path, schema).drop("source_file")
-    lines = read_csv(spark, path, schema, {"run_date": run, "source_seq": None}).drop("source_seq")
-    return number_stretches(lines, "source_seq", F.col("source_file")).select(*schema.names)
+    defaults = None if run is None else {"run_date": run, "source_seq": None}
+    lines = read_csv(spark, path, schema, defaults, keep_empty_text)
+    if run is not None:
+        lines = number_stretches(lines.drop("source_seq"), "source_seq", F.col("source_file"))
+    return lines.select(*schema.names)
 
 
 def write_city_list(locations: DataFrame, path: str) -> None:
@@ -98,7 +113,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
 
 
 def _read_layout(
-    spark: SparkSession,
+    reader: DataFrameReader,
     files: list[str],
     header: tuple[str, ...],
     schema: T.StructType,
@@ -110,9 +125,9 @@ def _read_layout(
         schema[name] if name in schema.names else T.StructField(f"unused_{position}", T.StringType())
         for position, name in enumerate(header)
     ]
-    reader = spark.read.schema(T.StructType(fields)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    lines = reader.schema(T.StructType(fields)).csv(files)
     columns = [
         field.name if field.name in header else F.lit(defaults[field.name]).cast(field.dataType).alias(field.name)
         for field in schema
     ]
-    return reader.csv(files).select(*columns, F.col("_metadata.file_name").alias("source_file"))
+    return lines.select(*columns, F.col("_metadata.file_name").alias("source_file"))

@@ -1,10 +1,12 @@
 """The warehouse tables in a relational database, reached over JDBC."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stormledger.schemas import CITIES, FACTS, REGIONS, Star
+from stormledger.schemas import CITIES, FACT_KEY, FACTS, REGIONS, Star
 from stormledger.session import DATABASE_URL, local_dir, runs_locally
 
 # Database table names, parents first, with the columns that each holds.
@@ -40,16 +42,54 @@ class Database:
     def append(self, star: Star) -> int:
         """Append regions, then cities, then facts, creating absent tables. Returns the number of facts."""
         for (table, schema), rows in zip(TABLES.items(), star):
-            writer = rows.select(*schema.names).write
-            writer.options(numPartitions=self.connections, batchsize=self.batch_size).jdbc(self.url, table, "append")
+            self._append(table, rows.select(*schema.names))
         return star.facts.count()
 
+    def catch_up(self, star: Star) -> int:
+        """Send what the warehouse has loaded since the last time. Returns the number of facts sent.
+
+        Loads give rising ids, so the rows to send are those above each table's highest. Tasks write them to
+        staging tables. One transaction then moves them in, each fact replacing those of its city and date,
+        so readers never see half a load and a failed attempt can simply be repeated.
+        """
+        statements, suffix = [], uuid.uuid4().hex
+        for (table, schema), rows in zip(TABLES.items(), star):
+            rows, staging = rows.select(*schema.names), f"{table}_{suffix}"
+            self._append(table, rows.limit(0))
+            _, highest = self._id_range(table)
+            unsent = rows if highest is None else rows.where(F.col("id") > highest)
+            self._append(staging, unsent)
+            if schema is FACTS:
+                same_key = " AND ".join(f'{staging}."{name}" = {table}."{name}"' for name in FACT_KEY)
+                statements.append(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})")
+            columns = ", ".join(f'"{name}"' for name in schema.names)
+            statements += [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"]
+        self._transact(statements)
+        return unsent.count()
+
     def read(self) -> Star:
         """The three tables. Each is read in parallel by ranges of ids, and filters reach the database."""
-        return Star(*map(self._read_table, TABLES))
+        return Star(*map(self._read, TABLES))
 
-    def _read_table(self, table: str) -> DataFrame:
-        id_range = f'(SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {table}) id_range'
-        lowest, highest = self.spark.read.jdbc(self.url, id_range).first()
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.options(numPartitions=self.connections, batchsize=self.batch_size).jdbc(self.url, table, "append")
+
+    def _read(self, table: str) -> DataFrame:
+        lowest, highest = self._id_range(table)
         reader = self.spark.read.option("fetchsize", self.batch_size)
         return reader.jdbc(self.url, table, "id", lowest or 0, highest or 0, self.connections)
+
+    def _id_range(self, table: str) -> tuple[int | None, int | None]:
+        query = f'(SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {table}) id_range'
+        return self.spark.read.jdbc(self.url, query).first()
+
+    def _transact(self, statements: Iterable[str]) -> None:
+        connection = self.spark.sparkContext._jvm.java.sql.DriverManager.getConnection(self.url)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger import schemas
 from stormledger.schemas import Star
@@ -27,12 +28,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
+    if name == "locations":
+        return read_locations(spark, table_path(data_dir, name))
     if name in STAR_TABLES and is_versioned(spark, f"{data_dir}/{name}"):
         day = "forecast_date" if name == "weather_details" else None
         return VersionedTable(spark, f"{data_dir}/{name}", SCHEMAS[name], day).read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_locations(spark: SparkSession, path: str) -> DataFrame:
+    """A city list kept as Parquet. One stored without an ``admin_name`` column gives empty regions."""
+    locations = spark.read.schema(schemas.LOCATIONS).parquet(path)
+    has_regions = "admin_name" in spark.read.parquet(path).columns
+    return locations if has_regions else locations.withColumn("admin_name", F.lit(""))
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The stored regions, cities and facts. Children are listed first, so that none lacks its parent."""
     facts, cities, regions = (read_table(spark, data_dir, name) for name in reversed(STAR_TABLES))

@@ -61,11 +61,11 @@ def test_missing_files_columns_and_mistyped_values_fail_loudly(spark, tmp_path):
         csv_files.read_city_list(spark, f"{tmp_path}/mistyped.csv")
 
 
-def test_gold_round_trip(spark, tmp_path):
-    silver = frame(spark, SILVER, [forecast(1, "A, B", 1, weather_code=1 / 3), forecast(2, "C", 2, admin_name=None)])
+def test_gold_round_trip_tells_empty_text_from_null(spark, tmp_path):
+    silver = frame(spark, SILVER, [forecast(1, "A, B", 1, weather_code=1 / 3), forecast(2, "", 2, admin_name=None)])
     gold = to_gold(silver, datetime(2026, 1, 1, 2, 3, 4, 567891))
-    csv_files.write_csv(gold, f"{tmp_path}/gold")
-    assert ordered(csv_files.read_runs(spark, f"{tmp_path}/gold", GOLD)) == ordered(gold)
+    csv_files.write_csv(gold, f"{tmp_path}/gold", keep_empty_text=True)
+    assert ordered(csv_files.read_runs(spark, f"{tmp_path}/gold", GOLD, keep_empty_text=True)) == ordered(gold)
 
 
 def test_a_single_run_file_arrives_in_line_order(spark, tmp_path):

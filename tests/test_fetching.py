@@ -14,6 +14,7 @@ from stormledger.sources import live_service
 from stormledger.sources.layers import Lake
 from stormledger.sources.live_service import LiveService
 from stormledger.sources.reply_files import save_replies
+from stormledger.sources.tables import read_table
 from tests.building import day, frame, line, reply, write_tables
 from tests.comparing import ordered
 
@@ -81,10 +82,12 @@ def test_fetching_a_run_again_replaces_only_that_run_even_with_nothing(spark, tm
     assert ordered(lake.fetch_failures.read().select("run_date")) == [(day(1),)]
 
 
-def test_a_list_without_regions_gives_empty_ones(spark):
+def test_a_list_without_regions_gives_empty_ones(spark, tmp_path):
     locations = frame(spark, LOCATIONS, [line(1, "A", 1, admin_name=None)])
     assert fetching.requests(locations, [day(1)]).first().admin_name is None
     assert fetching.requests(locations.drop("admin_name"), [day(1)]).first().admin_name == ""
+    locations.drop("admin_name").write.parquet(f"{tmp_path}/locations.parquet")
+    assert read_table(spark, str(tmp_path), "locations").first().admin_name == ""
 
 
 def test_live_fetch_isolates_failures(spark, tmp_path):

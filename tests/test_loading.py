@@ -8,6 +8,7 @@ from stormledger.operators.scoring import to_gold
 from stormledger.plans import load
 from stormledger.queries import loading, loading_sql
 from stormledger.schemas import CITIES, REGIONS, SILVER
+from stormledger.sources.database import Database
 from stormledger.sources.tables import read_table
 from stormledger.sources.warehouse import Warehouse
 from tests.building import city, day, fact, forecast, frame, region, write_tables
@@ -164,6 +165,15 @@ def test_merged_sample_facts_match_sql_and_get_fresh_unique_ids(spark, data_dir)
     assert all(row.id > last_stored if row.kept_id is None else row.id == row.kept_id for row in ids)
 
 
+def test_a_database_catches_up_with_each_load(spark, stored):
+    database = Database.configured(spark)
+    assert database.catch_up(stored.snapshot()) == 7
+    load.load(stored, gold(spark, [forecast(1, "A", 1, score=30), forecast(2, "New", 1, admin_name="South")]))
+    assert [database.catch_up(stored.snapshot()) for _ in range(2)] == [2, 0]
+    for table, copy in zip(stored.snapshot(), database.read()):
+        assert ordered(copy) == ordered(table.drop("run_date"))
+
+
 def test_compaction_keeps_the_last_loaded_row_even_if_emptier(stored):
     assert ordered(load.compact_facts(stored)) == [(2, day(1), 3, 1), (2, day(2), 5, 1)]
     assert ordered(stored.facts.read().select("id", "risk_score")) == [(1, 1), (3, 3), (5, None), (6, 6), (7, 7)]

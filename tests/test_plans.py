@@ -61,7 +61,7 @@ def test_scoring_needs_no_shuffle(spark, data_dir):
 def test_short_series_are_cleaned_with_one_shuffle_and_one_look_at_each_payload(spark, data_dir):
     text = plan(cleaning.interpolate_metrics(spark, data_dir))
     assert text.count("Exchange") == 1 and "Window" not in text
-    assert text.count("RLIKE(coalesce(daily") == 1
+    assert sum("from_json" in operator for operator in text.splitlines()) == 1
 
 
 def test_a_long_series_is_mended_by_many_tasks(spark, data_dir, settings):
