@@ -2,7 +2,8 @@
 
 import math
 from dataclasses import dataclass
-from operator import eq, le, lt
+from functools import reduce
+from operator import eq, le, lt, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ def category_labels(name: str) -> list[str]:
     return list(CATEGORY_SCALES[name][1])
 
 
+def has_unknown_label() -> Column:
+    """True if any category column holds a label that isn't on its scale, else false or null."""
+    return reduce(or_, (~F.col(name).isin(category_labels(name)) for name in CATEGORY_SCALES))
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """How much each hazard weighs, and the level at which it counts in full."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators import long_series, short_series
 from stormledger.schemas import METRICS, PAYLOADS
-from stormledger.session import checkpointed
+from stormledger.session import broadcast_if_few, checkpointed
 
 MAX_SHORT = 5_000
 
@@ -55,10 +55,10 @@ def _by_length(bronze: DataFrame, max_short: int, step: Callable[[ModuleType, Da
     """Apply a step to the short series and to the long ones, each in its way. Counting reads no payload."""
     bronze = bronze.select(*PAYLOADS.names)
     sizes = bronze.groupBy(F.col("city").alias("long_city"), F.col("run_date").alias("long_run")).count()
-    long = sizes.where(F.col("count") > max_short).drop("count")
+    long = checkpointed(sizes.where(F.col("count") > max_short).drop("count"))
     if long.isEmpty():
         return step(short_series, bronze)
-    long = checkpointed(long)
+    long = broadcast_if_few(long)
     is_listed = F.col("city").eqNullSafe(F.col("long_city")) & (F.col("run_date") == F.col("long_run"))
     short_rows, long_rows = (bronze.join(long, is_listed, how) for how in ("left_anti", "left_semi"))
     return step(short_series, short_rows).unionByName(step(long_series, long_rows))

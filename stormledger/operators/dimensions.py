@@ -85,6 +85,7 @@ def refused_runs(seen: DataFrame) -> dict[date, str]:
     while True:
         trusted = verdicts.where(~F.col("run_date").isin(list(refused))).withColumn("stored_on", stored_on)
         broken = trusted.withColumn("rule", F.explode("rules"))
+        # At most one row per pair of runs: one that breaks a rule, and the one that excuses it, if any.
         doubts = broken.groupBy("run_date", F.when(is_excused, F.col("stored_on"))).agg(F.min("rule")).collect()
         refused |= {run: rule for run, excused_by, rule in doubts if excused_by is None}
         if not any(run not in refused and excused_by in refused for run, excused_by, _ in doubts):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.control import first_label
 from stormledger.operators.ordering import first_per_key
 from stormledger.operators.unnesting import SERIES, payload_days
-from stormledger.session import checkpointed
+from stormledger.session import broadcast_if_few, checkpointed
 
 _ARRIVAL = ["source_seq", "day_index"]
 _SLICE = ["series", "slice"]
@@ -34,7 +34,7 @@ def repaired_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     repair = first_label({label: date.isNotNull() for label, date in sources.items()}).otherwise("none")
     return (
         days.drop("first_date")
-        .join(_slice_context(days), _SLICE)
+        .join(broadcast_if_few(checkpointed(_slice_context(days))), _SLICE)
         .select("*", "series.*", F.coalesce(*sources.values()).alias("forecast_date"), repair.alias("repair"))
         .drop(*_SLICE, "position", "anchor", "inherited_anchor", "first_date")
     )

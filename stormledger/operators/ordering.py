@@ -19,8 +19,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **e
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
-    """The whole row of the latest run for each key, plus any further aggregates."""
-    return first_per_key(rows, keys, -F.unix_date("run_date"), **extras)
+    """The whole row of the latest run for each key, plus any further aggregates. A run has one row per key.
+
+    Where no value is text, picking column by column lets Spark aggregate by hashing instead of sorting.
+    """
+    values = {name: kind for name, kind in rows.dtypes if name not in keys and name not in extras}
+    if "string" in values.values():
+        return first_per_key(rows, keys, -F.unix_date("run_date"), **extras)
+    picks = {name: F.max_by(name, "run_date") for name in values} | extras
+    return rows.groupBy(*keys).agg(*(pick.alias(name) for name, pick in picks.items()))
 
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], order: Column | str, **extras: Column) -> DataFrame:

@@ -20,6 +20,8 @@ WAREHOUSE_DIR = "spark.stormledger.warehouse.dir"
 DATABASE_URL = "spark.stormledger.database.url"
 SERVICE_URL = "spark.stormledger.service.url"
 
+MAX_BROADCAST_ROWS = 100_000
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -72,6 +74,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark checkpointed, narrow rows for broadcast if a count shows them to be few; else leave them to shuffle.
+
+    Spark can't foresee how little is left of a large table after a selective step, and would shuffle the
+    other side of the join before finding out.
+    """
+    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def spread(scan: DataFrame, *order: str) -> DataFrame:
     """Deal out a scan too small to occupy every core, ahead of costly work. A large one stays as it is.
 

@@ -26,6 +26,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
         return self._system.exists(self._hadoop_path(self._root, name))

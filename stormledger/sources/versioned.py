@@ -63,11 +63,14 @@ class VersionedTable:
     ):
         self.spark, self.path, self.schema, self.day = spark, path, schema, day
         self._versions = Journal(spark, f"{path}/versions")
+        origin = origin and Folder(spark, origin).absolute()
         self.version = Version(origin=origin)
         if self._versions.exists():
             self.reload()
         else:
             self._versions.save(asdict(self.version))
+        if origin not in (None, self.version.origin):
+            raise FileExistsError(f"{path} already holds a table that doesn't start from {origin}")
 
     def reload(self) -> None:
         """Move on to the latest committed version."""

@@ -19,7 +19,8 @@ def read_arrivals(
     micro-batch sees all of it or nothing. ``max_bytes`` bounds a micro-batch instead, and may split a
     delivery: leave it unset for jobs that need whole runs.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would pass over a late delivery whose files are a week older than the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(landing)

@@ -8,6 +8,7 @@ from stormledger.operators.scoring import to_gold
 from stormledger.plans import load
 from stormledger.queries import loading, loading_sql
 from stormledger.schemas import CITIES, REGIONS, SILVER
+from stormledger.sources.csv_files import write_csv
 from stormledger.sources.database import Database
 from stormledger.sources.tables import read_table
 from stormledger.sources.warehouse import Warehouse
@@ -92,6 +93,14 @@ def test_a_refused_run_changes_nothing(spark, stored):
     assert [table.version.number for table in (stored.regions, stored.cities, stored.facts)] == [0, 0, 0]
 
 
+def test_gold_files_with_an_unknown_label_load_nothing(spark, stored, tmp_path):
+    rows = gold(spark, [forecast(1, "New", 1)]).replace("Calm", "calm")
+    write_csv(rows, f"{tmp_path}/gold")
+    with pytest.raises(ValueError, match="unknown category"):
+        load.load_csv(stored, f"{tmp_path}/gold")
+    assert stored.cities.version.number == 0
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_a_backlog_equals_loading_its_runs_one_by_one(spark, tmp_path, seed):
     rng = random.Random(seed)

@@ -73,6 +73,14 @@ def test_a_long_series_is_mended_by_many_tasks(spark, data_dir, settings):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+@pytest.mark.parametrize("rows", [3, 4])
+def test_a_side_is_broadcast_only_within_the_bound(spark, settings, monkeypatch, rows):
+    settings(NO_BROADCAST)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 3)
+    joined = spark.range(100).join(session.broadcast_if_few(spark.range(rows)), "id")
+    assert ("Broadcast" in plan(joined)) == (rows <= 3)
+
+
 def copies(spark, rows: DataFrame, id_column: str) -> DataFrame:
     """The rows, and very many made-up copies of the first under new ids."""
     first = rows.dropna().first().asDict()

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however rows arrive, and wherever they crash. Crashes are made up."""
 
 import json
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -109,8 +110,10 @@ def test_a_running_outlook_withdraws_what_a_revision_replaces(spark, tmp_path):
     job = RegionOutlook(spark, f"{tmp_path}/job")
     query = job.start(read_arrivals(spark, str(landing), SILVER), every="100 milliseconds")
 
-    def outlook_after(row):
+    def outlook_after(row, days_late=0):
         frame(spark, SILVER, [row]).write.parquet(f"{tmp_path}/outbox")
+        for file in (tmp_path / "outbox").iterdir():
+            os.utime(file, (0, file.stat().st_mtime - days_late * 86_400))
         (tmp_path / "outbox").rename(landing / str(row["source_seq"]))
         query.processAllAvailable()
         return ordered(job.table.read().select("region", "alert_count", "max_risk"))
@@ -118,7 +121,7 @@ def test_a_running_outlook_withdraws_what_a_revision_replaces(spark, tmp_path):
     try:
         assert outlook_after(forecast(1, "A", 9, 2, 30)) == [("North", 1, 30)]
         assert outlook_after(forecast(2, "A", 9, 1, 35)) == [("North", 1, 30)]
-        assert outlook_after(forecast(3, "A", 9, 3, 10, admin_name="South")) == [("South", 0, 10)]
+        assert outlook_after(forecast(3, "A", 9, 3, 10, admin_name="South"), days_late=30) == [("South", 0, 10)]
         assert outlook_after(forecast(4, "A", 9, 4, 10, admin_name=None)) == []
     finally:
         query.stop()

@@ -55,6 +55,12 @@ def test_a_writer_that_missed_an_update_fails(spark, adopted):
     assert ids(rival.read()) == [4, 6, 12]
 
 
+def test_an_existing_table_cannot_adopt_other_files(spark, adopted, tmp_path):
+    VersionedTable(spark, adopted.path, FACTS, "forecast_date", f"{tmp_path}/origin")
+    with pytest.raises(FileExistsError):
+        VersionedTable(spark, adopted.path, FACTS, "forecast_date", f"{tmp_path}/other")
+
+
 def test_appends_add_up_and_superseded_folders_are_listed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), FACTS, "forecast_date")
     table.append(facts_on(spark, 1, 5), batch_id=0)
