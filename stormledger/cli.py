@@ -41,6 +41,10 @@ class Commands:
         """Fetch a forecast for every listed city into Bronze."""
         extract.extract(self._lake(), self._city_list(), *self._service_and_runs())
 
+    def refetch(self) -> None:
+        """Ask again for the cities whose fetch failed, and add them to Bronze."""
+        extract.refetch(self._lake(), self._city_list(), *self._service_and_runs())
+
     def clean(self) -> bool:
         """Clean Bronze runs into Silver."""
         lake = self._lake()
@@ -201,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--csv-run", type=date.fromisoformat, help="the run of CSV files that don't name theirs")
 
     command(Commands.extract, fetching)
+    command(Commands.refetch, fetching)
     clean = command(Commands.clean, stored, files)
     clean.add_argument("--lenient", action="store_true", help="quarantine bad rows instead of failing the run")
     command(Commands.score, stored)

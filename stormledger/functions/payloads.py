@@ -76,9 +76,13 @@ def day_count(values: Column) -> Column:
     return F.greatest(F.array_size(values), F.lit(1))
 
 
-def defect(decoded: Column) -> Column:
-    """Why a decoded payload can't be unnested: 'unreadable', 'ragged', or null if it can."""
-    is_ragged = F.exists(decoded["values"], lambda values: day_count(values) != day_count(decoded["dates"]))
+def defect(decoded: Column, measured: int) -> Column:
+    """Why a decoded payload can't be unnested: 'unreadable', 'ragged', or null if it can.
+
+    It is ragged if one of the first ``measured`` metrics has more or fewer days than there are dates.
+    """
+    days = day_count(decoded["dates"])
+    is_ragged = F.exists(F.slice(decoded["values"], 1, measured), lambda values: day_count(values) != days)
     return first_label({"unreadable": decoded.isNull(), "ragged": is_ragged})
 
 

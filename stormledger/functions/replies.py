@@ -1,4 +1,4 @@
-"""Decoding and judging of the forecast service's replies."""
+"""Decoding and classifying the forecast service's replies."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -23,9 +23,14 @@ def is_too_long(name: str) -> Column:
     return F.isnotnull(name) & (F.length(name) > MAX_NAME_LENGTH)
 
 
-def ids_by_name(dimension: DataFrame, name: str, id_name: str) -> DataFrame:
-    """Each stored name once, with its id. A name stored twice resolves to its highest id."""
-    return dimension.groupBy(F.col("name").alias(name)).agg(F.max("id").alias(id_name))
+def with_city_id(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the id of each row's ``city``: null if the name isn't stored, the highest if it is stored twice."""
+    return rows.join(_highest_ids(cities).toDF("city", "city_id"), "city", "left")
+
+
+def with_admin_id(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Like ``with_city_id``, for the region in ``admin_name``."""
+    return rows.join(_highest_ids(regions).toDF("admin_name", "admin_id"), "admin_name", "left")
 
 
 def sightings(batch: DataFrame, regions: DataFrame, cities: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def sightings(batch: DataFrame, regions: DataFrame, cities: DataFrame) -> DataFr
         F.min_by("lng", "source_seq").alias("lng"),
         F.count("*").alias("rows"),
     )
-    matched = _mark_new_regions(seen, regions).join(ids_by_name(cities, "city", "city_id"), "city", "left")
+    matched = with_city_id(_mark_new_regions(seen, regions), cities)
     return matched.withColumn("new_city", F.isnull("city_id")).drop("city_id")
 
 
@@ -49,11 +54,6 @@ def region_sightings(batch: DataFrame, regions: DataFrame) -> DataFrame:
     return _mark_new_regions(seen, regions)
 
 
-def region_ids(regions: DataFrame) -> DataFrame:
-    """Regions as ``admin_name`` and ``admin_id``. Their names are unique."""
-    return regions.select(F.col("name").alias("admin_name"), F.col("id").alias("admin_id"))
-
-
 def new_regions(seen: DataFrame) -> DataFrame:
     """The first appearance of each region that isn't stored, as ``name``."""
     regions = seen.where("new_region").select(F.col("admin_name").alias("name"), *APPEARANCE)
@@ -92,8 +92,12 @@ def refused_runs(seen: DataFrame) -> dict[date, str]:
             return refused
 
 
+def _highest_ids(dimension: DataFrame) -> DataFrame:
+    return dimension.groupBy("name").agg(F.max("id"))
+
+
 def _mark_new_regions(seen: DataFrame, regions: DataFrame) -> DataFrame:
-    matched = seen.join(region_ids(regions), "admin_name", "left")
+    matched = with_admin_id(seen, regions)
     return matched.withColumn("new_region", F.isnotnull("admin_name") & F.isnull("admin_id")).drop("admin_id")
 
 

@@ -15,6 +15,7 @@ from stormledger.schemas import FETCH_FAILURES, METRICS
 # reply, all null if there was none.
 Service = Callable[[DataFrame], DataFrame]
 
+_ASKED = ["lat", "lng", "run_date"]
 _UNIT_COLUMNS = {
     "temperature_unit": "temperature_2m_max",
     "rain_unit": "precipitation_sum",
@@ -42,11 +43,16 @@ def requests(locations: DataFrame, runs: Sequence[date], metrics: Sequence[str]
 
 def logged_service(responses: DataFrame) -> Service:
     """A service that answers from a log of replies: each point gets its run's first reply, with no retry."""
-    asked = ["lat", "lng", "run_date"]
-    log = responses.select(*asked, "response_id", "elapsed_ms", "status_code", "body").dropna(subset=asked)
+    log = responses.select(*_ASKED, "response_id", "elapsed_ms", "status_code", "body").dropna(subset=_ASKED)
     # Bodies compress so well that, going by file size, Spark would broadcast far too many of them.
-    first_replies = lookup_table(log, asked, "response_id").hint("merge")
-    return lambda request_rows: request_rows.join(first_replies, asked, "left")
+    first_replies = lookup_table(log, _ASKED, "response_id").hint("merge")
+    return lambda request_rows: request_rows.join(first_replies, _ASKED, "left")
+
+
+def later_replies(responses: DataFrame) -> DataFrame:
+    """A log without each point's first reply in each run: what a second attempt is answered with."""
+    first_ids = responses.groupBy(*_ASKED).agg(F.min("response_id").alias("response_id"))
+    return responses.join(first_ids, "response_id", "left_anti")
 
 
 def distinct_replies(responses: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def distinct_replies(responses: DataFrame) -> DataFrame:
     return first_per_key(responses, ["response_id"], F.lit(0))
 
 
-def judge(answered: DataFrame) -> DataFrame:
+def assess(answered: DataFrame) -> DataFrame:
     """Add each reply's decoded ``members`` and the ``reason`` it is of no use, null for a good one."""
     reason = F.coalesce(
         F.when(F.isnull("response_id"), "no_reply"),
@@ -69,9 +75,9 @@ def with_members(answered: DataFrame) -> DataFrame:
     return answered.withColumn("members", evaluate_once(replies.members(F.col("body"))))
 
 
-def successes(judged: DataFrame) -> DataFrame:
+def successes(assessed: DataFrame) -> DataFrame:
     """The Bronze rows of the requests that succeeded. They arrive in the order of the city list."""
-    return judged.where(F.isnull("reason")).select(
+    return assessed.where(F.isnull("reason")).select(
         F.col("line_no").alias("source_seq"),
         "run_date",
         "city",
@@ -82,9 +88,9 @@ def successes(judged: DataFrame) -> DataFrame:
     )
 
 
-def failures(judged: DataFrame) -> DataFrame:
+def failures(assessed: DataFrame) -> DataFrame:
     """The requests that got no forecast, each with its reason."""
-    return judged.where(F.isnotnull("reason")).select(*FETCH_FAILURES.names)
+    return assessed.where(F.isnotnull("reason")).select(*FETCH_FAILURES.names)
 
 
 def tabulate(decoded: DataFrame) -> DataFrame:

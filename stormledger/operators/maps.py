@@ -1,7 +1,6 @@
 """What the map draws: points for a few cities, tiles for many."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +26,7 @@ def tiles(serving: Serving, degrees: Sequence[float] = TILE_DEGREES) -> DataFram
     Only those few names are carried into the last shuffle; all other rows collapse into their tile first.
     """
     names = lookup_table(serving.cities.select("city"), ["city"], F.lit(0), ids=F.count("*"))
-    shared = serving.cities.join(names.where(F.col("ids") > 1), "city", "left")
-    city_days = replace(serving, cities=shared).per_city_id(
+    city_days = serving.with_name_details(names.where(F.col("ids") > 1)).per_city_id(
         "forecast_date",
         alerts=F.count_if(is_alert()),
         max_risk=F.max("risk_score"),

@@ -1,7 +1,5 @@
 """Hazards, alerts and exposure per region. Everything here aggregates partially before it shuffles."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +43,9 @@ def alert_status(star: Star) -> DataFrame:
 def exposed_population(serving: Serving, locations: DataFrame) -> DataFrame:
     """Cities and people per region and date, in all and under alert. A name's first line gives its people."""
     people = lookup_table(locations.select("city", "line_no", "population"), ["city"], "line_no")
-    peopled = replace(serving, cities=serving.cities.join(people, "city", "left"))
     city_days = (
-        peopled.with_place(serving.facts)
+        serving.with_name_details(people)
+        .with_place(serving.facts)
         .groupBy("region", "forecast_date", "city", "population")
         .agg(F.bool_or(is_alert()).alias("alerted"))
     )

@@ -1,8 +1,8 @@
 """The serving rows that every dashboard question starts from: facts with a known city and region.
 
-The city table grows with the data, so no join here asks for a broadcast; Spark picks one only while the
-table is under its size threshold. Questions that aggregate do so per ``city_id`` before the join, which
-keeps the facts from being shuffled and takes the sting out of a city with very many of them.
+The city table grows with the data, so it is broadcast only while its size allows. Questions that
+aggregate do so per ``city_id`` before the join where they can, which keeps the facts from being shuffled
+and a city with very many of them from skewing the join.
 """
 
 from dataclasses import dataclass, replace
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.schemas import CATEGORIES, Star
+from stormledger.session import broadcast_if_few, checkpointed
 
 ALL_REGIONS = "All Regions"
 
@@ -65,6 +66,14 @@ class Serving:
         """Keep the rows whose fact meets a condition."""
         return replace(self, facts=self.facts.where(condition))
 
+    def with_name_details(self, details: DataFrame) -> "Serving":
+        """Give the cities further columns, from a table with at most one row per ``city`` name.
+
+        Spark's guess at the size of that join is so high that it would sooner broadcast the facts, so the
+        result is counted.
+        """
+        return replace(self, cities=broadcast_if_few(checkpointed(self.cities.join(details, "city", "left"))))
+
     def with_place(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add city and region to rows that have a ``city_id``.
 

@@ -1,4 +1,8 @@
-"""From one Bronze row per fetch to one typed row per forecast day."""
+"""From one Bronze row per fetch to one typed row per forecast day.
+
+``metrics`` is the seven requested ones, optionally followed by further payload keys. A payload need not
+have those, and where their list is absent or short the values are missing.
+"""
 
 from collections.abc import Sequence
 
@@ -26,7 +30,8 @@ def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
         lists = payloads.from_struct(F.col("daily"), payload_type.names, metrics)
     else:
         lists = payloads.from_text(F.col("daily"), metrics)
-    return bronze.withColumn("lists", evaluate_once(lists)).withColumn("defect", payloads.defect(F.col("lists")))
+    defect = payloads.defect(F.col("lists"), measured=len(METRICS))
+    return bronze.withColumn("lists", evaluate_once(lists)).withColumn("defect", defect)
 
 
 def unnest(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators import fetching
 from stormledger.operators.fetching import Service
-from stormledger.schemas import PAYLOADS
+from stormledger.schemas import FETCH_FAILURES, PAYLOADS
 from stormledger.session import checkpointed, run_together
 from stormledger.sources.csv_files import read_runs
 from stormledger.sources.layers import Lake, Layer
@@ -25,22 +25,34 @@ def extract(lake: Lake, locations: DataFrame, service: Service, runs: Sequence[d
     A failure affects only its own line, which is logged with its reason in ``lake.fetch_failures``.
     Returns each run's ``bronze_rows`` and ``fetch_failures``.
     """
-    # The checkpoint makes sure that the service is asked once, and that both outputs see the same replies.
-    judged = checkpointed(fetching.judge(service(fetching.requests(locations, runs))).drop("request", "body"))
+    assessed = _ask(service, fetching.requests(locations, runs))
     *_, tallies = run_together(
         lake.spark,
-        lambda: lake.bronze.write(fetching.successes(judged), runs),
-        lambda: lake.fetch_failures.write(fetching.failures(judged), runs),
-        lambda: judged.groupBy("run_date", "reason").count().collect(),
+        lambda: lake.bronze.write(fetching.successes(assessed), runs),
+        lambda: lake.fetch_failures.write(fetching.failures(assessed), runs),
+        lambda: assessed.groupBy("run_date", "reason").count().collect(),
     )
     outcomes = {run: {"bronze_rows": 0, "fetch_failures": 0} for run in runs}
-    for run, reason, lines in tallies:
+    for run, reason, lines in sorted(tallies, key=lambda tally: tally.run_date):
         outcomes[run]["fetch_failures" if reason else "bronze_rows"] += lines
         if reason:
             log.info("run %s: %d lines failed with %s, see %s", run, lines, reason, lake.fetch_failures.path)
     return outcomes
 
 
+def refetch(lake: Lake, locations: DataFrame, service: Service, runs: Sequence[date]) -> DataFrame:
+    """Ask again for the lines that have no Bronze row in their run, and add those that now succeed.
+
+    The city list must be the one that the runs were fetched with. Bronze is only appended to, so after a
+    stop the job can be repeated. Returns every line that was asked for, with its new ``reason`` or null.
+    """
+    fetched = lake.bronze.read(runs).select("run_date", F.col("source_seq").alias("line_no"))
+    assessed = _ask(service, fetching.requests(locations, runs).join(fetched, fetched.columns, "left_anti"))
+    lake.bronze.append(fetching.successes(assessed))
+    lake.fetch_failures.write(fetching.failures(assessed), runs)
+    return assessed.select(*FETCH_FAILURES.names)
+
+
 def import_bronze_csv(lake: Lake, path: str, run: date | None = None) -> None:
     """Move raw rows kept as CSV into Bronze, replacing their runs. Pass ``run`` for files that name none."""
     Layer(lake.spark, lake.bronze.path, PAYLOADS).write(read_runs(lake.spark, path, PAYLOADS, run))
@@ -51,3 +63,8 @@ def tabulate_saved_replies(spark: SparkSession, path: str, rejects_path: str) ->
     decoded = checkpointed(fetching.with_members(fetching.distinct_replies(read_replies(spark, path))))
     decoded.where(F.isnull("members")).select("response_id", "body").write.parquet(rejects_path)
     return fetching.tabulate(decoded)
+
+
+def _ask(service: Service, requests: DataFrame) -> DataFrame:
+    """The assessed replies. The checkpoint makes sure that the service is asked once, however they are used."""
+    return checkpointed(fetching.assess(service(requests)).drop("request", "body"))

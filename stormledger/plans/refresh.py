@@ -112,7 +112,7 @@ class Refresh:
 
     def _store_dimensions(self, runs: list[date]) -> dict[date, Outcome]:
         admission = load.admit(self.warehouse, self.lake.gold.read(runs))
-        # Refusals are noted before anything is stored. Judged again after a stop, a run could otherwise
+        # Refusals are noted before anything is stored. Checked again after a stop, a run could otherwise
         # pass thanks to a city that only a later run has added.
         self.ledger.record("dimensions", {run: {"problem": rule} for run, rule in admission.refused.items()})
         load.store_dimensions(self.warehouse, admission)

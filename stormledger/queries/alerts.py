@@ -25,7 +25,7 @@ def population_under_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of the score per region and month, to judge the thresholds."""
+    """Estimated median and upper percentiles of the score per region and month, to check the thresholds."""
     return regional.score_percentiles(Serving.of(read_star(spark, data_dir)))
 
 

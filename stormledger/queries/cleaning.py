@@ -1,5 +1,7 @@
 """Cleaning raw runs: the whole job, each of its steps alone, and reports on what was wrong."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import cleaning, quality, unnesting
@@ -53,6 +55,14 @@ def interpolate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*_ELEMENT, "forecast_date", *METRICS, "filled_values")
 
 
+def interpolate_extra_metrics(
+    spark: SparkSession, data_dir: str, extras: Sequence[str] = ("uv_index_max",)
+) -> DataFrame:
+    """Metrics that the service sends beyond the seven, cleaned the same way; null where a series has none."""
+    days = cleaning.sound_days(cleaning.clean(_bronze(spark, data_dir), (*METRICS, *extras)))
+    return days.select("run_date", "city", "forecast_date", *extras)
+
+
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw run's violations of every quality rule, and the gate's verdict."""
     return quality.gate_report(cleaning.clean(_bronze(spark, data_dir)))

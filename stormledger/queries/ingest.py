@@ -52,10 +52,19 @@ def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the city list that got no forecast in each logged run, and why, to fetch them again."""
     rejects, responses = new_lake(spark).fetch_failures, read_table(spark, data_dir, "forecast_responses")
     requests = fetching.requests(read_table(spark, data_dir, "locations"), run_dates(responses))
-    rejects.write(fetching.failures(fetching.judge(fetching.logged_service(responses)(requests))))
+    rejects.write(fetching.failures(fetching.assess(fetching.logged_service(responses)(requests))))
     return rejects.read()
 
 
+def refetch_failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each failed line its point's next logged reply, patch Bronze, and tell which lines recovered."""
+    lake, responses = new_lake(spark), read_table(spark, data_dir, "forecast_responses")
+    locations, runs = read_table(spark, data_dir, "locations"), run_dates(responses)
+    extract.extract(lake, locations, fetching.logged_service(responses), runs)
+    retried = extract.refetch(lake, locations, fetching.logged_service(fetching.later_replies(responses)), runs)
+    return retried.withColumn("recovered", F.isnull("reason"))
+
+
 def import_locations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the city list as CSV and import it again, with each line's position taken from the files."""
     path = new_folder(spark, "city-list")
@@ -66,7 +75,7 @@ def import_locations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_responses_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logged replies as files, and turn each well-formed one's members into typed columns."""
     folder = new_folder(spark, "replies")
-    save_replies(read_table(spark, data_dir, "forecast_responses"), f"{folder}/saved")
+    save_replies(spread(read_table(spark, data_dir, "forecast_responses")), f"{folder}/saved")
     return extract.tabulate_saved_replies(spark, f"{folder}/saved", f"{folder}/rejects")
 
 

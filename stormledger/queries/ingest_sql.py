@@ -6,22 +6,27 @@ SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{]') THEN b
 FROM (SELECT DISTINCT * FROM forecast_responses)
 """
 
+
+def _attempt(number: int) -> str:
+    return f"""
+    WITH answers AS (
+        SELECT * FROM ({REPLIES})
+        QUALIFY row_number() OVER (PARTITION BY run_date, lat, lng ORDER BY response_id) = {number}
+    ), requests AS (
+        SELECT *, unnest((SELECT list(DISTINCT run_date) FROM forecast_responses)) AS run_date FROM locations
+    )
+    SELECT *,
+        CASE WHEN response_id IS NULL THEN 'no_reply'
+             WHEN elapsed_ms > 10000 THEN 'timeout'
+             WHEN status_code IS NULL THEN 'network_error'
+             WHEN status_code >= 400 THEN 'http_error'
+             WHEN document IS NULL THEN 'bad_body' END AS reason
+    FROM requests LEFT JOIN answers USING (run_date, lat, lng)
+    """
+
+
 # Every line of the city list in every run, with its first reply and the reason it failed, if it did.
-ATTEMPTS = f"""
-WITH first_replies AS (
-    SELECT * FROM ({REPLIES})
-    QUALIFY row_number() OVER (PARTITION BY run_date, lat, lng ORDER BY response_id) = 1
-), requests AS (
-    SELECT *, unnest((SELECT list(DISTINCT run_date) FROM forecast_responses)) AS run_date FROM locations
-)
-SELECT *,
-    CASE WHEN response_id IS NULL THEN 'no_reply'
-         WHEN elapsed_ms > 10000 THEN 'timeout'
-         WHEN status_code IS NULL THEN 'network_error'
-         WHEN status_code >= 400 THEN 'http_error'
-         WHEN document IS NULL THEN 'bad_body' END AS reason
-FROM requests LEFT JOIN first_replies USING (run_date, lat, lng)
-"""
+ATTEMPTS = _attempt(1)
 
 EXTRACT_TO_BRONZE = f"""
 SELECT run_date, line_no, city, admin_name, lat, lng,
@@ -37,6 +42,11 @@ FETCH_FAILURES = f"""
 SELECT run_date, line_no, city, reason, response_id, status_code FROM ({ATTEMPTS}) WHERE reason IS NOT NULL
 """
 
+REFETCH_FAILED_LINES = f"""
+SELECT run_date, line_no, city, reason, response_id, status_code, reason IS NULL AS recovered
+FROM ({_attempt(2)}) SEMI JOIN ({FETCH_FAILURES}) USING (run_date, line_no)
+"""
+
 IMPORT_LOCATIONS_CSV = """
 SELECT row_number() OVER (ORDER BY line_no) AS list_position, nullif(city, '') AS city, lat, lng,
     nullif(country, '') AS country, nullif(iso2, '') AS iso2, nullif(admin_name, '') AS admin_name,

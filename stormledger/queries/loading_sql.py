@@ -9,7 +9,7 @@ _MEASURES = ", ".join(MEASURES)
 _STORED_MEASURES = _MEASURES.replace("weather_code", "round(weather_code)::INT AS weather_code")
 
 # Common table expressions for loading silver_forecasts one run after the other. Each step of the
-# recursion judges one run, given those accepted before it.
+# recursion checks one run, given those accepted before it.
 _LOAD = f"""
 WITH RECURSIVE gold AS MATERIALIZED ({SILVER_TO_GOLD}),
 unstored AS MATERIALIZED (

@@ -51,6 +51,10 @@ class Layer:
             for run in rewritten.difference(written.get["runs"]):
                 nothing.write.parquet(self._folder(run), mode="overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their runs."""
+        rows.selectExpr(*self.schema.names).write.partitionBy("run_date").parquet(self.path, mode="append")
+
     def _folder(self, run: date) -> str:
         return f"{self.path}/{_RUN_FOLDER}{run}"
 

@@ -56,15 +56,19 @@ class RegionOutlook(StreamJob):
     the weeks that a micro-batch touches are summed up afresh from their current forecasts.
     """
 
+    COLUMNS = (*CITY_DAY, "run_date", "admin_name", *HEADLINE_MAXIMA.values())
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        columns = (*CITY_DAY, "run_date", "admin_name", *HEADLINE_MAXIMA.values())
-        self.current = NewestRows(spark, f"{root}/current", *columns)
+        self.current = NewestRows(spark, f"{root}/current", *self.COLUMNS)
         self.table = VersionedTable(spark, f"{root}/outlook", StructType.fromDDL(_OUTLOOK), "forecast_date")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return with_risk_score(rows).select(*self.COLUMNS)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         weeks = weeks_in(batch, "forecast_date")
-        self.current.absorb(with_risk_score(batch), weeks, batch_id)
+        self.current.absorb(batch, weeks, batch_id)
         outlook = (
             self.current.read(weeks)
             .where(F.isnotnull("admin_name"))
@@ -84,15 +88,19 @@ class AlertChanges(StreamJob):
     Runs must arrive complete and oldest first.
     """
 
+    COLUMNS = (*CITY_DAY, "run_date", "risk_score")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.last_scores = NewestRows(spark, f"{root}/last_scores", *CITY_DAY, "run_date", "risk_score")
+        self.last_scores = NewestRows(spark, f"{root}/last_scores", *self.COLUMNS)
         self.table = VersionedTable(spark, f"{root}/notices", StructType.fromDDL(_NOTICES), "run_date")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return with_risk_score(rows).select(*self.COLUMNS)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         weeks = weeks_in(batch, "forecast_date")
-        scored = with_risk_score(batch).select(*CITY_DAY, "run_date", "risk_score")
         # Notices go first: they can only be worked out while the last scores don't include this batch.
         if not has_absorbed(self.table, batch_id):
-            self.table.append(band_changes(scored, self.last_scores.read(weeks)), batch_id=batch_id)
-        self.last_scores.absorb(scored, weeks, batch_id)
+            self.table.append(band_changes(batch, self.last_scores.read(weeks)), batch_id=batch_id)
+        self.last_scores.absorb(batch, weeks, batch_id)

@@ -14,15 +14,19 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The job's row-by-row steps. They are part of the stream's plan, so unused columns are never read."""
+        return rows
+
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold in one micro-batch. After a crash Spark delivers the last one again, under the same id."""
+        """Fold in a prepared micro-batch. After a crash Spark delivers the last one again, under the same id."""
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as '5 minutes', or without one, just what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(self.absorb).option("checkpointLocation", f"{self.root}/progress")
-        return writer.trigger(**trigger).start()
+        writer = self.prepare(rows).writeStream.foreachBatch(self.absorb).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.root}/progress")
 
     def catch_up(self, rows: DataFrame) -> None:
         """Process what has arrived, then stop."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from stormledger.functions import replies
 from stormledger.operators import fetching
+from stormledger.operators.ordering import lookup_table
 from stormledger.schemas import RESPONSES, subset
 from stormledger.session import checkpointed, run_together
 from stormledger.sources.versioned import VersionedTable, weeks_in
@@ -50,12 +51,12 @@ class ReplyLanding(StreamJob):
         self.rejects = VersionedTable(spark, f"{root}/rejects", rejected, "run_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        judged = fetching.judge(_unseen(batch, weeks_in(batch, "run_date"), self.table, self.rejects))
-        judged = checkpointed(judged.withColumn("daily", F.col("members")["daily"]).drop("members"))
-        good, point = judged.where(F.isnull("reason")), ["lat", "lng"]
+        assessed = fetching.assess(_unseen(batch, weeks_in(batch, "run_date"), self.table, self.rejects))
+        assessed = checkpointed(assessed.withColumn("daily", F.col("members")["daily"]).drop("members"))
+        good, point = assessed.where(F.isnull("reason")), ["lat", "lng"]
         landed = good.withColumn("day_count", replies.day_count(F.col("daily"))).join(self.places, point)
-        unmatched = good.join(self.places.select(*point).distinct(), point, "left_anti")
-        rejected = judged.where(F.isnotnull("reason")).unionByName(unmatched.withColumn("reason", F.lit("no_city")))
+        unmatched = good.join(lookup_table(self.places.select(*point), point, F.lit(0)), point, "left_anti")
+        rejected = assessed.where(F.isnotnull("reason")).unionByName(unmatched.withColumn("reason", F.lit("no_city")))
         run_together(self.spark, lambda: self.table.append(landed), lambda: self.rejects.append(rejected))
 
 
@@ -71,10 +72,12 @@ class FetchHealth(StreamJob):
         counted = subset(RESPONSES, "response_id", "requested_at")
         self.counted = VersionedTable(spark, f"{root}/counted", counted, "requested_at")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select("response_id", "requested_at", "elapsed_ms", "status_code")
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         weeks = weeks_in(batch, "requested_at")
-        timings = batch.select("response_id", "requested_at", "elapsed_ms", "status_code")
-        fresh = _unseen(timings, weeks, self.counted)
+        fresh = _unseen(batch, weeks, self.counted)
         # The counts go first: once the replies are marked as counted, a second delivery finds none fresh.
         if not has_absorbed(self.table, batch_id):
             self.table.replace(self._add_up(self.table.read(weeks), fresh), weeks, batch_id=batch_id)

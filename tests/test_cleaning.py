@@ -1,15 +1,17 @@
 """Date repair, deduplication, gap filling and the quality gate. Broken payloads are made up for the tests."""
 
 import random
+from ast import literal_eval
 from collections import Counter, defaultdict
 
 import pytest
 
 from stormledger.operators import cleaning, quality
 from stormledger.plans import refine
+from stormledger.queries import cleaning as queries
 from stormledger.schemas import METRICS, PAYLOADS
 from stormledger.sources.layers import Lake
-from tests.building import day, frame, payload, raw
+from tests.building import day, frame, payload, raw, write_tables
 from tests.comparing import ordered
 
 _ = None
@@ -101,6 +103,18 @@ def test_random_series_equal_a_brute_force_version(spark, max_short):
     assert ordered(result) == ordered(cleaned)
 
 
+def test_an_extra_metric_is_cleaned_like_the_one_it_copies(spark, tmp_path):
+    rows, _ = random_series()
+    for row in rows:
+        lists = literal_eval(row["daily"])
+        if row["run_date"] != day(1):
+            row["daily"] = repr(lists | {"uv_index_max": lists["weather_code"]})
+    data_dir = write_tables(spark, tmp_path, bronze_forecasts=[*rows, raw(0, "{broken"), raw(1, payload([1]), None)])
+    copied = queries.interpolate_metrics(spark, data_dir).select("run_date", "city", "forecast_date", "weather_code")
+    expected = [(*row[:3], None if row.run_date == day(1) else row.weather_code) for row in copied.collect()]
+    assert ordered(queries.interpolate_extra_metrics(spark, data_dir)) == ordered(expected)
+
+
 RUNS = [
     raw(1, payload([1, 2], temperature_2m_max=[-20, 60], temperature_2m_min=[-99, _], precipitation_sum=[0, 0])),
     raw(2, payload([2], temperature_2m_max=[900])),

@@ -29,7 +29,7 @@ def test_only_one_well_formed_object_is_a_body(spark):
     bad = [None, "", " ", "null", "[]", "[{}]", '"{}"', "1", "<html></html>", '{"a": 1', '{"a": 1} x', "{}{}"]
     bad += ["{},{}", "{}]}", '{},{"seal":"0"}]}', "{'a': 1}", '{"a": NaN}', '{"a": [1,, 2]}', '{"a": 01}', '{"a": 1,}']
     responses = frame(spark, RESPONSES, [reply(number, 1, body) for number, body in enumerate(good + bad)])
-    reasons = {row.body: row.reason for row in fetching.judge(responses).select("body", "reason").collect()}
+    reasons = {row.body: row.reason for row in fetching.assess(responses).select("body", "reason").collect()}
     assert reasons == dict.fromkeys(good) | dict.fromkeys(bad, "bad_body")
 
 
@@ -82,6 +82,19 @@ def test_fetching_a_run_again_replaces_only_that_run_even_with_nothing(spark, tm
     assert ordered(lake.fetch_failures.read().select("run_date")) == [(day(1),)]
 
 
+def test_refetching_adds_only_missing_lines_and_can_be_repeated(spark, tmp_path):
+    lake, lines = Lake(spark, str(tmp_path)), [line(n, "A", n) for n in (1, 2, 3)]
+    first = [reply(1, 1, '{"timezone": "first"}'), reply(2, 2, None), reply(3, 3, None)]
+    second = [reply(4, 1), reply(5, 2, '{"timezone": "second"}'), reply(6, 3, status_code=429)]
+    extract_logged(lake, lines, first + second)
+    service = fetching.logged_service(fetching.later_replies(frame(spark, RESPONSES, first * 2 + second)))
+    for asked in ([(2, None), (3, "http_error")], [(3, "http_error")]):
+        retried = extract.refetch(lake, frame(spark, LOCATIONS, lines), service, [day(1)])
+        assert ordered(retried.select("line_no", "reason")) == asked
+        assert ordered(lake.bronze.read().select("source_seq", "timezone")) == [(1, "first"), (2, "second")]
+        assert ordered(lake.fetch_failures.read().select("line_no", "reason")) == [(3, "http_error")]
+
+
 def test_a_list_without_regions_gives_empty_ones(spark, tmp_path):
     locations = frame(spark, LOCATIONS, [line(1, "A", 1, admin_name=None)])
     assert fetching.requests(locations, [day(1)]).first().admin_name is None

@@ -109,9 +109,10 @@ def test_a_very_long_payload_is_read_whole(spark):
     assert days.agg(F.count("forecast_date"), F.max("weather_code")).first() == (20_000, 19_999)
 
 
-def test_further_metrics_can_be_asked_for(spark):
-    days = unnesting.unnest(bronze(spark, [payload([1], uv_index_max=[4.5])]), ["uv_index_max"])
-    assert ordered(days.select("forecast_date", "uv_index_max")) == [(day(1), 4.5)]
+def test_further_metrics_can_be_asked_for_and_may_be_short_or_absent(spark):
+    rows = bronze(spark, [payload([1, 2], uv_index_max=[4.5]), payload([3, 4])])
+    days = unnesting.unnest(rows, [*METRICS, "uv_index_max"]).select("forecast_date", "uv_index_max")
+    assert ordered(days) == [(day(1), 4.5), (day(2), None), (day(3), None), (day(4), None)]
 
 
 def test_profile_finds_every_key_as_spelled(spark):

@@ -1,7 +1,8 @@
-"""Every named query that SQL can state gives the same rows as DuckDB."""
+"""Every named query runs on sample and on empty tables, and gives DuckDB's rows wherever SQL can state them."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,19 +18,36 @@ def sql_for(name: str) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
+def start_selected(request, test, spark, folder):
+    """Run the queries selected for a test side by side; on tables this small, one alone leaves the cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, folder) for name in names}
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return start_selected(request, test_on_the_sample_tables, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return start_selected(request, test_on_empty_tables, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+def test_on_the_sample_tables(sample_results, data_dir, name):
+    assert_matches_sql(sample_results[name].result(), sql_for(name), data_dir)
 
 
 @pytest.mark.parametrize("name", list(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if sql_for(name):
         assert_matches_sql(result, sql_for(name), empty_dir)
     else:
