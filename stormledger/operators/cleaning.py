@@ -46,6 +46,12 @@ def clean(bronze: DataFrame, metrics: Sequence[str] = METRICS, max_short: int =
     return _by_length(bronze, max_short, lambda way, rows: way.filled_days(rows, metrics))
 
 
+def clean_by(bronze: DataFrame, keys: Sequence[str], max_short: int = MAX_SHORT) -> DataFrame:
+    """Like ``clean``, but rows of one name form separate series where they differ in any of the ``keys``."""
+    identity = F.when(F.isnotnull("city"), F.struct("city", *keys))
+    return clean(bronze.withColumn("city", identity), max_short=max_short).withColumn("city", F.col("city.city"))
+
+
 def sound_days(cleaned: DataFrame) -> DataFrame:
     """The real forecast days among cleaned rows."""
     return cleaned.where(F.isnull("defect")).drop("defect")

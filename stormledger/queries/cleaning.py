@@ -63,6 +63,12 @@ def interpolate_extra_metrics(
     return days.select("run_date", "city", "forecast_date", *extras)
 
 
+def clean_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run cleaned per name and coordinates, so that places sharing a name each keep their forecast."""
+    days = cleaning.sound_days(cleaning.clean_by(_bronze(spark, data_dir), ["lat", "lng"]))
+    return days.select("run_date", "city", "admin_name", "lat", "lng", "forecast_date", *METRICS)
+
+
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw run's violations of every quality rule, and the gate's verdict."""
     return quality.gate_report(cleaning.clean(_bronze(spark, data_dir)))

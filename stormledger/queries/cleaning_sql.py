@@ -112,6 +112,14 @@ FROM bracketed
 
 INTERPOLATE_METRICS = f"SELECT * EXCLUDE (admin_name, lat, lng) FROM ({CLEANED_DAYS})"
 
+CLEAN_BY_PLACE = f"""
+WITH placed AS (
+    SELECT * REPLACE ({{'name': city, 'lat': lat, 'lng': lng}} AS city) FROM bronze_forecasts WHERE city IS NOT NULL
+)
+SELECT run_date, city.name AS city, admin_name, lat, lng, forecast_date, {_METRICS}
+FROM (WITH bronze_forecasts AS (SELECT * FROM placed) SELECT * FROM ({CLEANED_DAYS}))
+"""
+
 # Every cleaned day with the rules that it breaks.
 CHECKED_DAYS = f"""
 SELECT *,

@@ -103,6 +103,16 @@ def test_random_series_equal_a_brute_force_version(spark, max_short):
     assert ordered(result) == ordered(cleaned)
 
 
+@EVERY_SPLIT
+def test_namesakes_can_be_cleaned_apart(spark, max_short):
+    rows = [raw(1, payload([1, 2], [1, None])), raw(2, payload([1, 2], [None, 5]), lat=9.0), raw(3, payload([3], [3]))]
+    days = cleaning.clean_by(frame(spark, PAYLOADS, rows), ["lat", "lng"], max_short)
+    assert ordered(days.select("city", "lat", "forecast_date", "weather_code")) == [
+        *(("A", 1, day(number), number) for number in (1, 2, 3)),
+        *(("A", 9, day(number), 5) for number in (1, 2)),
+    ]
+
+
 def test_an_extra_metric_is_cleaned_like_the_one_it_copies(spark, tmp_path):
     rows, _ = random_series()
     for row in rows:
