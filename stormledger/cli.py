@@ -122,7 +122,10 @@ class Commands:
             "outlook": (schemas.SILVER, lambda: RegionOutlook(*where)),
             "alerts": (schemas.SILVER, lambda: AlertChanges(*where)),
         }[options.job]
-        open_job().start(read_arrivals(spark, options.landing, schema), options.every).awaitTermination()
+        if options.max_bytes and options.job in ("refresh", "alerts"):
+            raise SystemExit(f"stormledger: --max-bytes could split a run, and the {options.job} job needs them whole")
+        arrivals = read_arrivals(spark, options.landing, schema, options.max_bytes)
+        open_job().start(arrivals, options.every).awaitTermination()
 
     def query(self) -> None:
         """Run a named query, and show or save its result."""
@@ -236,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing")
     stream.add_argument("root", help="where the job keeps its tables and progress")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--max-bytes", type=int, help="the most input to take into one micro-batch")
     stream.add_argument("--cities", help="the city list, for the replies job")
 
     query = command(Commands.query)

@@ -57,7 +57,7 @@ def later_replies(responses: DataFrame) -> DataFrame:
 
 def distinct_replies(responses: DataFrame) -> DataFrame:
     """Each reply once. Rows with the same ``response_id`` are copies, so any of them will do."""
-    return first_per_key(responses, ["response_id"], F.lit(0))
+    return first_per_key(responses, ["response_id"])
 
 
 def assess(answered: DataFrame) -> DataFrame:

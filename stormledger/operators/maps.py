@@ -25,7 +25,7 @@ def tiles(serving: Serving, degrees: Sequence[float] = TILE_DEGREES) -> DataFram
     Once facts are summed per city id and day, a row is a distinct city unless its name has several ids.
     Only those few names are carried into the last shuffle; all other rows collapse into their tile first.
     """
-    names = lookup_table(serving.cities.select("city"), ["city"], F.lit(0), ids=F.count("*"))
+    names = lookup_table(serving.cities.select("city"), ["city"], ids=F.count("*"))
     city_days = serving.with_name_details(names.where(F.col("ids") > 1)).per_city_id(
         "forecast_date",
         alerts=F.count_if(is_alert()),

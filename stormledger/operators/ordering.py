@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from stormledger.session import checkpointed, small_frame
 
+# What decides between the rows of a key. None is for rows that are copies, of which any will do.
+Order = Column | str | None
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **extras: Column) -> DataFrame:
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order = None, **extras: Column) -> DataFrame:
     """The whole row with the lowest ``order`` for each key, plus any further aggregates.
 
     This is an aggregation and not a window, so a hot key shrinks to one row per task before the shuffle.
@@ -30,7 +33,7 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], **extras: Column) -> Da
     return rows.groupBy(*keys).agg(*(pick.alias(name) for name, pick in picks.items()))
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], order: Column | str, **extras: Column) -> DataFrame:
+def lookup_table(rows: DataFrame, keys: Sequence[str], order: Order = None, **extras: Column) -> DataFrame:
     """``first_per_key`` for the right side of a join whose left side may have a hot key.
 
     The keys are read back out of the winning row. The join then plans a shuffle of its own instead of
@@ -39,9 +42,7 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], order: Column | str, **ex
     return _winners(rows, keys, rows.columns, order, extras).select("_winner.*", *extras)
 
 
-def with_position(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: str | None = None
-) -> DataFrame:
+def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], within: str | None = None) -> DataFrame:
     """Number all rows from 1 without gaps, in an ``order`` that leaves no ties.
 
     A range-partitioned sort gives each task a stretch of the list to number. With ``within``, a column
@@ -81,7 +82,8 @@ def top_k(rows: DataFrame, label: str, value: str, k: int) -> DataFrame:
 
 
 def _winners(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column | str, extras: dict[str, Column]
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Order, extras: dict[str, Column]
 ) -> DataFrame:
     further = (extra.alias(name) for name, extra in extras.items())
-    return rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), order).alias("_winner"), *further)
+    winner = F.any_value(F.struct(*columns)) if order is None else F.min_by(F.struct(*columns), order)
+    return rows.groupBy(*keys).agg(winner.alias("_winner"), *further)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.schemas import CATEGORIES, Star
-from stormledger.session import broadcast_if_few, checkpointed
+from stormledger.session import saved
 
 ALL_REGIONS = "All Regions"
 
@@ -69,10 +69,10 @@ class Serving:
     def with_name_details(self, details: DataFrame) -> "Serving":
         """Give the cities further columns, from a table with at most one row per ``city`` name.
 
-        Spark's guess at the size of that join is so high that it would sooner broadcast the facts, so the
-        result is counted.
+        Spark's guess at the size of that join is so high that it would sooner broadcast the facts. Once the
+        result is saved, it goes by the true size.
         """
-        return replace(self, cities=broadcast_if_few(checkpointed(self.cities.join(details, "city", "left"))))
+        return replace(self, cities=saved(self.cities.join(details, "city", "left"), "detailed-cities"))
 
     def with_place(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add city and region to rows that have a ``city_id``.

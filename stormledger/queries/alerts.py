@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import episodes, regional, storms
 from stormledger.operators.serving import Serving
-from stormledger.session import new_folder
-from stormledger.sources.tables import read_star, read_table, write_table
+from stormledger.session import saved
+from stormledger.sources.tables import read_star, read_table
 
 
 def region_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_alerted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct alerted cities per region and week or month, from saved daily sketches."""
     sketches = regional.daily_alert_sketches(Serving.of(read_star(spark, data_dir)))
-    return regional.alerted_cities(write_table(sketches, new_folder(spark, "alert-sketches")))
+    return regional.alerted_cities(saved(sketches, "alert-sketches"))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.operators import revisions
 from stormledger.operators.scoring import with_risk_score
-from stormledger.session import new_folder
-from stormledger.sources.tables import read_table, write_table
+from stormledger.session import saved
+from stormledger.sources.tables import read_table
 
 
 def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save what loading overwrites: every version of each city-day, how long it stood, and its scores."""
     history = revisions.history(with_risk_score(read_table(spark, data_dir, "silver_forecasts")))
-    return write_table(history, new_folder(spark, "revision-history"))
+    return saved(history, "revision-history")
 
 
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

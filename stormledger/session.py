@@ -1,6 +1,7 @@
 """The Spark session, the library's settings and its use of the cluster's shared folder."""
 
 import functools
+import logging
 import sys
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_DIR = "spark.checkpoint.dir"
 LAKE_DIR = "spark.stormledger.lake.dir"
 WAREHOUSE_DIR = "spark.stormledger.warehouse.dir"
@@ -62,8 +65,10 @@ def local_dir() -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It is logged, so that the output can be found."""
+    path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing to %s", path)
+    return path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -74,6 +79,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as Parquet to a new folder in the shared one, and return them as read from there."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark checkpointed, narrow rows for broadcast if a count shows them to be few; else leave them to shuffle.
 

@@ -49,12 +49,6 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(regions, cities, facts)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a new folder, and return them as read from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def run_dates(rows: DataFrame) -> list[date]:
     """The runs that rows belong to, oldest first. There is at most one per calendar day."""
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())

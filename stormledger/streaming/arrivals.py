@@ -1,5 +1,6 @@
 """The landing folder that streams read, and the replay of a stored backlog through it."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,7 @@ from stormledger.session import new_folder, spread
 from stormledger.sources.files import Folder
 
 
-def read_arrivals(
-    spark: SparkSession, landing: str, schema: StructType, max_bytes: int | None = None
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, landing: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
     """The stream of deliveries to a landing folder.
 
     A delivery is a folder of Parquet files that was written elsewhere and then renamed into place, so a
@@ -27,19 +26,20 @@ def read_arrivals(
 
 
 def deliver(backlog: DataFrame, order: Column, landing: str, deliveries: int) -> Iterator[str]:
-    """Put a backlog into a landing folder in parts of similar size, pausing after each to yield its name.
+    """Put a backlog into a landing folder in parts of similar size, pausing after each to yield its path.
 
     Parts follow the numeric ``order``, and rows of equal order stay together. The landing folder must lie
     on the same file system as the session's shared folder.
     """
-    spark = backlog.sparkSession
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = (shares and backlog.agg(F.percentile_approx(order, shares, 100)).first()[0]) or []
-    part = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-
+    spark, replay = backlog.sparkSession, uuid.uuid4().hex
     outbox = Folder(spark, new_folder(spark, "outbox"))
+    shares = [(part + 1) / deliveries for part in range(deliveries)]
+    ends = backlog.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    part = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
     spread(backlog).withColumn("part", part).write.partitionBy("part").parquet(outbox.path)
-    for name in sorted(outbox.names(), key=lambda name: int(name.removeprefix("part="))):
-        delivery = f"{outbox.path.rsplit('-', 1)[1]}-{name.removeprefix('part=')}"
-        outbox.move(name, f"{landing}/{delivery}")
-        yield delivery
+
+    for number in range(deliveries):
+        if outbox.has(f"part={number}"):
+            delivery = f"{landing}/{replay}-{number}"
+            outbox.move(f"part={number}", delivery)
+            yield delivery

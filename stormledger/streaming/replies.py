@@ -55,8 +55,9 @@ class ReplyLanding(StreamJob):
         assessed = checkpointed(assessed.withColumn("daily", F.col("members")["daily"]).drop("members"))
         good, point = assessed.where(F.isnull("reason")), ["lat", "lng"]
         landed = good.withColumn("day_count", replies.day_count(F.col("daily"))).join(self.places, point)
-        unmatched = good.join(lookup_table(self.places.select(*point), point, F.lit(0)), point, "left_anti")
-        rejected = assessed.where(F.isnotnull("reason")).unionByName(unmatched.withColumn("reason", F.lit("no_city")))
+        unmatched = good.join(lookup_table(self.places.select(*point), point), point, "left_anti")
+        failed = assessed.where(F.isnotnull("reason"))
+        rejected = failed.unionByName(unmatched.withColumn("reason", F.lit("unmatched")))
         run_together(self.spark, lambda: self.table.append(landed), lambda: self.rejects.append(rejected))
 
 

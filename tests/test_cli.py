@@ -8,9 +8,10 @@ from stormledger import cli
 from stormledger.schemas import METRICS, RESPONSES
 from stormledger.session import DATABASE_URL, WAREHOUSE_DIR
 from stormledger.sources.database import Database
+from stormledger.sources.tables import read_table
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming.replies import FetchHealth
-from tests.building import frame, reply
+from tests.building import fact, frame, reply, write_tables
 from tests.comparing import ordered
 
 
@@ -52,8 +53,19 @@ def test_a_refreshed_warehouse_can_be_queried_and_published(spark, tmp_path, cap
 
 def test_a_stream_resumes_from_its_root(spark, tmp_path, run):
     for _ in range(2):
-        assert run("stream fetch-health DIR/replies DIR/health") == 0
-    assert ordered(FetchHealth(spark, f"{tmp_path}/health").table.read().select("requests")) == [(1,), (2,)]
+        assert run("stream fetch-health DIR/replies DIR/health --max-bytes 1") == 0
+    health = FetchHealth(spark, f"{tmp_path}/health").table
+    assert ordered(health.read().select("requests")) == [(1,), (2,)]
+    assert health.version.number == len(list(tmp_path.glob("replies/*.parquet")))
+
+
+def test_an_adopted_warehouse_is_compacted_without_touching_its_origin(spark, tmp_path, capsys, run):
+    origin = write_tables(spark, tmp_path / "origin", weather_details=[fact(1, 1, 1), fact(2, 1, 1)])
+    for command in ("adopt DIR/origin", "compact", "unused"):
+        assert run(f"--warehouse DIR/warehouse {command}") == 0
+    assert capsys.readouterr().out == ""
+    assert ordered(read_table(spark, f"{tmp_path}/warehouse", "weather_details").select("id")) == [(2,)]
+    assert read_table(spark, origin, "weather_details").count() == 2
 
 
 def test_queries_are_listed_and_a_missing_setting_is_named(capsys, run):

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stormledger.queries import streams, streams_sql
-from stormledger.schemas import SILVER
+from stormledger.schemas import LOCATIONS, RESPONSES, SILVER
 from stormledger.sources.versioned import VersionedTable
 from stormledger.streaming.arrivals import read_arrivals
 from stormledger.streaming.forecasts import RegionOutlook
 from stormledger.streaming.job import StreamJob
+from stormledger.streaming.replies import ReplyLanding
 from tests.building import city, fact, forecast, frame, line, payload, raw, region, reply, write_tables
 from tests.comparing import assert_matches_sql, ordered
 
@@ -104,6 +105,16 @@ def test_copies_count_once_however_late_they_come(spark, backlog_dir, monkeypatc
     assert_matches_sql(getattr(streams, name)(spark, backlog_dir), getattr(streams_sql, name.upper()), backlog_dir)
 
 
+def test_failed_and_unmatched_replies_are_set_aside_once(spark, tmp_path):
+    job = ReplyLanding(spark, str(tmp_path), frame(spark, LOCATIONS, [line(1, "A", 1), line(2, "Nowhere", None)]))
+    replies = [reply(1, 1), reply(2, 1, "{cut"), reply(3, 9), reply(4, None), reply(5, 9, status_code=500)]
+    for batch_id in range(2):
+        job.absorb(frame(spark, RESPONSES, replies * 2), batch_id)
+    assert ordered(job.table.read().select("response_id", "line_no")) == [(1, 1)]
+    rejects = ordered(job.rejects.read().select("response_id", "reason"))
+    assert rejects == [(2, "bad_body"), (3, "unmatched"), (4, "unmatched"), (5, "http_error")]
+
+
 def test_a_running_outlook_withdraws_what_a_revision_replaces(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
