@@ -50,7 +50,7 @@ class Commands:
         lake = self._lake()
         if self.options.csv:
             extract.import_bronze_csv(lake, self.options.csv, self.options.csv_run)
-        bronze = self._chosen_runs(lake.bronze)
+        bronze = lake.bronze.read([self.options.csv_run]) if self.options.csv_run else self._chosen_runs(lake.bronze)
         if self.options.lenient:
             refine.quarantine_payloads(lake, bronze)
             refine.clean_leniently(lake, bronze)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 _DECIMAL_CHARACTERS = r"\A[0123456789.eE+-]++\z"
 _ALL_DECIMALS = "0.0" + "#" * 339
 _SPLITTER = 2.0**27 + 1
-_MICRO = 1e6
 
 
 def round_half_even(value: Column, digits: int) -> Column:
@@ -35,10 +34,9 @@ def exact_sum(name: str) -> Column:
     Whole units and millionths are added up separately as integers. That is exact, so partitioning can't
     change the total, and much cheaper than decimal arithmetic. Totals can be summed again the same way.
     """
-    value = F.col(name)
-    units = F.rint(value)
-    millionths = F.floor(value * _MICRO - units * _MICRO + 0.5)
-    return F.coalesce((F.sum(units) * _MICRO + F.sum(millionths)) / _MICRO, F.lit(0.0))
+    units = f"sum(rint(`{name}`))"
+    millionths = f"sum(floor(`{name}` * 1e6 - rint(`{name}`) * 1e6 + 0.5))"
+    return F.expr(f"coalesce(({units} * 1e6 + {millionths}) / 1e6, 0)")
 
 
 def total(value: Column) -> Column:

@@ -34,10 +34,6 @@ class Layer:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def row_counts(self, runs: Collection[date]) -> dict[date, int]:
-        """How many rows each of the runs has, from Parquet footers alone."""
-        return dict.fromkeys(runs, 0) | dict(self.read(runs).groupBy("run_date").count().collect())
-
     def write(self, rows: DataFrame, runs: Collection[date] = ()) -> None:
         """Replace the runs that occur in ``rows``, and empty those of ``runs`` that don't. Others stay."""
         rows = rows.selectExpr(*self.schema.names)

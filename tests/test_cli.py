@@ -8,10 +8,11 @@ from stormledger import cli
 from stormledger.schemas import METRICS, RESPONSES
 from stormledger.session import DATABASE_URL, WAREHOUSE_DIR
 from stormledger.sources.database import Database
+from stormledger.sources.layers import Lake
 from stormledger.sources.tables import read_table
 from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming.replies import FetchHealth
-from tests.building import fact, frame, reply, write_tables
+from tests.building import day, fact, frame, payload, reply, write_tables
 from tests.comparing import ordered
 
 
@@ -51,6 +52,16 @@ def test_a_refreshed_warehouse_can_be_queried_and_published(spark, tmp_path, cap
     assert ordered(spark.read.parquet(f"{tmp_path}/dashboard/city_options")) == [("Alba",)]
 
 
+def test_an_older_run_can_be_cleaned_leniently_from_its_csv_file(spark, tmp_path, run):
+    lines = ["city,admin_name,lat,lng,daily", f'Alba,North,1,0,"{payload([1, 2], [10, 99])}"', "Brisé,South,2,0,{cut"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines), "utf-8")
+    run("--lake DIR/lake extract --cities DIR/cities.csv --replies DIR/replies")
+    assert run("--lake DIR/lake clean --lenient --csv DIR/raw.csv --csv-run 2025-12-31") == 0
+    lake = Lake(spark, f"{tmp_path}/lake")
+    assert ordered(lake.silver.read().select("run_date", "forecast_date")) == [(day(0), day(1))]
+    assert lake.violations.read().count() == lake.bad_payloads.read().count() == 1
+
+
 def test_a_stream_resumes_from_its_root(spark, tmp_path, run):
     for _ in range(2):
         assert run("stream fetch-health DIR/replies DIR/health --max-bytes 1") == 0

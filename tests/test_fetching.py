@@ -2,6 +2,7 @@
 
 import io
 import json
+import random
 from datetime import date
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
@@ -33,6 +34,21 @@ def test_only_one_well_formed_object_is_a_body(spark):
     assert reasons == dict.fromkeys(good) | dict.fromkeys(bad, "bad_body")
 
 
+def test_randomly_damaged_bodies_are_told_apart_as_by_pythons_parser(spark):
+    rng, whole = random.Random(1), json.dumps({"latitude": 1.5, "daily": {"time": ["é", None], "x": [-2.5e3]}})
+    cuts = [(at, at + rng.randint(0, 1)) for at in rng.choices(range(len(whole) + 1), k=3_000)]
+    bodies = {whole[:start] + rng.choice([*"{}[],:'\" 0-.e\\\n", "", "{}"]) + whole[end:] for start, end in cuts}
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    assessed = fetching.assess(frame(spark, RESPONSES, [reply(n, 1, body) for n, body in enumerate(bodies)]))
+    assert {row.body for row in assessed.where("reason IS NULL").collect()} == set(filter(is_object, bodies))
+
+
 def test_each_line_lands_in_bronze_or_among_the_failures(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lines = [*(line(n, f"city {n}", n) for n in range(1, 8)), line(8, None, 1), line(9, "nowhere", None)]
