@@ -116,6 +116,10 @@ class TemplateIndex:
         parts = np.array_split(candidates, candidates.shape[1] // _ALIGNED_AT_ONCE + 1, axis=1)
         return _Matches(*map(np.concatenate, zip(*(self._align(words, *part, band) for part in parts))))
 
+    def _drifts(self, templates: np.ndarray, band: int) -> np.ndarray:
+        """How far alignments may stray: so little for a short template that it can't reach its next occurrence."""
+        return np.minimum(band, self._sizes[templates] // 2)
+
     def _candidates(self, words: Words, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts, templates and the words at which these would begin, the longest templates first."""
         lists = self._fingerprints.get_indexer(ragged.gram_hashes(words.hashes, _GRAM_WORDS))
@@ -130,7 +134,7 @@ class TemplateIndex:
         rows, templates, beginnings = rows[order], templates[order], beginnings[order]
 
         opens = ragged.changes(templates, rows)
-        opens[1:] |= np.diff(beginnings) > np.minimum(band, self._sizes[templates[1:]] // 2)
+        opens[1:] |= np.diff(beginnings) > self._drifts(templates[1:], band)
         firsts, votes = ragged.runs(opens)
         middles = (firsts + votes // 2)[votes >= self._votes_needed[templates[firsts]]]
         return rows[middles], templates[middles], beginnings[middles]
@@ -140,13 +144,15 @@ class TemplateIndex:
     ) -> _Matches:
         """Smith-Waterman within a band, one template word at a time for all candidates that have that many."""
         sizes, columns = self._sizes[templates], np.arange(2 * band + 1)
-        cells = np.zeros((len(rows), len(columns)), np.int64)
+        in_band = np.abs(columns - band) <= self._drifts(templates, band)[:, None]
+        cells = np.zeros(in_band.shape, np.int64)
         best, best_end = np.zeros((2, len(rows)), np.int64)
         for step in range(sizes.max(initial=0)):
             live = (sizes > step).sum()
             wanted = self._words.offsets[templates[:live], None] + step
             seen = words.around(beginnings[:live, None] - band + step + columns, rows[:live])
-            gains = np.where(seen == self._words.hashes[wanted], _MATCH + _REQUIRED * self._is_required[wanted], _MISMATCH)
+            is_match = (seen == self._words.hashes[wanted]) & in_band[:live]
+            gains = np.where(is_match, _MATCH + _REQUIRED * self._is_required[wanted], _MISMATCH)
 
             above = cells[:live]
             cells = np.where(above >= _SCORE, above, step + columns) + gains
