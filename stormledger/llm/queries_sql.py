@@ -49,11 +49,16 @@ FROM texts LEFT JOIN repeats USING (doc_id)
 
 # The document likelihoods without the subword model. The empty token is the end of a text.
 WORD_COUNT_SCORES = r"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out, unnest(list_append(regexp_extract_all(
+WITH checksums AS (
+    SELECT *, xor(4294967295, list_reduce(
+        flatten([[(ascii(digit)::BIGINT >> shift) & 1 FOR shift IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]),
+        lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384), 4294967295)) AS crc32
+    FROM documents
+), tokens AS (
+    SELECT doc_id, crc32 % 10 = 0 AS held_out, unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'), '')) AS token
-    FROM documents
+    FROM checksums
 ), counts AS (
     SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
 ), totals AS (
