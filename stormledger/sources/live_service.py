@@ -4,9 +4,8 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -38,7 +37,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class LiveService:
-    """Sends each request once. A failure affects only its own row, and a line without a point isn't sent.
+    """Sends each request once. Any failure affects only its own row, and a line without a point isn't sent.
 
     At most ``tasks`` times ``calls_per_task`` requests are in flight; size them to the service's rate
     limit. Every action on the result calls the service again, so checkpoint or write it before reuse.
@@ -52,6 +51,9 @@ class LiveService:
     def __call__(self, requests: DataFrame) -> DataFrame:
         spark = requests.sparkSession
         url = self.url or spark.conf.get(SERVICE_URL, DEFAULT_URL)
+        parts = urlsplit(url)
+        if parts.scheme not in ("http", "https") or not parts.hostname:
+            raise ValueError(f"the forecast service needs an HTTP address, not {url!r}")
         spread = requests.repartition(self.tasks or spark.sparkContext.defaultParallelism, "line_no")
         schema = StructType([*requests.schema, *_REPLY])
         answered = spread.mapInArrow(lambda batches: self._answer(url, batches), schema)
@@ -72,6 +74,6 @@ class LiveService:
         started = time.monotonic()
         try:
             status, body = self.get(address, TIMEOUT_MS / 1000)
-        except (OSError, HTTPException):
+        except Exception:
             status, body = None, None
         return int((time.monotonic() - started) * 1000) + 1, status, body

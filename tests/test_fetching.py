@@ -7,6 +7,8 @@ from datetime import date
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from stormledger.operators import fetching
 from stormledger.plans import extract
 from stormledger.queries import ingest
@@ -142,6 +144,19 @@ def test_live_fetch_isolates_failures(spark, tmp_path):
     }
 
 
+def test_any_error_in_one_request_costs_only_its_line_but_a_bad_address_stops_the_run(spark, tmp_path):
+    def get(url, timeout_seconds):
+        if "latitude=2.0" in url:
+            raise ValueError("malformed redirect")
+        return 200, "{}"
+
+    lake, locations = Lake(spark, str(tmp_path)), frame(spark, LOCATIONS, [line(n, "A", n) for n in (1, 2, 3)])
+    outcomes = extract.extract(lake, locations, LiveService("https://forecast.invalid", 1, get=get), [day(1)])
+    assert outcomes == {day(1): {"bronze_rows": 2, "fetch_failures": 1}}
+    with pytest.raises(ValueError, match="HTTP address"):
+        extract.extract(lake, locations, LiveService("forecast.invalid", get=get), [day(1)])
+
+
 def test_an_error_status_is_an_answer_and_no_exception(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b'{"error": true}'))
