@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger import schemas
 from stormledger.operators.fetching import Service, logged_service
-from stormledger.plans import extract, load, publish, refine
+from stormledger.operators.trends import FACTORS
+from stormledger.plans import extract, load, publish, recover, refine
 from stormledger.plans.refresh import STAGES, Refresh
 from stormledger.queries.catalog import named_queries
 from stormledger.session import DATABASE_URL, LAKE_DIR, WAREHOUSE_DIR, build_session
-from stormledger.sources.csv_files import read_city_list, write_csv
+from stormledger.sources.csv_files import Promises, read_city_list, write_csv
 from stormledger.sources.database import Database
 from stormledger.sources.layers import Lake, Layer
 from stormledger.sources.live_service import LiveService
@@ -24,7 +25,7 @@ from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming.arrivals import read_arrivals
 from stormledger.streaming.forecasts import AlertChanges, LatestForecasts, RegionOutlook
 from stormledger.streaming.refresh import IncrementalRefresh
-from stormledger.streaming.replies import FetchHealth, ReplyLanding
+from stormledger.streaming.replies import FetchHealth, ReplyLanding, landed_bronze
 
 RUN_REJECTED = 3
 
@@ -49,7 +50,9 @@ class Commands:
         """Clean Bronze runs into Silver."""
         lake = self._lake()
         if self.options.csv:
-            extract.import_bronze_csv(lake, self.options.csv, self.options.csv_run)
+            extract.import_bronze_csv(lake, self.options.csv, self.options.csv_run, self._csv_promises())
+        if self.options.streamed:
+            lake.bronze.write(landed_bronze(self.spark, self.options.streamed, self.options.run))
         bronze = lake.bronze.read([self.options.csv_run]) if self.options.csv_run else self._chosen_runs(lake.bronze)
         if self.options.lenient:
             refine.quarantine_payloads(lake, bronze)
@@ -65,7 +68,7 @@ class Commands:
     def load(self) -> bool:
         """Load Gold runs into the warehouse, without scoring them again."""
         if self.options.csv:
-            done = load.load_csv(self._warehouse(), self.options.csv, self.options.csv_run)
+            done = load.load_csv(self._warehouse(), self.options.csv, self.options.csv_run, self._csv_promises())
         else:
             done = load.load(self._warehouse(), self._chosen_runs(self._lake().gold))
         return bool(done.admission.refused)
@@ -79,6 +82,15 @@ class Commands:
         chain.run(self._city_list(), service, runs, self.options.until)
         return any(chain.status(run) in ("failed_quality", "refused") for run in runs)
 
+    def backfill(self) -> None:
+        """Load refused Gold runs without the cities that block them, and replace no newer forecast."""
+        outcomes = recover.backfill(self._lake(), self._warehouse(), self.options.run)
+        outcomes.groupBy("run_date", "outcome").count().orderBy("run_date", "outcome").show(4 * len(self.options.run))
+
+    def repair(self) -> None:
+        """Mend the tables until they keep every database constraint."""
+        recover.repair(self._warehouse(), self.options.quarantine)
+
     def adopt(self) -> None:
         """Create the warehouse on top of a data folder's tables, without copying or changing them."""
         self._warehouse(origin=self.options.data_dir)
@@ -100,10 +112,11 @@ class Commands:
         write_csv(rows, self.options.output, keep_empty_text=True)
 
     def publish(self) -> None:
-        """Write the dashboard's datasets."""
+        """Write the dashboard's datasets, and print the folder that holds them."""
         options = self.options
         star = self._warehouse().snapshot()
-        publish.publish_datasets(star, options.output, options.region, options.min_risk, options.city)
+        publish.publish_datasets(star, options.output, options.region, options.min_risk, options.city, options.factor)
+        print(publish.current_publication(self.spark, options.output))
 
     def publish_database(self) -> None:
         """Bring a database's copy of the warehouse up to date."""
@@ -144,7 +157,7 @@ class Commands:
         return value
 
     def _lake(self) -> Lake:
-        return Lake(self.spark, self._setting(self.options.lake, LAKE_DIR))
+        return Lake(self.spark, self._setting(self.options.lake, LAKE_DIR), self.options.all_metrics)
 
     def _warehouse(self, origin: str | None = None) -> Warehouse:
         return Warehouse(self.spark, self._setting(self.options.warehouse, WAREHOUSE_DIR), origin)
@@ -152,6 +165,9 @@ class Commands:
     def _chosen_runs(self, layer: Layer) -> DataFrame:
         return layer.read(None if self.options.all_runs else self.options.run or layer.runs()[-1:])
 
+    def _csv_promises(self) -> Promises:
+        return Promises(self.options.same_header, self.options.single_line)
+
     def _city_list(self) -> DataFrame:
         path = self.options.cities
         if path is None:
@@ -184,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stormledger", description=__doc__)
     parser.add_argument("--lake", help=f"root folder of the layers (default: {LAKE_DIR})")
     parser.add_argument("--warehouse", help=f"root folder of the tables (default: {WAREHOUSE_DIR})")
+    parser.add_argument("--all-metrics", action="store_true", help="keep every metric of a run in Silver and Gold")
     parser.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, as key=value")
     commands = parser.add_subparsers(metavar="command", required=True)
 
@@ -206,11 +223,14 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--csv", help="take the input layer from these CSV files")
     files.add_argument("--csv-run", type=date.fromisoformat, help="the run of CSV files that don't name theirs")
+    files.add_argument("--same-header", action="store_true", help="all CSV files have one header, which saves a pass")
+    files.add_argument("--single-line", action="store_true", help="no CSV field has a line break, so files can be split")
 
     command(Commands.extract, fetching)
     command(Commands.refetch, fetching)
     clean = command(Commands.clean, stored, files)
     clean.add_argument("--lenient", action="store_true", help="quarantine bad rows instead of failing the run")
+    clean.add_argument("--streamed", metavar="ROOT", help="take Bronze from the root of the replies stream")
     command(Commands.score, stored)
     command(Commands.load, stored, files)
 
@@ -219,6 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--until", choices=STAGES, default=STAGES[-1], help="stop after this stage")
     refresh.add_argument("--retry-seconds", type=float, default=300, help="pause before retrying a stage")
 
+    command(Commands.backfill).add_argument("--run", type=date.fromisoformat, action="append", required=True)
+    command(Commands.repair).add_argument("quarantine", help="a new folder for the rows that are removed")
     command(Commands.adopt).add_argument("data_dir")
     command(Commands.compact)
     command(Commands.unused)
@@ -232,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     datasets.add_argument("--region")
     datasets.add_argument("--min-risk", type=float, default=0)
     datasets.add_argument("--city", help="the city of the trend chart")
+    datasets.add_argument("--factor", choices=FACTORS, help="the factor of the trend chart (default: all)")
     command(Commands.publish_database)
 
     stream = command(Commands.stream)
@@ -244,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(Commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="a data folder, or for dashboard queries also a JDBC address")
     query.add_argument("parameters", type=_pair, nargs="*", help="as name=value; null stands for none")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     query.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")

@@ -64,6 +64,19 @@ def category_labels(name: str) -> list[str]:
     return list(CATEGORY_SCALES[name][1])
 
 
+def label_number(name: str) -> Column:
+    """A category column's label as its place on the scale, from 0. An unknown label is an error."""
+    numbers = F.when(F.isnull(name), None)
+    for number, label in enumerate(category_labels(name)):
+        numbers = numbers.when(F.col(name) == label, number)
+    return numbers.otherwise(F.raise_error(F.concat(F.lit(f"unknown {name}: "), name)))
+
+
+def numbered_label(name: str) -> Column:
+    """The reverse of ``label_number``."""
+    return F.get(F.lit(category_labels(name)), F.col(name))
+
+
 def has_unknown_label() -> Column:
     """True if any category column holds a label that isn't on its scale, else false or null."""
     return reduce(or_, (~F.col(name).isin(category_labels(name)) for name in CATEGORY_SCALES))

@@ -28,15 +28,15 @@ def round_half_even(value: Column, digits: int) -> Column:
     return F.when(is_tie, F.rint(scaled + F.signum(error) * 0.25)).otherwise(nearest) / scale
 
 
-def exact_sum(name: str) -> Column:
-    """Aggregate: the sum of a column's values taken to six decimals, 0 if it has none.
+def total_millionths(name: str) -> Column:
+    """Aggregate: the sum of a column's values taken to six decimals, in whole millionths; 0 if it has none.
 
-    Whole units and millionths are added up separately as integers. That is exact, so partitioning can't
-    change the total, and much cheaper than decimal arithmetic. Totals can be summed again the same way.
+    Whole numbers add up exactly, so partitioning can't change the total, and that is much cheaper than decimal
+    arithmetic. Keep totals in millionths and divide just once, or equal averages can differ in their last digit.
     """
     units = f"sum(rint(`{name}`))"
     millionths = f"sum(floor(`{name}` * 1e6 - rint(`{name}`) * 1e6 + 0.5))"
-    return F.expr(f"coalesce(({units} * 1e6 + {millionths}) / 1e6, 0)")
+    return F.expr(f"coalesce({units} * 1e6 + {millionths}, 0)")
 
 
 def total(value: Column) -> Column:

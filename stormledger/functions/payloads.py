@@ -14,10 +14,14 @@ from stormledger.functions.control import bind, first_label
 from stormledger.functions.numbers import parse_number
 
 DATES_KEY = "time"
+DECODED_FIELDS = ["dates", "values"]
 
 # Every repetition is possessive, so matching takes linear time and constant stack at any length.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
 _UNQUOTED_PYTHON_WORD = rf"""\G((?:[^'"NTF]++|{_QUOTED})*+)(?:None|True|False)"""
+_UNQUOTED_LEADING_POINT = rf"""\G((?:[^'".]++|{_QUOTED}|(?<=[\w.])\.)*+)\.(?=\d)"""
+# A number's plus sign or last point, and a last comma. The groups hold what is only matched to be kept.
+_SURPLUS = rf"({_QUOTED}|[\[{{]\s*+,)|(?<=[\[,\s])\+(?=[\d.])|(?<![\w.]|[eE][+-])(\d++)\.(?![\d.])|,(?=\s*+[\]}}])"
 
 # Outside quotes: one pair of braces around everything, and a list or a null after each colon and only there.
 _OUTLINE_AROUND = r"\A\s*+\{(?:[-0123456789., \]]++|:\s*+(?:\[|None|null)|%s)*+\}\s*+\z"
@@ -52,7 +56,7 @@ def from_text(payload: Column, metrics: Sequence[str]) -> Column:
         return F.array(*(lists[metric] for metric in metrics))
 
     numbers = F.when(payload.rlike(_PLAIN_OUTLINE), read(F.replace(payload, F.lit("None"), F.lit("null")), "double"))
-    texts = F.when(payload.rlike(_OUTLINE), read(_without_python_words(payload), "string"))
+    texts = F.when(payload.rlike(_OUTLINE), read(_as_json(payload), "string"))
     return F.coalesce(
         bind(numbers, lambda lists: arranged(lists, by_metric(lists))),
         bind(texts, lambda lists: arranged(lists, _to_numbers(by_metric(lists)))),
@@ -66,9 +70,17 @@ def from_struct(payload: Column, fields: Sequence[str], metrics: Sequence[str])
     return F.struct(dates.alias("dates"), _to_numbers(F.array(*texts)).alias("values"))
 
 
+def from_lists(lists: Column, keys: Column, width: int) -> Column:
+    """Like ``from_text``, from ``all_lists`` and an array of keys. Lists without values fill it up to ``width``."""
+    dates = lists[DATES_KEY]
+    unused = F.array_repeat(F.array_repeat(F.lit(None).cast("double"), day_count(dates)), width - F.size(keys))
+    values = F.concat(_to_numbers(F.transform(keys, lambda key: lists[key])), unused)
+    return F.when(lists.isNotNull(), F.struct(dates.alias("dates"), values.alias("values")))
+
+
 def all_lists(payload: Column) -> Column:
     """A map from every key, exactly as spelled, to its list of texts; null if null or unreadable."""
-    return F.when(payload.rlike(_OUTLINE), _parse(_without_python_words(payload), "map<string, array<string>>"))
+    return F.when(payload.rlike(_OUTLINE), _parse(_as_json(payload), "map<string, array<string>>"))
 
 
 def day_count(values: Column) -> Column:
@@ -86,8 +98,10 @@ def defect(decoded: Column, measured: int) -> Column:
     return first_label({"unreadable": decoded.isNull(), "ragged": is_ragged})
 
 
-def _without_python_words(payload: Column) -> Column:
-    return F.regexp_replace(payload, _UNQUOTED_PYTHON_WORD, "$1null")
+def _as_json(payload: Column) -> Column:
+    """Respell what Python allows outside quotes and JSON doesn't: its three words, .5, 5., +4 and last commas."""
+    payload = F.regexp_replace(payload, _UNQUOTED_PYTHON_WORD, "$1null")
+    return F.regexp_replace(F.regexp_replace(payload, _SURPLUS, "$1$2"), _UNQUOTED_LEADING_POINT, r"$1\0.")
 
 
 def _to_numbers(lists: Column) -> Column:

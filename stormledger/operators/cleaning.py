@@ -17,7 +17,8 @@ from stormledger.operators import long_series, short_series
 from stormledger.schemas import METRICS, PAYLOADS
 from stormledger.session import broadcast_if_few, checkpointed
 
-MAX_SHORT = 5_000
+# The service sends at most 108 days at a time, so a short series is an array of at most 32,400 days.
+MAX_SHORT = 300
 
 
 def repaired_days(bronze: DataFrame, metrics: Sequence[str] = METRICS, max_short: int = MAX_SHORT) -> DataFrame:

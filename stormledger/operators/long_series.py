@@ -1,8 +1,8 @@
 """Cleaning of series that may be too long for one task, with one row per day.
 
-A series is cut into slices of consecutive payloads. Each slice mends its dates from a one-row summary of
-the slices before it, and duplicates are dropped by partial aggregation. Only then does a series come
-together, with at most one row per calendar day, to have its gaps filled.
+A series is cut into slices of consecutive payloads, and never comes together. Each slice mends its dates from
+a one-row summary of the slices before it. Duplicates are dropped by partial aggregation. Each slice then fills
+its gaps, from a second summary that has the nearest values on either side of it.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,43 @@ _SLICE = ["series", "slice"]
 
 def repaired_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Every day with its ``given_date``, its mended ``forecast_date`` and the ``repair`` made."""
+    return _repaired_slices(bronze, metrics).drop("slice")
+
+
+def first_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The first day to arrive for each series and mended date, with its number of ``copies``."""
+    return _first_in_slices(bronze, metrics).drop("slice")
+
+
+def filled_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The rows of ``first_days`` with their metrics filled, and the number of ``filled_values``.
+
+    The next value comes from ``lead``, which is linear; a frame ending at the last row would be quadratic.
+    """
+    arrival = f"PARTITION BY {', '.join(_SLICE)} ORDER BY {', '.join(_ARRIVAL)}"
+    neighbours, filled, was_filled = [], [], []
+    for number, metric in enumerate(metrics):
+        y, a, b = f"`{metric}`", f"previous_{number}", f"next_{number}"
+        point = f"nvl2({y}, named_struct('x', x, 'y', {y}), NULL)"
+        previous = f"last({point}) IGNORE NULLS OVER ({arrival} ROWS UNBOUNDED PRECEDING)"
+        neighbours.append(f"coalesce({previous}, before_{number}) AS {a}")
+        neighbours.append(f"coalesce(lead({point}) IGNORE NULLS OVER ({arrival}), after_{number}) AS {b}")
+        filled.append(f"coalesce({y}, ({b}.y - {a}.y) / ({b}.x - {a}.x) * (x - {a}.x) + {a}.y, {a}.y, {b}.y) AS {y}")
+        was_filled.append(f"int({y} IS NULL AND coalesce({a}.y, {b}.y) IS NOT NULL)")
+
+    days = _first_in_slices(bronze, metrics)
+    others = days.drop("slice", *metrics).columns
+    days = days.withColumn("series", F.struct(*SERIES)).selectExpr("*", f"double(row_number() OVER ({arrival})) AS x")
+    days = checkpointed(days)
+    return (
+        days.join(broadcast_if_few(checkpointed(_values_around(days, metrics))), _SLICE)
+        .withColumn("x", F.col("x") + F.col("offset"))
+        .selectExpr("*", *neighbours)
+        .selectExpr(*others, *filled, f"{' + '.join(was_filled)} AS filled_values")
+    )
+
+
+def _repaired_slices(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     payloads = payload_days(_in_slices(bronze), metrics)
     days = payloads.withColumn("series", F.struct(*SERIES)).select(*_SLICE, F.inline_outer("days"))
     # Range boundaries are sampled, so the slices must be fixed before they are used twice.
@@ -36,40 +73,15 @@ def repaired_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
         days.drop("first_date")
         .join(broadcast_if_few(checkpointed(_slice_context(days))), _SLICE)
         .select("*", "series.*", F.coalesce(*sources.values()).alias("forecast_date"), repair.alias("repair"))
-        .drop(*_SLICE, "position", "anchor", "inherited_anchor", "first_date")
+        .drop("series", "position", "anchor", "inherited_anchor", "first_date")
     )
 
 
-def first_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The first day to arrive for each series and mended date, with its number of ``copies``."""
-    days = repaired_days(bronze, metrics).drop("given_date", "repair")
+def _first_in_slices(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    days = _repaired_slices(bronze, metrics).drop("given_date", "repair")
     return first_per_key(days, [*SERIES, "forecast_date"], F.struct(*_ARRIVAL), copies=F.count("*"))
 
 
-def filled_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The rows of ``first_days`` with their metrics filled, and the number of ``filled_values``.
-
-    The next value comes from ``lead``, which is linear; a frame ending at the last row would be quadratic.
-    """
-    arrival = f"PARTITION BY {', '.join(SERIES)} ORDER BY {', '.join(_ARRIVAL)}"
-    neighbours, filled, was_filled = [], [], []
-    for number, metric in enumerate(metrics):
-        y, (x0, y0, x1, y1) = f"`{metric}`", (f"{name}_{number}" for name in ("x0", "y0", "x1", "y1"))
-        for source, before, after in ((f"nvl2({y}, x, NULL)", x0, x1), (y, y0, y1)):
-            neighbours.append(f"last({source}) IGNORE NULLS OVER ({arrival} ROWS UNBOUNDED PRECEDING) AS {before}")
-            neighbours.append(f"lead({source}) IGNORE NULLS OVER ({arrival}) AS {after}")
-        filled.append(f"coalesce({y}, ({y1} - {y0}) / ({x1} - {x0}) * (x - {x0}) + {y0}, {y0}, {y1}) AS {y}")
-        was_filled.append(f"int({y} IS NULL AND coalesce({y0}, {y1}) IS NOT NULL)")
-
-    days = first_days(bronze, metrics)
-    others = [name for name in days.columns if name not in metrics]
-    return (
-        days.selectExpr("*", f"double(row_number() OVER ({arrival})) AS x")
-        .selectExpr("*", *neighbours)
-        .selectExpr(*others, *filled, f"{' + '.join(was_filled)} AS filled_values")
-    )
-
-
 def _in_slices(bronze: DataFrame) -> DataFrame:
     """Cut the rows, by series and arrival, into evenly sized slices, and give each ``slice`` its own task.
 
@@ -114,3 +126,21 @@ def _slice_context(days: DataFrame) -> DataFrame:
         (F.last(F.col("anchor") - offset, True).over(earlier) + offset).alias("inherited_anchor"),
         F.first("first_date", True).over(whole).alias("first_date"),
     )
+
+
+def _values_around(days: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """For each slice: its ``offset`` in the series, and each metric's nearest point before and after it."""
+    in_order = Window.partitionBy("series").orderBy("slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ends, around = [], []
+    for number, metric in enumerate(metrics):
+        y = F.col(f"`{metric}`")
+        point = F.when(y.isNotNull(), F.struct("x", y.alias("y")))
+        ends += [F.min(point).alias(f"first_{number}"), F.max(point).alias(f"last_{number}")]
+        first, last = (
+            end.withField("x", end["x"] + F.col("offset")) for end in map(F.col, (f"first_{number}", f"last_{number}"))
+        )
+        around.append(F.last(last, True).over(earlier).alias(f"before_{number}"))
+        around.append(F.last(first, True).over(earlier.orderBy(F.desc("slice"))).alias(f"after_{number}"))
+    slices = days.groupBy(*_SLICE).agg(F.count("*").alias("size"), *ends)
+    return slices.withColumn("offset", F.sum("size").over(in_order) - F.col("size")).select(*_SLICE, "offset", *around)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from stormledger.session import checkpointed, small_frame
 
+MAX_STRETCH_ROWS = 100_000
+
 # What decides between the rows of a key. None is for rows that are copies, of which any will do.
 Order = Column | str | None
 
@@ -42,12 +44,17 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], order: Order = None, **ex
     return _winners(rows, keys, rows.columns, order, extras).select("_winner.*", *extras)
 
 
-def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], within: str | None = None) -> DataFrame:
+def with_position(
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: str | None = None, size: int | None = None
+) -> DataFrame:
     """Number all rows from 1 without gaps, in an ``order`` that leaves no ties.
 
-    A range-partitioned sort gives each task a stretch of the list to number. With ``within``, a column
-    of just a few distinct values, numbering restarts for each of them.
+    A range-partitioned sort gives each task a stretch of the list to number. It reads the rows twice, so save
+    costly ones first. With ``within``, a column of just a few distinct values, numbering restarts for each of
+    them. A list whose ``size`` is known to be small is one stretch, which needs no job of its own.
     """
+    if within is None and size is not None and size <= MAX_STRETCH_ROWS:
+        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
     groups = [within] if within else []
     return number_stretches(rows.orderBy(*groups, *order), name, F.spark_partition_id(), groups)
 

@@ -28,19 +28,12 @@ def history(scored: DataFrame) -> DataFrame:
     )
 
 
-def band_changes(scored: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The scored rows whose risk band differs from the version before, which may lie in ``earlier``.
-
-    A city-day's first version is compared with 'low'.
-    """
-    columns = [*CITY_DAY, "run_date", "risk_score"]
-    versions = scored.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
-    previous_score = F.lag("risk_score").over(Window.partitionBy(*CITY_DAY).orderBy("run_date"))
+def band_changes(versions: DataFrame) -> DataFrame:
+    """The versions whose risk band differs from that of their ``previous_score``, or from 'low' without one."""
     previous_band = F.coalesce(risk_band("previous_score"), F.lit("low"))
     return (
-        versions.withColumn("previous_score", previous_score)
-        .withColumns({"previous_band": previous_band, "band": risk_band()})
-        .where(F.col("is_new") & (F.col("band") != F.col("previous_band")))
+        versions.withColumns({"previous_band": previous_band, "band": risk_band()})
+        .where(F.col("band") != F.col("previous_band"))
         .select(*CITY_DAY, "run_date", "previous_band", "band", "previous_score", "risk_score")
     )
 

@@ -15,6 +15,9 @@ from stormledger.session import saved
 
 ALL_REGIONS = "All Regions"
 
+# The most city ids that are ever collected to become a filter on the fact scan.
+MAX_PUSHED_IDS = 200
+
 SERVING_COLUMNS = (
     "fact_id",
     "city",
@@ -62,6 +65,16 @@ class Serving:
         """Keep the rows whose city meets a condition."""
         return replace(self, cities=self.cities.where(condition))
 
+    def of_city(self, name: str | None) -> "Serving":
+        """Keep the rows of one city name. Its ids filter the fact scan itself, unless there are very many."""
+        named = self.where_city(F.col("city") == name)
+        ids = named.first_city_ids()
+        return named if len(ids) == MAX_PUSHED_IDS else named.where_fact(F.col("city_id").isin(ids))
+
+    def first_city_ids(self) -> list[int]:
+        """The ids of the first few cities by name."""
+        return [row.city_id for row in self.cities.orderBy("city").select("city_id").take(MAX_PUSHED_IDS)]
+
     def where_fact(self, condition: Column) -> "Serving":
         """Keep the rows whose fact meets a condition."""
         return replace(self, facts=self.facts.where(condition))

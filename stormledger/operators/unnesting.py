@@ -24,13 +24,18 @@ SERIES = ["city", "run_date", "defect"]
 
 
 def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Add the ``lists`` of each row's ``daily`` text or struct, and its ``defect``, null if it has none."""
-    payload_type = bronze.schema["daily"].dataType
-    if isinstance(payload_type, StructType):
-        lists = payloads.from_struct(F.col("daily"), payload_type.names, metrics)
-    else:
+    """Add the ``lists`` of each row's ``daily`` text or struct, and its ``defect``, null if it has none.
+
+    ``daily`` may also hold lists that are decoded already. Then all of them must be equally long.
+    """
+    payload_type, measured = bronze.schema["daily"].dataType, len(METRICS)
+    if not isinstance(payload_type, StructType):
         lists = payloads.from_text(F.col("daily"), metrics)
-    defect = payloads.defect(F.col("lists"), measured=len(METRICS))
+    elif payload_type.names == payloads.DECODED_FIELDS:
+        lists, measured = F.col("daily"), len(metrics)
+    else:
+        lists = payloads.from_struct(F.col("daily"), payload_type.names, metrics)
+    defect = payloads.defect(F.col("lists"), measured)
     return bronze.withColumn("lists", evaluate_once(lists)).withColumn("defect", defect)
 
 

@@ -11,7 +11,7 @@ from stormledger.operators import fetching
 from stormledger.operators.fetching import Service
 from stormledger.schemas import FETCH_FAILURES, PAYLOADS
 from stormledger.session import checkpointed, run_together
-from stormledger.sources.csv_files import read_runs
+from stormledger.sources.csv_files import Promises, read_runs
 from stormledger.sources.layers import Lake, Layer
 from stormledger.sources.ledger import Outcome
 from stormledger.sources.reply_files import read_replies
@@ -53,9 +53,9 @@ def refetch(lake: Lake, locations: DataFrame, service: Service, runs: Sequence[d
     return assessed.select(*FETCH_FAILURES.names)
 
 
-def import_bronze_csv(lake: Lake, path: str, run: date | None = None) -> None:
+def import_bronze_csv(lake: Lake, path: str, run: date | None = None, promises: Promises = Promises()) -> None:
     """Move raw rows kept as CSV into Bronze, replacing their runs. Pass ``run`` for files that name none."""
-    Layer(lake.spark, lake.bronze.path, PAYLOADS).write(read_runs(lake.spark, path, PAYLOADS, run))
+    Layer(lake.spark, lake.bronze.path, PAYLOADS).write(read_runs(lake.spark, path, PAYLOADS, run, promises=promises))
 
 
 def tabulate_saved_replies(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators import cleaning, quality, unnesting
+from stormledger.operators import cleaning, extra_metrics, quality, unnesting
 from stormledger.operators.quality import PASSED
 from stormledger.operators.scoring import to_gold
-from stormledger.session import checkpointed, run_together, spread
+from stormledger.session import run_together, saved, spread
 from stormledger.sources.layers import Lake
 from stormledger.sources.ledger import Outcome
 from stormledger.sources.tables import run_dates
@@ -22,7 +22,7 @@ def clean(lake: Lake, bronze: DataFrame) -> dict[date, Outcome]:
 
     Returns the ``silver_rows`` of each passing run, and the first broken rule of each other as ``problem``.
     """
-    cleaned = checkpointed(cleaning.clean(bronze))
+    cleaned = _cleaned(lake, bronze)
     outcomes = {}
     for run in quality.gate_report(cleaned).collect():
         if run.verdict == PASSED:
@@ -37,7 +37,7 @@ def clean(lake: Lake, bronze: DataFrame) -> dict[date, Outcome]:
 
 def clean_leniently(lake: Lake, bronze: DataFrame) -> None:
     """Rescue runs that would fail: quarantine just the days that break a rule, and write the rest as Silver."""
-    days = checkpointed(cleaning.sound_days(cleaning.clean(bronze)))
+    days = cleaning.sound_days(_cleaned(lake, bronze))
     runs = run_dates(bronze)
     run_together(
         lake.spark,
@@ -54,3 +54,8 @@ def quarantine_payloads(lake: Lake, bronze: DataFrame) -> None:
 def score(lake: Lake, silver: DataFrame, scored_at: datetime | None = None) -> None:
     """Add hazard categories, the risk score and one time stamp, and replace the runs' Gold."""
     lake.gold.write(to_gold(spread(silver, "run_date", "source_seq"), scored_at))
+
+
+def _cleaned(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """The cleaned rows, staged as Parquet so that the gate reads only the columns it checks."""
+    return saved(extra_metrics.clean_all(spread(bronze)) if lake.all_metrics else cleaning.clean(bronze), "cleaned")

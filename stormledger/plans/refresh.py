@@ -44,15 +44,20 @@ class Refresh:
         fetch = partial(extract, self.lake, locations, service)
         self._run_stages(sorted({*runs, *self.ledger.runs()}), fetch, self.lake.bronze.read, until)
 
-    def run_fetched(self, bronze: DataFrame) -> None:
-        """Clean, score and load complete raw runs that were fetched elsewhere."""
+    def run_fetched(self, bronze: DataFrame, delivery: int) -> None:
+        """Clean, score and load complete raw runs that were fetched elsewhere.
+
+        Rows of a run that has ended with another ``delivery`` are set aside in ``lake.late_rows``.
+        """
         sizes = dict(bronze.groupBy("run_date").count().collect())
-        for run in sorted(sizes):
-            if self.status(run) != "pending":
-                log.warning("run %s has already ended as %s; its rows are passed over", run, self.status(run))
+        ended = [run for run in sorted(sizes) if self.status(run) != "pending"]
+        if late := [run for run in ended if self.ledger.stages(run)["extract"].get("delivery") != delivery]:
+            rejects = self.lake.late_rows(delivery)
+            rejects.write(bronze.where(F.col("run_date").isin(late)))
+            log.warning("%d runs have already ended; their late rows go to %s", len(late), rejects.path)
         self._run_stages(
             sorted(sizes),
-            fetch=lambda due: {run: {"bronze_rows": sizes[run]} for run in due},
+            fetch=lambda due: {run: {"bronze_rows": sizes[run], "delivery": delivery} for run in due},
             read_bronze=lambda due: bronze.where(F.col("run_date").isin(due)),
         )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.operators import episodes, regional, storms
+from stormledger.operators import diversions, episodes, regional, storms
 from stormledger.operators.serving import Serving
 from stormledger.session import saved
 from stormledger.sources.tables import read_star, read_table
@@ -45,6 +45,12 @@ def reschedule_risky_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.next_safe_days(read_table(spark, data_dir, "weather_details"))
 
 
+def nearest_safe_city(spark: SparkSession, data_dir: str, max_metres: int = diversions.MAX_METRES) -> DataFrame:
+    """For each alert day in a city, the nearest city with low risk on that day, to which deliveries could go."""
+    tables = (read_table(spark, data_dir, name) for name in ("cities", "weather_details"))
+    return diversions.nearest_safe_cities(*tables, max_metres)
+
+
 def track_storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme-risk forecasts that touch in space and time as storm systems, so that each is reported once."""
     tables = (read_table(spark, data_dir, name) for name in ("cities", "weather_details"))

@@ -99,3 +99,21 @@ SELECT min(forecast_date) AS first_date, min_by(cell_row, cell) AS seed_row, min
     max(risk_score) AS peak_score
 FROM hits JOIN (SELECT cell, min(seed) AS seed FROM reached GROUP BY cell) USING (cell) GROUP BY seed
 """
+
+NEAREST_SAFE_CITY = """
+WITH days AS MATERIALIZED (
+    SELECT city_id, forecast_date, radians(lat) AS north, radians(lng) AS east, max(risk_score) AS risk_score
+    FROM weather_details JOIN cities ON city_id = cities.id WHERE abs(lat) <= 90 AND abs(lng) <= 180 GROUP BY ALL
+), pairs AS (
+    SELECT a.city_id, forecast_date, b.city_id AS safe_city_id, b.risk_score AS safe_score,
+        round(2 * 6371000 * asin(sqrt(least(1,
+            sin((a.north - b.north) / 2) ^ 2 + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ^ 2
+        ))))::INT AS distance_m
+    FROM days AS a JOIN days AS b USING (forecast_date) WHERE a.risk_score > 20 AND b.risk_score <= 20
+), nearest AS (
+    SELECT * FROM pairs WHERE distance_m <= 100000
+    QUALIFY row_number() OVER (PARTITION BY city_id, forecast_date ORDER BY distance_m, safe_city_id) = 1
+)
+SELECT city_id, forecast_date, risk_score, safe_city_id, safe_score, distance_m
+FROM days LEFT JOIN nearest USING (city_id, forecast_date) WHERE risk_score > 20
+"""

@@ -10,23 +10,26 @@ from stormledger.queries import (
     audits,
     cleaning,
     dashboard,
+    examples,
     ingest,
     loading,
     models,
     publishing,
+    recovery,
     revisions,
     scoring,
     streams,
 )
 
-_MODULES = (ingest, cleaning, scoring, loading, audits, publishing, dashboard, alerts, revisions, streams, models)
+_JOBS = (ingest, cleaning, scoring, loading, recovery, publishing, streams)
+_REPORTS = (audits, dashboard, alerts, revisions, models, examples)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that the query modules define."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_JOBS, *_REPORTS)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.operators import cleaning, quality, unnesting
+from stormledger.operators import cleaning, extra_metrics, quality, unnesting
 from stormledger.plans import refine
 from stormledger.queries.workspace import new_lake
 from stormledger.schemas import METRICS
@@ -63,6 +63,14 @@ def interpolate_extra_metrics(
     return days.select("run_date", "city", "forecast_date", *extras)
 
 
+def carry_all_metrics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each raw run's metrics, take them all through Silver into Gold, and return that in long form."""
+    lake = new_lake(spark, all_metrics=True)
+    refine.clean(lake, _bronze(spark, data_dir))
+    refine.score(lake, lake.silver.read())
+    return extra_metrics.long_form(lake.gold.read())
+
+
 def clean_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run cleaned per name and coordinates, so that places sharing a name each keep their forecast."""
     days = cleaning.sound_days(cleaning.clean_by(_bronze(spark, data_dir), ["lat", "lng"]))

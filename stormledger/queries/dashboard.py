@@ -10,17 +10,12 @@ from stormledger.operators import dashboard, maps, rankings, trends
 from stormledger.operators.serving import Serving
 from stormledger.sources.tables import read_star, read_table
 
-# The region that single-region listings show unless told otherwise.
-HOME_REGION = "Vessarine-Oltu"
-
 
 def _shown(spark: SparkSession, data_dir: str, region: str | None, min_risk: float) -> Serving:
     return Serving.of(read_star(spark, data_dir)).filtered(region, min_risk)
 
 
-def filtered_records(
-    spark: SparkSession, data_dir: str, region: str | None = HOME_REGION, min_risk: float = 20
-) -> DataFrame:
+def filtered_records(spark: SparkSession, data_dir: str, region: str | None = None, min_risk: float = 0) -> DataFrame:
     """The stored forecasts that pass the filters, numbered in date order."""
     return dashboard.records(_shown(spark, data_dir, region, min_risk))
 
@@ -36,7 +31,7 @@ def kpis_for_every_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_filter_options(
-    spark: SparkSession, data_dir: str, region: str | None = HOME_REGION, min_risk: float = 50
+    spark: SparkSession, data_dir: str, region: str | None = None, min_risk: float = 0
 ) -> DataFrame:
     """The sorted choices of the region picker, and those of the city picker under the filters."""
     serving = Serving.of(read_star(spark, data_dir))
@@ -59,10 +54,18 @@ def risk_map_tiles(spark: SparkSession, data_dir: str, region: str | None = None
 
 
 def city_trend(
-    spark: SparkSession, data_dir: str, city: str | None = None, region: str | None = None, min_risk: float = 0
+    spark: SparkSession,
+    data_dir: str,
+    city: str | None = None,
+    region: str | None = None,
+    min_risk: float = 0,
+    factor: str | None = None,
 ) -> DataFrame:
-    """One city's daily series for each weather factor, in long form. By default the first city by name."""
-    return trends.city_series(_shown(spark, data_dir, region, min_risk), city)
+    """One city's daily series in long form: by default the first city by name, and every weather factor.
+
+    ``factor`` may be 'temperature', 'precipitation', 'wind' or 'risk'.
+    """
+    return trends.city_series(_shown(spark, data_dir, region, min_risk), city, factor)
 
 
 def trend_by_period(spark: SparkSession, data_dir: str, region: str | None = None, min_risk: float = 0) -> DataFrame:

@@ -1,7 +1,5 @@
 """The results of the ``dashboard`` queries with their default parameters, stated in DuckDB's SQL."""
 
-from stormledger.queries.dashboard import HOME_REGION
-
 SERVING_ROWS = """
 SELECT weather_details.id AS fact_id, cities.name AS city, admin_regions.name AS region, lat, lng,
     forecast_date, temperature_2m_max, temperature_2m_min, precipitation_sum, wind_speed_10m_max,
@@ -12,7 +10,7 @@ FROM weather_details JOIN cities ON city_id = cities.id JOIN admin_regions ON ad
 SHOWN_ROWS = f"SELECT * FROM ({SERVING_ROWS}) WHERE risk_score >= 0"
 
 _TOTAL_RAIN = "coalesce(sum(precipitation_sum::DECIMAL(30, 6)), 0)::DOUBLE"
-_AVERAGE_RISK = "sum(risk_score::DECIMAL(30, 6))::DOUBLE / count(*)"
+_AVERAGE_RISK = "sum((risk_score::DECIMAL(24, 6) * 1000000)::BIGINT)::DOUBLE / (count(*) * 1e6)"
 _MAXIMA = """
     max(risk_score) AS max_risk, max(temperature_2m_max) AS max_temperature, max(precipitation_sum) AS max_rain
 """
@@ -27,7 +25,7 @@ def _top_five(aggregate: str, name: str) -> str:
 
 FILTERED_RECORDS = f"""
 SELECT *, row_number() OVER (ORDER BY forecast_date, city, fact_id) AS list_position
-FROM ({SERVING_ROWS}) WHERE region = '{HOME_REGION}' AND risk_score >= 20
+FROM ({SHOWN_ROWS})
 """
 
 DASHBOARD_KPIS = f"""
@@ -56,7 +54,7 @@ UNION ALL
 SELECT 'region', row_number() OVER (ORDER BY region), region FROM ({SERVING_ROWS}) GROUP BY region
 UNION ALL
 SELECT 'city', row_number() OVER (ORDER BY city), city
-FROM ({SERVING_ROWS}) WHERE region = '{HOME_REGION}' AND risk_score >= 50 GROUP BY city
+FROM ({SHOWN_ROWS}) GROUP BY city
 """
 
 RANKED_ALERTS = f"""

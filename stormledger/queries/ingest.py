@@ -83,5 +83,5 @@ def convert_bronze_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive Bronze as CSV, and move that archive into a typed table laid out by run."""
     lake, archive = new_lake(spark), new_folder(spark, "bronze-archive")
     csv_files.write_csv(spread(read_table(spark, data_dir, "bronze_forecasts")), archive)
-    extract.import_bronze_csv(lake, archive)
+    extract.import_bronze_csv(lake, archive, promises=csv_files.Promises(same_header=True))
     return lake.bronze.read().select(*PAYLOADS.names)

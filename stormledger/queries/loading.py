@@ -11,7 +11,7 @@ from stormledger.plans.refresh import Refresh
 from stormledger.queries.workspace import new_lake, new_warehouse
 from stormledger.schemas import FACTS, MEASURES
 from stormledger.session import new_folder, spread
-from stormledger.sources.csv_files import write_csv
+from stormledger.sources.csv_files import Promises, write_csv
 from stormledger.sources.tables import read_table, run_dates
 from stormledger.sources.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def bootstrap_warehouse_from_gold(spark: SparkSession, data_dir: str) -> DataFra
     """Save Gold as CSV, fill an empty warehouse from those files alone, and report what each run did."""
     gold_files = new_folder(spark, "gold-csv")
     write_csv(to_gold(spread(read_table(spark, data_dir, "silver_forecasts"))), gold_files, keep_empty_text=True)
-    return load.load_csv(new_warehouse(spark), gold_files).report()
+    return load.load_csv(new_warehouse(spark), gold_files, promises=Promises(same_header=True)).report()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,9 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after one merge of the whole backlog. ``kept_id`` is set on the untouched facts."""
     warehouse = new_warehouse(spark, data_dir)
+    last_stored_id = warehouse.facts.highest_ids()["id"]
     load.catch_up_facts(warehouse, read_table(spark, data_dir, "silver_forecasts"))
-    kept_id = F.when(F.isnull("run_date"), F.col("id")).alias("kept_id")
+    kept_id = F.when(F.col("id") <= last_stored_id, F.col("id")).alias("kept_id")
     return warehouse.facts.read().select("id", kept_id, "city_id", "forecast_date", *MEASURES, "run_date")
 
 

@@ -37,7 +37,8 @@ unstored AS MATERIALIZED (
 )
 """
 
-SCORE_AND_LOAD = f"""
+# Every fact after loading the backlog, with the id of those that are untouched.
+LOADED_FACTS = f"""
 {_LOAD},
 places AS (
     SELECT cities.id AS city_id, cities.name AS city, admin_regions.name AS region, lat, lng
@@ -51,12 +52,14 @@ places AS (
     SELECT targets.*, forecast_date, {_STORED_MEASURES}, run_date FROM loaded JOIN targets USING (city)
     QUALIFY row_number() OVER (PARTITION BY city, forecast_date ORDER BY run_date DESC) = 1
 )
-SELECT * EXCLUDE (city_id) FROM written
+SELECT NULL AS kept_id, * EXCLUDE (city_id) FROM written
 UNION ALL
-SELECT city, region, lat, lng, forecast_date, {_MEASURES}, NULL
+SELECT id, city, region, lat, lng, forecast_date, {_MEASURES}, NULL
 FROM weather_details ANTI JOIN written USING (city_id, forecast_date) LEFT JOIN places USING (city_id)
 """
 
+SCORE_AND_LOAD = f"SELECT * EXCLUDE (kept_id) FROM ({LOADED_FACTS})"
+
 _LOAD_REPORT = f"""
 {_LOAD},
 flagged AS (

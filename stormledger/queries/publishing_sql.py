@@ -2,12 +2,14 @@
 
 from stormledger.queries import dashboard_sql
 from stormledger.queries.dashboard_sql import SERVING_ROWS, SHOWN_ROWS
-from stormledger.queries.loading_sql import MERGED_FACTS_WITHOUT_IDS
+from stormledger.queries.loading_sql import LOADED_FACTS, MERGED_FACTS_WITHOUT_IDS
 
 SERVING_VIEW = SERVING_ROWS
 
 PUBLISH_TO_DATABASE = SERVING_ROWS
 
+CATCH_UP_DATABASE = f"SELECT * EXCLUDE (run_date) FROM ({LOADED_FACTS})"
+
 _VIEW_MEASURES = f"""
 SELECT count(*) AS row_count, count(DISTINCT city) AS city_count,
     count(*) FILTER (risk_score > 20) AS alert_count, max(forecast_date) AS last_date, max(risk_score) AS max_risk
@@ -37,3 +39,24 @@ _DATASETS = {
 PUBLISH_DASHBOARD = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS dataset, count(*) AS row_count FROM ({rows})" for name, rows in _DATASETS.items()
 )
+
+# For each answer: its metric, position, city, date and value.
+_ANSWERS = {
+    "top_hottest_cities": "'max_temperature', rank, city, NULL, max_temperature",
+    "top_rainiest_cities": "'total_rain', rank, city, NULL, total_rain",
+    "top_risk_cities": "'average_risk', rank, city, NULL, average_risk",
+    "top_risk_dates": "'max_risk', rank, NULL, forecast_date, max_risk",
+    "peak_risk_date": "'risk_score', row_number() OVER (ORDER BY city), city, forecast_date, risk_score",
+    "ranked_alerts": "'risk_score', alert_rank, city, forecast_date, risk_score",
+    "city_trend": "metric, point_no, city, forecast_date, value",
+    "dashboard_kpis": """unnest(['city_count', 'max_risk', 'max_temperature', 'max_rain']), 1, NULL, NULL,
+        unnest([city_count, max_risk, max_temperature, max_rain])""",
+}
+_ALL_ANSWERS = "\nUNION ALL\n".join(
+    f"SELECT '{name}', {columns} FROM ({getattr(dashboard_sql, name.upper())})" for name, columns in _ANSWERS.items()
+)
+
+ANSWER_DASHBOARD_FROM_DATABASE = f"""
+SELECT * FROM ({_ALL_ANSWERS}) AS answers(answer, metric, list_position, city, forecast_date, value)
+WHERE answer <> 'city_trend' OR metric LIKE 'temperature%'
+"""

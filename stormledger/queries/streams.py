@@ -45,7 +45,9 @@ def stream_responses_to_bronze(spark: SparkSession, data_dir: str, deliveries: i
     """Land each good reply once, with its city attached, and set failed and unmatched ones aside."""
     job = partial(ReplyLanding, locations=read_table(spark, data_dir, "locations"))
     responses = read_table(spark, data_dir, "forecast_responses")
-    return _replay(job, responses, F.col("response_id"), deliveries).table.read()
+    landed = _replay(job, responses, F.col("response_id"), deliveries).table.read()
+    place = ("city", "admin_name", "lat", "lng")
+    return landed.selectExpr("response_id", "source_seq AS line_no", "run_date", *place, "day_count", "daily")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

@@ -7,9 +7,9 @@ from stormledger.sources.layers import Lake
 from stormledger.sources.warehouse import Warehouse
 
 
-def new_lake(spark: SparkSession) -> Lake:
+def new_lake(spark: SparkSession, all_metrics: bool = False) -> Lake:
     """An empty lake in the shared folder."""
-    return Lake(spark, new_folder(spark, "lake"))
+    return Lake(spark, new_folder(spark, "lake"), all_metrics)
 
 
 def new_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:

@@ -18,6 +18,9 @@ METRICS = (
 CATEGORIES = ("temp_category", "rain_category", "wind_category")
 MEASURES = (*METRICS, *CATEGORIES, "risk_score")
 
+# The map column in which Silver and Gold can keep whatever further metrics a run carries.
+EXTRA_METRICS = "extra_metrics"
+
 # A forecast is identified by the city's name until it is stored, and by the city's id afterwards.
 CITY_DAY = ["city", "forecast_date"]
 FACT_KEY = ["city_id", "forecast_date"]
@@ -41,6 +44,11 @@ def subset(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType([schema[name] for name in names])
 
 
+def with_extra_metrics(schema: T.StructType) -> T.StructType:
+    """A layer's schema with the ``EXTRA_METRICS`` column."""
+    return _schema(*schema, **{EXTRA_METRICS: T.MapType(_TEXT, _DOUBLE)})
+
+
 CITY_LIST = _schema(
     city=_TEXT,
     lat=_DOUBLE,
@@ -100,6 +108,8 @@ BAD_PAYLOADS = _schema(source_seq=_LONG, run_date=_DATE, city=_TEXT, reason=_TEX
 
 VIOLATIONS = _schema(*SILVER, day_index=_INT, rule=_TEXT, bad_value=_DOUBLE)
 
+BLOCKED_CITIES = _schema(*GOLD, rule=_TEXT)
+
 REGIONS = _schema(id=_LONG, name=_TEXT)
 
 CITIES = _schema(id=_LONG, name=_TEXT, lat=_DOUBLE, lng=_DOUBLE, admin_id=_LONG)

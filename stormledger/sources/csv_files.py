@@ -2,12 +2,13 @@
 
 import csv
 import uuid
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from stormledger.operators.ordering import number_stretches
 from stormledger.schemas import CITY_LIST, LOCATIONS
+from stormledger.session import checkpointed
 from stormledger.sources.files import Folder
 
 _DIALECT = {
@@ -24,7 +26,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_READERS = 32
 
 # What a city list holds in place of the columns it may leave out.
 _CITY_LIST_DEFAULTS = {
@@ -37,6 +38,18 @@ _CITY_LIST_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Promises:
+    """What the caller knows about CSV files that makes them cheaper to read.
+
+    With ``same_header``, no pass looks for each file's own header, and a file with another fails the read.
+    With ``single_line``, no field holds a line break, so several tasks can share a large file.
+    """
+
+    same_header: bool = False
+    single_line: bool = False
+
+
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n", keep_empty_text: bool = False) -> None:
     """Write rows to a new folder such that ``read_csv`` gives back every value.
 
@@ -57,25 +70,33 @@ def read_csv(
     schema: T.StructType,
     defaults: Mapping[str, Any] | None = None,
     keep_empty_text: bool = False,
+    promises: Promises = Promises(),
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, with the columns of ``schema`` and each row's ``source_file``.
+    """Read a CSV file, or a folder of them, with the columns of ``schema`` and each row's ``stretch``.
 
     Columns are picked by the names in each file's own header, so their order and further columns don't
     matter. A column that a file lacks takes its value from ``defaults``. Without one there, or on a value
-    that doesn't fit its type, the read fails. Fields may hold line breaks, so a task reads whole files.
+    that doesn't fit its type, the read fails. Only tasks open the files. A stretch is the part of a file
+    that one of them reads, and stretches sort in the order of the files' names and then of their lines.
     """
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_header(spark, path, promises.same_header) if Folder(spark, path).exists() else {}
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header at {path}")
     # Spark reads a pair of quotes as null too, unless told of another spelling of null, here one never used.
     null_text = uuid.uuid4().hex if keep_empty_text else ""
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=null_text)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", nullValue=null_text)
+    reader = reader.options(multiLine=not promises.single_line, enforceSchema=not promises.same_header)
     parts = [_read_layout(reader, files, header, schema, defaults or {}) for header, files in layouts.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def read_runs(
-    spark: SparkSession, path: str, schema: T.StructType, run: date | None = None, keep_empty_text: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    run: date | None = None,
+    keep_empty_text: bool = False,
+    promises: Promises = Promises(),
 ) -> DataFrame:
     """Read a layer kept as CSV.
 
@@ -83,9 +104,9 @@ def read_runs(
     then pass the ``run``, and the rows count as arriving in the order of their lines.
     """
     defaults = None if run is None else {"run_date": run, "source_seq": None}
-    lines = read_csv(spark, path, schema, defaults, keep_empty_text)
+    lines = read_csv(spark, path, schema, defaults, keep_empty_text, promises)
     if run is not None:
-        lines = number_stretches(lines.drop("source_seq"), "source_seq", F.col("source_file"))
+        lines = number_stretches(lines.drop("source_seq"), "source_seq", F.col("stretch"))
     return lines.select(*schema.names)
 
 
@@ -97,37 +118,38 @@ def write_city_list(locations: DataFrame, path: str) -> None:
 def read_city_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a city list, numbering its lines from 1 through the files in the order of their names."""
     lines = read_csv(spark, path, CITY_LIST, _CITY_LIST_DEFAULTS)
-    return number_stretches(lines, "line_no", F.col("source_file")).select(*LOCATIONS.names)
+    return number_stretches(lines, "line_no", F.col("stretch")).select(*LOCATIONS.names)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    folder = Folder(spark, path)
-    files = folder.files()
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        first_lines = list(pool.map(folder.first_line, files))
-    layouts = defaultdict(list)
-    for file, line in zip(files, first_lines):
-        if line is not None:
-            layouts[tuple(next(csv.reader([line.removeprefix("\N{BOM}")])))].append(file)
-    return layouts
+def _files_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
+    """Each distinct header line with the paths to read by it. Files are named only if their headers differ."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    if same_header:
+        return {line.value: [path] for line in lines.take(1)}
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
+    headers = checkpointed(numbered.groupBy("file_path").agg(F.min_by("value", "serial").alias("header")))
+    if len(distinct := headers.select("header").distinct().take(2)) < 2:
+        return {layout.header: [path] for layout in distinct}
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    return {header: list(map(unquote, files)) for header, files in layouts}
 
 
 def _read_layout(
-    reader: DataFrameReader,
-    files: list[str],
-    header: tuple[str, ...],
-    schema: T.StructType,
-    defaults: Mapping[str, Any],
+    reader: DataFrameReader, files: list[str], header_line: str, schema: T.StructType, defaults: Mapping[str, Any]
 ) -> DataFrame:
+    header = next(csv.reader([header_line.removeprefix("\N{BOM}")]))
     if missing := [name for name in schema.names if name not in header and name not in defaults]:
         raise ValueError(f"{files[0]} lacks the columns {missing}")
+    spellings = Counter(map(str.lower, header))
+    names = [name if spellings[name.lower()] == 1 else f"{name}_{position}" for position, name in enumerate(header)]
     fields = [
-        schema[name] if name in schema.names else T.StructField(f"unused_{position}", T.StringType())
-        for position, name in enumerate(header)
+        schema[name] if name in schema.names else T.StructField(unique, T.StringType())
+        for name, unique in zip(header, names)
     ]
     lines = reader.schema(T.StructType(fields)).csv(files)
     columns = [
         field.name if field.name in header else F.lit(defaults[field.name]).cast(field.dataType).alias(field.name)
         for field in schema
     ]
-    return lines.select(*columns, F.col("_metadata.file_name").alias("source_file"))
+    stretch = F.format_string("%s\t%020d", "_metadata.file_name", "_metadata.file_block_start")
+    return lines.select(*columns, stretch.alias("stretch"))

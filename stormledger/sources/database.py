@@ -1,17 +1,32 @@
 """The warehouse tables in a relational database, reached over JDBC."""
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.schemas import CITIES, FACT_KEY, FACTS, REGIONS, Star
-from stormledger.session import DATABASE_URL, local_dir, runs_locally
+from stormledger.session import DATABASE_URL, local_dir, runs_locally, saved
 
 # Database table names, parents first, with the columns that each holds.
 TABLES = {"admin_region": REGIONS, "city": CITIES, "weather_detail": FACTS}
 
+_FACT_TABLE = "weather_detail"
+
+
+class CatchUp(NamedTuple):
+    """The rows that a catch-up sent to each table, and the facts that it removed."""
+
+    regions_sent: int
+    cities_sent: int
+    facts_sent: int
+    facts_removed: int
+
 
 class Database:
     """A database that quotes names in the standard way, such as PostgreSQL.
@@ -45,51 +60,114 @@ class Database:
             self._append(table, rows.select(*schema.names))
         return star.facts.count()
 
-    def catch_up(self, star: Star) -> int:
-        """Send what the warehouse has loaded since the last time. Returns the number of facts sent.
+    def catch_up(self, star: Star) -> CatchUp:
+        """Send what the warehouse has loaded since the last time.
 
         Loads give rising ids, so the rows to send are those above each table's highest. Tasks write them to
         staging tables. One transaction then moves them in, each fact replacing those of its city and date,
         so readers never see half a load and a failed attempt can simply be repeated.
         """
-        statements, suffix = [], uuid.uuid4().hex
-        for (table, schema), rows in zip(TABLES.items(), star):
-            rows, staging = rows.select(*schema.names), f"{table}_{suffix}"
-            self._append(table, rows.limit(0))
-            _, highest = self._id_range(table)
-            unsent = rows if highest is None else rows.where(F.col("id") > highest)
-            self._append(staging, unsent)
-            if schema is FACTS:
-                same_key = " AND ".join(f'{staging}."{name}" = {table}."{name}"' for name in FACT_KEY)
-                statements.append(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})")
-            columns = ", ".join(f'"{name}"' for name in schema.names)
-            statements += [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"]
-        self._transact(statements)
-        return unsent.count()
+        staging = {table: f"{table}_{uuid.uuid4().hex[:16]}" for table in TABLES}
+        try:
+            inserts = []
+            for (table, schema), rows in zip(TABLES.items(), star):
+                rows = rows.select(*schema.names)
+                self._append(table, rows.limit(0))
+                highest = self._highest_id(table)
+                self._append(staging[table], rows if highest is None else rows.where(F.col("id") > highest))
+                columns = _quoted(schema.names)
+                inserts.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}")
+            same_key = " AND ".join(f'sent."{name}" = {_FACT_TABLE}."{name}"' for name in FACT_KEY)
+            is_replaced = f"EXISTS (SELECT 1 FROM {staging[_FACT_TABLE]} sent WHERE {same_key})"
+            removed, *sent = self._transact([f"DELETE FROM {_FACT_TABLE} WHERE {is_replaced}", *inserts])
+            return CatchUp(*sent, removed)
+        finally:
+            self._transact([f"DROP TABLE {table}" for table in staging.values() if self.has_table(table)])
+
+    def has_table(self, table: str = _FACT_TABLE) -> bool:
+        """Whether a table exists, by default that of the facts, which is created last."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            return catalog.getTables(None, connection.getSchema(), _as_stored(catalog, table), None).next()
 
     def read(self) -> Star:
-        """The three tables. Each is read in parallel by ranges of ids, and filters reach the database."""
-        return Star(*map(self._read, TABLES))
+        """The three tables as ``read_table`` gives them. Every action reads the database again."""
+        return Star(*map(self.read_table, TABLES))
 
-    def _append(self, table: str, rows: DataFrame) -> None:
-        rows.write.options(numPartitions=self.connections, batchsize=self.batch_size).jdbc(self.url, table, "append")
+    def read_table(self, table: str) -> DataFrame:
+        """One table, read in parallel by ranges of ids that hold equally many rows, however sparse the ids are.
 
-    def _read(self, table: str) -> DataFrame:
-        lowest, highest = self._id_range(table)
-        reader = self.spark.read.option("fetchsize", self.batch_size)
-        return reader.jdbc(self.url, table, "id", lowest or 0, highest or 0, self.connections)
+        Filters on facts reach the database. Those on regions and cities don't, because names must match exactly
+        whatever the database's collation.
+        """
+        cuts = self._id_cuts(table)
+        lows, highs = ["1 = 1", *(f'"id" >= {cut}' for cut in cuts)], [*(f'"id" < {cut}' for cut in cuts), "1 = 1"]
+        reader = self.spark.read.options(fetchsize=self.batch_size, pushDownPredicate=table == _FACT_TABLE)
+        return reader.jdbc(self.url, table, predicates=[f"{low} AND {high}" for low, high in zip(lows, highs)])
+
+    def snapshot(self, attempts: int = 3) -> Star:
+        """A saved copy of one state of the tables.
 
-    def _id_range(self, table: str) -> tuple[int | None, int | None]:
-        query = f'(SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {table}) id_range'
-        return self.spark.read.jdbc(self.url, query).first()
+        Tasks can't share a transaction. But every catch-up raises a highest id, so if none has risen while
+        they read, they have all seen the same state.
+        """
+        for _ in range(attempts):
+            before = list(map(self._highest_id, TABLES))
+            copy = Star(*(saved(self.read_table(table), table) for table in TABLES))
+            if before == list(map(self._highest_id, TABLES)):
+                return copy
+        raise RuntimeError(f"the database changed during each of {attempts} attempts to read it")
 
-    def _transact(self, statements: Iterable[str]) -> None:
+    def _append(self, table: str, rows: DataFrame) -> None:
+        """Add rows, then any missing index. The indexes are plain ones, which reject no row."""
+        rows.write.options(numPartitions=self.connections, batchsize=self.batch_size).jdbc(self.url, table, "append")
+        missing = {f"{table}_by_id": ["id"]} | ({f"{table}_by_key": FACT_KEY} if "city_id" in rows.columns else {})
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            indexes = catalog.getIndexInfo(None, connection.getSchema(), _as_stored(catalog, table), False, True)
+            while indexes.next():
+                missing.pop((indexes.getString("INDEX_NAME") or "").lower(), None)
+        self._transact([f"CREATE INDEX {name} ON {table} ({_quoted(key)})" for name, key in missing.items()])
+
+    def _highest_id(self, table: str) -> int | None:
+        return self._number(f'SELECT MAX("id") FROM {table}')
+
+    def _id_cuts(self, table: str) -> list[int]:
+        """The ids at which ranges begin, but for the first. Together the lookups walk the index once."""
+        count = self._number(f"SELECT COUNT(*) FROM {table}")
+        step, cuts = max(math.ceil(count / self.connections), self.batch_size), []
+        for _ in range(step, count, step):
+            rest = f'{table} WHERE "id" >= {cuts[-1]}' if cuts else table
+            cut = self._number(f'SELECT "id" FROM {rest} ORDER BY "id" OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY')
+            if cut is not None:
+                cuts.append(cut)
+        return cuts
+
+    def _number(self, query: str) -> int | None:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
+
+    def _transact(self, statements: Iterable[str]) -> list[int]:
+        with self._connection() as connection:
+            return [connection.createStatement().executeUpdate(statement) for statement in statements]
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        """A connection whose work is one transaction."""
         connection = self.spark.sparkContext._jvm.java.sql.DriverManager.getConnection(self.url)
         connection.setAutoCommit(False)
         try:
-            for statement in statements:
-                connection.createStatement().execute(statement)
+            yield connection
             connection.commit()
         finally:
             connection.rollback()
             connection.close()
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _as_stored(catalog: JavaObject, table: str) -> str:
+    return table.upper() if catalog.storesUpperCaseIdentifiers() else table

@@ -34,20 +34,13 @@ class Folder:
         """Whether a file or folder of that name is inside."""
         return self._system.exists(self._hadoop_path(self._root, name))
 
-    def files(self) -> list[str]:
-        """The paths of everything directly inside, or the path itself if it turns out to be a file."""
-        return [self.path] if self._system.isFile(self._root) else [f"{self.path}/{n}" for n in self.names()]
-
-    def first_line(self, file: str) -> str | None:
-        """The first line of a UTF-8 file from ``files``, which may be compressed; None if it is empty."""
-        path, io = self._hadoop_path(file), self._jvm.java.io
-        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(path)
-        stream = self._system.open(path)
-        try:
-            content = codec.createInputStream(stream) if codec else stream
-            return io.BufferedReader(io.InputStreamReader(content, "UTF-8")).readLine()
-        finally:
-            stream.close()
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._system.exists(self._root)
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._system.getContentSummary(self._root).getLength()
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""

@@ -56,13 +56,24 @@ class Layer:
 
 
 class Lake:
-    """All layers under one root folder, which named queries can read as a data folder."""
+    """All layers under one root folder, which named queries can read as a data folder.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    With ``all_metrics``, Silver and Gold also keep every further metric that a run carries. Runs written
+    with and without it, or with different metrics, read back as one layer.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, all_metrics: bool = False):
+        self.spark, self.root, self.all_metrics = spark, root, all_metrics
+        refined = (schemas.SILVER, schemas.GOLD)
+        silver, gold = map(schemas.with_extra_metrics, refined) if all_metrics else refined
         self.bronze = Layer(spark, table_path(root, "bronze_forecasts"), schemas.FETCHED)
-        self.silver = Layer(spark, table_path(root, "silver_forecasts"), schemas.SILVER)
-        self.gold = Layer(spark, table_path(root, "gold_forecasts"), schemas.GOLD)
+        self.silver = Layer(spark, table_path(root, "silver_forecasts"), silver)
+        self.gold = Layer(spark, table_path(root, "gold_forecasts"), gold)
         self.fetch_failures = Layer(spark, f"{root}/rejects/fetch_failures", schemas.FETCH_FAILURES)
         self.bad_payloads = Layer(spark, f"{root}/quarantine/payloads", schemas.BAD_PAYLOADS)
         self.violations = Layer(spark, f"{root}/quarantine/violations", schemas.VIOLATIONS)
+        self.blocked_cities = Layer(spark, f"{root}/quarantine/blocked_cities", schemas.BLOCKED_CITIES)
+
+    def late_rows(self, delivery: int) -> Layer:
+        """The raw rows of one delivery whose runs had already ended."""
+        return Layer(self.spark, f"{self.root}/rejects/late_rows/delivery={delivery}", schemas.PAYLOADS)

@@ -1,4 +1,7 @@
-"""The tables of a data folder: plain Parquet named ``<table>.parquet``, or those of a warehouse."""
+"""The tables of a data folder: plain Parquet named ``<table>.parquet``, or those of a warehouse.
+
+For regions, cities and facts, the JDBC address of a database can stand in for the folder.
+"""
 
 from datetime import date
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stormledger import schemas
 from stormledger.schemas import Star
+from stormledger.sources import database
 from stormledger.sources.versioned import VersionedTable, is_versioned
 
 SCHEMAS = {
@@ -30,6 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
     if name == "locations":
         return read_locations(spark, table_path(data_dir, name))
+    if name in STAR_TABLES and data_dir.startswith("jdbc:"):
+        return database.Database(spark, data_dir).read_table(dict(zip(STAR_TABLES, database.TABLES))[name])
     if name in STAR_TABLES and is_versioned(spark, f"{data_dir}/{name}"):
         day = "forecast_date" if name == "weather_details" else None
         return VersionedTable(spark, f"{data_dir}/{name}", SCHEMAS[name], day).read()

@@ -52,7 +52,8 @@ class VersionedTable:
     """A table with atomic updates, partitioned by the week of its ``day`` column if it has one.
 
     The table is created if absent. It can adopt existing Parquet files as its ``origin`` instead of
-    copying them: they are only ever read, for the weeks that no update has replaced.
+    copying them: they are only ever read, for the weeks that no update has replaced. If the origin is another
+    versioned table, the files of its current version are adopted.
 
     An instance holds the version it last saw; ``reload`` moves it on. There is one writer at a time, and
     a writer that has missed an update fails instead of undoing it.
@@ -64,12 +65,12 @@ class VersionedTable:
         self.spark, self.path, self.schema, self.day = spark, path, schema, day
         self._versions = Journal(spark, f"{path}/versions")
         origin = origin and Folder(spark, origin).absolute()
-        self.version = Version(origin=origin)
         if self._versions.exists():
             self.reload()
         else:
+            self.version = self._first_version(origin)
             self._versions.save(asdict(self.version))
-        if origin not in (None, self.version.origin):
+        if origin not in (None, self.version.origin, self.version.notes.get("copy_of")):
             raise FileExistsError(f"{path} already holds a table that doesn't start from {origin}")
 
     def reload(self) -> None:
@@ -79,7 +80,7 @@ class VersionedTable:
     def read(self, weeks: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given weeks."""
         chosen = [folders for week, folders in self.version.folders.items() if weeks is None or week in weeks]
-        paths = [f"{self.path}/data/{folder}" for folders in chosen for folder in folders]
+        paths = [self.location(folder) for folders in chosen for folder in folders]
         reader = self.spark.read.schema(self.schema)
         all_replaced = weeks is not None and self.version.folders.keys() >= set(weeks)
         if self.version.origin is None or all_replaced:
@@ -87,6 +88,10 @@ class VersionedTable:
         adopted = self._adopted_rows(weeks)
         return adopted.unionByName(reader.parquet(*paths)) if paths else adopted
 
+    def location(self, folder: str) -> str:
+        """The path of a listed folder. Those adopted from another table are listed by their whole path."""
+        return folder if ":/" in folder else f"{self.path}/data/{folder}"
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
         if self.day and self.version.origin:
@@ -100,6 +105,10 @@ class VersionedTable:
         """Make ``rows`` the whole content of the given weeks."""
         self.publish(self.stage(self.arrange(rows)), weeks, **notes)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._commit({week: [folder] for week, folder in self.stage(self.arrange(rows)).items()}, {}, origin=None)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Cluster rows by day into files of even size. Spark splits a day that is too large for one task."""
         if self.day is None:
@@ -133,6 +142,13 @@ class VersionedTable:
             folders = [f"{name}/{week}" for name in folders for week in Folder(self.spark, f"{data}/{name}").names()]
         return [f"{data}/{folder}" for folder in folders if folder not in used]
 
+    def _first_version(self, origin: str | None) -> Version:
+        if origin is None or not is_versioned(self.spark, origin):
+            return Version(origin=origin)
+        source = VersionedTable(self.spark, origin, self.schema, self.day)
+        folders = {week: list(map(source.location, listed)) for week, listed in source.version.folders.items()}
+        return Version(0, source.version.origin, folders, source.version.notes | {"copy_of": origin})
+
     def _adopted_rows(self, weeks: Collection[str] | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.version.origin)
         if self.day is None or (weeks is None and not self.version.folders):
@@ -144,8 +160,8 @@ class VersionedTable:
         # The range says the same as the list, in a form that Parquet can skip files by.
         return rows.where(F.col(self.day).between(wanted[0], F.date_add(F.lit(wanted[-1]), 6)) & monday.isin(wanted))
 
-    def _commit(self, folders: dict[str, list[str]], notes: dict[str, Any]) -> None:
-        current = self.version
+    def _commit(self, folders: dict[str, list[str]], notes: dict[str, Any], **changes: Any) -> None:
+        current = replace(self.version, **changes)
         version = replace(current, number=current.number + 1, folders=folders, notes=current.notes | notes)
         self._versions.save(asdict(version))
         self.version = version

@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Replies and forecasts can come days late and none may be dropped, so no watermark could ever expire a
-key, and Spark's state store would grow for ever. These jobs keep their state in their own tables
-instead. The tables are partitioned by week, and a micro-batch reads and rewrites only the weeks it touches.
+What a job must remember about a reply or a city-day lies in Spark's keyed state, on disk in RocksDB. A
+micro-batch touches only its own keys there, and appends only the rows that it changes. So it costs what it
+contains, however large the tables have grown.
+
+Replies and forecasts can come days late and none may be dropped, so there is no watermark, and the state grows
+with the keys as the tables do.
 """

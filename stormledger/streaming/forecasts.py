@@ -1,18 +1,22 @@
 """Live views of a stream of Silver rows: the latest forecasts, regional outlooks and alert notices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from stormledger.functions.hazards import is_alert
-from stormledger.operators.dashboard import HEADLINE_MAXIMA, headline_maxima
-from stormledger.operators.ordering import newest_per_key
+from stormledger.operators.dashboard import HEADLINE_MAXIMA
+from stormledger.operators.ordering import first_per_key, newest_per_key
 from stormledger.operators.revisions import band_changes
 from stormledger.operators.scoring import with_hazards, with_risk_score
 from stormledger.schemas import CITY_DAY, MEASURES, SCORED, subset
+from stormledger.session import broadcast_if_few, checkpointed
 from stormledger.sources.versioned import VersionedTable, weeks_in
-from stormledger.streaming.job import StreamJob, has_absorbed
+from stormledger.streaming.job import StatefulJob, has_absorbed
+from stormledger.streaming.logs import BatchLog
 
+_REGION_DAY = ["region", "forecast_date"]
+_TALLIES = "region string, forecast_date date, measure string, value double, weight long"
 _OUTLOOK = (
     "region string, forecast_date date, city_count long, alert_count long, "
     "max_risk double, max_temperature double, max_rain double"
@@ -23,84 +27,115 @@ _NOTICES = (
 )
 
 
-class NewestRows(VersionedTable):
-    """A table of each city-day's row from the latest run, with the number of ``versions`` seen."""
-
-    def __init__(self, spark: SparkSession, path: str, *columns: str):
-        super().__init__(spark, path, subset(SCORED, *columns).add("versions", LongType()), "forecast_date")
-
-    def absorb(self, scored: DataFrame, weeks: list[str], batch_id: int) -> None:
-        """Fold in a micro-batch that lies in the given weeks, unless that has been done."""
-        if not has_absorbed(self, batch_id):
-            arrived = scored.withColumn("versions", F.lit(1)).selectExpr(*self.schema.names)
-            candidates = self.read(weeks).unionByName(arrived)
-            self.replace(newest_per_key(candidates, CITY_DAY, versions=F.sum("versions")), weeks, batch_id=batch_id)
-
-
-class LatestForecasts(StreamJob):
+class LatestForecasts(StatefulJob):
     """Keeps ``table``, the newest scored forecast per city and date, in whatever order runs arrive."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         columns = ("city", "admin_name", "lat", "lng", "forecast_date", "run_date", *MEASURES)
-        self.table = NewestRows(spark, f"{root}/latest", *columns)
+        schema = subset(SCORED, *columns).add("versions", LongType())
+        self.table = BatchLog(spark, f"{root}/latest", schema, "forecast_date", _last_revisions)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows.drop("source_seq"), CITY_DAY, versions=F.count("*"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.absorb(with_hazards(batch), weeks_in(batch, "forecast_date"), batch_id)
+        self.table.add(with_hazards(batch), batch_id)
 
 
-class RegionOutlook(StreamJob):
+class RegionOutlook(StatefulJob):
     """Keeps ``table``, each region's daily headline figures over the current forecasts.
 
-    A revision can lower a maximum or move a city to another region, which no running total can undo. So
-    the weeks that a micro-batch touches are summed up afresh from their current forecasts.
+    A revision adds its values with the weight 1 and withdraws those it replaces with the weight -1. That is
+    enough to carry the figures forward, unless a maximum itself is withdrawn. Only then is that region and date
+    counted again, from ``tallies``, which has the net weight of every value.
     """
 
-    COLUMNS = (*CITY_DAY, "run_date", "admin_name", *HEADLINE_MAXIMA.values())
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.current = NewestRows(spark, f"{root}/current", *self.COLUMNS)
+        self.tallies = BatchLog(spark, f"{root}/tallies", StructType.fromDDL(_TALLIES), "forecast_date", _net_weights)
         self.table = VersionedTable(spark, f"{root}/outlook", StructType.fromDDL(_OUTLOOK), "forecast_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return with_risk_score(rows).select(*self.COLUMNS)
+        now, before = F.array_max("history"), F.array_max(F.filter("history", lambda version: ~_is_new(version)))
+        signed = F.array(now.withField("weight", F.lit(1)), before.withField("weight", F.lit(-1)))
+        changes = _histories(rows, "admin_name", *HEADLINE_MAXIMA.values()).select("forecast_date", F.inline(signed))
+        measures = F.map_from_arrays(F.lit(list(HEADLINE_MAXIMA)), F.array(*HEADLINE_MAXIMA.values()))
+        return changes.where(F.isnotnull("admin_name")).select(
+            F.col("admin_name").alias("region"), "forecast_date", F.explode(measures).alias("measure", "value"), "weight"
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = weeks_in(batch, "forecast_date")
-        self.current.absorb(batch, weeks, batch_id)
-        outlook = (
-            self.current.read(weeks)
-            .where(F.isnotnull("admin_name"))
-            .groupBy(F.col("admin_name").alias("region"), "forecast_date")
-            .agg(
-                F.count("*").alias("city_count"),
-                F.count_if(is_alert()).alias("alert_count"),
-                *(maximum.alias(name) for name, maximum in headline_maxima().items()),
-            )
+        changes = checkpointed(_net_weights(batch))
+        self.tallies.add(changes, batch_id)
+        if has_absorbed(self.table, batch_id):
+            return
+        weeks = weeks_in(changes, "forecast_date")
+        before = self.table.read(weeks)
+        parts = before.unionByName(_contributions(changes))
+
+        peaks = before.unpivot(_REGION_DAY, list(HEADLINE_MAXIMA), "measure", "value")
+        withdrawn = changes.where(F.col("weight") < 0).join(peaks, peaks.columns)
+        stale = checkpointed(withdrawn.select(*_REGION_DAY))
+        if not stale.isEmpty():
+            stale = broadcast_if_few(stale)
+            recounted = _net_weights(self.tallies.entries(weeks).join(stale, _REGION_DAY, "left_semi"))
+            parts = parts.join(stale, _REGION_DAY, "left_anti").unionByName(_contributions(recounted))
+
+        outlook = parts.groupBy(*_REGION_DAY).agg(
+            *(F.sum(name).alias(name) for name in ("city_count", "alert_count")),
+            *(F.max(name).alias(name) for name in HEADLINE_MAXIMA),
         )
-        self.table.replace(outlook, weeks)
+        self.table.replace(outlook.where(F.col("city_count") > 0), weeks, batch_id=batch_id)
 
 
-class AlertChanges(StreamJob):
+class AlertChanges(StatefulJob):
     """Appends a notice to ``table`` whenever a run moves a city-day to another risk band.
 
     Runs must arrive complete and oldest first.
     """
 
-    COLUMNS = (*CITY_DAY, "run_date", "risk_score")
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.last_scores = NewestRows(spark, f"{root}/last_scores", *self.COLUMNS)
-        self.table = VersionedTable(spark, f"{root}/notices", StructType.fromDDL(_NOTICES), "run_date")
+        self.table = BatchLog(spark, f"{root}/notices", StructType.fromDDL(_NOTICES), "run_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return with_risk_score(rows).select(*self.COLUMNS)
+        versions = _histories(rows, "risk_score").select("*", F.posexplode("history").alias("place", "version"))
+        previous_score = F.get("history.risk_score", F.col("place") - 1).alias("previous_score")
+        return band_changes(versions.where(_is_new(F.col("version"))).select(*CITY_DAY, "version.*", previous_score))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = weeks_in(batch, "forecast_date")
-        # Notices go first: they can only be worked out while the last scores don't include this batch.
-        if not has_absorbed(self.table, batch_id):
-            self.table.append(band_changes(batch, self.last_scores.read(weeks)), batch_id=batch_id)
-        self.last_scores.absorb(batch, weeks, batch_id)
+        self.table.add(batch, batch_id)
+
+
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, CITY_DAY, -F.col("versions"))
+
+
+def _histories(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each city-day that a micro-batch touches, with the ``history`` of its versions, one per run, oldest first."""
+    stamped = with_risk_score(rows).withColumn("batch_time", F.current_timestamp())
+    history = F.sort_array(F.collect_list(F.struct("run_date", *columns, "batch_time")))
+    return stamped.groupBy(*CITY_DAY).agg(history.alias("history"))
+
+
+def _is_new(version: Column) -> Column:
+    """Whether a version came with this micro-batch. A batch has one time, and keeps it if it is run again."""
+    return version["batch_time"] == F.current_timestamp()
+
+
+def _net_weights(tallies: DataFrame) -> DataFrame:
+    summed = tallies.groupBy(*_REGION_DAY, "measure", "value").agg(F.sum("weight").alias("weight"))
+    return summed.where(F.col("weight") != 0)
+
+
+def _contributions(tallies: DataFrame) -> DataFrame:
+    """What each weighted value adds to the counts of its region and date, and offers as a maximum."""
+    measure, weight = F.col("measure"), F.col("weight")
+    cities = F.when(measure == "max_risk", weight).otherwise(0)
+    return tallies.select(
+        *_REGION_DAY,
+        cities.alias("city_count"),
+        F.when(is_alert("value"), cities).otherwise(0).alias("alert_count"),
+        *(F.when((measure == name) & (weight > 0), F.col("value")).alias(name) for name in HEADLINE_MAXIMA),
+    )

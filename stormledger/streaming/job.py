@@ -5,8 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stormledger.session import checkpointed
 from stormledger.sources.versioned import VersionedTable
 
+# Used where the session makes no choice of its own. State lies on disk, and a commit uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job whose tables and saved progress lie together under ``root``; it resumes from there."""
@@ -15,7 +25,7 @@ class StreamJob(ABC):
         self.spark, self.root = spark, root
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """The job's row-by-row steps. They are part of the stream's plan, so unused columns are never read."""
+        """The steps that are part of the stream's own plan, any stateful ones among them."""
         return rows
 
     @abstractmethod
@@ -25,13 +35,32 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as '5 minutes', or without one, just what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(rows).writeStream.foreachBatch(self.absorb).trigger(**trigger)
+        writer = self.prepare(rows).writeStream.outputMode("update").foreachBatch(self._deliver).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.root}/progress")
 
     def catch_up(self, rows: DataFrame) -> None:
         """Process what has arrived, then stop."""
         self.start(rows).awaitTermination()
 
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        self.absorb(batch, batch_id)
+
+
+class StatefulJob(StreamJob):
+    """A job whose ``prepare`` uses keyed state.
+
+    Computing a micro-batch is what moves the state on. So it is computed exactly once, before ``absorb`` sees
+    it, even if the tables turn out to hold it already.
+    """
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        for key, value in STATE_SETTINGS.items():
+            rows.sparkSession.conf.set(key, rows.sparkSession.conf.get(key, value))
+        return super().start(rows, every)
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        self.absorb(checkpointed(batch), batch_id)
+
 
 def has_absorbed(table: VersionedTable, batch_id: int) -> bool:
     """Whether a table already holds a micro-batch. Updates note ``batch_id`` in the same commit as the rows."""

@@ -20,4 +20,4 @@ class IncrementalRefresh(StreamJob):
         self.refresh = Refresh(Lake(spark, root), Warehouse(spark, warehouse_root))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.refresh.run_fetched(batch)
+        self.refresh.run_fetched(batch, batch_id)

@@ -1,27 +1,22 @@
-"""Jobs on the stream of logged service replies, in which any reply may be delivered again at any time.
+"""Jobs on the stream of logged service replies, in which any reply may be delivered again at any time."""
 
-Copies of a reply are identical, so a copy always falls into the same week as its original. Only the
-weeks of a micro-batch need to be searched for replies seen before.
-"""
-
-from functools import reduce
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from stormledger.functions import replies
 from stormledger.operators import fetching
-from stormledger.operators.ordering import lookup_table
-from stormledger.schemas import RESPONSES, subset
-from stormledger.session import checkpointed, run_together
+from stormledger.operators.ordering import first_per_key, lookup_table
+from stormledger.schemas import FETCHED, RESPONSES
+from stormledger.session import broadcast_if_few, checkpointed, run_together
 from stormledger.sources.versioned import VersionedTable, weeks_in
-from stormledger.streaming.job import StreamJob, has_absorbed
+from stormledger.streaming.job import StatefulJob, has_absorbed
+from stormledger.streaming.logs import BatchLog
 
-_LANDED = (
-    "response_id long, line_no long, run_date date, city string, admin_name string, "
-    "lat double, lng double, day_count int, daily string"
-)
+_POINT = ["lat", "lng"]
 _HEALTH = (
     "interval_start timestamp_ntz, requests long, timeouts long, network_errors long, "
     "http_errors long, answered long, max_elapsed_ms int"
@@ -30,38 +25,48 @@ _HEALTH = (
 _OUTCOMES = {"timeouts": "timeout", "network_errors": "network_error", "http_errors": "http_error", "answered": None}
 
 
-def _unseen(batch: DataFrame, weeks: list[str], *tables: VersionedTable) -> DataFrame:
-    """Each reply of a micro-batch once, unless one of the tables has it."""
-    seen = reduce(DataFrame.union, (table.read(weeks).select("response_id") for table in tables))
-    return fetching.distinct_replies(batch).join(seen.distinct(), "response_id", "left_anti")
+def landed_bronze(spark: SparkSession, root: str, runs: Collection[date] | None = None) -> DataFrame:
+    """What ``ReplyLanding`` has landed under ``root``, as Bronze to be cleaned: each line's first reply in each run."""
+    landed = _landed_table(spark, root).read()
+    chosen = landed if runs is None else landed.where(F.col("run_date").isin(list(runs)))
+    return first_per_key(chosen, ["run_date", "source_seq"], "response_id").select(*FETCHED.names)
+
 
+def _landed_table(spark: SparkSession, root: str) -> BatchLog:
+    schema = StructType([*FETCHED]).add("response_id", LongType()).add("day_count", IntegerType())
+    return BatchLog(spark, f"{root}/bronze", schema, "run_date")
 
-class ReplyLanding(StreamJob):
+
+class ReplyLanding(StatefulJob):
     """Appends each good reply to ``table``, once per listed city at its point, and the rest to ``rejects``.
 
-    Every reply ends up in exactly one of the two, so together they are the record of what has been seen,
-    and a micro-batch delivered again adds just what is still missing.
+    A landed row has all the columns of Bronze, with its line of the city list as ``source_seq``.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame):
         super().__init__(spark, root)
-        self.places = fetching.listed_places(locations)
-        self.table = VersionedTable(spark, f"{root}/bronze", StructType.fromDDL(_LANDED), "run_date")
+        self.places = fetching.listed_places(locations).withColumnRenamed("line_no", "source_seq")
+        self.table = _landed_table(spark, root)
         rejected = StructType([*RESPONSES]).add("reason", StringType())
-        self.rejects = VersionedTable(spark, f"{root}/rejects", rejected, "run_date")
+        self.rejects = BatchLog(spark, f"{root}/rejects", rejected, "run_date")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return fetching.assess(rows.dropDuplicates(["response_id"]))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        assessed = fetching.assess(_unseen(batch, weeks_in(batch, "run_date"), self.table, self.rejects))
-        assessed = checkpointed(assessed.withColumn("daily", F.col("members")["daily"]).drop("members"))
-        good, point = assessed.where(F.isnull("reason")), ["lat", "lng"]
-        landed = good.withColumn("day_count", replies.day_count(F.col("daily"))).join(self.places, point)
-        unmatched = good.join(lookup_table(self.places.select(*point), point), point, "left_anti")
-        failed = assessed.where(F.isnotnull("reason"))
+        good, failed = batch.where(F.isnull("reason")), batch.where(F.isnotnull("reason"))
+        # The list is cut down to the batch's points as it is scanned, so a small batch never shuffles it.
+        asked = broadcast_if_few(checkpointed(good.select(*_POINT).distinct()))
+        places = checkpointed(self.places.join(asked, _POINT, "left_semi"))
+
+        members = good.select("response_id", "run_date", *_POINT, *replies.bronze_members(F.col("members")))
+        landed = members.withColumn("day_count", replies.day_count(F.col("daily"))).join(places, _POINT)
+        unmatched = good.join(lookup_table(places.select(*_POINT), _POINT), _POINT, "left_anti")
         rejected = failed.unionByName(unmatched.withColumn("reason", F.lit("unmatched")))
-        run_together(self.spark, lambda: self.table.append(landed), lambda: self.rejects.append(rejected))
+        run_together(self.spark, lambda: self.table.add(landed, batch_id), lambda: self.rejects.add(rejected, batch_id))
 
 
-class FetchHealth(StreamJob):
+class FetchHealth(StatefulJob):
     """Keeps ``table``: requests, timeouts and errors per interval of request time."""
 
     def __init__(self, spark: SparkSession, root: str, interval_minutes: int = 10):
@@ -70,19 +75,14 @@ class FetchHealth(StreamJob):
         super().__init__(spark, root)
         self.interval = f"{interval_minutes} minutes"
         self.table = VersionedTable(spark, f"{root}/health", StructType.fromDDL(_HEALTH), "interval_start")
-        counted = subset(RESPONSES, "response_id", "requested_at")
-        self.counted = VersionedTable(spark, f"{root}/counted", counted, "requested_at")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select("response_id", "requested_at", "elapsed_ms", "status_code")
+        return rows.select("response_id", "requested_at", "elapsed_ms", "status_code").dropDuplicates(["response_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = weeks_in(batch, "requested_at")
-        fresh = _unseen(batch, weeks, self.counted)
-        # The counts go first: once the replies are marked as counted, a second delivery finds none fresh.
         if not has_absorbed(self.table, batch_id):
-            self.table.replace(self._add_up(self.table.read(weeks), fresh), weeks, batch_id=batch_id)
-        self.counted.append(fresh)
+            weeks = weeks_in(batch, "requested_at")
+            self.table.replace(self._add_up(self.table.read(weeks), batch), weeks, batch_id=batch_id)
 
     def _add_up(self, health: DataFrame, fresh: DataFrame) -> DataFrame:
         failure = replies.transport_failure()

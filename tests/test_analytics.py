@@ -1,13 +1,27 @@
 """Dashboard, alert and audit queries on small, deliberately awkward tables."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
-from stormledger.operators import dashboard, episodes, rankings, trends
+from stormledger.operators import dashboard, episodes, rankings, serving, trends
+from stormledger.operators.panels import Panels
 from stormledger.operators.serving import Serving
 from stormledger.plans import publish
-from stormledger.queries import alerts, alerts_sql, audits, audits_sql, dashboard_sql, publishing, publishing_sql
+from stormledger.queries import (
+    alerts,
+    alerts_sql,
+    audits,
+    audits_sql,
+    dashboard_sql,
+    examples,
+    examples_sql,
+    publishing,
+    publishing_sql,
+    recovery,
+    recovery_sql,
+)
 from stormledger.queries import dashboard as dashboard_queries
 from stormledger.schemas import FACTS
 from stormledger.session import DATABASE_URL
@@ -24,6 +38,8 @@ STATED = [
         (alerts, alerts_sql),
         (audits, audits_sql),
         (publishing, publishing_sql),
+        (recovery, recovery_sql),
+        (examples, examples_sql),
     ]
     for name, sql in vars(statements).items()
     if name.isupper() and hasattr(module, name.lower())
@@ -34,7 +50,7 @@ STATED = [
 def awkward_dir(spark, tmp_path_factory):
     """Names shared within and across regions, dangling ids, repeats, nulls and scores on every threshold."""
     rng = random.Random(8)
-    regions = [region(1, dashboard_queries.HOME_REGION), region(2, "All Regions"), region(3, "É"), region(5, "Empty")]
+    regions = [region(1, examples.SAMPLE_REGION), region(2, "All Regions"), region(3, "É"), region(5, "Empty")]
     spots = [-0.1, 0.0, 0.1, 0.25, 3.9, 4.0, 95.0]
     cities = [city(n, rng.choice(NAMES), rng.randint(1, 4), rng.choice(spots), rng.choice(spots)) for n in range(25)]
     cities += [city(n, f"only {n}", rng.randint(1, 3), rng.choice(spots), rng.choice(spots)) for n in range(25, 35)]
@@ -111,16 +127,41 @@ def test_filters_apply_before_averaging(small):
         ranking(min_risk=101)
 
 
+def test_equal_averages_tie_exactly_and_go_by_name(spark):
+    rng = random.Random(3)
+    scores = {"A": ["33.3"], "B": ["33.3"] * 3}
+    scores |= {f"c{n}": rng.choices(["33.3", "0.1", "0.7", "10.000001"], k=2) * rng.randint(1, 9) for n in range(200)}
+    cities = [city(number, name) for number, name in enumerate(scores)]
+    facts = [fact(0, number, 1, float(score)) for number, listed in enumerate(scores.values()) for score in listed]
+    averages = sorted((-sum(map(Fraction, listed)) / len(listed), name) for name, listed in scores.items())
+    expected = [(rank, name, float(-negated)) for rank, (negated, name) in enumerate(averages, 1)]
+    assert expected[:2] == [(1, "A", 33.3), (2, "B", 33.3)]
+
+    shown = Serving.of(star(spark, [region(1, "North")], cities, facts))
+    by_region = rankings.top_cities_by_region(shown, 500).where("measure = 'riskiest'").drop("region", "measure")
+    assert ordered(rankings.top_cities(shown, "riskiest", 500)) == ordered(by_region) == expected
+    assert ordered(Panels(shown).ranking("top_risk_cities", 500)) == expected
+
+
 def test_kpi_texts_and_an_empty_selection(small):
     assert ordered(dashboard.kpis(Serving.of(small).filtered())) == [(3, 40.25, None, 3, "40.2", None, "3.0 mm")]
     assert ordered(dashboard.kpis(Serving.of(small).filtered(min_risk=100))) == [(0, *[None] * 6)]
 
 
 def test_trend_of_a_chosen_city_and_factor(small):
-    series = trends.city_series(Serving.of(small).filtered(), "B", ["risk"])
+    series = trends.city_series(Serving.of(small).filtered(), "B", "risk")
     assert ordered(series) == [(4, "risk_score", "B", "risk", day(2), 1, 30)]
 
 
+def test_a_trend_is_whole_even_if_its_ids_are_too_many_to_push_down(spark, monkeypatch):
+    monkeypatch.setattr(serving, "MAX_PUSHED_IDS", 2)
+    cities = [city(number, name) for number, name in enumerate("AABBBC")]
+    shown = Serving.of(star(spark, [region(1, "North")], cities, [fact(n, n, 9 - n, n) for n in range(2, 6)]))
+    assert ordered(trends.city_series(shown, factor="risk").select("point_no", "value")) == [(1, 4), (2, 3), (3, 2)]
+    with pytest.raises(ValueError, match="factor"):
+        trends.city_series(shown, "B", "fog")
+
+
 def test_an_unknown_day_ends_an_episode_but_not_the_search_for_a_safe_day(spark):
     scores = [(1, 30), (2, 40), (2, 5), (3, 40), (4, None), (5, 21), (7, 20), (8, 25)]
     facts = frame(spark, FACTS, [fact(number, 1, on, score) for number, (on, score) in enumerate(scores)])
@@ -133,11 +174,19 @@ def test_an_unknown_day_ends_an_episode_but_not_the_search_for_a_safe_day(spark)
     assert ordered(delays) == [(day(1), 6), (day(2), 5), (day(3), 4), (day(5), 2), (day(8), None)]
 
 
-def test_a_publication_replaces_the_last(spark, small, tmp_path):
-    publish.publish_datasets(small, str(tmp_path))
+def test_a_publication_replaces_the_last_whole_or_not_at_all(spark, small, tmp_path, monkeypatch):
+    def visible(names):
+        folder = publish.current_publication(spark, str(tmp_path))
+        return {name: spark.read.parquet(f"{folder}/{name}").count() for name in names}
+
+    first = publish.publish_datasets(small, str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Panels, "trend", lambda *_: 1 / 0)
+        publish.publish_datasets(small, str(tmp_path), region="South", min_risk=50)
+    assert visible(first) == first and first["records"] == 5
+
     sizes = publish.publish_datasets(small, str(tmp_path), region="South", min_risk=50)
-    assert sizes == dict.fromkeys(sizes, 0) | {"region_options": 2, "kpis": 1}
-    assert sizes == {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()}
+    assert visible(sizes) == sizes == dict.fromkeys(sizes, 0) | {"region_options": 2, "kpis": 1}
 
 
 def test_refreshing_a_cached_view_shows_new_rows_and_frees_the_old(spark, small):

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stormledger.operators import cleaning, quality
+from stormledger.operators import cleaning, extra_metrics, quality
 from stormledger.plans import refine
 from stormledger.queries import cleaning as queries
 from stormledger.schemas import METRICS, PAYLOADS
@@ -125,6 +125,29 @@ def test_an_extra_metric_is_cleaned_like_the_one_it_copies(spark, tmp_path):
     assert ordered(queries.interpolate_extra_metrics(spark, data_dir)) == ordered(expected)
 
 
+def test_every_metric_of_a_run_reaches_gold_and_touches_no_other_run(spark, tmp_path):
+    extras = {"uv": [1, None, 3], "UV": ["n/a", 5, None], "risk_score": [9, 9, 9], "a.b`": [None] * 3}
+    rows = [
+        *(raw(1, payload([1, 2, 3], **extras)), raw(2, payload([2]), "B")),
+        raw(3, payload([2], pollen=[7]), run=2),
+        *(raw(4, payload([1, 2], uv=[1, 2]), run=3), raw(5, payload([1, 2]), "B", run=3)),
+        raw(6, "{broken", run=4),
+    ]
+    refine.clean(Lake(spark, str(tmp_path)), frame(spark, PAYLOADS, [raw(7, payload([2], uv=[1]), run=5)]))
+    lake = Lake(spark, str(tmp_path), all_metrics=True)
+    outcomes = refine.clean(lake, frame(spark, PAYLOADS, rows))
+    assert [outcomes[day(run)].get("problem") for run in (1, 2, 3, 4)] == [None, None, "payload", "payload"]
+
+    refine.score(lake, lake.silver.read())
+    found = [row for row in extra_metrics.long_form(lake.gold.read()).collect() if row.forecast_date == day(2)]
+    assert {row.risk_score for row in found} == {26.88} and sum(row.metric in METRICS for row in found) == 4 * 7
+    assert {(row.run_date.day, row.city, row.metric): row.value for row in found if row.metric not in METRICS} == {
+        **{(1, "A", name): value for name, value in zip(extras, (2, 5, 9, None))},
+        **{(1, "B", name): None for name in extras},
+        (2, "A", "pollen"): 7,
+    }
+
+
 RUNS = [
     raw(1, payload([1, 2], temperature_2m_max=[-20, 60], temperature_2m_min=[-99, _], precipitation_sum=[0, 0])),
     raw(2, payload([2], temperature_2m_max=[900])),

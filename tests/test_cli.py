@@ -5,6 +5,7 @@ import json
 import pytest
 
 from stormledger import cli
+from stormledger.plans.publish import current_publication
 from stormledger.schemas import METRICS, RESPONSES
 from stormledger.session import DATABASE_URL, WAREHOUSE_DIR
 from stormledger.sources.database import Database
@@ -47,9 +48,23 @@ def test_a_refreshed_warehouse_can_be_queried_and_published(spark, tmp_path, cap
     assert "Brisé" in shown and "Alba" not in shown
 
     run("query risk_score_breakdown DIR/data --output DIR/parts")
-    run(f"{place} publish DIR/dashboard --region North")
+    run(f"{place} publish DIR/dashboard --region North --factor wind")
     assert spark.read.parquet(f"{tmp_path}/parts").count() == 2
-    assert ordered(spark.read.parquet(f"{tmp_path}/dashboard/city_options")) == [("Alba",)]
+    published = current_publication(spark, f"{tmp_path}/dashboard")
+    assert ordered(spark.read.parquet(f"{published}/city_options")) == [("Alba",)]
+    assert ordered(spark.read.parquet(f"{published}/trend").select("city", "factor")) == [("Alba", "wind")]
+
+    run("query city_trend DIR/data factor=precipitation")
+    shown = capsys.readouterr().out
+    assert "precipitation_sum" in shown and "risk_score" not in shown
+
+
+def test_streamed_replies_can_be_cleaned_and_the_first_for_a_line_counts(spark, tmp_path, run):
+    frame(spark, RESPONSES, [reply(9, 2, "{}")]).write.parquet(f"{tmp_path}/replies", mode="append")
+    assert run("stream replies DIR/replies DIR/landed --cities DIR/cities.csv") == 0
+    assert run("--lake DIR/lake clean --streamed DIR/landed --run 2026-01-01") == 0
+    silver = Lake(spark, f"{tmp_path}/lake").silver.read()
+    assert ordered(silver.select("city", "weather_code")) == [("Alba", 10), ("Brisé", 30)]
 
 
 def test_an_older_run_can_be_cleaned_leniently_from_its_csv_file(spark, tmp_path, run):

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from stormledger.operators.scoring import to_gold
 from stormledger.plans import extract
-from stormledger.schemas import GOLD, LOCATIONS, SILVER
+from stormledger.schemas import GOLD, LOCATIONS, PAYLOADS, SILVER, subset
 from stormledger.session import new_folder
 from stormledger.sources import csv_files
 from stormledger.sources.layers import Lake
@@ -61,6 +61,26 @@ def test_missing_files_columns_and_mistyped_values_fail_loudly(spark, tmp_path):
         csv_files.read_city_list(spark, f"{tmp_path}/mistyped.csv")
 
 
+def test_a_large_file_declared_single_line_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+    lines = "".join(f"{number},A,{number},0,N,\r\n" for number in range(2_000))
+    (tmp_path / "raw data.csv").write_text(f",city,lat,lng,admin_name,daily\r\n{lines}")
+    promises, place = csv_files.Promises(single_line=True), subset(PAYLOADS, "city", "lat")
+    assert csv_files.read_csv(spark, str(tmp_path), place).rdd.getNumPartitions() == 1
+    assert csv_files.read_csv(spark, str(tmp_path), place, promises=promises).rdd.getNumPartitions() > 5
+    rows = csv_files.read_runs(spark, str(tmp_path), PAYLOADS, day(1), promises=promises)
+    assert ordered(rows.select("source_seq", "lat")) == list(enumerate(range(2_000), 1))
+
+
+def test_a_file_that_breaks_the_promise_of_one_header_fails_the_read(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("lat,lng\n1,2\n")
+    (tmp_path / "c.csv").write_text("lng,lat\n2,1\n")
+    point = subset(PAYLOADS, "lat", "lng")
+    assert ordered(csv_files.read_csv(spark, str(tmp_path), point).drop("stretch")) == [(1, 2)] * 2
+    with pytest.raises(Py4JJavaError, match="header"):
+        csv_files.read_csv(spark, str(tmp_path), point, promises=csv_files.Promises(same_header=True)).collect()
+
+
 def test_gold_round_trip_tells_empty_text_from_null(spark, tmp_path):
     silver = frame(spark, SILVER, [forecast(1, "A, B", 1, weather_code=1 / 3), forecast(2, "", 2, admin_name=None)])
     gold = to_gold(silver, datetime(2026, 1, 1, 2, 3, 4, 567891))

@@ -10,7 +10,7 @@ from stormledger.queries import loading, loading_sql
 from stormledger.schemas import CITIES, REGIONS, SILVER
 from stormledger.sources.csv_files import write_csv
 from stormledger.sources.database import Database
-from stormledger.sources.tables import read_table
+from stormledger.sources.tables import read_table, table_path
 from stormledger.sources.warehouse import Warehouse
 from tests.building import city, day, fact, forecast, frame, region, write_tables
 from tests.comparing import assert_matches_sql, ordered
@@ -57,6 +57,22 @@ def test_later_loads_replace_facts_but_never_change_a_city(spark, tmp_path):
         assert len({row.id for row in rows}) == 4 and {row.extracted_at for row in rows} == {SCORED_AT}
 
 
+def test_an_old_run_loaded_again_leaves_the_facts_of_later_runs(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load.load(warehouse, gold(spark, [forecast(1, "A", 1, 1, 5), forecast(2, "A", 2, 1, 5), forecast(3, "A", 2, 2, 30)]))
+    load.load(warehouse, gold(spark, [forecast(1, "A", 1, 1, 10), forecast(2, "A", 2, 1, 10)]))
+    assert scores(warehouse) == [("A", day(1), 10), ("A", day(2), 30)]
+
+
+def test_a_loaded_warehouse_serves_as_a_data_folder_and_stays_unchanged(spark, stored):
+    load.load(stored, gold(spark, [forecast(1, "New", 1, score=30), forecast(2, "New", 9, score=30)]))
+    frame(spark, SILVER, [forecast(3, "New", 9, 2, 10)]).write.parquet(table_path(stored.root, "silver_forecasts"))
+    before = scores(stored)
+    merged = loading.upsert_facts(spark, stored.root).selectExpr("kept_id IS NULL", "city_id", "risk_score").collect()
+    assert len(merged) == 9 and ordered(row for row in merged if row.city_id == 10) == [(False, 10, 30), (True, 10, 10)]
+    assert scores(stored) == before
+
+
 def test_loading_into_dirty_tables(spark, stored):
     done = load.load(stored, gold(spark, [forecast(1, "A", 1, score=30), forecast(2, "New", 1, admin_name="South")]))
     assert ordered(done.report()) == [(day(1), True, 1, 1, 2, 2, 7)]
@@ -176,9 +192,9 @@ def test_merged_sample_facts_match_sql_and_get_fresh_unique_ids(spark, data_dir)
 
 def test_a_database_catches_up_with_each_load(spark, stored):
     database = Database.configured(spark)
-    assert database.catch_up(stored.snapshot()) == 7
+    assert database.catch_up(stored.snapshot()) == (1, 3, 7, 0)
     load.load(stored, gold(spark, [forecast(1, "A", 1, score=30), forecast(2, "New", 1, admin_name="South")]))
-    assert [database.catch_up(stored.snapshot()) for _ in range(2)] == [2, 0]
+    assert [database.catch_up(stored.snapshot()) for _ in range(2)] == [(1, 1, 2, 2), (0, 0, 0, 0)]
     for table, copy in zip(stored.snapshot(), database.read()):
         assert ordered(copy) == ordered(table.drop("run_date"))
 

@@ -1,7 +1,9 @@
 """Decoding and unnesting. All broken payloads here are made up for the tests."""
 
 import json
+from ast import literal_eval
 from datetime import date
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -79,6 +81,21 @@ def test_only_finite_decimal_numbers_count_and_junk_spares_its_neighbours(spark)
     assert days == [(seq, i, *[value] * 7) for seq, values in enumerate(expected) for i, value in enumerate(values)]
 
 
+def test_bare_numbers_and_last_commas_are_read_as_python_reads_them(spark):
+    elements = ["".join(parts) for size in range(1, 5) for parts in product("5.+,e", repeat=size)]
+    elements += ["-.5", "+.5e+1", "1e-5.", "'a.5,]', .5", "5 , ", "'5.'"]
+    expected = []
+    for number, text in enumerate(elements):
+        try:
+            values = literal_eval(f"[{text}]") or [None]
+        except (SyntaxError, ValueError):
+            continue
+        if ... not in values:
+            expected.append((number, None if values[0] in (None, "a.5,]") else float(values[0])))
+    rows = bronze(spark, [f"{{'extra': [{text}], }}" for text in elements])
+    assert ordered(unnesting.unnest(rows, [*METRICS, "extra"]).select("source_seq", "extra")) == expected
+
+
 def test_only_real_iso_dates_count(spark):
     dates = {"2026-01-02": day(2), "2024-02-29": date(2024, 2, 29), "1500-03-01": date(1500, 3, 1)}
     bad = ["2026-02-30", "2026-13-01", "2026-1-2", "2026-01-02T00:00", " 2026-01-02", "2026-1-2  ", "2026", "", "n/a"]

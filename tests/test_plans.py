@@ -1,13 +1,16 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger import session
-from stormledger.operators import audits, fetching, long_series
+from stormledger.operators import audits, facts, fetching, long_series, trends
+from stormledger.operators.panels import Panels
+from stormledger.operators.scoring import to_gold
 from stormledger.operators.serving import Serving
 from stormledger.queries import alerts, cleaning, dashboard, revisions, scoring
 from stormledger.queries import audits as audit_queries
@@ -15,6 +18,7 @@ from stormledger.queries.catalog import named_queries
 from stormledger.schemas import METRICS, PAYLOADS
 from stormledger.sources.database import Database
 from stormledger.sources.tables import read_star, read_table, run_dates
+from tests.building import frame, payload, raw
 
 REPORTS = {
     name: query
@@ -54,6 +58,26 @@ def test_a_ranking_reads_two_fact_columns_and_pushes_its_filters_down(spark, dat
     assert "GreaterThanOrEqual(risk_score,30.0)" in text and "EqualTo(name,North)" in text
 
 
+def test_a_named_citys_trend_takes_one_fact_scan_with_its_id_pushed_down(spark, data_dir, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, chosen = [], read_table(spark, data_dir, "cities").groupBy("name").agg(F.collect_list("id").alias("ids"))
+    name, (city_id,) = chosen.where(F.size("ids") == 1).first()
+    monkeypatch.setattr(trends, "checkpointed", lambda rows: plans.append(plan(rows)) or session.checkpointed(rows))
+    text = plan(dashboard.city_trend(spark, data_dir, name)) + "".join(plans)
+    assert text.count("weather_details") == 1 and f"EqualTo(city_id,{city_id})" in text
+
+
+def test_panels_never_go_back_to_the_facts(spark, data_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    panels = Panels(Serving.of(read_star(spark, data_dir)))
+    assert not any("weather_details" in plan(rows) for rows in (panels.rows, panels.cities, panels.kpis()))
+
+
+def test_scored_forecasts_are_picked_by_hashing(spark, data_dir):
+    gold = to_gold(read_table(spark, data_dir, "silver_forecasts"))
+    assert "SortAggregate" not in plan(facts.newest_forecasts(gold, read_table(spark, data_dir, "cities")))
+
+
 def test_scoring_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan(scoring.rescore_stored_facts(spark, data_dir))
 
@@ -73,6 +97,15 @@ def test_a_long_series_is_mended_by_many_tasks(spark, data_dir, settings):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_a_series_that_no_duplicate_shrinks_is_filled_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    gaps = [raw(number, payload([None] * 5, [None] * 5)) for number in range(1, 400)]
+    bronze = frame(spark, PAYLOADS, [raw(0, payload([1], [0])), *gaps, raw(400, payload([None], [1_996]))])
+    days = long_series.filled_days(bronze, METRICS).select("weather_code", F.spark_partition_id()).collect()
+    assert sorted(value for value, _ in days) == list(range(1_997))
+    assert max(Counter(task for _, task in days).values()) < 0.6 * len(days)
+
+
 @pytest.mark.parametrize("rows", [3, 4])
 def test_a_side_is_broadcast_only_within_the_bound(spark, settings, monkeypatch, rows):
     settings(NO_BROADCAST)

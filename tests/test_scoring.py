@@ -29,17 +29,17 @@ def test_rounding_equals_pythons_on_apparent_ties(spark, digits):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_exact_sum_equals_the_decimal_sum_however_rows_are_split(spark, partitions):
+def test_a_total_in_millionths_equals_the_decimal_sum_however_rows_are_split(spark, partitions):
     rng = random.Random(5)
     values = [rng.choice([0.1, 1 / 3, 2 / 3, -7.25, 0.0078125, rng.uniform(0, 900)]) for _ in range(20_000)]
     expected = float(sum(Decimal(repr(value)).quantize(Decimal("1e-6"), "ROUND_HALF_UP") for value in values))
     rows = small_frame(spark, [(value,) for value in [*values, None]], "x double").repartition(partitions)
-    assert rows.agg(numbers.exact_sum("x")).first()[0] == expected
+    assert rows.agg(numbers.total_millionths("x") / 1e6).first()[0] == expected
 
 
-def test_exact_sum_is_zero_without_values_and_survives_huge_ones(spark):
-    assert evaluate(spark, "x double", [None], numbers.exact_sum("x")) == [0.0]
-    assert evaluate(spark, "x double", [1e20, 1e20], numbers.exact_sum("x")) == [pytest.approx(2e20)]
+def test_a_total_in_millionths_is_zero_without_values_and_survives_huge_ones(spark):
+    assert evaluate(spark, "x double", [None], numbers.total_millionths("x") / 1e6) == [0.0]
+    assert evaluate(spark, "x double", [1e20, 1e20], numbers.total_millionths("x") / 1e6) == [pytest.approx(2e20)]
 
 
 def test_plain_decimal_is_shortest_and_has_no_exponent(spark):

@@ -8,13 +8,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stormledger.operators.ordering import first_per_key
 from stormledger.queries import streams, streams_sql
-from stormledger.schemas import LOCATIONS, RESPONSES, SILVER
+from stormledger.schemas import FACTS, LOCATIONS, RESPONSES, SILVER
 from stormledger.sources.versioned import VersionedTable
+from stormledger.streaming import logs
 from stormledger.streaming.arrivals import read_arrivals
-from stormledger.streaming.forecasts import RegionOutlook
+from stormledger.streaming.forecasts import AlertChanges, LatestForecasts, RegionOutlook
 from stormledger.streaming.job import StreamJob
-from stormledger.streaming.replies import ReplyLanding
+from stormledger.streaming.replies import FetchHealth, ReplyLanding
 from tests.building import city, fact, forecast, frame, line, payload, raw, region, reply, write_tables
 from tests.comparing import assert_matches_sql, ordered
 
@@ -105,11 +107,56 @@ def test_copies_count_once_however_late_they_come(spark, backlog_dir, monkeypatc
     assert_matches_sql(getattr(streams, name)(spark, backlog_dir), getattr(streams_sql, name.upper()), backlog_dir)
 
 
+def feed(job, rows):
+    rows.write.parquet(f"{job.root}-landing", mode="append")
+    job.catch_up(read_arrivals(job.spark, f"{job.root}-landing", rows.schema))
+
+
+def records_moved(spark):
+    """How many records all stages so far have shuffled or written, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    store = context.statusStore()
+    stages = store.stageList(None, *(getattr(store, f"stageList$default${number}")() for number in range(2, 6)))
+    newest = (stages.apply(place) for place in range(min(stages.size(), 150)))
+    return {stage.stageId(): stage.shuffleWriteRecords() + stage.outputRecords() for stage in newest}
+
+
+@pytest.mark.parametrize("kind", [LatestForecasts, RegionOutlook, AlertChanges, ReplyLanding, FetchHealth])
+def test_a_one_row_batch_moves_few_rows_however_many_cities_there_are(spark, tmp_path, settings, kind):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cities = range(3_000)
+    if kind in (ReplyLanding, FetchHealth):
+        schema, backlog, last = RESPONSES, [reply(number, number) for number in cities], reply(-1, 7)
+    else:
+        backlog = [forecast(number, str(number), 9, score=number / 100) for number in cities]
+        schema, last = SILVER, forecast(-1, "7", 9, run=2, score=25)
+    listed = [frame(spark, LOCATIONS, [line(number, "A", number) for number in cities])] * (kind is ReplyLanding)
+    job = kind(spark, f"{tmp_path}/job", *listed)
+    feed(job, frame(spark, schema, backlog))
+
+    earlier = max(records_moved(spark))
+    feed(job, frame(spark, schema, [last]))
+    assert 0 < sum(count for stage, count in records_moved(spark).items() if stage > earlier) < 100
+
+
+def test_a_log_merges_its_small_folders_and_leaves_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_FOLDERS", 2)
+    log = logs.BatchLog(spark, str(tmp_path), FACTS, "forecast_date", lambda rows: first_per_key(rows, ["city_id"], "id"))
+    log.add(frame(spark, FACTS, [fact(0, number, 1, number) for number in range(5_000)]), 0)
+    ((large,),) = log.version.folders.values()
+    for batch_id in (1, 2, 2, 3):
+        log.add(frame(spark, FACTS, [fact(-batch_id, 7, 1)]), batch_id)
+    ((first, _),) = log.version.folders.values()
+    assert first == large and log.entries().count() == 5_001
+    assert ordered(log.read().groupBy("id").count()) == [(-3, 1), (0, 4_999)]
+
+
 def test_failed_and_unmatched_replies_are_set_aside_once(spark, tmp_path):
-    job = ReplyLanding(spark, str(tmp_path), frame(spark, LOCATIONS, [line(1, "A", 1), line(2, "Nowhere", None)]))
+    job = ReplyLanding(spark, f"{tmp_path}/job", frame(spark, LOCATIONS, [line(1, "A", 1), line(2, "Nowhere", None)]))
     replies = [reply(1, 1), reply(2, 1, "{cut"), reply(3, 9), reply(4, None), reply(5, 9, status_code=500)]
-    for batch_id in range(2):
-        job.absorb(frame(spark, RESPONSES, replies * 2), batch_id)
+    for _ in range(2):
+        feed(job, frame(spark, RESPONSES, replies * 2))
     assert ordered(job.table.read().select("response_id", "line_no")) == [(1, 1)]
     rejects = ordered(job.rejects.read().select("response_id", "reason"))
     assert rejects == [(2, "bad_body"), (3, "unmatched"), (4, "unmatched"), (5, "http_error")]

@@ -61,6 +61,15 @@ def test_an_existing_table_cannot_adopt_other_files(spark, adopted, tmp_path):
         VersionedTable(spark, adopted.path, FACTS, "forecast_date", f"{tmp_path}/other")
 
 
+def test_a_copy_starts_from_the_current_version_and_then_goes_its_own_way(spark, adopted, tmp_path):
+    adopted.replace(facts_on(spark, 6), [SECOND_WEEK])
+    copy = VersionedTable(spark, f"{tmp_path}/copy", FACTS, "forecast_date", adopted.path)
+    assert ids(copy.read()) == [4, 6, 12]
+    copy.overwrite(facts_on(spark, 13))
+    assert ids(VersionedTable(spark, copy.path, FACTS, "forecast_date", adopted.path).read()) == [13]
+    assert ids(adopted.read()) == [4, 6, 12] and copy.unused_folders() == []
+
+
 def test_appends_add_up_and_superseded_folders_are_listed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), FACTS, "forecast_date")
     table.append(facts_on(spark, 1, 5), batch_id=0)
