@@ -2,18 +2,17 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stormledger.llm import chunks, ragged
 from stormledger.llm.batches import Batches, binary_array, map_batches, slices
 from stormledger.llm.corpus import doc_id, staged, whole_row, whole_text
 from stormledger.llm.packing_plan import Configuration, plan_sequences
+from stormledger.llm.token_counts import BytePairEncoder
 from stormledger.session import small_frame
 
 CAPACITY = 1024
@@ -26,18 +25,18 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     """Tokenize each whole text, add ``end_id``, and cut what is longer than ``capacity`` into full pieces.
 
     The first piece takes the remainder. Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, its
-    ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers. The tokenizer must split at white space.
+    ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers. The ids are those that the ``tokenizers``
+    library gives for the file, which describes a byte-level byte-pair encoding that splits at white space.
 
     Null and empty texts are one piece with just the end. Each row is cut on its own, so repeated rows give
     their pieces again and null ids stay null. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = Path(tokenizer_file).read_text("utf-8")
+    encoder = BytePairEncoder(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Batches) -> Iterator[dict]:
-        tokenizer = Tokenizer.from_str(definition)
-        cache = chunks.ChunkCache(lambda texts: _encode(tokenizer, texts))
+        cache = chunks.ChunkCache(encoder.encode)
         for batch in slices(batches, "text", chunks.SLICE_BYTES):
             ids, counts = cache.ids(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
@@ -72,8 +71,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     serials = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     numbered = staged(by_length.withColumns(serials), "pieces")
 
-    demand = np.zeros(capacity + 1, np.int64)
-    for length, count in numbered.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    demand, fitting = np.zeros(capacity + 1, np.int64), F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in numbered.groupBy(fitting).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces have no length between 1 and {capacity}")
         demand[length] = count
@@ -100,11 +99,6 @@ def assemble(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
-
-
 def _slots(plan: Counter[Configuration]) -> Iterator[tuple]:
     """For each length of each configuration, the ranks of the pieces that go there."""
     ranked, first_sequence = Counter(), 0

@@ -1,24 +1,22 @@
 """Counting the tokens of a byte-pair encoding by merging many pre-tokens in step, as ragged arrays."""
 
 import json
-import re
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stormledger.llm import chunks, ragged
 from stormledger.llm.batches import Batches, map_batches, slices
 from stormledger.llm.corpus import doc_id, whole_text
+from stormledger.llm.pretokens import BYTE_OF, PreTokenizer
 
 TOKEN_LIMIT = 2048
 
 # Options of a tokenizer file that would change the tokens in ways that aren't followed here.
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -43,27 +41,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
 
 
 class BytePairEncoder:
-    """A tokenizer file's merges as arrays. Normalizing and splitting into pre-tokens are left to the library."""
+    """A tokenizer file's vocabulary and merges as arrays."""
 
     def __init__(self, definition: str):
-        settings = json.loads(definition)
-        model, added = settings["model"], settings["added_tokens"]
-        options = [model.get(name) for name in _MODEL_OPTIONS]
-        options += [token[name] for token in added for name in _ADDED_TOKEN_OPTIONS]
-        if model["type"] != "BPE" or any(options) or settings["pre_tokenizer"] is None:
-            raise ValueError("only a plain byte-pair encoding with a pre-tokenizer is supported")
-
-        library = Tokenizer.from_str(definition)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._special_ids = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(map(re.escape, self._special_ids), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        model = json.loads(definition)["model"]
+        if model["type"] != "BPE" or any(map(model.get, _MODEL_OPTIONS)):
+            raise ValueError("only a plain byte-pair encoding is supported")
+        self._pretokenizer = PreTokenizer(definition)
 
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        alphabet = [token for token in vocabulary if len(token) == 1]
-        self._inner, self._final = np.zeros((2, max(map(ord, alphabet)) + 1), np.int64)
-        for letter in alphabet:
-            self._inner[ord(letter)], self._final[ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
+        self._inner, self._final = np.zeros((2, 256), np.int64)
+        for letter, byte in BYTE_OF.items():
+            self._inner[byte], self._final[byte] = vocabulary[letter], vocabulary[letter + suffix]
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
@@ -71,19 +60,9 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number that belong to each."""
-        spellings, specials, bounds = [], {}, [0]
-        for text in texts:
-            for part in self._special.split(text):
-                if part in self._special_ids:
-                    specials[len(spellings)] = self._special_ids[part]
-                    spellings.append("\0")
-                else:
-                    normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-                    spellings += [spelling for spelling, _ in self._splitter.pre_tokenize_str(normal)]
-            bounds.append(len(spellings))
-
-        letters = np.frombuffer("".join(spellings).encode("utf-32-le"), np.uint32)
-        lengths = np.fromiter(map(len, spellings), np.int64, len(spellings))
+        pretokens, bounds, specials = self._pretokenizer.split(texts)
+        letters = np.frombuffer(b"".join(pretokens), np.uint8)
+        lengths = np.fromiter(map(len, pretokens), np.int64, len(pretokens))
         lasts = np.cumsum(lengths) - 1
         symbols = self._inner[letters]
         symbols[lasts] = self._final[letters[lasts]]
