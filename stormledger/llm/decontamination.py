@@ -46,7 +46,9 @@ class Seeding:
         if not 0 <= self.substitutions < self.window <= _MAX_WINDOW or max(map(len, self.masks)) > self.window:
             raise ValueError(f"the window must hold the masks and substitutions, and at most {_MAX_WINDOW} words")
         placed = [
-            {shift + step for step in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
+            {shift + step for step in _ones(mask)}
+            for mask in self.masks
+            for shift in range(self.window - len(mask) + 1)
         ]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(ones.isdisjoint(changed) for ones in placed):
@@ -172,4 +174,5 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _signatures(seeds: np.ndarray) -> np.ndarray:
-    return reduce(np.bitwise_or, (np.uint64(1) << (seeds >> np.uint64(shift) & np.uint64(63)) for shift in (18, 24, 30)))
+    places = (seeds >> np.uint64(shift) & np.uint64(63) for shift in (18, 24, 30))
+    return reduce(np.bitwise_or, (np.uint64(1) << place for place in places))

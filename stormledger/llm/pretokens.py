@@ -64,7 +64,7 @@ class PreTokenizer:
 
 
 def _is_settled(character: str) -> bool:
-    """Whether it is plain space, or visible and unchanged since Unicode 3.2. Python lowers a final sigma its own way."""
+    """Whether it is plain space, or visible and unchanged since Unicode 3.2. Only Python knows a final sigma."""
     category = unicodedata.category(character)
     is_old = category[0] in "LMNPS" and category == unicodedata.ucd_3_2_0.category(character)
     return character in " \t\n\r" or (is_old and character != "Σ")

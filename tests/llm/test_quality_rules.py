@@ -47,7 +47,8 @@ def test_covering_recovers_a_conjunction_despite_wrong_labels_and_learns_nothing
     learned = decision_list.learn("abcd", values, truth ^ noise)
     rules = {frozenset((test.feature, test.above, round(test.threshold, 1)) for test in rule) for rule in learned.rules}
     assert rules == {frozenset({("a", True, 0.9)}), frozenset({("b", False, 0.3), ("c", True, 0.6)})}
-    assert decision_list.learn("abcd", values, noise) == decision_list.learn("abcd", values * 0, truth) == DecisionList()
+    assert decision_list.learn("abcd", values, noise) == DecisionList()
+    assert decision_list.learn("abcd", values * 0, truth) == DecisionList()
 
 
 def test_the_first_matching_rule_is_named_and_a_threshold_is_not_above_itself(spark):
@@ -82,6 +83,7 @@ def test_the_sample_documents_match_sql_and_their_labels_in_one_native_scan(spar
     assert ordered(row[:7] for row in rows) == ordered(sql_rows(queries_sql.QUALITY_COUNTS, data_dir))
 
     quality = dict(queries.read(spark, data_dir, "labels").select("doc_id", "quality").collect())
-    assert np.mean([row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality and row.n_words >= 50]) > 0.95
+    labelled = [row for row in rows if row.doc_id in quality and row.n_words >= 50]
+    assert np.mean([row.kept == quality[row.doc_id] for row in labelled]) > 0.95
     plan = verdicts.where("kept")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("sort_array(") == 1
