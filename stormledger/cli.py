@@ -224,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--csv", help="take the input layer from these CSV files")
     files.add_argument("--csv-run", type=date.fromisoformat, help="the run of CSV files that don't name theirs")
     files.add_argument("--same-header", action="store_true", help="all CSV files have one header, which saves a pass")
-    files.add_argument("--single-line", action="store_true", help="no CSV field has a line break, so files can be split")
+    files.add_argument("--single-line", action="store_true", help="no CSV field has a line break; split files")
 
     command(Commands.extract, fetching)
     command(Commands.refetch, fetching)

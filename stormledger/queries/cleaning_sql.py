@@ -1,5 +1,6 @@
 """The results of the ``cleaning`` queries, stated in DuckDB's SQL."""
 
+from stormledger.queries.scoring_sql import SILVER_TO_GOLD
 from stormledger.schemas import METRICS
 
 _METRICS = ", ".join(METRICS)
@@ -168,6 +169,29 @@ WHERE run_date IN (SELECT run_date FROM ({QUALITY_GATE_REPORT}) WHERE verdict =
 
 BRONZE_TO_SILVER = f"SELECT * EXCLUDE (source_seq) FROM ({PASSING_DAYS})"
 
+CARRY_ALL_METRICS_TO_GOLD = f"""
+WITH payloads AS MATERIALIZED ({DOCUMENTS}),
+keys AS (SELECT DISTINCT run_date, unnest(list_concat(json_keys(document), {list(METRICS)})) AS metric FROM payloads),
+all_lists AS MATERIALIZED (
+    SELECT source_seq, run_date, metric, from_json(document -> metric, '["VARCHAR"]') AS items
+    FROM payloads JOIN keys USING (run_date) WHERE metric <> 'time'
+), ragged AS (
+    SELECT run_date FROM all_lists GROUP BY run_date, source_seq HAVING count(DISTINCT greatest(len(items), 1)) > 1
+), silver_forecasts AS (
+    SELECT * FROM ({CLEANED_DAYS}) ANTI JOIN ragged USING (run_date)
+    WHERE run_date IN (SELECT run_date FROM ({QUALITY_GATE_REPORT}) WHERE verdict = 'passed')
+), readings AS (
+    SELECT run_date, city, forecast_date, metric, risk_score, {_number("items[day_index + 1]")} AS reading,
+        row_number() OVER (PARTITION BY run_date, city, metric ORDER BY source_seq, day_index) AS x
+    FROM ({SILVER_TO_GOLD}) JOIN all_lists USING (source_seq, run_date)
+)
+SELECT run_date, city, forecast_date, metric, {_FILLED.replace("METRIC", "reading")} AS value, risk_score
+FROM (
+    SELECT *, {_NEIGHBOURS.replace("METRIC", "reading")}
+    FROM readings WINDOW series AS (PARTITION BY run_date, city, metric ORDER BY x)
+)
+"""
+
 PROFILE_PAYLOAD_METRICS = f"""
 WITH lists AS (
     SELECT run_date, metric, coalesce(from_json(document -> metric, '["VARCHAR"]'), []) AS items

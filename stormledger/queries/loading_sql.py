@@ -10,7 +10,7 @@ _STORED_MEASURES = _MEASURES.replace("weather_code", "round(weather_code)::INT A
 
 # Common table expressions for loading silver_forecasts one run after the other. Each step of the
 # recursion checks one run, given those accepted before it.
-_LOAD = f"""
+LOAD_STEPS = f"""
 WITH RECURSIVE gold AS MATERIALIZED ({SILVER_TO_GOLD}),
 unstored AS MATERIALIZED (
     SELECT * FROM gold WHERE city NOT IN (SELECT name FROM cities)
@@ -39,7 +39,7 @@ unstored AS MATERIALIZED (
 
 # Every fact after loading the backlog, with the id of those that are untouched.
 LOADED_FACTS = f"""
-{_LOAD},
+{LOAD_STEPS},
 places AS (
     SELECT cities.id AS city_id, cities.name AS city, admin_regions.name AS region, lat, lng
     FROM cities LEFT JOIN admin_regions ON admin_id = admin_regions.id
@@ -61,7 +61,7 @@ FROM weather_details ANTI JOIN written USING (city_id, forecast_date) LEFT JOIN
 SCORE_AND_LOAD = f"SELECT * EXCLUDE (kept_id) FROM ({LOADED_FACTS})"
 
 _LOAD_REPORT = f"""
-{_LOAD},
+{LOAD_STEPS},
 flagged AS (
     SELECT run_date, city, admin_name,
         run_date = min(run_date) OVER (PARTITION BY admin_name) AS adds_region,
@@ -96,7 +96,7 @@ fetched AS (
     SELECT run_date, count(*) - count(reason) AS bronze_rows, count(reason) AS fetch_failures
     FROM ({ATTEMPTS}) GROUP BY run_date
 ), cleaned AS (SELECT run_date, count(*) AS cleaned_rows FROM silver_forecasts GROUP BY run_date),
-admitted AS ({_LOAD} SELECT DISTINCT run_date, true AS was_loaded FROM loaded),
+admitted AS ({LOAD_STEPS} SELECT DISTINCT run_date, true AS was_loaded FROM loaded),
 standing AS (SELECT run_date, count(*) AS facts FROM ({SCORE_AND_LOAD}) GROUP BY run_date)
 SELECT run_date,
     CASE WHEN cleaned_rows IS NULL THEN 'failed_quality' WHEN was_loaded THEN 'loaded' ELSE 'refused' END

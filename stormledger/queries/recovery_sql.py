@@ -1,9 +1,42 @@
 """The results of the ``recovery`` queries, stated in DuckDB's SQL."""
 
 from stormledger.functions.hazards import CATEGORY_SCALES
+from stormledger.queries.loading_sql import LOAD_STEPS
 from stormledger.queries.scoring_sql import SILVER_TO_GOLD
 from stormledger.schemas import CATEGORIES
 
+BACKFILL_REFUSED_RUNS = f"""
+{LOAD_STEPS},
+refused AS (SELECT * FROM gold ANTI JOIN loaded USING (run_date)),
+flaws AS (
+    SELECT run_date, city, city NOT IN (SELECT name FROM cities UNION SELECT city FROM loaded) AS is_new,
+        is_new AND length(city) > 100
+            OR bool_or(length(admin_name) > 100 AND admin_name NOT IN (SELECT name FROM admin_regions)) IS TRUE
+            AS too_long,
+        is_new AND first(admin_name ORDER BY source_seq) IS NULL AS no_region
+    FROM refused GROUP BY run_date, city
+), admitted AS (
+    SELECT run_date, city FROM flaws
+    QUALIFY NOT too_long AND bool_or(NOT too_long AND NOT no_region) OVER (PARTITION BY city ORDER BY run_date)
+), stored AS (
+    SELECT DISTINCT name AS city, forecast_date, true AS was_stored
+    FROM weather_details JOIN (SELECT name, max(id) AS city_id FROM cities GROUP BY name) USING (city_id)
+), written AS (
+    SELECT source_seq,
+        CASE WHEN max(run_date) FILTER (on_time) OVER city_day > run_date THEN 'superseded'
+             WHEN was_stored OR min(run_date) OVER city_day < run_date THEN 'replaced' ELSE 'inserted' END AS fate,
+        max(run_date) OVER city_day AS current_run_date, arg_max(risk_score, run_date) OVER city_day AS current_score
+    FROM (
+        SELECT *, true AS on_time FROM loaded
+        UNION ALL SELECT *, false FROM refused SEMI JOIN admitted USING (run_date, city)
+    ) LEFT JOIN stored USING (city, forecast_date)
+    WINDOW city_day AS (PARTITION BY city, forecast_date)
+)
+SELECT source_seq, run_date, city, forecast_date, coalesce(fate, 'set_aside') AS outcome,
+    current_run_date, current_score
+FROM refused LEFT JOIN written USING (source_seq)
+"""
+
 _MENDED_LABELS = ",\n".join(
     f"""CASE WHEN stored.{name} IS NULL OR stored.{name} IN {tuple(labels)} THEN stored.{name}
              WHEN stored.{metric} IS NOT NULL THEN derived.{name} END AS {name}"""

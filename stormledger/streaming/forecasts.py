@@ -61,9 +61,8 @@ class RegionOutlook(StatefulJob):
         signed = F.array(now.withField("weight", F.lit(1)), before.withField("weight", F.lit(-1)))
         changes = _histories(rows, "admin_name", *HEADLINE_MAXIMA.values()).select("forecast_date", F.inline(signed))
         measures = F.map_from_arrays(F.lit(list(HEADLINE_MAXIMA)), F.array(*HEADLINE_MAXIMA.values()))
-        return changes.where(F.isnotnull("admin_name")).select(
-            F.col("admin_name").alias("region"), "forecast_date", F.explode(measures).alias("measure", "value"), "weight"
-        )
+        placed = changes.withColumnRenamed("admin_name", "region").where(F.isnotnull("region"))
+        return placed.select(*_REGION_DAY, F.explode(measures).alias("measure", "value"), "weight")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         changes = checkpointed(_net_weights(batch))

@@ -59,7 +59,8 @@ def test_later_loads_replace_facts_but_never_change_a_city(spark, tmp_path):
 
 def test_an_old_run_loaded_again_leaves_the_facts_of_later_runs(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    load.load(warehouse, gold(spark, [forecast(1, "A", 1, 1, 5), forecast(2, "A", 2, 1, 5), forecast(3, "A", 2, 2, 30)]))
+    both_runs = [forecast(1, "A", 1, 1, 5), forecast(2, "A", 2, 1, 5), forecast(3, "A", 2, 2, 30)]
+    load.load(warehouse, gold(spark, both_runs))
     load.load(warehouse, gold(spark, [forecast(1, "A", 1, 1, 10), forecast(2, "A", 2, 1, 10)]))
     assert scores(warehouse) == [("A", day(1), 10), ("A", day(2), 30)]
 

@@ -4,6 +4,7 @@ import json
 import os
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -142,7 +143,8 @@ def test_a_one_row_batch_moves_few_rows_however_many_cities_there_are(spark, tmp
 
 def test_a_log_merges_its_small_folders_and_leaves_the_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(logs, "MAX_FOLDERS", 2)
-    log = logs.BatchLog(spark, str(tmp_path), FACTS, "forecast_date", lambda rows: first_per_key(rows, ["city_id"], "id"))
+    lowest_ids = partial(first_per_key, keys=["city_id"], order="id")
+    log = logs.BatchLog(spark, str(tmp_path), FACTS, "forecast_date", lowest_ids)
     log.add(frame(spark, FACTS, [fact(0, number, 1, number) for number in range(5_000)]), 0)
     ((large,),) = log.version.folders.values()
     for batch_id in (1, 2, 2, 3):
@@ -157,7 +159,7 @@ def test_failed_and_unmatched_replies_are_set_aside_once(spark, tmp_path):
     replies = [reply(1, 1), reply(2, 1, "{cut"), reply(3, 9), reply(4, None), reply(5, 9, status_code=500)]
     for _ in range(2):
         feed(job, frame(spark, RESPONSES, replies * 2))
-    assert ordered(job.table.read().select("response_id", "line_no")) == [(1, 1)]
+    assert ordered(job.table.read().select("response_id", "source_seq")) == [(1, 1)]
     rejects = ordered(job.rejects.read().select("response_id", "reason"))
     assert rejects == [(2, "bad_body"), (3, "unmatched"), (4, "unmatched"), (5, "http_error")]
 
