@@ -7,14 +7,16 @@ from stormledger.schemas import CATEGORIES
 
 BACKFILL_REFUSED_RUNS = f"""
 {LOAD_STEPS},
-refused AS (SELECT * FROM gold ANTI JOIN loaded USING (run_date)),
-flaws AS (
-    SELECT run_date, city, city NOT IN (SELECT name FROM cities UNION SELECT city FROM loaded) AS is_new,
+refused AS (
+    SELECT *, city NOT IN (SELECT name FROM cities UNION SELECT city FROM loaded) AS is_new
+    FROM gold ANTI JOIN loaded USING (run_date)
+), flaws AS (
+    SELECT run_date, city,
         is_new AND length(city) > 100
             OR bool_or(length(admin_name) > 100 AND admin_name NOT IN (SELECT name FROM admin_regions)) IS TRUE
             AS too_long,
         is_new AND first(admin_name ORDER BY source_seq) IS NULL AS no_region
-    FROM refused GROUP BY run_date, city
+    FROM refused GROUP BY run_date, city, is_new
 ), admitted AS (
     SELECT run_date, city FROM flaws
     QUALIFY NOT too_long AND bool_or(NOT too_long AND NOT no_region) OVER (PARTITION BY city ORDER BY run_date)
@@ -28,7 +30,7 @@ flaws AS (
         max(run_date) OVER city_day AS current_run_date, arg_max(risk_score, run_date) OVER city_day AS current_score
     FROM (
         SELECT *, true AS on_time FROM loaded
-        UNION ALL SELECT *, false FROM refused SEMI JOIN admitted USING (run_date, city)
+        UNION ALL SELECT * EXCLUDE (is_new), false FROM refused SEMI JOIN admitted USING (run_date, city)
     ) LEFT JOIN stored USING (city, forecast_date)
     WINDOW city_day AS (PARTITION BY city, forecast_date)
 )
