@@ -162,9 +162,9 @@ def _sum_by_text(texts: DataFrame, scored: DataFrame, common_words: int) -> Data
 
 
 def _rarity_limit(words: DataFrame, most: int) -> int:
-    """The lowest frequency that at most ``most`` words exceed. N tokens have under 2 sqrt(N) distinct frequencies."""
+    """The lowest frequency that at most ``most`` words exceed."""
     above = 0
-    for seen, count in sorted(words.groupBy("seen").count().collect(), reverse=True):
+    for seen, count in words.groupBy("seen").count().orderBy(F.desc("seen")).take(most + 1):
         above += count
         if above > most:
             return seen
