@@ -60,7 +60,8 @@ def _cleaned(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
 
     text = F.when(removed.isNull(), original).otherwise(bind(F.split(original, "\n"), without_removed))
     breaks = F.octet_length(original) - F.octet_length(F.replace(original, F.lit("\n")))
-    marked = docs.select(whole_row(), *document_key()).join(by_document, list(KEY), "left")
+    # Line numbers compress so well that their file size, which Spark would broadcast them by, bounds nothing.
+    marked = docs.select(whole_row(), *document_key()).join(by_document.hint("merge"), list(KEY), "left")
     return marked.select(
         "row",
         evaluate_once(text).alias("text"),
