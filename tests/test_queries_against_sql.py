@@ -2,16 +2,25 @@
 
 import importlib
 import importlib.util
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stormledger.queries.catalog import named_queries
+from stormledger.sources.tables import SCHEMAS, STAR_TABLES, read_star, table_path
+from stormledger.sources.warehouse import Warehouse
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 
+# Queries that change a copy of the stored tables.
+UPDATING = (
+    *("score_and_load", "upsert_regions", "upsert_cities", "compact_duplicate_facts", "refresh_serving_view"),
+    *("daily_refresh", "resume_stopped_refresh", "stream_incremental_refresh"),
+)
+
 
 def sql_for(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
@@ -40,6 +49,25 @@ def empty_results(request, spark, empty_dir):
     return start_selected(request, test_on_empty_tables, spark, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def warehouse_results(request, spark, small_dir, tmp_path_factory):
+    """Results over a folder whose stored tables exist only as a warehouse that the library wrote."""
+    root = str(tmp_path_factory.mktemp("written"))
+    warehouse = Warehouse(spark, root)
+    regions, cities, facts = read_star(spark, small_dir)
+    warehouse.regions.overwrite(regions)
+    warehouse.cities.overwrite(cities)
+    warehouse.facts.overwrite(warehouse.facts.read().unionByName(facts, allowMissingColumns=True))
+    for name in SCHEMAS.keys() - set(STAR_TABLES):
+        os.symlink(table_path(small_dir, name), table_path(root, name))
+    return start_selected(request, test_on_a_written_warehouse, spark, root)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
 def test_on_the_sample_tables(sample_results, data_dir, name):
     assert_matches_sql(sample_results[name].result(), sql_for(name), data_dir)
@@ -52,3 +80,8 @@ def test_on_empty_tables(empty_results, empty_dir, name):
         assert_matches_sql(result, sql_for(name), empty_dir)
     else:
         assert result.isEmpty()
+
+
+@pytest.mark.parametrize("name", UPDATING)
+def test_on_a_written_warehouse(warehouse_results, small_dir, name):
+    assert_matches_sql(warehouse_results[name].result(), sql_for(name), small_dir)
