@@ -121,7 +121,11 @@ class Commands:
     def publish_database(self) -> None:
         """Bring a database's copy of the warehouse up to date."""
         database = Database(self.spark, self._setting(None, DATABASE_URL))
-        publish.publish_changes(self._warehouse().snapshot(), database)
+        if self.options.reconcile:
+            for table, (removed, sent) in database.reconcile(self._warehouse().snapshot()).items():
+                print(f"{table}: {removed} removed, {sent} sent")
+        else:
+            publish.publish_changes(self._warehouse().snapshot(), database)
 
     def stream(self) -> None:
         """Run a streaming job on the deliveries to a landing folder."""
@@ -255,7 +259,8 @@ def _parser() -> argparse.ArgumentParser:
     datasets.add_argument("--min-risk", type=float, default=0)
     datasets.add_argument("--city", help="the city of the trend chart")
     datasets.add_argument("--factor", choices=FACTORS, help="the factor of the trend chart (default: all)")
-    command(Commands.publish_database)
+    database = command(Commands.publish_database)
+    database.add_argument("--reconcile", action="store_true", help="compare all rows, as after repair or compact")
 
     stream = command(Commands.stream)
     stream.add_argument("job", choices=_STREAMS)

@@ -3,6 +3,7 @@
 from stormledger.queries import dashboard_sql
 from stormledger.queries.dashboard_sql import SERVING_ROWS, SHOWN_ROWS
 from stormledger.queries.loading_sql import LOADED_FACTS, MERGED_FACTS_WITHOUT_IDS
+from stormledger.queries.recovery_sql import REPAIR_WAREHOUSE
 
 SERVING_VIEW = SERVING_ROWS
 
@@ -10,6 +11,8 @@ PUBLISH_TO_DATABASE = SERVING_ROWS
 
 CATCH_UP_DATABASE = f"SELECT * EXCLUDE (run_date) FROM ({LOADED_FACTS})"
 
+SYNC_REPAIRS_TO_DATABASE = f"SELECT * EXCLUDE (outcome) FROM ({REPAIR_WAREHOUSE}) WHERE outcome IN ('kept', 'moved')"
+
 _VIEW_MEASURES = f"""
 SELECT count(*) AS row_count, count(DISTINCT city) AS city_count,
     count(*) FILTER (risk_score > 20) AS alert_count, max(forecast_date) AS last_date, max(risk_score) AS max_risk

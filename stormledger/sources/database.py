@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.schemas import CITIES, FACT_KEY, FACTS, REGIONS, Star
-from stormledger.session import DATABASE_URL, local_dir, runs_locally, saved
+from stormledger.session import DATABASE_URL, broadcast_if_few, local_dir, runs_locally, saved
 
 # Database table names, parents first, with the columns that each holds.
 TABLES = {"admin_region": REGIONS, "city": CITIES, "weather_detail": FACTS}
 
 _FACT_TABLE = "weather_detail"
 
+# Gets one row for each reconciliation, by which readers notice it.
+_LOG_TABLE = "reconciliation"
+
 
 class CatchUp(NamedTuple):
     """The rows that a catch-up sent to each table, and the facts that it removed."""
@@ -28,6 +31,13 @@ class CatchUp(NamedTuple):
     facts_removed: int
 
 
+class Reconciled(NamedTuple):
+    """The rows that a reconciliation removed from a table and sent to it. A changed row counts in both."""
+
+    removed: int
+    sent: int
+
+
 class Database:
     """A database that quotes names in the standard way, such as PostgreSQL.
 
@@ -67,22 +77,36 @@ class Database:
         staging tables. One transaction then moves them in, each fact replacing those of its city and date,
         so readers never see half a load and a failed attempt can simply be repeated.
         """
-        staging = {table: f"{table}_{uuid.uuid4().hex[:16]}" for table in TABLES}
-        try:
-            inserts = []
+        with self._staging() as staging:
             for (table, schema), rows in zip(TABLES.items(), star):
                 rows = rows.select(*schema.names)
                 self._append(table, rows.limit(0))
                 highest = self._highest_id(table)
                 self._append(staging[table], rows if highest is None else rows.where(F.col("id") > highest))
-                columns = _quoted(schema.names)
-                inserts.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}")
             same_key = " AND ".join(f'sent."{name}" = {_FACT_TABLE}."{name}"' for name in FACT_KEY)
             is_replaced = f"EXISTS (SELECT 1 FROM {staging[_FACT_TABLE]} sent WHERE {same_key})"
-            removed, *sent = self._transact([f"DELETE FROM {_FACT_TABLE} WHERE {is_replaced}", *inserts])
+            removed, *sent = self._transact([f"DELETE FROM {_FACT_TABLE} WHERE {is_replaced}", *_inserts(staging)])
             return CatchUp(*sent, removed)
-        finally:
-            self._transact([f"DROP TABLE {table}" for table in staging.values() if self.has_table(table)])
+
+    def reconcile(self, star: Star) -> dict[str, Reconciled]:
+        """Make the tables equal the warehouse's, also where a repair or compaction removed or changed old rows.
+
+        Unlike ``catch_up``, this reads both sides whole. Spark compares them, and only the ids whose rows differ
+        are sent. One transaction swaps those rows, removing children first and adding parents first. A failed
+        attempt changes no row, and a repeated one sends nothing. Absent tables are created.
+        """
+        star = Star(*(rows.select(*schema.names) for rows, schema in zip(star, TABLES.values())))
+        self.append(Star(*(rows.limit(0) for rows in star)))
+        self._append(_LOG_TABLE, self.spark.range(0))
+        with self._staging() as stale, self._staging() as fresh:
+            for table, wanted, held in zip(TABLES, star, self.read()):
+                ids = saved(_differing_ids(wanted, held), f"{table}-differences")
+                self._append(stale[table], ids)
+                self._append(fresh[table], wanted.join(broadcast_if_few(ids), "id", "left_semi"))
+            deletes = [f'DELETE FROM {table} WHERE "id" IN (SELECT "id" FROM {stale[table]})' for table in TABLES]
+            entry = f'INSERT INTO {_LOG_TABLE} ("id") VALUES ({(self._highest_id(_LOG_TABLE) or 0) + 1})'
+            counts = self._transact([*reversed(deletes), *_inserts(fresh), entry])
+        return dict(zip(TABLES, map(Reconciled, reversed(counts[: len(TABLES)]), counts[len(TABLES) :])))
 
     def has_table(self, table: str = _FACT_TABLE) -> bool:
         """Whether a table exists, by default that of the facts, which is created last."""
@@ -102,22 +126,37 @@ class Database:
         """
         cuts = self._id_cuts(table)
         lows, highs = ["1 = 1", *(f'"id" >= {cut}' for cut in cuts)], [*(f'"id" < {cut}' for cut in cuts), "1 = 1"]
-        reader = self.spark.read.options(fetchsize=self.batch_size, pushDownPredicate=table == _FACT_TABLE)
+        reader = self.spark.read.options(
+            fetchsize=self.batch_size, pushDownPredicate=table == _FACT_TABLE, preferTimestampNTZ=True
+        )
         return reader.jdbc(self.url, table, predicates=[f"{low} AND {high}" for low, high in zip(lows, highs)])
 
     def snapshot(self, attempts: int = 3) -> Star:
         """A saved copy of one state of the tables.
 
-        Tasks can't share a transaction. But every catch-up raises a highest id, so if none has risen while
-        they read, they have all seen the same state.
+        Tasks can't share a transaction. But every catch-up and reconciliation raises a highest id, so if none
+        has risen while they read, they have all seen the same state.
         """
         for _ in range(attempts):
-            before = list(map(self._highest_id, TABLES))
+            before = self._state()
             copy = Star(*(saved(self.read_table(table), table) for table in TABLES))
-            if before == list(map(self._highest_id, TABLES)):
+            if before == self._state():
                 return copy
         raise RuntimeError(f"the database changed during each of {attempts} attempts to read it")
 
+    def _state(self) -> list[int | None]:
+        last_reconciliation = self._highest_id(_LOG_TABLE) if self.has_table(_LOG_TABLE) else None
+        return [*map(self._highest_id, TABLES), last_reconciliation]
+
+    @contextmanager
+    def _staging(self) -> Iterator[dict[str, str]]:
+        """A new name beside each table. The tables made under these names are dropped afterwards."""
+        staging = {table: f"{table}_{uuid.uuid4().hex[:16]}" for table in TABLES}
+        try:
+            yield staging
+        finally:
+            self._transact([f"DROP TABLE {table}" for table in staging.values() if self.has_table(table)])
+
     def _append(self, table: str, rows: DataFrame) -> None:
         """Add rows, then any missing index. The indexes are plain ones, which reject no row."""
         rows.write.options(numPartitions=self.connections, batchsize=self.batch_size).jdbc(self.url, table, "append")
@@ -165,6 +204,19 @@ class Database:
             connection.close()
 
 
+def _differing_ids(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """The ids whose rows aren't the same, and as many, on both sides. Nulls equal each other."""
+    signed = wanted.withColumn("surplus", F.lit(1)).union(held.select(*wanted.columns, F.lit(-1)))
+    balance = signed.groupBy(*wanted.columns).agg(F.sum("surplus").alias("surplus"))
+    return balance.where(F.col("surplus") != 0).select("id").distinct()
+
+
+def _inserts(staging: dict[str, str]) -> Iterator[str]:
+    for table, schema in TABLES.items():
+        columns = _quoted(schema.names)
+        yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}"
+
+
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
 

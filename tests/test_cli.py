@@ -39,6 +39,11 @@ def test_stages_can_be_started_one_by_one(spark, tmp_path, settings, run):
     assert ordered(Warehouse(spark, f"{tmp_path}/warehouse").cities.read()) == cities
     assert ordered(Database.configured(spark).read().cities) == cities
 
+    facts = Warehouse(spark, f"{tmp_path}/warehouse").facts
+    facts.overwrite(facts.read().where("city_id = 1"))
+    assert run("publish-database --reconcile") == 0
+    assert ordered(Database.configured(spark).read().facts.select("city_id")) == [(1,)]
+
 
 def test_a_refreshed_warehouse_can_be_queried_and_published(spark, tmp_path, capsys, run):
     place = "--lake DIR/data --warehouse DIR/data"

@@ -1,5 +1,7 @@
 """The database copy, on an embedded database inside the test's own process."""
 
+from datetime import datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -56,3 +58,24 @@ def test_a_snapshot_is_taken_again_if_a_catch_up_came_between(database, monkeypa
     highest = iter([2, 2, 2, 2, 2, 3] + [2, 2, 3] * 2)
     monkeypatch.setattr(database, "_highest_id", lambda table: next(highest))
     assert database.snapshot().facts.count() == 2 and next(highest, None) is None
+
+
+def test_reconciling_swaps_just_the_rows_that_differ_or_none_at_all(spark, monkeypatch):
+    copy, untouched = Database.configured(spark), fact(5, 1, 5, 0.1, extracted_at=datetime(2026, 1, 2, 3, 4, 5, 6))
+    twice, relabelled = fact(4, 1, 4), fact(3, 1, 3, rain_category="none")
+    copy.append(star(spark, REGIONS, CITIES, [*FACTS, relabelled, twice, twice, untouched]))
+    mended = star(spark, REGIONS, CITIES[:1], [fact(2, 1, 1, 30), fact(3, 1, 3), twice, untouched])
+    transact, state, before = copy._transact, copy._state(), list(map(ordered, copy.read()))
+
+    def fail_last(statements):
+        return transact(statements + ["made-up nonsense"] * any(text.startswith("DELETE") for text in statements))
+
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(copy, "_transact", fail_last)
+        copy.reconcile(mended)
+    assert list(map(ordered, copy.read())) == before and copy._state() == state
+
+    assert copy.reconcile(mended) == {"admin_region": (0, 0), "city": (1, 0), "weather_detail": (5, 3)}
+    assert list(map(ordered, copy.read())) == list(map(ordered, mended))
+    state = copy._state()
+    assert set(copy.reconcile(mended).values()) == {(0, 0)} and copy._state() != state
