@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions.control import bind
 from stormledger.llm.corpus import WORD, doc_id, whole_row, whole_text
 from stormledger.llm.decision_list import DecisionList, learn
 
@@ -17,6 +18,10 @@ MAX_EXAMPLES = 20_000
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _REPEAT_WINDOW = 3
+_START_BITS = 32
+
+# Most of any prose in Latin script. No class below has these, so they are taken out once before all are counted.
+_UNCOUNTED = r"[ abcdefghijklmnopqrstuvwxyz]+"
 
 # The characters behind each count.
 _CHARACTER_CLASSES = {
@@ -89,6 +94,7 @@ def _measured(texts: DataFrame) -> DataFrame:
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "marks": F.regexp_replace("text", _UNCOUNTED, ""),
         }
     ).withColumn("windows", _sorted_windows(words))
 
@@ -97,8 +103,8 @@ def _measured(texts: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(windows),
-        **{name: F.regexp_count("text", F.lit(characters)) for name, characters in _CHARACTER_CLASSES.items()},
+        "n_repeat_words": _repeated_words(words, windows),
+        **{name: F.regexp_count("marks", F.lit(characters)) for name, characters in _CHARACTER_CLASSES.items()},
     }
     # Behind a generator, the counts aren't copied into the filters that use them and computed again there.
     once = F.inline(F.array(F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))))
@@ -109,20 +115,36 @@ def _measured(texts: DataFrame) -> DataFrame:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """The hash and start of every window of words, sorted so that equal windows are neighbours."""
+    """Every window as one number, a short hash above its start, in order. Numbers sort much faster than structs."""
 
-    def window(word: Column, start: Column) -> Column:
+    def numbered(word: Column, start: Column) -> Column:
         following = (words[start + shift] for shift in range(1, _REPEAT_WINDOW))
-        return F.struct(F.xxhash64(word, *following).alias("hash"), start.alias("start"))
+        return F.shiftleft(F.xxhash64(word, *following), _START_BITS).bitwiseOR(start)
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(firsts, numbered))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a repeated window. Windows that share a short hash are compared by their words."""
+
+    def shares_hash(window: Column, place: Column) -> Column:
+        before, after = (F.shiftright(window.bitwiseXOR(F.get(windows, place + step)), _START_BITS) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(2**_START_BITS - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + shift] for shift in range(_REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def covered(suspects: Column) -> Column:
+        def has_twin(window: Column, place: Column) -> Column:
+            return window["text"].isin(F.get(suspects, place - 1)["text"], F.get(suspects, place + 1)["text"])
 
+        def places(start: Column) -> Column:
+            return F.array(*(start + shift for shift in range(_REPEAT_WINDOW)))
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        return window["hash"].isin(F.get(windows, place - 1)["hash"], F.get(windows, place + 1)["hash"])
+        return F.flatten(F.transform(F.filter(suspects, has_twin)["start"], places))
 
-    starts = F.filter(windows, has_twin)["start"]
-    covered = F.transform(starts, lambda start: F.array(*(start + shift for shift in range(_REPEAT_WINDOW))))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    suspects = F.sort_array(F.transform(F.filter(windows, shares_hash), spelled))
+    return F.size(F.array_distinct(bind(suspects, covered)))

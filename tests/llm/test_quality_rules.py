@@ -39,6 +39,13 @@ def test_counts_and_fixed_rules_on_odd_rows_and_at_the_thresholds(spark):
     assert ordered(quality_rules.judge(documents(spark, rows), DecisionList())) == ordered(verdicts)
 
 
+def test_windows_that_only_share_a_short_hash_are_no_repeats(spark):
+    # Among this many different windows, about ten pairs agree in 32 bits of their hash.
+    text = " ".join(f"w{number}" for number in range(300_000))
+    verdicts = quality_rules.judge(documents(spark, [(1, text), (2, f"{text} w7 w8 w9")]), DecisionList())
+    assert ordered(verdicts.select("doc_id", "n_repeat_words")) == [(1, 0), (2, 6)]
+
+
 def test_covering_recovers_a_conjunction_despite_wrong_labels_and_learns_nothing_from_noise():
     rng = np.random.default_rng(8)
     values = rng.random((4_000, 4))
@@ -86,4 +93,6 @@ def test_the_sample_documents_match_sql_and_their_labels_in_one_native_scan(spar
     labelled = [row for row in rows if row.doc_id in quality and row.n_words >= 50]
     assert np.mean([row.kept == quality[row.doc_id] for row in labelled]) > 0.95
     plan = verdicts.where("kept")._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("sort_array(") == 1
+    assert not re.search("Python|Arrow|Exchange", plan)
+    # Windows are hashed once, and there is one sort of the hashes and one of the windows that share a hash.
+    assert (plan.count("xxhash64("), plan.count("sort_array(")) == (1, 2)
