@@ -12,6 +12,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # What identifies a document and gives it its place in the corpus. See ``document_key``.
 KEY = ("doc_rank", "text_hash")
 
+# The most rows of a few numbers each that are ever broadcast: about 100 MB as a hash table.
+MAX_LOOKUP_ROWS = 1_000_000
+
 _LAST_RANK = 2**63 - 1
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,6 +65,17 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a staged table of a few numbers a row is small enough to send to every executor."""
+    return table.count() <= MAX_LOOKUP_ROWS
+
+
+def staged_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage the narrow side of a join. It is broadcast if a count shows that it fits, and else both sides shuffle."""
+    table = staged(rows, purpose)
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one named by the environment variable TOKENIZER_DIR.
 

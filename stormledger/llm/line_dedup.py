@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.control import bind, evaluate_once
-from stormledger.llm.corpus import KEY, WORD, doc_id, document_key, staged, whole_row, whole_text
+from stormledger.llm.corpus import KEY, WORD, doc_id, document_key, staged, staged_lookup, whole_row, whole_text
 
 MIN_LINES = 3
 GRAM_LINES = 2
@@ -104,7 +104,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame
 def _extended(positions: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """Every ``run`` of ``min_lines`` through a repeated fingerprint, with its ``first`` and ``last`` line."""
     counts = positions.groupBy("fingerprint").count()
-    repeated = staged(counts.where(F.col("count") > 1).drop("count"), "repeated-fingerprints")
+    repeated = staged_lookup(counts.where(F.col("count") > 1).drop("count"), "repeated-fingerprints")
 
     def extension(shift: int) -> Column:
         lines = [F.col("around")[shift + step] for step in range(min_lines)]
@@ -119,5 +119,5 @@ def _extended(positions: DataFrame, min_lines: int, gram_lines: int) -> DataFram
 def _later_runs(runs: DataFrame) -> DataFrame:
     place = F.struct(*KEY, "first")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    repeated = staged(earliest.where(F.col("count") > 1), "earliest-runs")
+    repeated = staged_lookup(earliest.where(F.col("count") > 1), "earliest-runs")
     return runs.join(repeated, "run").where(place > F.col("earliest"))

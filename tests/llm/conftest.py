@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stormledger.llm import corpus
+
 
 @pytest.fixture(scope="session")
 def small_dir():
@@ -10,6 +12,15 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(params=[True, False], ids=["broadcast", "shuffled"])
+def broadcasts(request, monkeypatch, settings):
+    """Runs a test twice: with lookup tables that fit a broadcast, and with ones that don't."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not request.param:
+        monkeypatch.setattr(corpus, "MAX_LOOKUP_ROWS", 0)
+    return request.param
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """Gathers the physical plan of everything that is written as Parquet."""
