@@ -4,13 +4,22 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stormledger.llm import golay
 from stormledger.llm.batches import Batches, map_batches, slices
-from stormledger.llm.corpus import KEY, doc_id, document_key, staged, whole_row, whole_text
+from stormledger.llm.corpus import (
+    KEY,
+    doc_id,
+    document_key,
+    fits_broadcast,
+    staged,
+    staged_lookup,
+    whole_row,
+    whole_text,
+)
 from stormledger.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -45,10 +54,17 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of ``near_duplicates``: that of the smallest id.
 
     Between different texts under one id, a hash of the text decides. Of repeated rows, one stays.
+    The corpus is shuffled only if the documents that lose a row are too many to broadcast.
     """
-    keepers = _leaders(_fingerprints(docs, shingle_words), max_distance).select("leader.*").select(*KEY)
-    rows = docs.select(whole_row(), *document_key()).dropDuplicates(list(KEY))
-    return rows.join(staged(keepers.distinct(), "keepers"), list(KEY)).select("row.*")
+    surplus = _surplus(_fingerprints(docs, shingle_words), max_distance)
+    rows, key = docs.select(whole_row(), *document_key()), list(KEY)
+    if not fits_broadcast(surplus):
+        return rows.dropDuplicates(key).join(surplus.where(~F.col("leads")), key, "left_anti").select("row.*")
+
+    kept, repeated = rows.join(F.broadcast(surplus), key, "left_anti"), surplus.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key))
+    return kept.select("row.*")
 
 
 def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -56,13 +72,14 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
 
     Fingerprints are compared within the buckets of their Golay keys. Those in a bucket of over ``max_bucket``
     are dealt again, by their exact one-bit neighbours, which at most 65 of them can share. So the work for a
-    fingerprint is bounded however large its group is, and no link is lost.
+    fingerprint is bounded however large its group is, and no link is lost. Buckets are measured by partial
+    counts, so a crowded one is never held by one task.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {golay.MAX_DISTANCE}")
     keyed = map_batches(fingerprints.select("fingerprint"), _with_keys, "key long, fingerprint long")
-    sized = keyed.withColumn("size", F.count("*").over(Window.partitionBy("key")))
-    shared = staged(sized.where(F.col("size") > 1), "buckets")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = staged(keyed.join(staged_lookup(sizes, "bucket-sizes"), "key"), "buckets")
 
     flips = [F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64))]
     crowded = shared.where(F.col("size") > max_bucket).select("fingerprint").distinct()
@@ -114,6 +131,14 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     return linked.join(leaders, "group").select("fingerprint", "leader").unionByName(alone)
 
 
+def _surplus(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The ``KEY`` of each document that loses a row: all its rows, or all but one if it ``leads`` its group."""
+    leaders = _leaders(prints, max_distance).select("leader.*").select(*KEY, F.lit(True).alias("leads"))
+    marks = prints.select(*KEY, F.lit(False).alias("leads")).unionByName(leaders)
+    tallies = marks.groupBy(*KEY).agg(F.count_if(~F.col("leads")).alias("rows"), F.bool_or("leads").alias("leads"))
+    return staged(tallies.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"), "surplus")
+
+
 def _with_keys(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         prints = batch["fingerprint"].to_numpy()

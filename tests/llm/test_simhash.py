@@ -60,7 +60,7 @@ def test_a_dense_cloud_loses_no_link_however_buckets_are_split(spark, max_distan
     assert ordered(found) == expected
 
 
-def test_chains_of_near_copies_and_odd_rows(spark):
+def test_chains_of_near_copies_and_odd_rows(spark, broadcasts):
     rng = random.Random(20)
     words, texts = prose(rng, 400).split(), [*ODD_TEXTS, "TWO \t words", "a b c d", prose(rng, 40_000)]
     for _ in range(60):
@@ -76,6 +76,14 @@ def test_chains_of_near_copies_and_odd_rows(spark):
     assert ordered(assert_columns_kept(simhash.drop_near_duplicates(docs), docs)) == ordered(set(leaders.values()))
 
 
+def test_no_bucket_is_held_whole_and_texts_move_only_if_many_go(spark, broadcasts, written_plans):
+    rows = [(1, "one and the same"), (2, "ONE and the same"), (3, "quite another text")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert ("hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()) == broadcasts
+    assert "Window" not in "".join(written_plans)
+    assert ordered(kept.select("doc_id", "text")) == [rows[0], rows[2]]
+
+
 def test_an_empty_table_and_a_distance_beyond_the_guarantee(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
