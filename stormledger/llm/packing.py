@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stormledger.llm import chunks, ragged
 from stormledger.llm.batches import Batches, binary_array, map_batches, slices
-from stormledger.llm.corpus import doc_id, staged, whole_row, whole_text
+from stormledger.llm.corpus import doc_id, staged, staged_lookup, whole_row, whole_text
 from stormledger.llm.packing_plan import Configuration, plan_sequences
 from stormledger.llm.token_counts import BytePairEncoder
 from stormledger.session import small_frame
@@ -61,7 +61,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Only the histogram of lengths is collected, and the plan that is broadcast back has a row per configuration
     and length, not per sequence. A piece finds its place in the plan by its rank among those of its length.
-    Ranks are counted within each task, so no length ever gathers in one, however common it is.
+    Ranks are counted within each task, so no length ever gathers in one, however common it is. The pieces
+    themselves are shuffled only if the tasks' first ranks are too many to broadcast.
 
     Pieces of equal length, repeated rows among them, are interchangeable and each get a place of their own. All
     columns are carried along, but for any that have one of the two new names. A length that is null or doesn't
@@ -80,7 +81,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     stretches = numbered.groupBy("length", "task").agg(F.min("serial").alias("first"), F.count("*").alias("count"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    shifts = stretches.select("length", "task", (earlier - F.col("first")).alias("shift"))
+    shifts = staged_lookup(stretches.select("length", "task", (earlier - F.col("first")).alias("shift")), "shifts")
     rank = F.col("serial") + F.col("shift")
     placed = numbered.join(shifts, ["length", "task"]).join(F.broadcast(slots), "length")
     placed = placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))

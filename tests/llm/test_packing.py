@@ -66,13 +66,14 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight():
     assert len(plan) < 20_000 and plan.total() < 1.002 * (demand @ np.arange(129)) / 128
 
 
-def test_odd_rows_survive_the_round_trip_through_sequences(spark):
+def test_odd_rows_survive_the_round_trip_through_sequences(spark, broadcasts):
     rng = random.Random(6)
     texts = [*ODD_TEXTS, *(" a" * count for count in (62, 63, 64, 127, 128)), prose(rng, 20_000)]
     rows = [*enumerate(texts), *[(3, "the same row")] * 200, (None, "no id")]
     pieces = packing.cut_into_pieces(documents(spark, rows), tokenizer_path(queries.PACKING_TOKENIZER), 64)
     further = {name: F.lit("mine") for name in ("row", "serial", "task", "place", "copies", "offset")}
     packed = packing.pack(pieces.withColumns(further), 64)
+    assert ("hashpartitioning" not in packed._jdf.queryExecution().executedPlan().toString()) == broadcasts
 
     placed = packed.collect()
     assert ordered(row[:5] for row in placed) == ordered(expected_pieces(rows, 64))
