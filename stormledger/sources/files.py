@@ -87,7 +87,11 @@ class Journal:
         while self._has(beyond):
             beyond = 2 * beyond + 1
         self.length = bisect_left(range(beyond), True, lo=self.length, key=lambda number: not self._has(number))
-        return self._folder.read_json(_entry_name(self.length - 1)) if self.length else None
+        return self.entry(self.length - 1) if self.length else None
+
+    def entry(self, number: int) -> Any:
+        """What was saved in that place, counted from 0."""
+        return self._folder.read_json(_entry_name(number))
 
     def save(self, state: Any) -> None:
         """Save the successor of the state last seen. Fails if another writer has done so first."""

@@ -10,13 +10,26 @@ from stormledger.sources.files import Journal
 
 Outcome = dict[str, Any]
 
+SUMMARY_EVERY = 32
+
+_CHANGED = "changed"
+
 
 class Ledger:
-    """The outcomes of each run's stages. An update is saved whole or not at all."""
+    """The outcomes of each run's stages. An update is saved whole or not at all.
+
+    Finishing a stage saves only the runs concerned. Every ``SUMMARY_EVERY``-th entry holds all runs, so opening
+    the ledger reads no more than that many files.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._journal = Journal(spark, path)
-        self._runs: dict[str, dict[str, Outcome]] = self._journal.latest() or {}
+        entry, later = self._journal.latest() or {}, {}
+        number = self._journal.length - 1
+        while _CHANGED in entry:
+            number -= 1
+            entry, later = self._journal.entry(number), entry[_CHANGED] | later
+        self._runs: dict[str, dict[str, Outcome]] = entry | later
 
     def runs(self) -> list[date]:
         """Every run that has finished a stage, oldest first."""
@@ -28,13 +41,12 @@ class Ledger:
 
     def record(self, stage: str, outcomes: Mapping[date, Outcome]) -> None:
         """Note that runs have finished a stage."""
-        if outcomes:
-            self._save(self._runs | {str(run): self.stages(run) | {stage: end} for run, end in outcomes.items()})
+        if changed := {str(run): self.stages(run) | {stage: end} for run, end in outcomes.items()}:
+            self._journal.save({_CHANGED: changed} if self._journal.length % SUMMARY_EVERY else self._runs | changed)
+            self._runs |= changed
 
     def reopen(self, runs: Collection[date]) -> None:
         """Let runs start again from their first stage."""
-        self._save({run: stages for run, stages in self._runs.items() if date.fromisoformat(run) not in runs})
-
-    def _save(self, runs: dict[str, dict[str, Outcome]]) -> None:
-        self._journal.save(runs)
-        self._runs = runs
+        others = {run: stages for run, stages in self._runs.items() if date.fromisoformat(run) not in runs}
+        self._journal.save(others)
+        self._runs = others
