@@ -5,6 +5,9 @@ hash of each window as a fingerprint. Two equal runs that fill a window are cert
 positions of repeated fingerprints are looked at further. Each is extended both ways, in all the ways that fill
 a window, and joined with the earliest equal extension. A longer match is a chain of such extensions.
 
+A line can be a whole paragraph. So a run that has too few lines for a window, but enough words, is a fingerprint
+of its own, and needs no extension.
+
 No position is ever paired with all the others of its fingerprint. The joins have one row per key on one
 side, which adaptive execution can split where a line is in a large share of all documents.
 """
@@ -17,12 +20,15 @@ from stormledger.llm.corpus import KEY, WORD, doc_id, document_key, staged, stag
 
 MIN_LINES = 3
 GRAM_LINES = 2
+MIN_WORDS = 50
 
 _BLANKS = " \t\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES) -> DataFrame:
-    """Delete each line that lies in a run of ``min_lines`` lines which also starts earlier in the corpus.
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete each run of whole lines that has ``min_lines`` lines or ``min_words`` words, and also starts earlier.
 
     Gives one row per input row: ``doc_id``, the remaining ``text``, the input's ``n_lines``, ``n_removed`` and
     the numbers of the ``removed`` lines, from 0. ``gram_lines``, the lines per fingerprint, only shapes the work.
@@ -31,24 +37,26 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = G
     cross documents. Lines are compared without the white space around them. Blank lines neither count
     nor break a run, and go only from inside one. Null texts stay null, empty ones stay empty, and long ones are
     read whole. Null ids come last, different texts under one id are ordered by a hash, and repeated rows are
-    one document and get the same result. Other columns are ignored.
+    one document and get the same result. Words are separated by white space. Other columns are ignored.
     """
-    cleaned = _cleaned(docs.select(doc_id(), "text"), min_lines, gram_lines)
+    cleaned = _cleaned(docs.select(doc_id(), "text"), min_lines, gram_lines, min_words)
     counts = [F.col("n_lines").cast("long"), F.size("removed").cast("long").alias("n_removed")]
     return cleaned.select("row.doc_id", "text", *counts, "removed")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The rows with all their columns and the text of ``dedup_lines``. One that lost all its words is dropped."""
-    cleaned = _cleaned(docs, min_lines, gram_lines)
+    cleaned = _cleaned(docs, min_lines, gram_lines, min_words)
     remaining = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(WORD))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int) -> DataFrame:
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
-    repeats = _later_runs(_extended(_fingerprints(docs, min_lines, gram_lines), min_lines, gram_lines))
+    repeats = _later_runs(_extended(_fingerprints(docs, min_lines, gram_lines, min_words), min_lines, gram_lines))
     numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
     by_document = staged(repeats.groupBy(*KEY).agg(F.sort_array(F.array_distinct(numbers)).alias("removed")), "lines")
 
@@ -70,18 +78,23 @@ def _cleaned(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     )
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """Each selected ``fingerprint`` with the numbers and hashes of the lines ``around`` it, null off the edges."""
+def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int) -> DataFrame:
+    """Each selected ``fingerprint`` with the numbers and hashes of the lines ``around`` it, null off the edges.
+
+    A ``passage``, which has ``min_words`` words in under ``min_lines`` lines, has its first and last line instead.
+    """
     reach = min_lines - gram_lines
 
     def described(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_BLANKS))
-        return F.when(line.rlike(WORD), F.struct(number.alias("number"), F.xxhash64(content).alias("hash")))
+        # Counting can stop at ``min_words``: a line with that many makes any run through it long enough.
+        words = F.size(F.split(content, f"[{_BLANKS}]+", min_words)).alias("words")
+        return F.when(line.rlike(WORD), F.struct(number.alias("number"), F.xxhash64(content).alias("hash"), words))
 
     lines, grams = F.col("lines"), F.col("grams")
 
     def starts(width: int) -> Column:
-        return F.sequence(F.lit(0), F.size(lines) - width)
+        return F.when(F.size(lines) >= width, F.sequence(F.lit(0), F.size(lines) - width)).otherwise(F.array())
 
     def gram(start: Column) -> Column:
         return F.xxhash64(*(lines[start + shift]["hash"] for shift in range(gram_lines)))
@@ -90,19 +103,36 @@ def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame
         window = F.slice(grams, start + 1, reach + 1)
         return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
+    def position(fingerprint: Column, around: Column, passage: Column) -> Column:
+        return F.struct(fingerprint.alias("fingerprint"), around.alias("around"), passage.alias("passage"))
+
     def selected(place: Column) -> Column:
         around = F.array(*(F.get(lines, place + shift) for shift in range(-reach, min_lines)))
-        return F.struct(grams[place].alias("fingerprint"), around.alias("around"))
+        return position(grams[place], around, F.lit(None).cast("struct<first: int, last: int>"))
+
+    def passages(width: int) -> Column:
+        def is_long(start: Column) -> Column:
+            return sum(lines[start + shift]["words"] for shift in range(width)) >= min_words
+
+        def whole(start: Column) -> Column:
+            run = [lines[start + shift] for shift in range(width)]
+            # The width keeps a passage from counting as a repeat of its own winnowed fingerprint.
+            fingerprint = F.xxhash64(F.lit(width), *(line["hash"] for line in run))
+            ends = F.struct(run[0]["number"].alias("first"), run[-1]["number"].alias("last"))
+            return position(fingerprint, F.lit(None), ends)
+
+        return F.transform(F.filter(starts(width), is_long), whole)
 
     non_blank = F.array_compact(F.transform(F.split(whole_text(), "\n"), described))
-    hashed = docs.select(*document_key(), evaluate_once(non_blank).alias("lines")).where(F.size(lines) >= min_lines)
+    hashed = docs.select(*document_key(), evaluate_once(non_blank).alias("lines"))
     minima = F.array_distinct(F.transform(starts(min_lines), leftmost_minimum))
     with_grams = hashed.withColumn("grams", evaluate_once(F.transform(starts(gram_lines), gram)))
-    return staged(with_grams.select(*KEY, F.inline(F.transform(minima, selected))), "line-fingerprints")
+    positions = F.concat(F.transform(minima, selected), *map(passages, range(1, min_lines)))
+    return staged(with_grams.select(*KEY, F.inline(positions)), "line-fingerprints")
 
 
 def _extended(positions: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """Every ``run`` of ``min_lines`` through a repeated fingerprint, with its ``first`` and ``last`` line."""
+    """Every ``run`` through a repeated fingerprint, a passage or a window, with its ``first`` and ``last`` line."""
     counts = positions.groupBy("fingerprint").count()
     repeated = staged_lookup(counts.where(F.col("count") > 1).drop("count"), "repeated-fingerprints")
 
@@ -112,7 +142,9 @@ def _extended(positions: DataFrame, min_lines: int, gram_lines: int) -> DataFram
         return F.struct(run.alias("run"), lines[0]["number"].alias("first"), lines[-1]["number"].alias("last"))
 
     extensions = F.array(*map(extension, range(min_lines - gram_lines + 1)))
-    runs = positions.join(repeated, "fingerprint").select(*KEY, F.inline(extensions))
+    passage = F.array(F.struct(F.col("fingerprint").alias("run"), "passage.first", "passage.last"))
+    through = F.when(F.isnull("passage"), extensions).otherwise(passage)
+    runs = positions.join(repeated, "fingerprint").select(*KEY, F.inline(through))
     return staged(runs.dropna(), "line-runs")
 
 

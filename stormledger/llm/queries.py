@@ -66,7 +66,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that have occurred before."""
+    """Each document without the runs of lines that have occurred before and reach three lines or 50 words."""
     return line_dedup.dedup_lines(read(spark, data_dir)).drop("removed")
 
 

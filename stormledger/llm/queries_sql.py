@@ -5,14 +5,17 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
 ), filled AS (
-    SELECT doc_id, number, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+    SELECT doc_id, number, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content,
+           len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), runs AS (
-    SELECT doc_id, number AS first, lead(number, 2) OVER w AS last,
-           [content, lead(content) OVER w, lead(content, 2) OVER w] AS run
-    FROM filled WINDOW w AS (PARTITION BY doc_id ORDER BY number)
+    SELECT doc_id, number AS first, max(number) OVER w AS last, list(content) OVER w AS run, sum(words) OVER w AS size
+    FROM filled, range(3) AS lengths(further)
+    WINDOW w AS (PARTITION BY doc_id, further ORDER BY number ROWS BETWEEN CURRENT ROW AND further FOLLOWING)
+    QUALIFY len(run) = further + 1
 ), later AS (
-    SELECT * FROM runs WHERE last IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1
+    SELECT * FROM runs WHERE len(run) = 3 OR size >= 50
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS number, true AS gone FROM later
 ), cleaned AS (
