@@ -3,9 +3,11 @@
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The masks are chosen
 so that however the tolerated substitutions fall in a window, some mask fits between them. Joining the seeds of
 both sides therefore loses no overlap, and each hit is then verified on the words around it.
+
+An item shorter than the window gets lighter masks. Texts are seeded only with the masks that some item has.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -56,8 +58,25 @@ class Seeding:
 
     @property
     def lead(self) -> int:
-        """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        """How many words before a seed a window or a shorter item that holds it can begin."""
+        return max(size - len(mask) for size in range(1, self.window + 1) for mask in self.masks_for(size))
+
+    def tolerated(self, size: int) -> int:
+        """The substitutions allowed in ``size`` words, at most a window. By default none up to 5, one up to 12."""
+        return min((size + 1) * self.substitutions // (self.window + 1), size - 1)
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """Masks that find every overlap of ``size`` words, at most a window.
+
+        A shorter item is cut into two more blocks than it may have substitutions, so some pair of them is intact.
+        """
+        if size == self.window:
+            return self.masks
+        changes = self.tolerated(size)
+        block = size // (changes + 2)
+        if not changes or not block:
+            return ("1" * (size - changes),)
+        return tuple("1" * block + "0" * block * gap + "1" * block for gap in range(changes + 1))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
@@ -65,8 +84,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seed
 
     Words are runs of letters and digits, in any case. Gives ``doc_id``, ``item_id``, how many of the item's words
     are ``matched_words``, their share as ``coverage``, and the document's ``first_word`` and ``last_word`` among
-    the matches, from 0. An item shorter than the window has to occur whole and unchanged, and one shorter than
-    every mask is too short to show a leak.
+    the matches, from 0. An item shorter than the window is compared over its own length, with proportionally
+    fewer substitutions (``Seeding.tolerated``). No item is too short: one of a single word matches wherever it occurs.
 
     Null and empty texts match nothing, and long ones are read whole. Repeated rows, on either side, count once.
     Null ids stay null, and different texts under one id are reported apart. Other columns are ignored.
@@ -83,11 +102,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeding: Seeding =
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64(whole_text()).alias("item_hash"), whole_text())
-    item_seeds = map_batches(items.distinct(), partial(_seeds, seeding), f"item_id long, item_hash long, {_SEEDS}")
+    of_any_size = partial(_seeds, seeding, range(1, seeding.window + 1))
+    item_seeds = map_batches(items.distinct(), of_any_size, f"item_id long, item_hash long, {_SEEDS}")
     item_seeds = staged(item_seeds, "benchmark-seeds")
+    sizes = item_seeds.agg(F.collect_set(F.least("n_words", F.lit(seeding.window)))).first()[0]
 
     texts = docs.select(doc_id(), *document_key(), whole_text())
-    likely = partial(_seeds, seeding, bloom=_bloom_filter(item_seeds))
+    likely = partial(_seeds, seeding, sizes, bloom=_bloom_filter(item_seeds))
     text_seeds = map_batches(texts, likely, f"doc_id long, doc_rank long, text_hash long, {_SEEDS}")
     renamed = item_seeds.withColumnsRenamed({"place": "item_place", "around": "item_around", "n_words": "item_words"})
     hits = text_seeds.drop("signature", "n_words").join(renamed, "seed")
@@ -124,7 +145,9 @@ def _verified(hits: DataFrame, seeding: Seeding) -> DataFrame:
     compared = hits.select("*", F.inline(F.array(F.struct(present.alias("present"), equal.alias("equal")))))
 
     present, equal = F.col("present"), F.col("equal")
-    matched = F.when(F.bit_count(equal) == F.col("item_words"), equal).otherwise(0)
+    item_words = F.col("item_words")
+    needed = F.get(F.lit([size - seeding.tolerated(size) for size in range(1, seeding.window + 1)]), item_words - 1)
+    matched = F.when((F.bit_count(present) == item_words) & (F.bit_count(equal) >= needed), equal).otherwise(0)
     for shift in range(seeding.lead + 1):
         window = (1 << seeding.window) - 1 << shift
         close = F.bit_count(equal.bitwiseAND(window)) >= seeding.window - seeding.substitutions
@@ -133,18 +156,30 @@ def _verified(hits: DataFrame, seeding: Seeding) -> DataFrame:
     return compared.withColumn("matched", matched).where(F.col("matched") != 0)
 
 
-def _seeds(seeding: Seeding, batches: Batches, bloom: Broadcast | None = None) -> Iterator[dict]:
-    """Every seed that passes the filter, with its row's other columns and the word hashes around it."""
+def _seeds(
+    seeding: Seeding, sizes: Collection[int], batches: Batches, bloom: Broadcast | None = None
+) -> Iterator[dict]:
+    """The seeds for overlaps of the given ``sizes``, with their rows' other columns and the word hashes around them.
+
+    Texts come with a filter, and give every seed that passes it. Items give those of the masks for their own size.
+    """
     steps = np.arange(-seeding.lead, seeding.window)
+    sizes_by_mask = {}
+    for size in sizes:
+        for mask in seeding.masks_for(size):
+            sizes_by_mask.setdefault(mask, []).append(size)
     for batch in slices(batches, "text", _SLICE_BYTES):
         words = split_words(batch["text"])
-        for number, mask in enumerate(seeding.masks):
-            seeds = np.full(max(len(words.hashes) - len(mask) + 1, 0), number, np.uint64)
+        n_words = np.diff(words.offsets)
+        for mask, served in sizes_by_mask.items():
+            seeds = np.full(max(len(words.hashes) - len(mask) + 1, 0), int(mask, 2), np.uint64)
             for step in _ones(mask):
                 seeds = ragged.scramble(seeds + words.hashes[step : step + len(seeds)])
             places = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom.value)
             rows = ragged.owners(words.offsets, places)
             inside = places + len(mask) <= words.offsets[rows + 1]
+            if bloom is None:
+                inside &= np.isin(np.minimum(n_words, seeding.window), served)[rows]
             places, rows = places[inside], rows[inside]
             around = words.around(places[:, None] + steps, rows).view(np.int64)
             yield {
@@ -153,7 +188,7 @@ def _seeds(seeding: Seeding, batches: Batches, bloom: Broadcast | None = None) -
                 "signature": _signatures(seeds[places]).view(np.int64),
                 "place": places - words.offsets[rows],
                 "around": pa.FixedSizeListArray.from_arrays(around.ravel(), len(steps)),
-                "n_words": np.diff(words.offsets)[rows],
+                "n_words": n_words[rows],
             }
 
 

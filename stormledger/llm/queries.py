@@ -71,7 +71,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that share 13 words in a row, up to two of them replaced, with an item of ``benchmark``."""
+    """The documents that share 13 words in a row, up to two of them replaced, with an item of ``benchmark``.
+
+    A shorter item has to occur over its whole length. From six words on, one of them may be replaced.
+    """
     return decontamination.find_overlaps(spread(read(spark, data_dir)), read(spark, data_dir, "benchmark"))
 
 

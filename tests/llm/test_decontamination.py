@@ -44,6 +44,19 @@ def test_every_placement_of_two_substitutions_is_found_and_none_of_three(spark):
     assert ordered(found.select("doc_id", "matched_words")) == expected
 
 
+def test_short_items_are_found_verbatim_and_from_six_words_on_with_one_substitution(spark):
+    items, texts, expected = {size: [f"item{size}word{n}" for n in range(size)] for size in range(1, 13)}, [], []
+    for size, item in items.items():
+        texts += [" ".join(item[1:]), " ".join(item[:-1])]
+        for changed in (changed for count in range(3) for changed in combinations(range(size), count)):
+            if len(changed) <= (size >= 6):
+                expected.append((len(texts), size, size - len(changed)))
+            texts.append(" ".join(["before", *("other" if n in changed else word for n, word in enumerate(item))]))
+    listed = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = find_overlaps(documents(spark, enumerate(texts)), listed)
+    assert ordered(found.select("doc_id", "item_id", "matched_words")) == expected
+
+
 @pytest.mark.parametrize("seeding", [Seeding(), Seeding(9, 1, ("11011",))])
 def test_texts_full_of_chance_matches_equal_a_brute_force_version(spark, seeding):
     rng = random.Random(11)
@@ -61,9 +74,12 @@ def test_layout_short_items_and_odd_rows(spark):
         (None, f"({short})"),
         (101, f"{prose(rng, 200_000)}\n{passage}"),
         (102, f"漢{kana}字"),
+        (103, "Two words"),
+        (104, short.replace("item", "text")),
     ]
     halves = [" ".join(passage.split()[start : start + 12]) for start in (12, 0)]
-    clean = [*enumerate([*ODD_TEXTS, *halves, short.replace("item", "text")]), (None, "x"), (100, "another text")]
+    odd = [text for text in ODD_TEXTS if text != "Two words"]
+    clean = [*enumerate([*odd, *halves, short.replace("this item", "a text")]), (None, "x"), (100, "another text")]
     docs = documents(spark, leaks + clean)
 
     assert ordered(find_overlaps(docs, benchmark(spark, items))) == [
@@ -71,6 +87,8 @@ def test_layout_short_items_and_odd_rows(spark):
         (100, 1, 30, 1, 1, 30),
         (101, 1, 30, 1, 200_000, 200_029),
         (102, 6, 15, 1, 1, 15),
+        (103, 3, 2, 1, 0, 1),
+        (104, None, 6, 6 / 7, 0, 5),
     ]
     assert ordered(assert_columns_kept(drop_contaminated(docs, benchmark(spark, items)), docs)) == ordered(clean)
 
