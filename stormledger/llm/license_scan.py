@@ -61,6 +61,7 @@ def scan_licenses(
     A match has the ``license``, the ``coverage`` of the template's words, and its ``start`` and ``end`` in code
     points (from 0, end excluded). Case, punctuation and layout don't matter. An alignment may drift by ``band``
     words. Of overlapping matches the best scored stays. Ties go to the higher coverage, then the earlier template.
+    So a whole license wins over the grant or header within it, while one of those alone covers its own template.
 
     Null and empty texts have no match. There is no shuffle, and each row is scanned on its own, so repeated
     rows and null ids come back as they are. Other columns are ignored.
@@ -133,6 +134,13 @@ class TemplateIndex:
         order = np.lexsort((beginnings, rows, templates, -self._sizes[templates]))
         rows, templates, beginnings = rows[order], templates[order], beginnings[order]
 
+        # A long license repeats its phrases, and their stray votes would link one copy of it with the next.
+        keys = np.cumsum(ragged.changes(templates, rows)) * (len(words.hashes) + 2 * MAX_TEMPLATE_WORDS) + beginnings
+        reach = 2 * self._drifts(templates, band)
+        nearby = np.searchsorted(keys, keys + reach, side="right") - np.searchsorted(keys, keys - reach)
+        backed = nearby >= self._votes_needed[templates]
+        rows, templates, beginnings = rows[backed], templates[backed], beginnings[backed]
+
         opens = ragged.changes(templates, rows)
         opens[1:] |= np.diff(beginnings) > self._drifts(templates[1:], band)
         firsts, votes = ragged.runs(opens)

@@ -1,9 +1,12 @@
 """The wording of common licenses and license notices, by SPDX identifier.
 
 Words in braces tell a license from its relatives, and have to be matched. The others only add to coverage.
+The folder ``license_texts`` holds whole licenses, each in a file named after its identifier.
 """
 
+import string
 from collections.abc import Iterator
+from importlib import resources
 
 Template = tuple[str, str]
 
@@ -64,6 +67,38 @@ _TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+    DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+    PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+    CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+    DAMAGE."""
+
+# What follows the grant in the short licenses, and makes them whole.
+_DISCLAIMERS = {
+    "MIT": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+        EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+        AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+        OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+        ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
+        USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+        OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+}
+
+
+def whole_licenses() -> Iterator[Template]:
+    """The identifiers and texts of the licenses that are known from their first word to their last."""
+    yield from ((identifier, f"{_TEXTS[identifier]} {rest}") for identifier, rest in _DISCLAIMERS.items())
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
+        yield file.name.removesuffix(".txt"), file.read_text("utf-8").strip(string.whitespace + string.punctuation)
+
 
 def standard_templates() -> Iterator[Template]:
     """Each license's identifier with one of its wordings: texts, headers, one-line notices and SPDX tags."""
@@ -78,6 +113,7 @@ def standard_templates() -> Iterator[Template]:
             names[f"CC-{combination}-{version}.0"] = [short, long]
 
     yield from _TEXTS.items()
+    yield from whole_licenses()
     for identifier, spellings in names.items():
         yield identifier, f"{{SPDX}}-License-Identifier: {{{identifier}}}"
         yield from ((identifier, f"{notice} {name}") for notice in _NOTICES for name in spellings)

@@ -30,6 +30,29 @@ def test_every_template_is_found_as_itself_and_not_as_a_relative(spark):
     assert scanned(spark, texts) == [[(name, 1, text)] for name, text in wordings]
 
 
+def test_whole_licenses_give_their_ids_and_whole_spans_even_back_to_back(spark):
+    endings = {
+        "MIT": "OTHER DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "BSD-2-Clause": "DAMAGE",
+        "BSD-3-Clause": "DAMAGE",
+        "Unlicense": "OTHER DEALINGS IN THE SOFTWARE",
+        "Apache-2.0": "limitations under the License",
+        "MPL-2.0": "defined by the Mozilla Public License, v. 2.0",
+        "GPL-2.0": "instead of this License",
+        "GPL-3.0": "why-not-lgpl.html",
+        "LGPL-2.1": "all there is to it",
+        "LGPL-3.0": "that version for the\nLibrary",
+        "CC0-1.0": "this CC0 or use of the Work",
+        **dict.fromkeys(["CC-BY-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"], "creativecommons.org"),
+    }
+    longest = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
+    whole = [(name, 1, longest[name].replace("{", "").replace("}", "").rstrip(".")) for name in endings]
+    assert all(text.endswith(endings[name]) for name, _, text in whole)
+    expected = [*([match] * copies for match in whole for copies in (1, 2)), whole]
+    assert scanned(spark, [".\n\n".join(text for *_, text in matches) for matches in expected]) == expected
+
+
 def test_the_alignment_counts_the_matched_words_of_edited_copies(spark):
     rng, template = random.Random(14), [f"term{number}" for number in range(100)]
     texts, expected = [], []
