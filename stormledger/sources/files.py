@@ -38,10 +38,6 @@ class Folder:
         """Whether anything lies at the path."""
         return self._system.exists(self._root)
 
-    def size(self) -> int:
-        """The bytes of all files inside."""
-        return self._system.getContentSummary(self._root).getLength()
-
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._system.open(self._hadoop_path(self._root, name))

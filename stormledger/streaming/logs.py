@@ -1,22 +1,27 @@
-"""Tables that streams only append to, and that merge their small folders now and then."""
+"""Plain Parquet tables that streams only append to, with a folder for each micro-batch.
 
+Each attempt at a write has a folder of its own, which counts once Spark has marked it as finished. So a crash
+leaves nothing that readers see, and nothing has to be deleted or renamed.
+"""
+
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stormledger.session import small_frame
 from stormledger.sources.files import Folder
-from stormledger.sources.versioned import VersionedTable
-from stormledger.streaming.job import has_absorbed
+from stormledger.sources.versioned import is_versioned, week_of
 
-MAX_FOLDERS = 12
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-class BatchLog(VersionedTable):
-    """A table to which each micro-batch adds its rows once.
+class BatchLog:
+    """A table to which each micro-batch adds its rows once, partitioned by the week of ``day``.
 
     Where later rows revise earlier ones, ``settle`` reduces any of them to the rows that stand. Readers get
-    settled rows, and merging folders settles theirs for good.
+    settled rows, and ``rewrite`` settles them for good.
     """
 
     def __init__(
@@ -27,28 +32,55 @@ class BatchLog(VersionedTable):
         day: str,
         settle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        super().__init__(spark, path, schema, day)
-        self._settle = settle
+        if is_versioned(spark, path):
+            raise FileExistsError(f"{path} holds a versioned table; replay the stream into a new folder")
+        self.spark, self.path, self.schema, self.day, self._settle = spark, path, schema, day, settle
 
     def read(self, weeks: Collection[str] | None = None) -> DataFrame:
+        """The rows that stand, of all weeks or of the given ones."""
         return self._settle(self.entries(weeks)).select(*self.schema.names)
 
     def entries(self, weeks: Collection[str] | None = None) -> DataFrame:
         """The rows as they are stored, revised ones included."""
-        return super().read(weeks)
+        return self._rows(self._current().values(), weeks)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a micro-batch, unless that has been done, and tidy any week that has too many folders."""
-        if not has_absorbed(self, batch_id):
-            self.append(rows, batch_id=batch_id)
-        for week, folders in self.version.folders.items():
-            if len(folders) > MAX_FOLDERS:
-                self._merge_newest(week, folders)
-
-    def _merge_newest(self, week: str, folders: list[str]) -> None:
-        """A folder is rewritten only once the newer ones outweigh it, so a row moves a logarithmic number of times."""
-        sizes = [Folder(self.spark, self.location(folder)).size() for folder in folders]
-        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
-        newest = self.spark.read.schema(self.schema).parquet(*map(self.location, folders[first:]))
-        merged = self.stage(self.arrange(self._settle(newest)))
-        self._commit(self.version.folders | {week: [*folders[:first], *merged.values()]}, {})
+        """Append a micro-batch, unless that has been done."""
+        self._write(rows, f"batches/{batch_id}")
+
+    def rewrite(self) -> None:
+        """Write all settled rows to one folder, which readers then take instead. The stream may go on meanwhile."""
+        if current := self._current():
+            self._write(self._settle(self._rows(current.values())), f"rewrites/{max(current)}")
+
+    def _current(self) -> dict[int, str]:
+        """The folders of the last rewrite and of the batches since, by the last batch that each holds."""
+        folders = {}
+        for kind in ("rewrites", "batches"):
+            covered = max(folders, default=-1)
+            for number in sorted(map(int, Folder(self.spark, f"{self.path}/{kind}").names()), reverse=True):
+                if number > covered and (folder := self._finished(f"{kind}/{number}")):
+                    folders[number] = folder
+                    if kind == "rewrites":
+                        break
+        return folders
+
+    def _finished(self, name: str) -> str | None:
+        attempts = Folder(self.spark, f"{self.path}/{name}")
+        return next((f"{attempts.path}/{one}" for one in attempts.names() if attempts.has(f"{one}/_SUCCESS")), None)
+
+    def _rows(self, folders: Collection[str], weeks: Collection[str] | None = None) -> DataFrame:
+        paths = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in Folder(self.spark, folder).names()
+            if weeks is None or name.removeprefix("week=") in weeks
+        ]
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else small_frame(self.spark, [], self.schema)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if not self._finished(name):
+            arranged = rows.select(*self.schema.names).hint("rebalance", self.day).withColumn("week", week_of(self.day))
+            writer = arranged.write.option(_MARK_FINISHED, "true").partitionBy("week")
+            writer.parquet(f"{self.path}/{name}/{uuid.uuid4().hex}")

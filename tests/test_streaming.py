@@ -68,7 +68,7 @@ def backlog_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Makes every table commit fail on its first attempt, and restarts the job until it gets through."""
+    """Makes every table commit and log entry fail on its first attempt, and restarts the job until it gets through."""
     commit, catch_up, crashed = VersionedTable._commit, StreamJob.catch_up, set()
 
     def crash_first_time(table, *arguments):
@@ -77,6 +77,12 @@ def crashes(monkeypatch):
             raise RuntimeError("made-up crash")
         commit(table, *arguments)
 
+    def crash_first_add(log, rows, batch_id, add=logs.BatchLog.add):
+        if (log.path, batch_id) not in crashed and len(crashed) < 6:
+            crashed.add((log.path, batch_id))
+            raise RuntimeError("made-up crash")
+        add(log, rows, batch_id)
+
     def persist(job, rows):
         while True:
             try:
@@ -85,6 +91,7 @@ def crashes(monkeypatch):
                 assert "made-up crash" in str(error)
 
     monkeypatch.setattr(VersionedTable, "_commit", crash_first_time)
+    monkeypatch.setattr(logs.BatchLog, "add", crash_first_add)
     monkeypatch.setattr(StreamJob, "catch_up", persist)
     return crashed
 
@@ -141,18 +148,36 @@ def test_a_one_row_batch_moves_few_rows_however_many_cities_there_are(spark, tmp
     assert 0 < sum(count for stage, count in records_moved(spark).items() if stage > earlier) < 100
 
 
-def test_a_log_merges_its_small_folders_and_leaves_the_large_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(logs, "MAX_FOLDERS", 2)
+def test_a_log_is_plain_parquet_that_only_a_rewrite_settles(spark, tmp_path):
     lowest_ids = partial(first_per_key, keys=["city_id"], order="id")
     log = logs.BatchLog(spark, str(tmp_path), FACTS, "forecast_date", lowest_ids)
     log.add(frame(spark, FACTS, [fact(0, number, 1, number) for number in range(5_000)]), 0)
-    ((large,),) = log.version.folders.values()
+    large = set(log.entries().inputFiles())
     for batch_id in (1, 2, 2, 3):
         log.add(frame(spark, FACTS, [fact(-batch_id, 7, 1)]), batch_id)
-    ((first, _),) = log.version.folders.values()
-    assert first == large and log.entries().count() == 5_001
+    assert large < set(log.entries().inputFiles())
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == log.entries().count() == 5_003
     assert ordered(log.read().groupBy("id").count()) == [(-3, 1), (0, 4_999)]
 
+    log.rewrite()
+    assert ordered(log.entries().groupBy("id").count()) == [(-3, 1), (0, 4_999)]
+    for batch_id in (3, 4):
+        log.add(frame(spark, FACTS, [fact(-batch_id, 7, 1)]), batch_id)
+    assert log.entries().count() == 5_001
+    assert ordered(log.read().groupBy("id").count()) == [(-4, 1), (0, 4_999)]
+
+
+def test_a_log_ignores_unfinished_writes_and_refuses_a_versioned_table(spark, tmp_path):
+    log, rows = logs.BatchLog(spark, f"{tmp_path}/log", FACTS, "forecast_date"), frame(spark, FACTS, [fact(1, 7, 1)])
+    log.add(rows, 0)
+    # A made-up crash: the files are there, but Spark's mark is not.
+    next(tmp_path.rglob("_SUCCESS")).unlink()
+    assert log.read().isEmpty()
+    log.add(rows, 0)
+    assert log.read().count() == 1
+    with pytest.raises(FileExistsError):
+        logs.BatchLog(spark, VersionedTable(spark, f"{tmp_path}/other", FACTS).path, FACTS, "forecast_date")
+
 
 def test_failed_and_unmatched_replies_are_set_aside_once(spark, tmp_path):
     job = ReplyLanding(spark, f"{tmp_path}/job", frame(spark, LOCATIONS, [line(1, "A", 1), line(2, "Nowhere", None)]))
