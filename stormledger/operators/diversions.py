@@ -1,25 +1,36 @@
 """Where deliveries can go instead when a city is under alert: the nearest city that is safe on the same day.
 
-Cities at one point are first merged. The search then widens step by step, each time over a grid whose cells fit
-its radius. An alert leaves the search at the first radius that holds a safe city. So where cities are dense
-they only meet in small cells, and large cells are searched only from places with no safe city near.
+Space is cut into cubic tiles. An alert goes to its own tile, and a safe city to every tile within reach of it,
+which are at most eight. So the rows shuffled follow the number of city-days, however densely the cities lie.
+Each day of each tile is then searched alone, and only pairs that can be the nearest are measured.
 """
 
-from functools import reduce
-from itertools import product
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.globe import distance_km, position_km
+from stormledger.functions.globe import EARTH_RADIUS_KM, position_km
 from stormledger.functions.hazards import is_alert
 from stormledger.schemas import FACT_KEY
-from stormledger.session import saved
+from stormledger.session import ship_with_tasks
 
 MAX_METRES = 100_000
 
-_FIRST_RADIUS_METRES, _WIDENING = 400, 4
-_PLACE_DAY = ["forecast_date", "lat", "lng"]
+_MIN_TILE_KM = 800
+_MAX_PAIRS = 30_000
+
+# Distances that round to the same metre differ by less than this.
+_TIE_KM = 0.002
+
+_AXES = ["x", "y", "z"]
+_DIVERSIONS = (
+    "city_id long, forecast_date date, risk_score double, safe_city_id long, safe_score double, distance_m int"
+)
+
+ship_with_tasks(__name__)
 
 
 def nearest_safe_cities(cities: DataFrame, facts: DataFrame, max_metres: int = MAX_METRES) -> DataFrame:
@@ -30,35 +41,64 @@ def nearest_safe_cities(cities: DataFrame, facts: DataFrame, max_metres: int = M
     """
     on_globe = cities.where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
     scores = facts.where(F.isnotnull("risk_score")).groupBy(*FACT_KEY).agg(F.max("risk_score").alias("risk_score"))
-    days = saved(scores.join(on_globe.selectExpr("id AS city_id", "lat", "lng"), "city_id"), "city-days")
-
-    alerts = days.where(is_alert())
-    lowest_id = [F.min("city_id").alias("safe_city_id"), F.min_by("risk_score", "city_id").alias("safe_score")]
-    safe = saved(days.where(~is_alert()).groupBy(*_PLACE_DAY).agg(*lowest_id), "safe-places")
-
-    radii = [max_metres]
-    while radii[0] > _FIRST_RADIUS_METRES:
-        radii.insert(0, radii[0] // _WIDENING)
-    searching, found = alerts.select(*_PLACE_DAY).distinct(), []
-    for radius in radii:
-        searched = saved(_nearest_within(searching, safe, radius), "nearest-places")
-        found.append(searched.where(F.isnotnull("nearest")))
-        searching = searched.where(F.isnull("nearest")).drop("nearest")
-
-    matched = alerts.join(reduce(DataFrame.union, found), _PLACE_DAY, "left")
-    return matched.select(*FACT_KEY, "risk_score", "nearest.safe_city_id", "nearest.safe_score", "nearest.distance_m")
-
-
-def _nearest_within(places: DataFrame, safe: DataFrame, metres: int) -> DataFrame:
-    """Cells are over twice as wide as the radius, so a search covers the eight around the nearest corner."""
-    in_cells = [part / (2 * (metres + 1) / 1000) for part in position_km("lat", "lng")]
-    corner = [F.floor(part + 0.5) for part in in_cells]
-    around = [F.xxhash64(*(axis - step for axis, step in zip(corner, steps))) for steps in product((0, 1), repeat=3)]
-    placed = safe.withColumn("cell", F.xxhash64(*map(F.floor, in_cells)))
-    placed = placed.withColumnsRenamed({"lat": "safe_lat", "lng": "safe_lng"})
-
-    distance = F.floor(distance_km("lat", "lng", "safe_lat", "safe_lng") * 1000 + 0.5).cast("int")
-    candidate = F.struct(distance.alias("distance_m"), "safe_city_id", "safe_score")
-    in_reach = F.isnotnull("safe_city_id") & (distance <= metres)
-    pairs = places.withColumn("cell", F.explode(F.array(*around))).join(placed, ["forecast_date", "cell"], "left")
-    return pairs.groupBy(*_PLACE_DAY).agg(F.min(F.when(in_reach, candidate)).alias("nearest"))
+    days = scores.join(on_globe.selectExpr("id AS city_id", "lat", "lng"), "city_id").withColumn("alert", is_alert())
+    days = days.where(F.col("alert") | F.isnotnull("forecast_date"))
+
+    reach_km = max(max_metres, 0) / 1000 + _TIE_KM
+    side, margin = max(_MIN_TILE_KM, 4 * reach_km), F.when(F.col("alert"), 0.0).otherwise(reach_km)
+    for axis, part in zip(_AXES, position_km("lat", "lng")):
+        tiles = F.sequence(F.floor((part - margin) / side), F.floor((part + margin) / side))
+        days = days.withColumn(axis, F.explode(tiles))
+    tiled = days.withColumn("tile", F.xxhash64(*_AXES)).drop(*_AXES)
+    return tiled.groupBy("forecast_date", "tile").applyInArrow(lambda tile: _divert(tile, max_metres), _DIVERSIONS)
+
+
+def _divert(tile: pa.Table, max_metres: int) -> pa.Table:
+    """The result for the alerts of one tile and day. Of the safe cities at one point, only the lowest id competes."""
+    ids, lat, lng, alert = (tile[name].to_numpy() for name in ("city_id", "lat", "lng", "alert"))
+    alerts, safe = np.flatnonzero(alert), np.flatnonzero(~alert)
+    safe = safe[np.argsort(ids[safe])]
+    safe = safe[np.unique(lat[safe] + 1j * lng[safe], return_index=True)[1]]
+
+    lat, lng = np.radians(lat), np.radians(lng)
+    points = EARTH_RADIUS_KM * np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+    nearest, distance = np.full(len(ids), -1), np.zeros(len(ids), np.int32)
+    for a, b in _close_pairs(points, alerts, safe, max_metres / 1000):
+        north, east = np.sin((lat[a] - lat[b]) / 2), np.sin((lng[a] - lng[b]) / 2)
+        haversine = np.minimum(north**2 + np.cos(lat[a]) * np.cos(lat[b]) * east**2, 1)
+        metres = np.floor(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine)) * 1000 + 0.5)
+        ranked = np.lexsort((ids[b], metres))
+        best = ranked[np.unique(a[ranked], return_index=True)[1]]
+        best = best[metres[best] <= max_metres]
+        nearest[a[best]], distance[a[best]] = b[best], metres[best]
+
+    stranded = nearest[alerts] < 0
+    origins = tile.select([*FACT_KEY, "risk_score"]).take(alerts)
+    havens = tile.select(["city_id", "risk_score"]).take(pa.array(nearest[alerts], mask=stranded))
+    columns = [*origins.columns, *havens.columns, pa.array(distance[alerts], mask=stranded)]
+    return pa.table(columns, names=[*origins.column_names, "safe_city_id", "safe_score", "distance_m"])
+
+
+def _close_pairs(
+    points: np.ndarray, origins: np.ndarray, targets: np.ndarray, reach_km: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair origins with their nearest targets and any that may tie with those. An origin's pairs come together.
+
+    The origins' bounding box is halved until few pairs are left. A box keeps only the targets that could be
+    both within reach and the nearest to some point in it, which their distances from its centre tell.
+    """
+    boxes = [(origins, targets)] if len(origins) and len(targets) else []
+    while boxes:
+        origins, targets = boxes.pop()
+        inside = points[:, origins]
+        low, high = inside.min(axis=1), inside.max(axis=1)
+        radius = np.linalg.norm(high - low) / 2
+        from_centre = np.linalg.norm(points[:, targets] - (low + high)[:, None] / 2, axis=0)
+        targets = targets[from_centre <= min(from_centre.min() + radius, reach_km) + radius + _TIE_KM]
+        if len(origins) > 1 and len(origins) * len(targets) > _MAX_PAIRS:
+            along_longest_side = origins[np.argsort(inside[np.argmax(high - low)])]
+            boxes += [(half, targets) for half in np.array_split(along_longest_side, 2)]
+        elif len(targets):
+            squares = sum((axis[origins, None] - axis[targets]) ** 2 for axis in points)
+            rows, columns = np.nonzero(squares <= (np.sqrt(squares.min(axis=1, keepdims=True)) + _TIE_KM) ** 2)
+            yield origins[rows], targets[columns]
