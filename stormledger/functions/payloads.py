@@ -14,7 +14,7 @@ from stormledger.functions.control import bind, first_label
 from stormledger.functions.numbers import parse_number
 
 DATES_KEY = "time"
-DECODED_FIELDS = ["dates", "values"]
+KEYED_FIELDS = ["text", "further_keys"]
 
 # Every repetition is possessive, so matching takes linear time and constant stack at any length.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
@@ -28,6 +28,8 @@ _OUTLINE_AROUND = r"\A\s*+\{(?:[-0123456789., \]]++|:\s*+(?:\[|None|null)|%s)*+\
 _OUTLINE = _OUTLINE_AROUND % rf"""{_QUOTED}|[^'":\[{{}}]"""
 # The same with nothing quoted but keys and dates, as the service normally answers.
 _PLAIN_OUTLINE = _OUTLINE_AROUND % r"""['"](?:\d{4}-\d\d-\d\d['"]|\w++['"](?=:))|None|null"""
+# The same with any quoted text that holds neither an escape nor the word None.
+_SIMPLE_OUTLINE = _OUTLINE_AROUND % r"""'(?:[^'\\N]++|N(?!one))*+'|"(?:[^"\\N]++|N(?!one))*+"|None|null"""
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -41,13 +43,13 @@ def from_text(payload: Column, metrics: Sequence[str]) -> Column:
     """A struct of the ``dates`` as text and the ``values``, a list of numbers per metric; null if unreadable.
 
     A plain payload is read straight into numbers. In any other the elements are read as text first, which
-    takes three times as long but keeps a bad one from spoiling its neighbours. A null payload has no lists.
+    takes longer but keeps a bad one from spoiling its neighbours. A null payload has no lists.
     """
     payload = F.coalesce(payload, F.lit("{}"))
 
-    def read(text: Column, element: str) -> Column:
+    def kind(element: str) -> str:
         fields = ", ".join(f"`{metric}` array<{element}>" for metric in metrics)
-        return _parse(text, f"struct<{DATES_KEY} array<string>, {fields}>")
+        return f"struct<{DATES_KEY} array<string>, {fields}>"
 
     def arranged(lists: Column, values: Column) -> Column:
         return F.when(lists.isNotNull(), F.struct(lists[DATES_KEY].alias("dates"), values.alias("values")))
@@ -55,8 +57,8 @@ def from_text(payload: Column, metrics: Sequence[str]) -> Column:
     def by_metric(lists: Column) -> Column:
         return F.array(*(lists[metric] for metric in metrics))
 
-    numbers = F.when(payload.rlike(_PLAIN_OUTLINE), read(F.replace(payload, F.lit("None"), F.lit("null")), "double"))
-    texts = F.when(payload.rlike(_OUTLINE), read(_as_json(payload), "string"))
+    numbers = F.when(payload.rlike(_PLAIN_OUTLINE), _parse(_with_nulls(payload), kind("double")))
+    texts = _read(payload, kind("string"))
     return F.coalesce(
         bind(numbers, lambda lists: arranged(lists, by_metric(lists))),
         bind(texts, lambda lists: arranged(lists, _to_numbers(by_metric(lists)))),
@@ -70,17 +72,27 @@ def from_struct(payload: Column, fields: Sequence[str], metrics: Sequence[str])
     return F.struct(dates.alias("dates"), _to_numbers(F.array(*texts)).alias("values"))
 
 
-def from_lists(lists: Column, keys: Column, width: int) -> Column:
-    """Like ``from_text``, from ``all_lists`` and an array of keys. Lists without values fill it up to ``width``."""
-    dates = lists[DATES_KEY]
-    unused = F.array_repeat(F.array_repeat(F.lit(None).cast("double"), day_count(dates)), width - F.size(keys))
-    values = F.concat(_to_numbers(F.transform(keys, lambda key: lists[key])), unused)
-    return F.when(lists.isNotNull(), F.struct(dates.alias("dates"), values.alias("values")))
+def from_keys(payload: Column, keys: Column, width: int) -> Column:
+    """Like ``from_text``, with each row's own array of keys. Lists without values fill it up to ``width``."""
+
+    def arranged(lists: Column) -> Column:
+        dates = lists[DATES_KEY]
+        unused = F.array_repeat(F.array_repeat(F.lit(None).cast("double"), day_count(dates)), width - F.size(keys))
+        values = F.concat(_to_numbers(F.transform(keys, lambda key: lists[key])), unused)
+        return F.when(lists.isNotNull(), F.struct(dates.alias("dates"), values.alias("values")))
+
+    return bind(all_lists(F.coalesce(payload, F.lit("{}"))), arranged)
+
+
+def may_have_other_keys(payload: Column, known: Sequence[str]) -> Column:
+    """Whether some colon follows anything but one of the ``known`` keys, which are plain words. Nothing is parsed."""
+    quoted = "|".join(quote + key + quote for quote in "'\"" for key in known)
+    return ~payload.rlike(rf"""\A(?:[^:'"]++|(?<=[{{,\s])(?:{quoted}):|['"])*+\z""")
 
 
 def all_lists(payload: Column) -> Column:
     """A map from every key, exactly as spelled, to its list of texts; null if null or unreadable."""
-    return F.when(payload.rlike(_OUTLINE), _parse(_as_json(payload), "map<string, array<string>>"))
+    return _read(payload, "map<string, array<string>>")
 
 
 def day_count(values: Column) -> Column:
@@ -98,6 +110,18 @@ def defect(decoded: Column, measured: int) -> Column:
     return first_label({"unreadable": decoded.isNull(), "ragged": is_ragged})
 
 
+def _read(payload: Column, kind: str) -> Column:
+    """A payload as the given type; null if unreadable. Respelling costs more than parsing, so it is tried last."""
+    return F.coalesce(
+        F.when(payload.rlike(_SIMPLE_OUTLINE), _parse(_with_nulls(payload), kind)),
+        F.when(payload.rlike(_OUTLINE), _parse(_as_json(payload), kind)),
+    )
+
+
+def _with_nulls(payload: Column) -> Column:
+    return F.replace(payload, F.lit("None"), F.lit("null"))
+
+
 def _as_json(payload: Column) -> Column:
     """Respell what Python allows outside quotes and JSON doesn't: its three words, .5, 5., +4 and last commas."""
     payload = F.regexp_replace(payload, _UNQUOTED_PYTHON_WORD, "$1null")

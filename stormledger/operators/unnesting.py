@@ -26,13 +26,14 @@ SERIES = ["city", "run_date", "defect"]
 def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Add the ``lists`` of each row's ``daily`` text or struct, and its ``defect``, null if it has none.
 
-    ``daily`` may also hold lists that are decoded already. Then all of them must be equally long.
+    ``daily`` may also pair the text with the keys of its further metrics. Then all lists must be equally long.
     """
     payload_type, measured = bronze.schema["daily"].dataType, len(METRICS)
     if not isinstance(payload_type, StructType):
         lists = payloads.from_text(F.col("daily"), metrics)
-    elif payload_type.names == payloads.DECODED_FIELDS:
-        lists, measured = F.col("daily"), len(metrics)
+    elif payload_type.names == payloads.KEYED_FIELDS:
+        keys, measured = F.concat(F.lit(list(METRICS)), "daily.further_keys"), len(metrics)
+        lists = payloads.from_keys(F.col("daily.text"), keys, measured)
     else:
         lists = payloads.from_struct(F.col("daily"), payload_type.names, metrics)
     defect = payloads.defect(F.col("lists"), measured)
@@ -45,10 +46,14 @@ def unnest(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     return sound.select("run_date", "city", F.inline_outer("days")).withColumnRenamed("given_date", "forecast_date")
 
 
+def series_payloads(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add each row's ``lists`` and its ``defect``, which for cleaning includes having no city."""
+    return decode(bronze, metrics).withColumn("defect", F.coalesce("defect", F.when(F.isnull("city"), NO_CITY)))
+
+
 def payload_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Add each row's ``days`` and its ``defect``, which for cleaning includes having no city."""
-    defect = F.coalesce("defect", F.when(F.isnull("city"), NO_CITY))
-    return decode(bronze, metrics).withColumn("defect", defect).withColumn("days", _day_list(metrics))
+    """The rows of ``series_payloads`` with their ``days``."""
+    return series_payloads(bronze, metrics).withColumn("days", _day_list(metrics))
 
 
 def bad_payloads(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from stormledger.operators import unnesting
+from stormledger.operators import extra_metrics, unnesting
 from stormledger.schemas import METRICS, PAYLOADS
 from tests.building import day, frame, payload, raw
 from tests.comparing import ordered
@@ -145,3 +145,19 @@ def test_profile_finds_every_key_as_spelled(spark):
         ("a.b", False, 1, 0, 0, None, None),
         ("weather_code", True, 2, 5, 3, -2, 5),
     ]
+
+
+def test_quoted_junk_is_read_without_respelling_the_payload(spark, monkeypatch):
+    monkeypatch.setattr("stormledger.functions.payloads._as_json", lambda _: F.lit("respelled"))
+    rows = bronze(spark, [payload([1, 2, 3, 4, 5], ["3.5", "n/a", "NaN", None, 7])])
+    assert ordered(unnesting.unnest(rows).select("day_index", "weather_code")) == list(
+        enumerate([3.5, None, None, None, 7])
+    )
+    assert {row.numbers for row in unnesting.profile_metrics(rows).collect()} == {2}
+
+
+def test_keys_that_only_look_like_known_ones_are_discovered(spark):
+    keys = ["Time", "time ", "up time", "x, 'time", 'x, "time', "x, 'time'", "\" 'time", "'time':", "None", ""]
+    rows = [raw(run, payload([1], **{key: [1]}), run=run) for run, key in enumerate(keys)]
+    rows.append(raw(99, payload([1]).replace(":", " :"), run=99))
+    assert extra_metrics.discover(frame(spark, PAYLOADS, rows)) == {day(run): [key] for run, key in enumerate(keys)}

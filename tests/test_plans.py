@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger import session
-from stormledger.operators import audits, facts, fetching, long_series, trends
+from stormledger.operators import audits, extra_metrics, facts, fetching, long_series, trends
 from stormledger.operators.panels import Panels
 from stormledger.operators.scoring import to_gold
 from stormledger.operators.serving import Serving
@@ -88,6 +88,13 @@ def test_short_series_are_cleaned_with_one_shuffle_and_one_look_at_each_payload(
     assert sum("from_json" in operator for operator in text.splitlines()) == 1
 
 
+def test_payloads_with_extra_metrics_are_decoded_once_after_the_shuffle(spark):
+    bronze = session.saved(frame(spark, PAYLOADS, [raw(1, payload([1], uv=[2]))]), "bronze")
+    text = plan(extra_metrics.clean_all(bronze))
+    assert sum("from_json" in operator for operator in text.splitlines()) == 1
+    assert text.rindex("from_json") < text.index("Exchange")
+
+
 def test_a_long_series_is_mended_by_many_tasks(spark, data_dir, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     bronze = read_table(spark, data_dir, "bronze_forecasts").select(*PAYLOADS.names)
