@@ -19,6 +19,9 @@ from stormledger.schemas import CITY_LIST, LOCATIONS
 from stormledger.session import checkpointed
 from stormledger.sources.files import Folder
 
+# A field may hold line breaks, so one task has to read a whole file.
+MAX_FILE_ROWS = 100_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -54,9 +57,11 @@ def write_csv(rows: DataFrame, path: str, line_end: str = "\n", keep_empty_text:
     """Write rows to a new folder such that ``read_csv`` gives back every value.
 
     Empty text is written like null, or with ``keep_empty_text`` as a pair of quotes. Maps are written as JSON.
+    No file gets more than ``MAX_FILE_ROWS`` rows.
     """
     maps = {field.name: F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, T.MapType)}
     options = {
+        "maxRecordsPerFile": MAX_FILE_ROWS,
         "lineSep": line_end,
         "emptyValue": '""' if keep_empty_text else "",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

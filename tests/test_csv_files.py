@@ -97,3 +97,13 @@ def test_a_single_run_file_arrives_in_line_order(spark, tmp_path):
         (1, day(5), "Z", "{'a': [1, 2]}"),
         (2, day(5), "A", None),
     ]
+
+
+def test_one_task_writes_many_bounded_files_that_read_back_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILE_ROWS", 4)
+    lines = [line(number, f"first\nsecond {number}", 1.0) for number in range(1, 51)]
+    path = f"{tmp_path}/cities"
+    csv_files.write_city_list(frame(spark, LOCATIONS, lines).coalesce(1), path)
+    assert sorted(file.read_text().count("second") for file in tmp_path.glob("cities/*.csv")) == [2, *[4] * 12]
+    read = csv_files.read_city_list(spark, path).select("line_no", "city")
+    assert ordered(read) == [(entry["line_no"], entry["city"]) for entry in lines]
