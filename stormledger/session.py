@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,10 @@ LAKE_DIR = "spark.stormledger.lake.dir"
 WAREHOUSE_DIR = "spark.stormledger.warehouse.dir"
 DATABASE_URL = "spark.stormledger.database.url"
 SERVICE_URL = "spark.stormledger.service.url"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_OPEN_FILES = 32
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -86,6 +88,17 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer with a folder per value of ``column``, whose tasks pass each row straight to its file.
+
+    By default a task would first hold and sort all its rows. Now it does so only once it has met
+    ``MAX_OPEN_FILES`` values. That takes a session setting, which is made if absent, and stays.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(OPEN_FILES, settings.get(OPEN_FILES, str(MAX_OPEN_FILES)))
+    return rows.write.partitionBy(column)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark checkpointed, narrow rows for broadcast if a count shows them to be few; else leave them to shuffle.
 

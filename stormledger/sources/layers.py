@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormledger import schemas
-from stormledger.session import small_frame
+from stormledger.session import partitioned_writer, small_frame
 from stormledger.sources.files import Folder
 from stormledger.sources.tables import table_path
 
@@ -40,7 +40,7 @@ class Layer:
         rewritten, written = set(runs).intersection(self.runs()), Observation()
         if rewritten:
             rows = rows.observe(written, F.collect_set("run_date").alias("runs"))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
+        writer = partitioned_writer(rows, "run_date").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
         if rewritten:
             nothing = small_frame(self.spark, [], self.schema).drop("run_date")
@@ -49,7 +49,7 @@ class Layer:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their runs."""
-        rows.selectExpr(*self.schema.names).write.partitionBy("run_date").parquet(self.path, mode="append")
+        partitioned_writer(rows.selectExpr(*self.schema.names), "run_date").parquet(self.path, mode="append")
 
     def _folder(self, run: date) -> str:
         return f"{self.path}/{_RUN_FOLDER}{run}"
