@@ -15,10 +15,10 @@ from stormledger.operators.serving import Serving
 from stormledger.queries import alerts, cleaning, dashboard, revisions, scoring
 from stormledger.queries import audits as audit_queries
 from stormledger.queries.catalog import named_queries
-from stormledger.schemas import METRICS, PAYLOADS
+from stormledger.schemas import CITIES, METRICS, PAYLOADS, SILVER
 from stormledger.sources.database import Database
 from stormledger.sources.tables import read_star, read_table, run_dates
-from tests.building import frame, payload, raw
+from tests.building import city, forecast, frame, payload, raw
 
 REPORTS = {
     name: query
@@ -78,6 +78,14 @@ def test_scored_forecasts_are_picked_by_hashing(spark, data_dir):
     assert "SortAggregate" not in plan(facts.newest_forecasts(gold, read_table(spark, data_dir, "cities")))
 
 
+def test_newest_forecasts_are_picked_and_named_after_one_shuffle(spark, settings):
+    settings(NO_BROADCAST)
+    gold = to_gold(frame(spark, SILVER, [forecast(1, "A", 1), forecast(2, "A", 1, run=2)]))
+    text = plan(facts.newest_forecasts(gold, frame(spark, CITIES, [city(1, "A")])))
+    assert text.count("Exchange hashpartitioning(city") == 1
+    assert text.rindex("max_by") < text.index("Exchange hashpartitioning(city")
+
+
 def test_scoring_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan(scoring.rescore_stored_facts(spark, data_dir))
 
