@@ -1,73 +1,113 @@
-"""Cleaning steps on a series held as one array, in arrival order.
+"""Cleaning steps on a batch of whole series, inside a task.
 
-Each step returns at once when there is nothing to do, which is the usual case, and takes at most
-n log n time otherwise. Arguments are looked up once per element, so pass them through ``bind``.
+The rows of a series, first payloads and then days, lie together in arrival order and share its ``series`` number.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from stormledger.functions.control import bind
+from stormledger.session import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def mend_dates(dates: Column) -> Column:
-    """Count missing dates on from the last given one, a day per element. Leading ones copy the first."""
-    return _fill_gaps(dates, lambda x, x0, _: F.date_add(dates[x0], x - x0))
 
+def whole_series(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Number the ``series`` among rows sorted by ``keys``. Each batch's last one waits for its rest in the next."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*waiting, batch])
+        series = np.append(0, np.cumsum(_changes(rows.select(keys).to_struct_array())))
+        last = np.searchsorted(series, series[-1])
+        if last:
+            yield _with_columns(rows, {"series": pa.array(series)}).slice(0, last)
+        waiting = [rows.slice(last)]
+    for rows in waiting:
+        yield _with_columns(rows, {"series": pa.repeat(0, len(rows))})
 
-def fill_values(values: Column) -> Column:
-    """Put missing values on the straight line between their neighbours, and extend both ends."""
 
-    def on_line(x: Column, x0: Column, x1: Column) -> Column:
-        y0, y1 = values[x0], values[x1]
-        return F.coalesce((y1 - y0) / (x1 - x0) * (x - x0) + y0, y0)
+def unnest(payloads: pa.RecordBatch) -> pa.RecordBatch:
+    """A day for each element of a payload's ``given_date``, and at least one. That of a ``defect`` has no index."""
+    counts = np.maximum(_lengths(payloads["given_date"]), 1)
+    payload = np.repeat(np.arange(len(counts)), counts)
+    index = np.arange(len(payload)) - (np.cumsum(counts) - counts)[payload]
 
-    return _fill_gaps(values, on_line)
+    def per_day(column: pa.Array) -> pa.Array:
+        if not pa.types.is_list(column.type):
+            return column.take(payload)
+        lengths = _lengths(column)
+        places = (np.cumsum(lengths) - lengths)[payload] + index
+        return column.flatten().take(pa.array(places, mask=index >= lengths[payload]))
 
+    days = pa.record_batch(list(map(per_day, payloads.columns)), names=payloads.column_names)
+    return _with_columns(days, {"day_index": pa.array(index, pa.int32(), mask=_present(days["defect"]))})
 
-def first_occurrences(values: Column) -> Column:
-    """For each distinct value, null included: the ``index`` where it first occurs, and its ``copies``."""
 
-    def occurrence(index: Column, copies: Column) -> Column:
-        return F.struct(index.alias("index"), copies.cast("long").alias("copies"))
+def mend_dates(days: pa.RecordBatch) -> pa.RecordBatch:
+    """Count missing dates on from the last given one, a day per row. Leading ones copy the first."""
+    given, present = _day_numbers(days["given_date"]), _present(days["given_date"])
+    before, after = _neighbours(days, present)
+    mended = np.where(before >= 0, given[before] + np.arange(len(days)) - before, given[after])
+    dates = pa.array(mended.astype(np.int32), mask=(before < 0) & (after < 0)).cast(pa.date32())
+    repair = np.select([present, before >= 0, after >= 0], [0, 1, 2], 3)
+    labels = pa.array(["kept", "forward", "backward", "none"], days["defect"].type)
+    return _with_columns(days, {"forecast_date": dates, "repair": labels.take(repair)})
 
-    def from_sorted(pairs: Column) -> Column:
-        def is_first(at: Column) -> Column:
-            return F.when(at == 0, True).otherwise(~pairs[at]["value"].eqNullSafe(pairs[at - 1]["value"]))
 
-        def measure(starts: Column) -> Column:
-            ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(pairs))
-            return F.zip_with(starts, ends, lambda start, end: occurrence(pairs[start]["index"], end - start))
+def first_occurrences(days: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each series and ``forecast_date``, null included, with its number of ``copies``."""
+    keys = (days["series"].to_numpy() << 33) + _day_numbers(days["forecast_date"])
+    _, firsts, copies = np.unique(keys, return_index=True, return_counts=True)
+    arrival = np.argsort(firsts)
+    return _with_columns(days.take(firsts[arrival]), {"copies": pa.array(copies[arrival], pa.int64())})
 
-        return F.sort_array(bind(F.filter(_indexes(pairs), is_first), measure))
 
-    all_distinct = F.size(F.array_distinct(values)) == F.size(values)
-    each_once = F.transform(values, lambda _, index: occurrence(index, F.lit(1)))
-    pairs = F.transform(values, lambda value, index: F.struct(value.alias("value"), index.alias("index")))
-    return F.when(all_distinct, each_once).otherwise(bind(F.sort_array(pairs), from_sorted))
+def fill_values(days: pa.RecordBatch, metrics: Sequence[str]) -> pa.RecordBatch:
+    """Put missing and infinite values on the straight line between their neighbours, and extend both ends."""
+    filled, counts = {}, np.zeros(len(days), np.int32)
+    for metric in metrics:
+        y = days[metric].to_numpy(zero_copy_only=False, writable=True)
+        present = np.isfinite(y)
+        before, after = _neighbours(days, present)
+        nearest = np.maximum(before, after)
+        x = np.flatnonzero(~present & (before >= 0) & (after >= 0))
+        x0, x1, y = before[x], after[x], y[nearest]
+        y[x] = (y[x1] - y[x0]) / (x1 - x0) * (x - x0) + y[x0]
+        filled[metric] = pa.array(y, mask=nearest < 0)
+        counts += ~present & (nearest >= 0)
+    return _with_columns(days, filled | {"filled_values": pa.array(counts)})
 
 
-def _indexes(values: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(values) - 1)
+def _neighbours(days: pa.RecordBatch, present: np.ndarray) -> list[np.ndarray]:
+    """For each row, the last present row of its series up to it and the first from it on; -1 if there is none."""
+    series, rows = days["series"].to_numpy(), np.arange(len(days))
+    before = np.maximum.accumulate(np.where(present, rows, 0))
+    after = np.minimum.accumulate(np.where(present, rows, len(rows) - 1)[::-1])[::-1]
+    return [np.where(present[near] & (series[near] == series), near, -1) for near in (before, after)]
 
 
-def _fill_gaps(values: Column, estimate: Callable[[Column, Column, Column], Column]) -> Column:
-    """Replace each null by ``estimate(its index, the present one before, the present one after or null)``.
+def _changes(key: pa.Array) -> np.ndarray:
+    """Whether each key differs from the one before. As in a grouping, nulls, NaNs and signed zeros are alike."""
+    if pa.types.is_struct(key.type):
+        return np.any([_changes(part) for part in key.flatten()], axis=0)
+    codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return (codes[1:] != codes[:-1]) & pc.not_equal(key[1:], key[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
 
-    Nulls before the first present element copy it. An array with no present element stays as it is.
-    """
 
-    def rebuild(present: Column) -> Column:
-        def up_to_next(x0: Column, k: Column) -> Column:
-            x1 = F.get(present, k + 1)
-            stretch = F.sequence(x0, F.coalesce(x1, F.size(values)) - 1)
-            return F.transform(stretch, lambda x: F.coalesce(values[x], estimate(x, x0, x1)))
+def _day_numbers(dates: pa.Array) -> np.ndarray:
+    """Days since 1970, and for null a number beyond any date."""
+    return dates.cast(pa.int32()).cast(pa.int64()).fill_null(2**31).to_numpy()
 
-        leading = F.array_repeat(values[present[0]], present[0])
-        rebuilt = F.concat(leading, F.flatten(F.transform(present, up_to_next)))
-        return F.when(F.size(present) > 0, rebuilt).otherwise(values)
 
-    present = F.filter(_indexes(values), lambda x: values[x].isNotNull())
-    return F.when(F.exists(values, lambda value: value.isNull()), bind(present, rebuild)).otherwise(values)
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _present(values: pa.Array) -> np.ndarray:
+    return values.is_valid().to_numpy(zero_copy_only=False)
+
+
+def _with_columns(days: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(days.column_names, days.columns)) | columns)

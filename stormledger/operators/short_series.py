@@ -1,70 +1,62 @@
-"""Cleaning of series known to be short, with one row per series.
+"""Cleaning of series known to be short enough for one task.
 
-After one shuffle of the still compact Bronze rows, a series' days are held in an array, and every step
-works on that array. Nothing sorts or buffers single days, which takes half the time of doing so.
+After one shuffle of the still compact Bronze rows, each task decodes its payloads and sorts them by series. It
+then mends many series at a time, column by column. Spark never sorts or buffers single days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stormledger.functions.control import bind, evaluate_once
-from stormledger.functions.series import fill_values, first_occurrences, mend_dates
-from stormledger.operators.unnesting import SERIES, payload_days
+from stormledger.functions.dates import parse_date
+from stormledger.functions.series import fill_values, first_occurrences, mend_dates, unnest, whole_series
+from stormledger.operators.unnesting import SERIES, series_payloads
 
-_ORIGIN = [f"days.{name}" for name in ("source_seq", "day_index", "admin_name", "lat", "lng")]
+_ORIGIN = [*SERIES, "source_seq", "day_index", "admin_name", "lat", "lng"]
 
-_REPAIR = """
-    CASE WHEN day.days.given_date IS NOT NULL THEN 'kept'
-         WHEN first_dated < 0 THEN 'none'
-         WHEN position < first_dated THEN 'backward'
-         ELSE 'forward' END AS repair
-"""
+_ADDED_TYPES = {
+    "day_index": T.IntegerType(),
+    "given_date": T.DateType(),
+    "forecast_date": T.DateType(),
+    "repair": T.StringType(),
+    "copies": T.LongType(),
+    "filled_values": T.IntegerType(),
+}
 
 
 def repaired_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Every day with its ``given_date``, its mended ``forecast_date`` and the ``repair`` made."""
-    first_dated = F.array_position(F.transform("days.given_date", F.isnotnull), True) - 1
-    return (
-        _mended_series(bronze, metrics)
-        .withColumn("first_dated", first_dated)
-        .select("*", F.posexplode_outer(F.arrays_zip("days", "forecast_date")).alias("position", "day"))
-        .selectExpr(*SERIES, "day.days.*", "day.forecast_date", _REPAIR)
-    )
+    return _days(bronze, metrics, lambda days: days, ["given_date", *metrics, "forecast_date", "repair"])
 
 
 def first_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The first day to arrive for each series and mended date, with its number of ``copies``."""
-    days = _one_row_per_day(_surviving_series(bronze, metrics))
-    return days.select(*SERIES, "days.*", "forecast_date", "copies").drop("given_date")
+    return _days(bronze, metrics, first_occurrences, [*metrics, "forecast_date", "copies"])
 
 
 def filled_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The rows of ``first_days`` with their metrics filled, and the number of ``filled_values``."""
-    names = [f"`{metric}`" for metric in metrics]
-    filled = F.transform(F.array(*(f"days.{name}" for name in names)), fill_values)
-    series = _surviving_series(bronze, metrics).withColumn("filled", evaluate_once(filled))
-    series = series.selectExpr("*", *(f"filled[{number}] AS {name}" for number, name in enumerate(names)))
-    filled_values = " + ".join(f"int(days.{name} IS NULL AND {name} IS NOT NULL)" for name in names)
-    return _one_row_per_day(series, *names).selectExpr(
-        *SERIES, *_ORIGIN, "forecast_date", *names, "copies", f"{filled_values} AS filled_values"
+    columns = ["forecast_date", *metrics, "copies", "filled_values"]
+    return _days(bronze, metrics, lambda days: fill_values(first_occurrences(days), metrics), columns)
+
+
+def _days(
+    bronze: DataFrame, metrics: Sequence[str], finish: Callable[[pa.RecordBatch], pa.RecordBatch], columns: list[str]
+) -> DataFrame:
+    """Each day's origin and the further ``columns``, after its date is mended and ``finish`` is applied."""
+    payloads = series_payloads(bronze.repartition("city", "run_date"), metrics)
+    lists = {"given_date": F.transform("lists.dates", parse_date)}
+    lists |= {metric: F.col("lists.values")[number] for number, metric in enumerate(metrics)}
+    sound_lists = (F.when(F.isnull("defect"), values).alias(name) for name, values in lists.items())
+    arrivals = payloads.select(*SERIES, "source_seq", "admin_name", "lat", "lng", *sound_lists)
+
+    names = [*_ORIGIN, *columns]
+    types = {field.name: field.dataType for field in arrivals.schema} | _ADDED_TYPES
+    types |= dict.fromkeys(metrics, T.DoubleType())
+    return arrivals.sortWithinPartitions(*(f"`{name}`" for name in arrivals.columns)).mapInArrow(
+        lambda batches: (finish(mend_dates(unnest(rows))).select(names) for rows in whole_series(batches, SERIES)),
+        T.StructType([T.StructField(name, types[name]) for name in names]),
     )
-
-
-def _mended_series(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Each series with the parallel arrays ``days``, in arrival order, and ``forecast_date``."""
-    payloads = payload_days(bronze.repartition("city", "run_date"), metrics)
-    series = payloads.groupBy(*SERIES).agg(F.flatten(F.sort_array(F.collect_list("days"))).alias("days"))
-    return series.withColumn("forecast_date", evaluate_once(bind(F.col("days.given_date"), mend_dates)))
-
-
-def _surviving_series(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The mended series cut down to the first day of each date, with the further array ``copies``."""
-    firsts = evaluate_once(bind(F.col("forecast_date"), first_occurrences))
-    kept = [f"transform(firsts, kept -> {name}[kept.index]) AS {name}" for name in ("days", "forecast_date")]
-    return _mended_series(bronze, metrics).withColumn("firsts", firsts).selectExpr(*SERIES, *kept, "firsts.copies")
-
-
-def _one_row_per_day(series: DataFrame, *further_arrays: str) -> DataFrame:
-    return series.select(*SERIES, F.inline_outer(F.arrays_zip("days", "forecast_date", "copies", *further_arrays)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormledger.session import new_folder, spread
+from stormledger.session import new_folder, partitioned_writer, spread
 from stormledger.sources.files import Folder
 
 
@@ -36,7 +36,7 @@ def deliver(backlog: DataFrame, order: Column, landing: str, deliveries: int) ->
     shares = [(part + 1) / deliveries for part in range(deliveries)]
     ends = backlog.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
     part = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
-    spread(backlog).withColumn("part", part).write.partitionBy("part").parquet(outbox.path)
+    partitioned_writer(spread(backlog).withColumn("part", part), "part").parquet(outbox.path)
 
     for number in range(deliveries):
         if outbox.has(f"part={number}"):

@@ -113,6 +113,17 @@ def test_namesakes_can_be_cleaned_apart(spark, max_short):
     ]
 
 
+@pytest.mark.parametrize("step", [cleaning.repaired_days, cleaning.first_days, cleaning.clean])
+def test_short_series_flow_through_small_batches_without_being_gathered(spark, settings, step):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    texts = [*(payload(*case[:2]) for case in CASES.values()), "{broken", "{broken", None]
+    names = ("A", "a", None)
+    bronze = frame(spark, PAYLOADS, [raw(seq, text, names[seq % 3]) for seq, text in enumerate(texts * 3)])
+    short, sliced = step(bronze), step(bronze, max_short=0)
+    assert "Aggregate" not in short._jdf.queryExecution().executedPlan().toString()
+    assert ordered(short) == ordered(sliced)
+
+
 def test_an_extra_metric_is_cleaned_like_the_one_it_copies(spark, tmp_path):
     rows, _ = random_series()
     for row in rows:
