@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from stormledger.functions.regular_payloads import split_lists
+from stormledger.schemas import METRICS
 from stormledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +30,31 @@ def whole_series(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield _with_columns(rows, {"series": pa.repeat(0, len(rows))})
 
 
+def decode_regular(payloads: pa.RecordBatch, metrics: Sequence[str]) -> pa.RecordBatch:
+    """Give the payloads that came as ``regular_text`` their lists and ``defect``. The others already have theirs."""
+    regular, rows = _present(payloads["regular_text"]), np.arange(len(payloads))
+    columns = {}
+    if regular.any():
+        lists = split_lists(payloads["regular_text"], metrics)
+        days, *lengths = (np.maximum(_lengths(column), 1) for column in lists[: 1 + len(METRICS)])
+        ragged = (np.array(lengths) != days).any(axis=0)
+        chosen = pa.array(np.where(regular, rows + len(rows), rows), mask=ragged)
+        for name, column in zip(["given_date", *metrics], lists):
+            columns[name] = pa.concat_arrays([payloads[name], column.cast(payloads[name].type)]).take(chosen)
+        defects = pa.array([None, "ragged"], payloads["defect"].type).take(ragged.astype(np.int8))
+        columns["defect"] = pc.if_else(regular, defects, payloads["defect"])
+    return _with_columns(payloads.drop_columns("regular_text"), columns)
+
+
+def separate_defects(payloads: pa.RecordBatch) -> pa.RecordBatch:
+    """Divide each series by ``defect``, so that bad payloads touch no real day."""
+    defects = payloads["defect"].dictionary_encode(null_encoding="encode")
+    if len(defects.dictionary) == 1:
+        return payloads
+    series = payloads["series"].to_numpy() * len(defects.dictionary) + defects.indices.to_numpy()
+    return _with_columns(payloads, {"series": pa.array(series)}).take(np.argsort(series, kind="stable"))
+
+
 def unnest(payloads: pa.RecordBatch) -> pa.RecordBatch:
     """A day for each element of a payload's ``given_date``, and at least one. That of a ``defect`` has no index."""
     counts = np.maximum(_lengths(payloads["given_date"]), 1)

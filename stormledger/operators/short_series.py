@@ -1,10 +1,12 @@
 """Cleaning of series known to be short enough for one task.
 
-After one shuffle of the still compact Bronze rows, each task decodes its payloads and sorts them by series. It
-then mends many series at a time, column by column. Spark never sorts or buffers single days.
+After one shuffle of the still compact Bronze rows, each task sorts its payloads by series. It then decodes and
+mends many series at a time, column by column. Only irregular payloads are decoded one by one, before the sort.
+Spark never sorts or buffers single days.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,9 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormledger.functions.dates import parse_date
-from stormledger.functions.series import fill_values, first_occurrences, mend_dates, unnest, whole_series
+from stormledger.functions.regular_payloads import is_regular
+from stormledger.functions.series import (
+    decode_regular,
+    fill_values,
+    first_occurrences,
+    mend_dates,
+    separate_defects,
+    unnest,
+    whole_series,
+)
 from stormledger.operators.unnesting import SERIES, series_payloads
 
+MIN_TASK_PAYLOADS = 2_000
+MAX_TASK_PAYLOADS = 100_000
+
+# Runs come first in the order, so that a task which writes its days by run fills one file after another.
+_RUN_AND_NAME = ["run_date", "city"]
 _ORIGIN = [*SERIES, "source_seq", "day_index", "admin_name", "lat", "lng"]
 
 _ADDED_TYPES = {
@@ -47,16 +63,34 @@ def _days(
     bronze: DataFrame, metrics: Sequence[str], finish: Callable[[pa.RecordBatch], pa.RecordBatch], columns: list[str]
 ) -> DataFrame:
     """Each day's origin and the further ``columns``, after its date is mended and ``finish`` is applied."""
-    payloads = series_payloads(bronze.repartition("city", "run_date"), metrics)
+    is_text = isinstance(bronze.schema["daily"].dataType, T.StringType)
+    regular = F.when(F.isnotnull("city") & is_regular(F.col("daily")), F.col("daily")) if is_text else F.lit(None)
+    dealt = bronze.repartition(_task_count(bronze), *_RUN_AND_NAME).withColumn("regular_text", regular.cast("string"))
+    payloads = series_payloads(dealt, metrics, only=F.isnull("regular_text"))
     lists = {"given_date": F.transform("lists.dates", parse_date)}
     lists |= {metric: F.col("lists.values")[number] for number, metric in enumerate(metrics)}
     sound_lists = (F.when(F.isnull("defect"), values).alias(name) for name, values in lists.items())
-    arrivals = payloads.select(*SERIES, "source_seq", "admin_name", "lat", "lng", *sound_lists)
+    arrivals = payloads.select(
+        *_RUN_AND_NAME, "source_seq", "admin_name", "lat", "lng", "defect", *sound_lists, "regular_text"
+    )
 
     names = [*_ORIGIN, *columns]
     types = {field.name: field.dataType for field in arrivals.schema} | _ADDED_TYPES
     types |= dict.fromkeys(metrics, T.DoubleType())
+
+    def to_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_series(batches, _RUN_AND_NAME):
+            yield finish(mend_dates(unnest(separate_defects(decode_regular(rows, metrics))))).select(names)
+
     return arrivals.sortWithinPartitions(*(f"`{name}`" for name in arrivals.columns)).mapInArrow(
-        lambda batches: (finish(mend_dates(unnest(rows))).select(names) for rows in whole_series(batches, SERIES)),
-        T.StructType([T.StructField(name, types[name]) for name in names]),
+        to_days, T.StructType([T.StructField(name, types[name]) for name in names])
     )
+
+
+def _task_count(bronze: DataFrame) -> int:
+    """As many tasks of bounded size as give every core the same number. Counting reads no payload.
+
+    Spark would go by compressed bytes, and leave a few long tasks to run alone at the end.
+    """
+    size, cores = max(bronze.count(), 1), bronze.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(size / MIN_TASK_PAYLOADS), cores * math.ceil(size / (cores * MAX_TASK_PAYLOADS)))

@@ -23,10 +23,11 @@ NO_CITY = "no_city"
 SERIES = ["city", "run_date", "defect"]
 
 
-def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS, only: Column | None = None) -> DataFrame:
     """Add the ``lists`` of each row's ``daily`` text or struct, and its ``defect``, null if it has none.
 
     ``daily`` may also pair the text with the keys of its further metrics. Then all lists must be equally long.
+    Rows that don't meet the condition ``only`` aren't looked at, and so count as unreadable.
     """
     payload_type, measured = bronze.schema["daily"].dataType, len(METRICS)
     if not isinstance(payload_type, StructType):
@@ -36,6 +37,7 @@ def decode(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
         lists = payloads.from_keys(F.col("daily.text"), keys, measured)
     else:
         lists = payloads.from_struct(F.col("daily"), payload_type.names, metrics)
+    lists = lists if only is None else F.when(only, lists)
     defect = payloads.defect(F.col("lists"), measured)
     return bronze.withColumn("lists", evaluate_once(lists)).withColumn("defect", defect)
 
@@ -46,9 +48,9 @@ def unnest(bronze: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     return sound.select("run_date", "city", F.inline_outer("days")).withColumnRenamed("given_date", "forecast_date")
 
 
-def series_payloads(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def series_payloads(bronze: DataFrame, metrics: Sequence[str], only: Column | None = None) -> DataFrame:
     """Add each row's ``lists`` and its ``defect``, which for cleaning includes having no city."""
-    return decode(bronze, metrics).withColumn("defect", F.coalesce("defect", F.when(F.isnull("city"), NO_CITY)))
+    return decode(bronze, metrics, only).withColumn("defect", F.coalesce("defect", F.when(F.isnull("city"), NO_CITY)))
 
 
 def payload_days(bronze: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from stormledger.operators import cleaning, extra_metrics, quality, unnesting
 from stormledger.operators.quality import PASSED
 from stormledger.operators.scoring import to_gold
-from stormledger.session import run_together, saved, spread
-from stormledger.sources.layers import Lake
+from stormledger.session import new_folder, partitioned_writer, run_together, saved, spread
+from stormledger.sources.layers import Lake, Layer
 from stormledger.sources.ledger import Outcome
 from stormledger.sources.tables import run_dates
 
 log = logging.getLogger(__name__)
 
+_NO_DEFECT = "none"
+
 
 def clean(lake: Lake, bronze: DataFrame) -> dict[date, Outcome]:
     """Clean each run, and replace its Silver only if the whole run passes the quality gate.
 
     Returns the ``silver_rows`` of each passing run, and the first broken rule of each other as ``problem``.
     """
-    cleaned = _cleaned(lake, bronze)
+    cleaned, sound = _staged(lake, _cleaned(lake, bronze))
     outcomes = {}
     for run in quality.gate_report(cleaned).collect():
         if run.verdict == PASSED:
@@ -31,13 +33,13 @@ def clean(lake: Lake, bronze: DataFrame) -> dict[date, Outcome]:
             outcomes[run.run_date] = {"problem": run.verdict}
             log.warning("run %s fails the quality gate on the %s rule", run.run_date, run.verdict)
     passed = [run for run, outcome in outcomes.items() if "problem" not in outcome]
-    lake.silver.write(cleaned.where(F.col("run_date").isin(passed)))
+    lake.silver.take_over(sound, passed)
     return outcomes
 
 
 def clean_leniently(lake: Lake, bronze: DataFrame) -> None:
     """Rescue runs that would fail: quarantine just the days that break a rule, and write the rest as Silver."""
-    days = cleaning.sound_days(_cleaned(lake, bronze))
+    days = cleaning.sound_days(saved(_cleaned(lake, bronze), "cleaned"))
     runs = run_dates(bronze)
     run_together(
         lake.spark,
@@ -57,5 +59,17 @@ def score(lake: Lake, silver: DataFrame, scored_at: datetime | None = None) -> N
 
 
 def _cleaned(lake: Lake, bronze: DataFrame) -> DataFrame:
-    """The cleaned rows, staged as Parquet so that the gate reads only the columns it checks."""
-    return saved(extra_metrics.clean_all(spread(bronze)) if lake.all_metrics else cleaning.clean(bronze), "cleaned")
+    return extra_metrics.clean_all(spread(bronze)) if lake.all_metrics else cleaning.clean(bronze)
+
+
+def _staged(lake: Lake, cleaned: DataFrame) -> tuple[DataFrame, Layer]:
+    """Save cleaned rows in the shared folder. Returns them all, for the gate, and the sound ones laid out as Silver.
+
+    Silver has no ``copies``, so each row counts as one. A verdict asks only whether a rule is broken at all.
+    """
+    path = new_folder(lake.spark, "cleaned")
+    rows = cleaned.select(*lake.silver.schema.names, "defect").fillna({"defect": _NO_DEFECT})
+    partitioned_writer(rows, "defect", "run_date").parquet(path)
+    staged = lake.spark.read.schema(rows.schema).parquet(path)
+    restored = staged.withColumns({"defect": F.nullif("defect", F.lit(_NO_DEFECT)), "copies": F.lit(1)})
+    return restored, Layer(lake.spark, f"{path}/defect={_NO_DEFECT}", lake.silver.schema)

@@ -47,6 +47,19 @@ class Layer:
             for run in rewritten.difference(written.get["runs"]):
                 nothing.write.parquet(self._folder(run), mode="overwrite")
 
+    def take_over(self, staged: "Layer", runs: Collection[date]) -> None:
+        """Replace runs by those of a scratch layer with the same schema, which is of no use afterwards.
+
+        A new run's folder is moved in as it is. Only a run that is already here, or is staged on another file
+        system, is written a second time.
+        """
+        source = Folder(self.spark, staged.path)
+        new = set(runs).difference(self.runs()) if source.can_move_to(Folder(self.spark, self.path)) else set()
+        for run in sorted(new):
+            source.move(f"{_RUN_FOLDER}{run}", self._folder(run))
+        if (others := set(runs) - new) or not new:
+            self.write(staged.read(others))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their runs."""
         partitioned_writer(rows.selectExpr(*self.schema.names), "run_date").parquet(self.path, mode="append")

@@ -9,8 +9,8 @@ import pytest
 from stormledger.operators import cleaning, extra_metrics, quality
 from stormledger.plans import refine
 from stormledger.queries import cleaning as queries
-from stormledger.schemas import METRICS, PAYLOADS
-from stormledger.sources.layers import Lake
+from stormledger.schemas import METRICS, PAYLOADS, SILVER
+from stormledger.sources.layers import Lake, Layer
 from tests.building import day, frame, payload, raw, write_tables
 from tests.comparing import ordered
 
@@ -201,6 +201,24 @@ def test_a_passing_run_replaces_its_silver_and_a_failing_one_leaves_it(spark, tm
     assert "run 2026-01-02 fails the quality gate on the temperature rule" in caplog.text
 
 
+def test_a_new_run_reaches_silver_without_being_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Layer, "write", lambda *_: pytest.fail("written again"))
+    lake = Lake(spark, str(tmp_path))
+    outcomes = refine.clean(lake, frame(spark, PAYLOADS, RUNS))
+    problems = [None, "payload", "city", "temperature", "rain", "wind", "date", "temperature"]
+    assert [outcomes[day(run)].get("problem") for run in range(1, 9)] == problems
+    stored = spark.read.parquet(lake.silver.path)
+    assert sorted(stored.columns) == sorted(SILVER.names)
+    assert ordered(stored.select("run_date", "temperature_2m_max")) == [(day(1), -20), (day(1), 60)]
+
+
+def test_silver_may_lie_on_another_file_system_than_the_shared_folder(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.other.link./data", tmp_path.as_uri())
+    lake = Lake(spark, "viewfs://other/data/lake")
+    assert refine.clean(lake, frame(spark, PAYLOADS, [raw(1, payload([1]))])) == {day(1): {"silver_rows": 1}}
+    assert ordered(lake.silver.read().select("run_date", "city")) == [(day(1), "A")]
+
+
 def test_lenient_cleaning_puts_each_day_in_exactly_one_place(spark, tmp_path):
     lake, bronze = Lake(spark, str(tmp_path)), frame(spark, PAYLOADS, RUNS)
     refine.clean_leniently(lake, bronze)

@@ -7,7 +7,7 @@ from stormledger.operators import dimensions, facts
 from stormledger.operators.scoring import to_gold
 from stormledger.plans import load
 from stormledger.queries import loading, loading_sql
-from stormledger.schemas import CITIES, REGIONS, SILVER
+from stormledger.schemas import CITIES, FACTS, REGIONS, SILVER
 from stormledger.sources.csv_files import write_csv
 from stormledger.sources.database import Database
 from stormledger.sources.tables import read_table, table_path
@@ -65,6 +65,16 @@ def test_an_old_run_loaded_again_leaves_the_facts_of_later_runs(spark, tmp_path)
     assert scores(warehouse) == [("A", day(1), 10), ("A", day(2), 30)]
 
 
+@pytest.mark.parametrize(("groups", "joined"), [(facts.CITY_GROUPS, [2, 3, 4, 5]), (1, [1, 2, 3, 4, 5, 6])])
+def test_a_forecast_for_a_past_day_draws_only_its_own_citys_history_into_the_join(spark, monkeypatch, groups, joined):
+    monkeypatch.setattr(facts, "CITY_GROUPS", groups)
+    keys = [(1, 2), (1, 9), (1, 9), (-2, 2), (-2, 9), (3, 9), (-2, 1), (None, 9), (1, None)]
+    history = frame(spark, FACTS, [fact(number, *key) for number, key in enumerate(keys, 1)])
+    newest = frame(spark, FACTS, [fact(None, 1, 9), fact(None, -2, 2)]).drop("id")
+    assert sorted(row.id for row in facts.older_and_recent(history, newest)[1].collect()) == joined
+    assert sorted(row.id or 0 for row in facts.merge(history, newest).collect()) == [0, 0, 1, 5, 6, 7, 8, 9]
+
+
 def test_a_loaded_warehouse_serves_as_a_data_folder_and_stays_unchanged(spark, stored):
     load.load(stored, gold(spark, [forecast(1, "New", 1, score=30), forecast(2, "New", 9, score=30)]))
     frame(spark, SILVER, [forecast(3, "New", 9, 2, 10)]).write.parquet(table_path(stored.root, "silver_forecasts"))
